@@ -49,7 +49,7 @@ def least_digests(digests: np.ndarray, codes: np.ndarray, sizes: np.ndarray) ->
     return finalists.T
 
 
-def md5_signature(shingles: Column, num_hashes: int = 50) -> Column:
+def md5_signature(shingles: Column | str, num_hashes: int = 50) -> Column:
     """For each seed, the least 16-byte MD5 digest over the shingles; zeros for the empty set."""
     require_positive(num_hashes=num_hashes)
     prefixes = [SEED_PREFIX.format(seed).encode() for seed in range(num_hashes)]
@@ -70,19 +70,15 @@ def md5_signature(shingles: Column, num_hashes: int = 50) -> Column:
     return least_md5(shingles)
 
 
-def band_keys(signature: Column, num_hashes: int, bands: int, rows: int) -> Column:
+def band_keys(signature: Column | str, num_hashes: int, bands: int, rows: int) -> Column:
     """One 16-byte key per band of an MD5 signature, standing for the band's number and values."""
     require_banding(num_hashes, bands, rows)
+    values = ", ".join(f"digests[band * {rows} + {at}]" for at in range(rows))
+    key = f"unhex(md5(concat(CAST(CAST(band AS string) AS binary), {values})))"
+    return bind(signature, "digests", f"transform(sequence(0, {bands - 1}), band -> {key})")
 
-    def key(digests: Column, band: Column) -> Column:
-        number = band.cast("string").cast("binary")
-        return F.unhex(F.md5(F.concat(number, *(digests[band * rows + at] for at in range(rows)))))
 
-    numbers = F.sequence(F.lit(0), F.lit(bands - 1))
-    return bind(signature, lambda digests: F.transform(numbers, lambda band: key(digests, band)))
-
-
-def fast_band_keys(elements: Column, bands: int, rows: int, seed: int) -> Column:
+def fast_band_keys(elements: Column | str, bands: int, rows: int, seed: int) -> Column:
     """One 64-bit key per band, straight from a set of hashed elements.
 
     The elements are uniform 64-bit numbers already, so multiplying by an odd number orders them
@@ -105,7 +101,7 @@ def fast_band_keys(elements: Column, bands: int, rows: int, seed: int) -> Column
     return least_products(elements)
 
 
-def equal_positions(first: Column, second: Column) -> Column:
+def equal_positions(first: Column | str, second: Column | str) -> Column:
     """The number of positions at which two signatures hold the same value."""
     return F.array_size(F.array_remove(F.zip_with(first, second, lambda x, y: x == y), False))
 

@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 SLIDER_STEPS = 100
 
 
-def overlap_ratio(shared: Column, union: Column) -> Column:
+def overlap_ratio(shared: Column | str, union: Column | str) -> Column:
     """Jaccard similarity from its two counts. Two empty sets are equal, so they score 1.0."""
-    return F.when(union == 0, 1.0).otherwise(shared / union)
+    return F.coalesce(F.try_divide(shared, union), F.when(F.isnotnull(union), 1.0))
 
 
-def shared_count(first: Column, second: Column) -> Column:
+def shared_count(first: Column | str, second: Column | str) -> Column:
     """The number of elements in both sets."""
     return F.array_size(F.array_intersect(first, second)).cast("long")
 
 
-def jaccard(first: Column, second: Column) -> Column:
+def jaccard(first: Column | str, second: Column | str) -> Column:
     """Jaccard similarity of two arrays of distinct elements."""
     shared = shared_count(first, second)
     return overlap_ratio(shared, F.array_size(first) + F.array_size(second) - shared)
 
 
-def hashed_elements(strings: Column) -> Column:
+def hashed_elements(strings: Column | str) -> Column:
     """A set of strings as 64-bit numbers, a third of the bytes to shuffle and compare.
 
     Two sets of a thousand elements hold a colliding pair with a chance of about 1e-13.
@@ -30,7 +30,7 @@ def hashed_elements(strings: Column) -> Column:
     return F.transform(strings, lambda string: F.xxhash64(string))
 
 
-def fingerprint(strings: Column) -> Column:
+def fingerprint(strings: Column | str) -> Column:
     """A 128-bit identity of a set of single-line strings, whatever their order."""
     spelled = F.array_join(F.array_append(F.sort_array(strings), ""), "\n")
     return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32))

@@ -1,6 +1,6 @@
 """From bytes to text, and from text to tokens and shingles."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,9 +28,9 @@ _MULTI_BYTE_SEQUENCE = (
 )
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` refers to it."""
-    return F.transform(F.array(value), body)[0]
+def bind(value: Column | str, name: str, body: str) -> Column:
+    """The SQL expression ``body``, in which ``name`` is ``value``, computed only once per row."""
+    return F.get(F.call_function("transform", F.array(value), F.expr(f"{name} -> {body}")), 0)
 
 
 def decode_leniently(content: Column) -> Column:
@@ -45,27 +45,27 @@ def decode_leniently(content: Column) -> Column:
     )
 
 
-def unify_line_breaks(text: Column) -> Column:
+def unify_line_breaks(text: Column | str) -> Column:
     """Turn each CRLF and each lone CR into LF."""
     return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column | str) -> Column:
     """Remove white space of any script from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def count_words(text: Column) -> Column:
+def count_words(text: Column | str) -> Column:
     """The number of runs of characters that are not white space."""
     return F.regexp_count(text, F.lit(r"[^\p{IsWhite_Space}\x1C-\x1F]+")).cast("long")
 
 
-def letter_tokens(text: Column, alphabet: str = "ascii") -> Column:
+def letter_tokens(text: Column | str, alphabet: str = "ascii") -> Column:
     """The runs of letters in the lowercased text, in order; all else separates."""
     return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN_PATTERNS[alphabet]), 0)
 
 
-def word_tokens(text: Column) -> Column:
+def word_tokens(text: Column | str) -> Column:
     """The runs of a-z, digits and underscores in the lowercased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9_]+"), 0)
 
@@ -80,40 +80,36 @@ def whitespace_tokens(text: Column) -> Column:
     return F.when(only_separators, F.array()).otherwise(F.split(F.lower(body), r"\s"))
 
 
-def without_words(tokens: Column, stop_words: Sequence[str]) -> Column:
+def without_words(tokens: Column | str, stop_words: Sequence[str]) -> Column:
     """The tokens that are not in ``stop_words``, keeping order and repeats."""
-    return F.filter(tokens, lambda token: ~token.isin(*stop_words))
+    if not all(word.isalnum() for word in stop_words):
+        raise ValueError("stop words must consist of letters and digits")
+    listed = ", ".join(f"'{word}'" for word in stop_words)
+    return F.call_function("filter", tokens, F.expr(f"token -> token NOT IN ({listed})"))
 
 
-def content_tokens(text: Column, alphabet: str = "ascii") -> Column:
+def content_tokens(text: Column | str, alphabet: str = "ascii") -> Column:
     """The tokens that shingles are made of: letter runs that are not stop words."""
     return without_words(letter_tokens(text, alphabet), SHINGLE_STOP_WORDS)
 
 
-def content_words(text: Column) -> Column:
+def content_words(text: Column | str) -> Column:
     """The words that word sets are made of: word tokens that are not stop words."""
     return without_words(word_tokens(text), WORD_SET_STOP_WORDS)
 
 
-def shingles(tokens: Column, size: int = 2) -> Column:
+def shingles(tokens: Column | str, size: int = 2) -> Column:
     """The distinct runs of ``size`` consecutive tokens, each joined by spaces.
 
     Fewer tokens than ``size`` make one short shingle, and no tokens make none.
     """
     require_positive(size=size)
+    following = "".join(f", get(words, at + {step})" for step in range(1, size))
+    openers = f"slice(words, 1, greatest(size(words) - {size - 1}, 1))"
+    runs = f"transform({openers}, (opener, at) -> concat_ws(' ', opener{following}))"
+    return F.array_distinct(bind(tokens, "words", runs))
 
-    def runs(words: Column) -> Column:
-        openers = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(1)))
-        return F.transform(
-            openers,
-            lambda opener, at: F.concat_ws(
-                " ", opener, *(F.get(words, at + step) for step in range(1, size))
-            ),
-        )
 
-    return F.array_distinct(bind(tokens, runs))
-
-
-def text_shingles(text: Column, size: int = 2, alphabet: str = "ascii") -> Column:
+def text_shingles(text: Column | str, size: int = 2, alphabet: str = "ascii") -> Column:
     """The shingle set of a text."""
     return shingles(content_tokens(text, alphabet), size)

@@ -9,7 +9,7 @@ from textkin.operators import banding, corpus_stats, exact, matching
 from textkin.operators.documents import first_by_name
 from textkin.operators.sets import total_pairs
 from textkin.settings import MatchSettings
-from textkin.storage import write_table
+from textkin.storage import empty_table, write_table
 
 SUMMARY_SCHEMA = (
     "documents long, all_pairs long, candidates long, brute_seconds double, lsh_seconds double"
@@ -32,7 +32,7 @@ def evaluate(
     documents = first_by_name(documents, "doc", limit)
     count = documents.count()
     if count < 2:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
+        return empty_table(spark, SUMMARY_SCHEMA)
 
     started = perf_counter()
     scores = corpus_stats.all_pairs_histogram(exact.unsigned_index(documents, settings))

@@ -16,7 +16,6 @@ from textkin.sources.generator import generate_documents
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
 from textkin.sources.topics import Topic, try_publish
-from textkin.storage import checkpoint
 
 
 class Publication(NamedTuple):

@@ -8,79 +8,75 @@ from pyspark.sql import functions as F
 from textkin.functions import minhash
 from textkin.functions.text import text_shingles
 from textkin.operators import skew
-from textkin.operators.sets import LINK, document_pairs, index_sets
+from textkin.operators.sets import LINK, SetIndex, document_pairs, set_rows
 from textkin.settings import MatchSettings
-from textkin.storage import scratch_table
 
 
-def matchable(index: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The index without its empty sets, unless those are to match each other."""
-    return index if settings.match_empty else index.where(F.col("size") > 0)
+def matchable(rows: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Index rows without the empty sets, unless those are to match each other."""
+    return rows if settings.match_empty else rows.where("size > 0")
 
 
-def shingle_index(documents: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """The documents' shingle sets, as an index that still has the shingles in ``strings``."""
-    shingles = text_shingles(F.col("text"), settings.shingle_size, settings.alphabet)
-    return matchable(index_sets(skew.spread(documents, "doc"), shingles), settings)
+def shingle_rows(documents: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+    """Index rows of the documents' shingle sets, with the shingles still in ``strings``."""
+    shingles = text_shingles("text", settings.shingle_size, settings.alphabet)
+    return matchable(set_rows(skew.spread(documents, "doc"), shingles), settings)
 
 
 def _band_keys(settings: MatchSettings) -> Column:
     bands, rows = settings.bands, settings.rows
     if settings.hash_family == "fast":
-        return minhash.fast_band_keys(F.col("elements"), bands, rows, settings.seed)
-    signature = minhash.md5_signature(F.col("strings"), bands * rows)
+        return minhash.fast_band_keys("elements", bands, rows, settings.seed)
+    signature = minhash.md5_signature("strings", bands * rows)
     return minhash.band_keys(signature, bands * rows, bands, rows)
 
 
 def sign(documents: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """``doc, set_id, size, elements, bands`` per document, from its text alone."""
-    index = shingle_index(documents, settings)
-    return index.withColumn("bands", _band_keys(settings)).drop("strings")
+    """``doc, set_id, size, elements, bands`` for every document, from its text alone."""
+    rows = shingle_rows(documents, replace(settings, match_empty=True))
+    return rows.withColumn("bands", _band_keys(settings)).drop("strings")
 
 
-def sign_all(documents: DataFrame, settings: MatchSettings) -> DataFrame:
-    """``sign`` with a row for every document, also for those that can match nothing."""
-    return sign(documents, replace(settings, match_empty=True))
+def build_index(documents: DataFrame, settings: MatchSettings = MatchSettings()) -> SetIndex:
+    """Sign the documents once, for all later steps."""
+    return SetIndex.build(matchable(sign(documents, settings), settings))
 
 
-def build_index(documents: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """Sign the documents once, into a table that later steps read column by column."""
-    return scratch_table(sign(documents, settings), "index")
+def band_rows(rows: DataFrame) -> DataFrame:
+    """``doc, set_id, band, band_key``: one row per signed document and band."""
+    return rows.selectExpr("doc", "set_id", "posexplode(bands) AS (band, band_key)")
 
 
-def band_rows(index: DataFrame) -> DataFrame:
-    """``doc, set_id, band, band_key``: one row per document and band."""
-    return index.select("doc", "set_id", F.posexplode("bands").alias("band", "band_key"))
+def postings(index: SetIndex) -> DataFrame:
+    """``set_id, copies, band, band_key``: one row per distinct set and band."""
+    sets = index.sets("bands")
+    return sets.selectExpr("set_id", "copies", "posexplode(bands) AS (band, band_key)")
 
 
-def postings(sets: DataFrame) -> DataFrame:
-    """The sets once per band, with that band's ``band_key`` in place of ``bands``."""
-    return sets.withColumn("band_key", F.explode("bands")).drop("bands")
+def bucket_mates(index: SetIndex) -> DataFrame:
+    """A link for each bucket that two sets share, with the bucket's band as ``band1``."""
+    mates = skew.pairs_within(postings(index), "band_key", "set_id", tiled=not index.is_small)
+    return mates.withColumn("pairs", document_pairs()).where("pairs > 0")
 
 
-def bucket_mates(rows: DataFrame) -> DataFrame:
-    """One link for each bucket that two sets share, from ``set_id, copies, band_key`` rows."""
-    mates = skew.pairs_within(rows, "band_key", "set_id")
-    return mates.withColumn("pairs", document_pairs()).where(F.col("pairs") > 0)
-
-
-def candidate_links(sets: DataFrame) -> DataFrame:
+def candidate_links(index: SetIndex) -> DataFrame:
     """Links between sets with a band key in common, and their number of ``shared_bands``.
 
     Only ids and keys are shuffled; the elements are fetched later, for the candidates.
     """
-    mates = bucket_mates(postings(sets))
-    return mates.groupBy(*LINK, "pairs").agg(F.count("*").cast("int").alias("shared_bands"))
+    shared_bands = F.expr("CAST(count(*) AS int) AS shared_bands")
+    return bucket_mates(index).groupBy(*LINK, "pairs").agg(shared_bands)
 
 
-def candidate_links_across(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Links from the sets of one table to those of another, with ``copies1`` and ``copies2``."""
-    joined = skew.pairs_across(postings(left), postings(right), "band_key")
-    return joined.drop("band_key").distinct()
+def candidate_links_across(left: SetIndex, right: SetIndex) -> DataFrame:
+    """Links from the sets of one index to those of another, with the latter's ``copies2``."""
+    tiled = not (left.is_small and right.is_small)
+    joined = skew.pairs_across(postings(left), postings(right), "band_key", tiled)
+    return joined.selectExpr(*LINK, "copies2").distinct()
 
 
-def sharing_a_band(index: DataFrame, probes: DataFrame) -> DataFrame:
-    """The rows of ``index`` that have a band key in common with some row of ``probes``."""
-    keys = probes.select(F.explode("bands").alias("band_key"))
-    hits = band_rows(index).join(keys, "band_key", "left_semi").select("doc")
-    return index.join(hits, "doc", "left_semi")
+def sharing_a_band(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """The signed ``rows`` that have a band key in common with some row of ``probes``."""
+    keys = probes.selectExpr("explode(bands) AS band_key")
+    hits = band_rows(rows).join(keys, "band_key", "left_semi").select("doc")
+    return rows.join(hits, "doc", "left_semi")

@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from textkin.operators.banding import band_rows
 from textkin.operators.ordering import top_ranked
-from textkin.operators.sets import pairs_among
+from textkin.operators.sets import SetIndex, pairs_among
 from textkin.storage import checkpoint
 
 
-def bucket_sizes(index: DataFrame) -> DataFrame:
+def bucket_sizes(index: SetIndex) -> DataFrame:
     """``band_key, bucket_size`` for every bucket, those with one member included."""
-    return band_rows(index).groupBy("band_key").agg(F.count("*").alias("bucket_size"))
+    return band_rows(index.rows).groupBy("band_key").agg(F.count("*").alias("bucket_size"))
 
 
-def bucket_listing(index: DataFrame, separator: str = "/") -> DataFrame:
+def bucket_listing(index: SetIndex, separator: str = "/") -> DataFrame:
     """``band, first_member, bucket_size, members`` with all members of a bucket in one string.
 
     A large bucket is sorted and joined piecewise across tasks, and only the finished pieces meet.
     Its one output row is still as long as all its names; ``band_rows`` has the same facts as one
     short row per member.
     """
-    members = band_rows(index).select("band_key", "band", "doc")
+    members = band_rows(index.rows).select("band_key", "band", "doc")
     names = F.sort_array(F.collect_list("doc")).cast("array<string>")
     pieces = (
         members.repartitionByRange("band_key", "doc")
@@ -44,9 +44,9 @@ def bucket_listing(index: DataFrame, separator: str = "/") -> DataFrame:
     )
 
 
-def hot_buckets(index: DataFrame, count: int = 20) -> DataFrame:
+def hot_buckets(index: SetIndex, count: int = 20) -> DataFrame:
     """The largest buckets, with their pairs, share of all buckets' pairs and distinct sets."""
-    sets = index.groupBy("set_id").agg(
+    sets = index.rows.groupBy("set_id").agg(
         F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
     )
     buckets = checkpoint(
@@ -55,7 +55,7 @@ def hot_buckets(index: DataFrame, count: int = 20) -> DataFrame:
         .agg(
             F.min("first").alias("first_member"),
             F.sum("copies").alias("bucket_size"),
-            pairs_among(F.sum("copies")).alias("bucket_pairs"),
+            pairs_among("sum(copies)").alias("bucket_pairs"),
             F.count("*").alias("distinct_sets"),
         )
         .drop("band_key")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from textkin.operators import banding, skew
 from textkin.operators.components import connected_components
-from textkin.operators.sets import LINK, distinct_sets, score_links
+from textkin.operators.sets import LINK, SetIndex, score_links
 from textkin.settings import MatchSettings
 from textkin.storage import checkpoint
 
@@ -22,7 +22,7 @@ def identical_groups(documents: DataFrame, settings: MatchSettings = MatchSettin
     digested = documents.withColumn(
         "doc", F.struct("doc", F.unhex(F.sha2("text", 256)).alias("digest"))
     )
-    members = checkpoint(banding.shingle_index(digested, settings).select("doc.*", "set_id"))
+    members = checkpoint(banding.shingle_rows(digested, settings).select("doc.*", "set_id"))
     groups = members.groupBy("set_id").agg(
         F.min(F.struct("doc", "digest")).alias("first"), F.count("*").alias("group_size")
     )
@@ -34,25 +34,25 @@ def identical_groups(documents: DataFrame, settings: MatchSettings = MatchSettin
     )
 
 
-def _matching_edges(candidates: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+def _matching_edges(candidates: DataFrame, index: SetIndex, threshold: float) -> DataFrame:
     links = candidates.select(LINK).where(F.col("set_id1") != F.col("set_id2")).distinct()
     matches = score_links(links, index).where(F.col("similarity") >= threshold)
     return matches.select(LINK).toDF("node1", "node2")
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+def _with_component(index: SetIndex, rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add each set's ``component``; a set without edges is its own."""
-    labelled = skew.lookup(rows, components.withColumnRenamed("node", "set_id"), "set_id")
+    labelled = index.lookup(rows, components.withColumnRenamed("node", "set_id"), "set_id")
     return labelled.withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _undecided(crowded: DataFrame, components: DataFrame) -> DataFrame:
+def _undecided(index: SetIndex, crowded: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs of crowded buckets that could still join two components.
 
     Every such pair has a member outside its bucket's largest component, so only those members
     are joined to the bucket.
     """
-    members = checkpoint(_with_component(crowded.select("band_key", "set_id"), components))
+    members = checkpoint(_with_component(index, crowded.select("band_key", "set_id"), components))
     largest = (
         members.groupBy("band_key", "component")
         .count()
@@ -66,14 +66,18 @@ def _undecided(crowded: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def set_components(index: DataFrame, threshold: float) -> DataFrame:
+def set_components(index: SetIndex, threshold: float) -> DataFrame:
     """``node, component`` for the sets that chains of matches connect.
 
     A bucket full of near copies holds quadratically many matches, yet a few of them connect it.
     So its members are first compared with one of them only, and then only across the components
     that this leaves. The components are the same as if every candidate had been scored.
     """
-    postings = distinct_sets(index, "bands").select("set_id", F.explode("bands").alias("band_key"))
+    if index.is_small:
+        candidates = banding.bucket_mates(index)
+        return connected_components(_matching_edges(candidates, index, threshold))
+
+    postings = banding.postings(index).select("set_id", "band_key")
     buckets = postings.groupBy("band_key").agg(
         F.count("*").alias("sets"), F.min("set_id").alias("hub")
     )
@@ -86,20 +90,20 @@ def set_components(index: DataFrame, threshold: float) -> DataFrame:
     components = connected_components(_matching_edges(candidates, index, threshold))
     if crowded.isEmpty():
         return components
-    bridges = _matching_edges(_undecided(crowded, components), index, threshold)
+    bridges = _matching_edges(_undecided(index, crowded, components), index, threshold)
     return connected_components(bridges.union(components))
 
 
-def duplicate_clusters(index: DataFrame, threshold: float) -> DataFrame:
+def duplicate_clusters(index: SetIndex, threshold: float) -> DataFrame:
     """``doc, cluster_id, cluster_size`` for every document of a signed index.
 
     A cluster is all documents that chains of matches connect, named after the least of them.
     """
-    members = index.select("doc", "set_id")
+    members = index.members()
     sets = members.groupBy("set_id").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
-    sets = checkpoint(_with_component(sets, set_components(index, threshold)))
+    sets = checkpoint(_with_component(index, sets, set_components(index, threshold)))
     clusters = sets.groupBy("component").agg(
         F.min("first").alias("cluster_id"), F.sum("copies").alias("cluster_size")
     )
-    named = skew.lookup(sets.select("set_id", "component"), clusters, "component")
-    return skew.lookup(members, named, "set_id").select("doc", "cluster_id", "cluster_size")
+    named = index.lookup(sets.select("set_id", "component"), clusters, "component")
+    return index.lookup(members, named, "set_id").select("doc", "cluster_id", "cluster_size")

@@ -17,7 +17,7 @@ def readable(corpus: DataFrame) -> DataFrame:
 
 def drop_blank(rows: DataFrame) -> DataFrame:
     """Strip ``text`` and keep the rows where something is left."""
-    return rows.withColumn("text", strip(F.col("text"))).where(F.col("text") != "")
+    return rows.withColumn("text", strip("text")).where(F.col("text") != "")
 
 
 def first_by_name(rows: DataFrame, name: str, count: int | None) -> DataFrame:
@@ -39,7 +39,7 @@ def profile(corpus: DataFrame) -> DataFrame:
     described = [
         without_ending(F.col("filename")).alias("doc_id"),
         F.length("text").cast("long").alias("chars"),
-        count_words(F.col("text")).alias("words"),
+        count_words("text").alias("words"),
         F.substring("text", 1, PREVIEW_CHARS).alias("preview"),
     ]
     at = corpus.columns.index("text")

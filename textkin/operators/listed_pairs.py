@@ -6,22 +6,21 @@ from pyspark.sql import functions as F
 from textkin.functions import minhash
 from textkin.functions.similarity import overlap_ratio, shared_count
 from textkin.operators import banding, skew
+from textkin.operators.sets import SCORES
 from textkin.settings import MatchSettings
 from textkin.storage import checkpoint
 
-_SCORES = ["shared_count", "union_count", "similarity"]
-
 
 def _named_sets(pairs: DataFrame, documents: DataFrame, settings: MatchSettings) -> DataFrame:
     """The shingle sets of only those documents that some pair names."""
     names = pairs.select(F.explode(F.array("doc1", "doc2")).alias("doc")).distinct()
-    return banding.shingle_index(documents.join(names, "doc", "left_semi"), settings)
+    return banding.shingle_rows(documents.join(names, "doc", "left_semi"), settings)
 
 
 def _with_scores(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    shared = shared_count(F.col("elements1"), F.col("elements2"))
+    shared = shared_count("elements1", "elements2")
     union = F.col("size1") + F.col("size2") - shared
-    scores = dict(zip(_SCORES, (shared, union, overlap_ratio(shared, union))))
+    scores = dict(zip(SCORES, (shared, union, overlap_ratio(shared, union))))
     return skew.lookup_both(pairs, checkpoint(sets), "doc").withColumns(scores)
 
 
@@ -30,18 +29,18 @@ def score_pairs(
 ) -> DataFrame:
     """Add ``shared_count, union_count, similarity``; null where a document is unknown."""
     sets = _named_sets(pairs, documents, settings).select("doc", "size", "elements")
-    return _with_scores(pairs, sets).select(*pairs.columns, *_SCORES)
+    return _with_scores(pairs, sets).select(*pairs.columns, *SCORES)
 
 
 def estimate_pairs(
     pairs: DataFrame, documents: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
     """Add the signatures' ``equal_values``, their ``estimate`` and the exact ``similarity``."""
-    signature = minhash.md5_signature(F.col("strings"), settings.num_hashes)
+    signature = minhash.md5_signature("strings", settings.num_hashes)
     sets = _named_sets(pairs, documents, settings).select(
         "doc", "size", "elements", signature.alias("signature")
     )
-    equal = minhash.equal_positions(F.col("signature1"), F.col("signature2"))
+    equal = minhash.equal_positions("signature1", "signature2")
     return (
         _with_scores(pairs, sets)
         .withColumn("equal_values", equal)

@@ -6,31 +6,29 @@ from pyspark.sql import functions as F
 from textkin.operators import banding, skew
 from textkin.operators.sets import (
     LINK,
-    distinct_sets,
+    SCORES,
+    SetIndex,
     expand_across,
     expand_links,
-    first_members,
     score_links,
     total_pairs,
 )
 from textkin.settings import MatchSettings, require_positive
 
 
-def scored_links(index: DataFrame) -> DataFrame:
+def scored_links(index: SetIndex) -> DataFrame:
     """Every candidate link of a signed index with its exact similarity."""
-    return score_links(banding.candidate_links(distinct_sets(index, "bands")), index)
+    return score_links(banding.candidate_links(index), index)
 
 
-def matching_links(index: DataFrame, threshold: float) -> DataFrame:
+def matching_links(index: SetIndex, threshold: float) -> DataFrame:
     """The candidate links that reach the threshold."""
     return scored_links(index).where(F.col("similarity") >= threshold)
 
 
-def matching_links_across(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def matching_links_across(left: SetIndex, right: SetIndex, threshold: float) -> DataFrame:
     """The candidate links from one signed index to another that reach the threshold."""
-    links = banding.candidate_links_across(
-        distinct_sets(left, "bands"), distinct_sets(right, "bands")
-    )
+    links = banding.candidate_links_across(left, right)
     return score_links(links, left, right).where(F.col("similarity") >= threshold)
 
 
@@ -44,20 +42,19 @@ def near_duplicates(documents: DataFrame, settings: MatchSettings = MatchSetting
     return expand_links(matching_links(index, settings.threshold), index, "similarity")
 
 
-def matches_across(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def matches_across(left: SetIndex, right: SetIndex, threshold: float) -> DataFrame:
     """``doc1, doc2, similarity`` for each document of one signed index and its matches in another."""
     return expand_across(matching_links_across(left, right, threshold), left, right, "similarity")
 
 
-def candidate_pairs(index: DataFrame) -> DataFrame:
+def candidate_pairs(index: SetIndex) -> DataFrame:
     """``doc1 < doc2, shared_bands`` for the documents that share a bucket."""
-    links = banding.candidate_links(distinct_sets(index, "bands"))
-    return expand_links(links, index, "shared_bands")
+    return expand_links(banding.candidate_links(index), index, "shared_bands")
 
 
-def scored_candidates(index: DataFrame) -> DataFrame:
+def scored_candidates(index: SetIndex) -> DataFrame:
     """``doc1 < doc2, shared_count, union_count, similarity`` for every candidate pair."""
-    return expand_links(scored_links(index), index, "shared_count", "union_count", "similarity")
+    return expand_links(scored_links(index), index, *SCORES)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -67,32 +64,32 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array_distinct(F.array(forward, backward))), "similarity")
 
 
-def candidates_involving(index: DataFrame, chosen: Column) -> DataFrame:
+def candidates_involving(index: SetIndex, chosen: Column) -> DataFrame:
     """``doc1 < doc2, similarity`` for the candidates with at least one ``chosen`` document.
 
     Two documents that are both not chosen are never compared, however large their bucket.
     """
-    tagged = index.withColumn("doc", F.struct(F.col("doc").alias("id"), chosen.alias("chosen")))
-    first, second = F.col("doc1.id"), F.col("doc2.id")
+    tag = F.struct(F.col("doc").alias("id"), chosen.alias("chosen"))
+    everyone = SetIndex(index.rows.withColumn("doc", tag), part_of=index)
+    probes = SetIndex(everyone.rows.where("doc.chosen"), part_of=index)
+    links = score_links(banding.candidate_links_across(probes, everyone), index)
     return (
-        matches_across(tagged.where("doc.chosen"), tagged, 0.0)
-        .where(~F.col("doc2.chosen") | (first < second))
-        .select(
-            F.least(first, second).alias("doc1"),
-            F.greatest(first, second).alias("doc2"),
-            "similarity",
+        expand_across(links, probes, everyone, "similarity")
+        .where("NOT doc2.chosen OR doc1.id < doc2.id")
+        .selectExpr(
+            "least(doc1.id, doc2.id) AS doc1", "greatest(doc1.id, doc2.id) AS doc2", "similarity"
         )
     )
 
 
-def run_counts(index: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+def run_counts(index: SetIndex, candidates: DataFrame, threshold: float) -> DataFrame:
     """One row: ``documents, buckets, candidates, matches``.
 
     ``candidates`` has a ``similarity`` and the number of ``pairs`` that each row stands for.
     """
     parts = [
-        index.agg(F.count("*").alias("documents")),
-        banding.band_rows(index).agg(F.count_distinct("band_key").alias("buckets")),
+        index.rows.agg(F.count("*").alias("documents")),
+        banding.band_rows(index.rows).agg(F.count_distinct("band_key").alias("buckets")),
         candidates.agg(
             total_pairs().alias("candidates"),
             total_pairs(F.col("similarity") >= threshold).alias("matches"),
@@ -102,17 +99,17 @@ def run_counts(index: DataFrame, candidates: DataFrame, threshold: float) -> Dat
     return counts.agg(*(F.max(name).alias(name) for name in counts.columns))
 
 
-def best_pairs(links: DataFrame, index: DataFrame, count: int) -> DataFrame:
+def best_pairs(links: DataFrame, index: SetIndex, count: int) -> DataFrame:
     """The ``count`` most similar document pairs behind the links, ties by name.
 
     A pair with a later member of a set ranks behind the pairs that the set's first ``count + 1``
     members form with the same partner, so only those are listed.
     """
-    pairs = expand_links(links, first_members(index, count + 1), "similarity")
+    pairs = expand_links(links, index.first_members(count + 1), "similarity")
     return pairs.orderBy(F.desc("similarity"), "doc1", "doc2").limit(count)
 
 
-def nearest_neighbours(index: DataFrame, threshold: float, count: int = 5) -> DataFrame:
+def nearest_neighbours(index: SetIndex, threshold: float, count: int = 5) -> DataFrame:
     """``doc, rank_no, neighbour, similarity`` for each document's closest matches, ties by name.
 
     Copies have the same neighbours apart from themselves, so one list of ``count + 1`` per set
@@ -123,7 +120,7 @@ def nearest_neighbours(index: DataFrame, threshold: float, count: int = 5) -> Da
     shortlists = (
         _both_ways(matching_links(index, threshold))
         .toDF("owner", "set_id", "similarity")
-        .join(first_members(index, count + 1), "set_id")
+        .join(index.sized(index.first_members(count + 1).rows), "set_id")
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= count + 1)
         .groupBy(F.col("owner").alias("set_id"))
@@ -131,7 +128,7 @@ def nearest_neighbours(index: DataFrame, threshold: float, count: int = 5) -> Da
     )
     others = F.slice(F.filter("closest", lambda entry: entry["doc"] != F.col("doc")), 1, count)
     return (
-        skew.lookup(index.select("doc", "set_id"), shortlists, "set_id", "inner")
+        skew.lookup(index.members(), shortlists, "set_id", "inner")
         .select("doc", F.posexplode(others).alias("at", "entry"))
         .select(
             "doc",
@@ -142,12 +139,12 @@ def nearest_neighbours(index: DataFrame, threshold: float, count: int = 5) -> Da
     )
 
 
-def screen(probes: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+def screen(probes: SetIndex, index: SetIndex, threshold: float) -> DataFrame:
     """``doc, matches, best_match, best_similarity`` for each document of a signed ``probes``."""
-    names = index.groupBy(F.col("set_id").alias("set_id2")).agg(F.min("doc").alias("name"))
+    names = index.rows.groupBy(F.col("set_id").alias("set_id2")).agg(F.min("doc").alias("name"))
     verdicts = (
         matching_links_across(probes, index, threshold)
-        .join(names, "set_id2")
+        .join(index.sized(names), "set_id2")
         .groupBy(F.col("set_id1").alias("set_id"))
         .agg(
             F.sum("copies2").alias("matches"),
@@ -155,5 +152,5 @@ def screen(probes: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
             F.max("similarity").alias("best_similarity"),
         )
     )
-    screened = skew.lookup(probes.select("doc", "set_id"), verdicts, "set_id")
+    screened = probes.lookup(probes.members(), verdicts, "set_id")
     return screened.fillna({"matches": 0}).drop("set_id")

@@ -63,7 +63,7 @@ def accept(parsed: DataFrame) -> DataFrame:
 
 def outcomes(parsed: DataFrame) -> DataFrame:
     """``msg_offset, sent_at, outcome, chars``: what became of each message, without its text."""
-    measured = parsed.withColumn("chars", F.length(strip(F.col("text"))))
+    measured = parsed.withColumn("chars", F.length(strip("text")))
     outcome = F.when(F.col("chars") > 0, "accepted").when(F.col("chars") == 0, "blank")
     return measured.select(
         "msg_offset", "sent_at", outcome.otherwise(F.col("status")).alias("outcome"), "chars"

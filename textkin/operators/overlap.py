@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textkin.operators import banding, matching
-from textkin.operators.sets import LINK, expand_across, pairs_among
+from textkin.operators.sets import LINK, SetIndex, expand_across, pairs_among
 from textkin.settings import MatchSettings
 
 
@@ -16,14 +16,15 @@ def source_overlap(documents: DataFrame, settings: MatchSettings = MatchSettings
     """
     sourced = documents.select(F.struct("doc", "source").alias("doc"), "text")
     index = banding.build_index(sourced, settings)
-    holdings = (
-        index.groupBy("set_id", "doc.source")
+    holdings = SetIndex(
+        index.rows.groupBy("set_id", "doc.source")
         .agg(F.count("*").alias("copies"))
-        .select("set_id", F.struct("source", "set_id", "copies").alias("doc"))
+        .select("set_id", F.struct("source", "set_id", "copies").alias("doc")),
+        part_of=index,
     )
     links = matching.matching_links(index, settings.threshold).select(*LINK, "similarity")
     first, second = F.col("doc1"), F.col("doc2")
-    pairs = F.when(first == second, pairs_among(first["copies"])).otherwise(
+    pairs = F.when(first == second, pairs_among("doc1.copies")).otherwise(
         first["copies"] * second["copies"]
     )
     # Each pair of holdings is listed under both, to count them once each; its sums come out double.

@@ -8,7 +8,7 @@ from textkin.functions.text import text_shingles
 from textkin.operators import skew
 from textkin.operators.ordering import number_rows
 from textkin.settings import MatchSettings
-from textkin.storage import scratch_table
+from textkin.storage import materialize
 
 
 def revision_changes(messages: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -18,15 +18,14 @@ def revision_changes(messages: DataFrame, settings: MatchSettings = MatchSetting
     ``change`` is ``same``, ``edited`` or ``replaced``. One id may hold much of the stream, so no
     window runs per id: all messages are numbered in one order and joined to their predecessor.
     """
-    shingles = text_shingles(F.col("text"), settings.shingle_size, settings.alphabet)
-    versions = scratch_table(
+    shingles = text_shingles("text", settings.shingle_size, settings.alphabet)
+    versions = materialize(
         skew.spread(messages, "msg_offset").select(
             "msg_offset",
             "doc_id",
             F.unhex(F.sha2("text", 256)).alias("digest"),
             hashed_elements(shingles).alias("elements"),
-        ),
-        "versions",
+        )
     )
     order = ["doc_id", "msg_offset"]
     chain = number_rows(versions.select(order), order)
@@ -45,7 +44,7 @@ def revision_changes(messages: DataFrame, settings: MatchSettings = MatchSetting
         later.join(earlier, ["row_no", "doc_id"])
         .join(skew.suffixed(contents, "1"), "msg_offset1")
         .join(skew.suffixed(contents, "2"), "msg_offset2")
-        .withColumn("similarity", jaccard(F.col("elements1"), F.col("elements2")))
+        .withColumn("similarity", jaccard("elements1", "elements2"))
         .select(
             F.col("msg_offset2").alias("msg_offset"),
             "doc_id",

@@ -1,146 +1,191 @@
 """Documents as sets, and the way from pairs of sets back to pairs of documents.
 
 Every search compares distinct sets rather than documents, so a million copies of one text cost
-what one does. Three shapes of table recur:
-
-* an *index* has one row per document: ``doc, set_id, size, elements`` and often ``bands``;
-* *sets* has one row per distinct ``set_id``, with the number of ``copies``;
-* *links* has one row per pair of sets: ``set_id1, set_id2`` and the number of document ``pairs``
-  that it stands for. A set with several copies is linked to itself.
+what one does. Its result is a table of *links*: ``set_id1, set_id2`` and the number of document
+``pairs`` that the link stands for. A set with several copies is linked to itself.
 
 Counts, rankings and clusters are read from links. Only a caller that asks for the pairs of
 documents themselves pays for listing them.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from textkin.functions.similarity import fingerprint, hashed_elements, overlap_ratio, shared_count
 from textkin.operators import skew
+from textkin.storage import materialize
 
 LINK = ["set_id1", "set_id2"]
+SCORES = ["shared_count", "union_count", "similarity"]
+
+# The limits of a small index: the bytes of its ids and elements, and the documents in one bucket.
+SMALL_BYTES = 64 * 1024 * 1024
+SMALL_BUCKET = 1_500
+
+
+class SetIndex:
+    """One row per document: ``doc, set_id, size, elements`` and, if it is signed, ``bands``.
+
+    The rows are read several times, so they should come from a table or a checkpoint.
+    """
+
+    def __init__(self, rows: DataFrame, part_of: "SetIndex | None" = None) -> None:
+        self.rows = rows
+        self._part_of = part_of
+
+    @classmethod
+    def build(cls, rows: DataFrame) -> "SetIndex":
+        """Compute the rows once and keep them in the shared folder."""
+        return cls(materialize(rows))
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the index is measured to fit a broadcast and to have no hot bucket or set.
+
+        Joins with a small index skip their shuffles and tiles. The results are the same.
+        """
+        if self._part_of is not None:
+            return self._part_of.is_small
+        row_bytes = "64 + octet_length(CAST(doc AS string)) + 8 * size"
+        if (self.rows.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) >= SMALL_BYTES:
+            return False
+        key = "explode(bands)" if "bands" in self.rows.columns else "set_id"
+        sizes = self.rows.selectExpr(f"{key} AS key").groupBy("key").count()
+        return sizes.where(f"count > {SMALL_BUCKET}").isEmpty()
+
+    def sets(self, *columns: str) -> DataFrame:
+        """One row per set: its ``copies`` and the given columns, which all copies have in common."""
+        firsts = (F.expr(f"first({name}) AS {name}") for name in columns)
+        return self.rows.groupBy("set_id").agg(F.expr("count(*) AS copies"), *firsts)
+
+    def members(self) -> DataFrame:
+        """``doc, set_id`` for every document."""
+        return self.rows.select("doc", "set_id")
+
+    def first_members(self, count: int) -> "SetIndex":
+        """``doc, set_id`` for the ``count`` least documents of each set.
+
+        Spark applies the limit before the shuffle as well, so a huge set never meets in one task.
+        """
+        place = F.row_number().over(Window.partitionBy("set_id").orderBy("doc"))
+        ranked = self.members().withColumn("place", place)
+        return SetIndex(ranked.where(F.col("place") <= count).drop("place"), part_of=self)
+
+    def sized(self, table: DataFrame) -> DataFrame:
+        """Mark a table that is no larger than this index for the join that suits its size.
+
+        Spark's own estimate counts an array as one element, so it takes large tables for small.
+        """
+        return table.hint("broadcast" if self.is_small else "merge")
+
+    def lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """``skew.lookup`` in a table that is no larger than this index."""
+        if self.is_small:
+            return rows.join(self.sized(table), key, how)
+        return skew.lookup(rows, table, key, how)
 
 
 def as_documents(table: DataFrame, id_column: str, text_column: str = "text") -> DataFrame:
-    """``(doc, text)`` for the rows of any table that have a text.
+    """``doc, text`` for the rows of any table that have a text.
 
     The id may be of any orderable type; it must be unique and not null.
     """
-    documents = table.select(table[id_column].alias("doc"), table[text_column].alias("text"))
+    documents = table.select(id_column, text_column).toDF("doc", "text")
     text_type = documents.schema["text"].dataType
     if not isinstance(text_type, StringType):
         raise TypeError(f"column {text_column} must be a string, not {text_type.simpleString()}")
-    return documents.where(F.col("text").isNotNull())
+    return documents.where("text IS NOT NULL")
 
 
-def index_sets(documents: DataFrame, strings: Column) -> DataFrame:
-    """An index of the sets that ``strings`` gives, with those strings still in a column."""
+def set_rows(documents: DataFrame, strings: Column) -> DataFrame:
+    """The rows of an index of the sets that ``strings`` gives, with those still in a column."""
     return documents.select("doc", skew.computed_once(strings).alias("strings")).select(
         "doc",
-        fingerprint(F.col("strings")).alias("set_id"),
-        F.array_size("strings").cast("long").alias("size"),
-        hashed_elements(F.col("strings")).alias("elements"),
+        fingerprint("strings").alias("set_id"),
+        F.expr("CAST(size(strings) AS long) AS size"),
+        hashed_elements("strings").alias("elements"),
         "strings",
     )
 
 
-def distinct_sets(index: DataFrame, *columns: str) -> DataFrame:
-    """One row per set: its ``copies`` and the given columns, which all copies have in common."""
-    return index.groupBy("set_id").agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in columns)
-    )
-
-
-def pairs_among(count: Column) -> Column:
-    """The number of unordered pairs among ``count`` things."""
-    return F.shiftright(count * (count - 1), 1)
+def pairs_among(count: str) -> Column:
+    """The number of unordered pairs among as many things as a SQL expression counts."""
+    return F.expr(f"{count} * ({count} - 1) div 2")
 
 
 def document_pairs() -> Column:
     """The number of document pairs behind a link, from ``copies1`` and ``copies2``."""
-    within = F.col("set_id1") == F.col("set_id2")
-    return F.when(within, pairs_among(F.col("copies1"))).otherwise(
-        F.col("copies1") * F.col("copies2")
-    )
+    within = F.when(F.expr("set_id1 = set_id2"), pairs_among("copies1"))
+    return within.otherwise(F.expr("copies1 * copies2"))
 
 
 def total_pairs(where: Column | None = None) -> Column:
     """Aggregate: the document pairs behind the links, or behind those that meet a condition."""
-    pairs = F.col("pairs") if where is None else F.when(where, F.col("pairs"))
+    pairs = "pairs" if where is None else F.when(where, F.col("pairs"))
     return F.coalesce(F.sum(pairs), F.lit(0))
 
 
-def with_both_sets(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Links with the columns of their sets, ending in 1 and 2, and the sets' exact overlap.
+def with_overlap(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Links with the columns of their two sets, ending in 1 and 2, and the sets' exact overlap.
 
     Adds ``shared_count``, ``union_count`` and ``similarity``.
     """
-    shared = shared_count(F.col("elements1"), F.col("elements2"))
-    union = F.col("size1") + F.col("size2") - F.col("shared_count")
-    # Spark estimates an array at one element, so it would take a large table of sets for small.
+    shared = skew.computed_once(shared_count("elements1", "elements2"))
     return (
-        links.join(skew.suffixed(left, "1").hint("merge"), "set_id1")
-        .join(skew.suffixed(right, "2").hint("merge"), "set_id2")
-        .select("*", skew.computed_once(shared).alias("shared_count"))
-        .withColumns(
-            {"union_count": union, "similarity": overlap_ratio(F.col("shared_count"), union)}
-        )
+        links.join(skew.suffixed(left, "1"), "set_id1")
+        .join(skew.suffixed(right, "2"), "set_id2")
+        .withColumn("shared_count", shared)
+        .selectExpr("*", "size1 + size2 - shared_count AS union_count")
+        .withColumn("similarity", overlap_ratio("shared_count", "union_count"))
     )
 
 
-def score_links(links: DataFrame, index: DataFrame, other: DataFrame | None = None) -> DataFrame:
+def score_links(links: DataFrame, index: SetIndex, other: SetIndex | None = None) -> DataFrame:
     """Add ``shared_count``, ``union_count`` and the exact ``similarity`` to links.
 
     ``other`` is the index of the second sets, if they are not in ``index``.
     """
-    left = distinct_sets(index, "size", "elements").drop("copies")
-    right = left if other is None else distinct_sets(other, "size", "elements").drop("copies")
-    return with_both_sets(links, left, right).select(
-        *links.columns, "shared_count", "union_count", "similarity"
-    )
-
 
-def first_members(index: DataFrame, count: int) -> DataFrame:
-    """``(doc, set_id)`` for the ``count`` least documents of each set.
+    def elements(side: SetIndex) -> DataFrame:
+        return side.sized(side.sets("size", "elements").drop("copies"))
 
-    Spark applies the limit before the shuffle as well, so a huge set never meets in one task.
-    """
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy("doc"))
-    ranked = index.select("doc", "set_id", place.alias("place"))
-    return ranked.where(F.col("place") <= count).drop("place")
+    left = elements(index)
+    right = left if other is None else elements(other)
+    return with_overlap(links, left, right).selectExpr(*links.columns, *SCORES)
 
 
-def _with_members(links: DataFrame, index: DataFrame, side: str) -> DataFrame:
-    """One row per link and member of its set on one side, a block of members at a time."""
-    hot = skew.hot_keys(index, "set_id", skew.TILE_ROWS)
-    members = index.join(hot, "set_id", "left").select(
-        "set_id", skew.own_block("blocks", "doc").alias("block"), F.col("doc").alias("doc" + side)
+def _with_members(links: DataFrame, index: SetIndex, side: str) -> DataFrame:
+    """One row per link and member of its set on one side; a hot set goes a block at a time."""
+    key, doc = "set_id" + side, "doc" + side
+    members = skew.suffixed(index.members(), side)
+    if index.is_small:
+        return links.join(index.sized(members), key)
+    hot = skew.hot_keys(index.rows, "set_id", skew.TILE_ROWS).toDF(key, "blocks")
+    blocks = members.join(hot, key, "left").selectExpr(
+        key, doc, f"{skew.own_block('blocks', doc)} AS block"
     )
     return (
-        links.withColumn("set_id", F.col("set_id" + side))
-        .join(hot, "set_id", "left")
-        .select("*", skew.every_block("blocks").alias("block"))
-        .join(members.hint("merge"), ["set_id", "block"])
-        .drop("set_id", "block", "blocks")
+        links.join(hot, key, "left")
+        .selectExpr(*links.columns, f"{skew.every_block('blocks')} AS block")
+        .join(index.sized(blocks), [key, "block"])
+        .drop("block")
     )
 
 
-def expand_across(links: DataFrame, left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
+def expand_across(links: DataFrame, left: SetIndex, right: SetIndex, *columns: str) -> DataFrame:
     """``doc1`` of ``left``, ``doc2`` of ``right`` and ``columns`` for each pair behind the links."""
-    with_first = _with_members(links.select(*LINK, *columns), left, "1")
-    return _with_members(with_first, right, "2").select("doc1", "doc2", *columns)
+    with_first = _with_members(links.selectExpr(*LINK, *columns), left, "1")
+    return _with_members(with_first, right, "2").selectExpr("doc1", "doc2", *columns)
 
 
-def expand_links(links: DataFrame, index: DataFrame, *columns: str) -> DataFrame:
+def expand_links(links: DataFrame, index: SetIndex, *columns: str) -> DataFrame:
     """``doc1 < doc2`` and ``columns`` for each pair of documents behind the links of one index."""
-    with_first = _with_members(links.select(*LINK, *columns), index, "1")
+    with_first = _with_members(links.selectExpr(*LINK, *columns), index, "1")
     return (
         _with_members(with_first, index, "2")
-        .where((F.col("set_id1") != F.col("set_id2")) | (F.col("doc1") < F.col("doc2")))
-        .select(
-            F.least("doc1", "doc2").alias("doc1"),
-            F.greatest("doc1", "doc2").alias("doc2"),
-            *columns,
-        )
+        .where("set_id1 != set_id2 OR doc1 < doc2")
+        .selectExpr("least(doc1, doc2) AS doc1", "greatest(doc1, doc2) AS doc2", *columns)
     )

@@ -8,29 +8,23 @@ list of hot keys only steers the work: every pair and every row comes out, hot o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textkin.storage import is_bulky
+
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 500
 
 # Rows of one key that a single task takes in a many-to-one join.
-LOOKUP_ROWS = 50_000
+LOOKUP_ROWS = 20_000
 
-# The bound on the broadcast list. A key that misses it holds under 1/10,000 of the work.
+# The bound on the broadcast list. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
-
 
-def spread(rows: DataFrame, key: str, always: bool = False) -> DataFrame:
-    """Deal rows to all cores ahead of costly per-row work, unless a scan of them fills the cores.
-
-    Spark overestimates the size of a join's output, so pass ``always`` for such rows.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not always:
-        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if estimate >= cores * _BYTES_PER_TASK:
-            return rows
-    return rows.repartition(cores, key)
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows to all cores ahead of costly per-row work, unless their scan fills the cores."""
+    if is_bulky(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def computed_once(value: Column) -> Column:
@@ -44,83 +38,80 @@ def suffixed(rows: DataFrame, suffix: str, *keep: str) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
-    """``(key, blocks)`` for the largest keys with over ``block_rows`` rows, ready to broadcast."""
-    largest = (
+    """``key, blocks`` for the largest keys with over ``block_rows`` rows, ready to broadcast."""
+    return (
         rows.groupBy(key)
         .count()
-        .where(F.col("count") > block_rows)
+        .where(f"count > {block_rows}")
         .orderBy(F.desc("count"), key)
         .limit(MAX_HOT_KEYS)
+        .selectExpr(key, f"ceil(count / {block_rows}) AS blocks")
+        .hint("broadcast")
     )
-    return F.broadcast(largest.select(key, F.ceil(F.col("count") / block_rows).alias("blocks")))
 
 
-def own_block(blocks: str, *identity: str) -> Column:
-    """The block of a row, from its values alone, so that a retried task deals the same way."""
-    return F.coalesce(F.pmod(F.xxhash64(*identity), F.col(blocks)), F.lit(0))
+def own_block(blocks: str, *identity: str) -> str:
+    """SQL for a row's block, from its values alone, so that a retried task deals the same way."""
+    columns = ", ".join(f"`{name}`" for name in identity)
+    return f"coalesce(pmod(xxhash64({columns}), {blocks}), 0)"
 
 
-def every_block(blocks: str) -> Column:
-    """One row per block; a key that is not hot has the single block 0."""
-    return F.explode(F.sequence(F.lit(0), F.coalesce(F.col(blocks), F.lit(1)) - 1))
+def every_block(blocks: str) -> str:
+    """SQL for one row per block; a key that is not hot has the single block 0."""
+    return f"explode(sequence(0, coalesce({blocks}, 1) - 1))"
 
 
-def pairs_within(rows: DataFrame, key: str, member: str) -> DataFrame:
+def pairs_within(rows: DataFrame, key: str, member: str, tiled: bool = True) -> DataFrame:
     """Each unordered pair of rows with the same key, and each row with itself, once.
 
     ``member`` identifies a row within its key. Columns other than the key come back twice, ending
     in 1 and 2, with ``member1 <= member2``. A tile holds two blocks of a key, and both sides of
-    the join read the same tiles, so the rows are shuffled once.
+    the join read the same tiles, so the rows are shuffled once. A caller that has ruled out hot
+    keys may turn ``tiled`` off.
     """
-    tile = [key, "low", "high"]
-    tiles = (
-        rows.join(hot_keys(rows, key, TILE_ROWS), key, "left")
-        .select("*", own_block("blocks", member).alias("own"), every_block("blocks").alias("other"))
-        .select(
-            *rows.columns,
-            "own",
-            F.least("own", "other").alias("low"),
-            F.greatest("own", "other").alias("high"),
+    on, wanted = [key], f"{member}1 <= {member}2"
+    if tiled:
+        on, wanted = [key, "low", "high"], f"{wanted} AND own1 + own2 = low + high"
+        rows = (
+            rows.join(hot_keys(rows, key, TILE_ROWS), key, "left")
+            .selectExpr("*", f"{own_block('blocks', member)} AS own")
+            .selectExpr("*", f"{every_block('blocks')} AS other")
+            .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+            .drop("blocks", "other")
         )
-    )
-    spans_tile = F.col("own1") + F.col("own2") == F.col("low") + F.col("high")
-    return (
-        suffixed(tiles, "1", *tile)
-        .join(suffixed(tiles, "2", *tile).hint("merge"), tile)
-        .where(spans_tile & (F.col(member + "1") <= F.col(member + "2")))
-        .drop("low", "high", "own1", "own2")
-    )
+    pairs = suffixed(rows, "1", *on).join(suffixed(rows, "2", *on).hint("merge"), on)
+    return pairs.where(wanted).drop("low", "high", "own1", "own2")
 
 
-def pairs_across(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def pairs_across(left: DataFrame, right: DataFrame, key: str, tiled: bool = True) -> DataFrame:
     """The inner join of two tables that may both repeat a key many times.
 
     Columns other than the key end in 1 for ``left`` and in 2 for ``right``.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    tiles = F.col("blocks1") * F.col("blocks2")
-    hot = F.broadcast(
-        sides.groupBy(key)
-        .agg(
-            F.ceil(F.count_if("is_left") / TILE_ROWS).alias("blocks1"),
-            F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("blocks2"),
-        )
-        .where(tiles > 1)
-        .orderBy(tiles.desc(), key)
+    left, right = suffixed(left, "1", key), suffixed(right, "2", key)
+    if not tiled:
+        return left.join(right.hint("merge"), key)
+    hot = (
+        left.selectExpr(key, "1 AS side")
+        .union(right.selectExpr(key, "2"))
+        .groupBy(key)
+        .agg(*(F.expr(f"ceil(count_if(side = {n}) / {TILE_ROWS}) AS blocks{n}") for n in "12"))
+        .where("blocks1 * blocks2 > 1")
+        .orderBy(F.expr("-blocks1 * blocks2"), key)
         .limit(MAX_HOT_KEYS)
+        .hint("broadcast")
     )
 
-    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        rows = suffixed(rows, side, key)
-        return rows.join(hot, key, "left").select(
+    def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return rows.join(hot, key, "left").selectExpr(
             *rows.columns,
-            own_block("blocks" + side, *rows.columns).alias("block" + side),
-            every_block("blocks" + other).alias("block" + other),
+            f"{own_block('blocks' + side, *rows.columns)} AS block{side}",
+            f"{every_block('blocks' + other)} AS block{other}",
         )
 
     return (
-        tiled(left, "1", "2")
-        .join(tiled(right, "2", "1").hint("merge"), [key, "block1", "block2"])
+        in_tiles(left, "1", "2")
+        .join(in_tiles(right, "2", "1").hint("merge"), [key, "block1", "block2"])
         .drop("block1", "block2")
     )
 
@@ -128,14 +119,12 @@ def pairs_across(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame, salt_by: list[str]
 ) -> DataFrame:
-    salted = rows.join(hot, key, "left").select(
-        *rows.columns, own_block("blocks", *salt_by).alias("salt")
-    )
-    repeated = table.join(hot, key, "left").select(
-        *table.columns, every_block("blocks").alias("salt")
-    )
-    added = [name for name in table.columns if name != key]
-    return salted.join(repeated.hint("merge"), [key, "salt"], how).select(*rows.columns, *added)
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, key, "left").selectExpr("*", f"{salt} AS salt").drop("blocks")
+
+    salted = with_salt(rows, own_block("blocks", *salt_by))
+    repeated = with_salt(table, every_block("blocks"))
+    return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -148,10 +137,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
 def lookup_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``lookup`` for both ends of pairs: the key and the added columns end in 1 and in 2."""
-    ends = pairs.select(F.explode(F.array(key + "1", key + "2")).alias(key))
-    hot = hot_keys(ends, key, LOOKUP_ROWS)
+    hot = hot_keys(pairs.selectExpr(f"explode(array({key}1, {key}2)) AS {key}"), key, LOOKUP_ROWS)
     rows = pairs
     for side in "12":
-        side_hot = hot.withColumnRenamed(key, key + side)
+        side_hot = hot.toDF(key + side, "blocks")
         rows = _salted_join(rows, suffixed(table, side), key + side, how, side_hot, pairs.columns)
-    return rows
+    return rows.select(*pairs.columns, *(name for name in rows.columns if name not in pairs.columns))

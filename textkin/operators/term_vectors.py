@@ -15,7 +15,7 @@ def term_vectors(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
     """``doc, features``: the hashed word counts of every document that has words."""
     require_positive(slots=slots)
     words = skew.spread(documents, "doc").select(
-        "doc", skew.computed_once(content_words(F.col("text"))).alias("words")
+        "doc", skew.computed_once(content_words("text")).alias("words")
     )
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots)
     return hashing.transform(words.where(F.size("words") > 0)).drop("words")

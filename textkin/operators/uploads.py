@@ -26,7 +26,7 @@ def validate(requests: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "item_no": F.coalesce("at", F.lit(0)),
-            "text": F.nullif(strip(F.col("item.text")), F.lit("")),
+            "text": F.nullif(strip("item.text"), F.lit("")),
             "own_name": clean_filename(F.col("item.filename")),
         }
     )

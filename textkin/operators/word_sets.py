@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from textkin.functions.minhash import fast_band_keys
 from textkin.functions.text import content_words, whitespace_tokens
 from textkin.operators import banding, skew
-from textkin.operators.sets import (
-    LINK,
-    distinct_sets,
-    expand_across,
-    expand_links,
-    index_sets,
-    score_links,
-)
+from textkin.operators.sets import SetIndex, expand_across, expand_links, score_links, set_rows
 from textkin.settings import WordSetSettings
 from textkin.storage import checkpoint
 
@@ -55,15 +48,14 @@ def choose_banding(settings: WordSetSettings, texts: int) -> tuple[int, int]:
     return bands_needed(settings, rows), rows
 
 
-def _index(documents: DataFrame, tokens: Column, bands: int, rows: int, seed: int) -> DataFrame:
-    index = index_sets(skew.spread(documents, "doc"), F.array_distinct(tokens)).drop("strings")
-    keys = fast_band_keys(F.col("elements"), bands, rows, seed)
-    return checkpoint(index.where(F.col("size") > 0).withColumn("bands", keys))
+def _index(documents: DataFrame, tokens: Column, bands: int, rows: int, seed: int) -> SetIndex:
+    sets = set_rows(skew.spread(documents, "doc"), F.array_distinct(tokens)).drop("strings")
+    keys = fast_band_keys("elements", bands, rows, seed)
+    return SetIndex.build(sets.where("size > 0").withColumn("bands", keys))
 
 
-def _links(index: DataFrame, above: float) -> DataFrame:
-    links = banding.candidate_links(distinct_sets(index, "bands"))
-    return score_links(links, index).where(F.col("similarity") > above)
+def _links(index: SetIndex, above: float) -> DataFrame:
+    return score_links(banding.candidate_links(index), index).where(F.col("similarity") > above)
 
 
 def similar_pairs(documents: DataFrame, settings: WordSetSettings = WordSetSettings()) -> DataFrame:
@@ -72,7 +64,7 @@ def similar_pairs(documents: DataFrame, settings: WordSetSettings = WordSetSetti
     Scores are exact; a pair may be missed. Documents without words pair with nothing.
     """
     bands, rows = choose_banding(settings, documents.count())
-    index = _index(documents, content_words(F.col("text")), bands, rows, settings.seed)
+    index = _index(documents, content_words("text"), bands, rows, settings.seed)
     return expand_links(_links(index, settings.above), index, "similarity")
 
 
@@ -102,7 +94,7 @@ def distance_self_join(documents: DataFrame, settings: WordSetSettings = DISTANC
     pairs = expand_links(_links(index, settings.above), index, "similarity")
     directions = F.stack(F.lit(2), "doc1", "doc2", "doc2", "doc1").alias("doc1", "doc2")
     others = pairs.select(directions, (1 - F.col("similarity")).alias("distance"))
-    return others.union(index.select("doc", "doc", F.lit(0.0)))
+    return others.union(index.rows.select("doc", "doc", F.lit(0.0)))
 
 
 def distance_join(
@@ -112,9 +104,7 @@ def distance_join(
     bands, rows = choose_banding(settings, min(left.count(), right.count()))
     tokens = whitespace_tokens(F.col("text"))
     left, right = (_index(side, tokens, bands, rows, settings.seed) for side in (left, right))
-    links = banding.candidate_links_across(
-        distinct_sets(left, "bands"), distinct_sets(right, "bands")
-    )
-    close = score_links(links.select(LINK), left, right).where(F.col("similarity") > settings.above)
+    links = banding.candidate_links_across(left, right)
+    close = score_links(links, left, right).where(F.col("similarity") > settings.above)
     close = close.withColumn("distance", 1 - F.col("similarity"))
     return expand_across(close, left, right, "distance")

@@ -22,23 +22,23 @@ def _spelled_out(tokens: DataFrame) -> DataFrame:
 
 def normalize_tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Every document lowercased and cut into runs of a-z."""
-    return _spelled_out(_corpus_with(spark, folder, "tokens", text.letter_tokens(F.col("text"))))
+    return _spelled_out(_corpus_with(spark, folder, "tokens", text.letter_tokens("text")))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens without the stop words, as they go into shingles."""
-    return _spelled_out(_corpus_with(spark, folder, "tokens", text.content_tokens(F.col("text"))))
+    return _spelled_out(_corpus_with(spark, folder, "tokens", text.content_tokens("text")))
 
 
 def word_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document and distinct two-word shingle."""
-    return _corpus_with(spark, folder, "shingle", F.explode(text.text_shingles(F.col("text"))))
+    return _corpus_with(spark, folder, "shingle", F.explode(text.text_shingles("text")))
 
 
 def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's 50 least MD5 values, in hexadecimal."""
-    index = inputs.by_filename(banding.shingle_index(inputs.corpus_documents(spark, folder)))
-    values = index.withColumn("signature", minhash.md5_signature(F.col("strings"))).select(
+    index = inputs.by_filename(banding.shingle_rows(inputs.corpus_documents(spark, folder)))
+    values = index.withColumn("signature", minhash.md5_signature("strings")).select(
         "filename", F.posexplode_outer("signature").alias("hash_no", "hash_value")
     )
     return values.withColumn("hash_value", F.lower(F.hex("hash_value")))
@@ -52,8 +52,8 @@ def lsh_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_set_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, with digits and underscores and without the longer stop list."""
-    tokens = _corpus_with(spark, folder, "tokens", text.word_tokens(F.col("text")))
-    words = tokens.withColumn("words", text.without_words(F.col("tokens"), WORD_SET_STOP_WORDS))
+    tokens = _corpus_with(spark, folder, "tokens", text.word_tokens("text"))
+    words = tokens.withColumn("words", text.without_words("tokens", WORD_SET_STOP_WORDS))
     return words.select(
         "filename",
         F.size("tokens").cast("long").alias("token_count"),

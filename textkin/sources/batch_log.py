@@ -77,7 +77,7 @@ class BatchLog:
         """The rows of the given batches, by default of the live ones."""
         batches = self.live() if batches is None else batches
         if not batches:
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return storage.empty_table(self.spark, self._schema)
         folders = [f"{self.path}/{batch.folder}" for batch in batches]
         return self.spark.read.schema(self._schema).parquet(*folders)
 

@@ -14,7 +14,6 @@ from textkin.functions.text import decode_leniently, unify_line_breaks
 from textkin.operators.documents import first_by_name
 from textkin.sources.tables import SCHEMAS
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 
 # Opening a file is taken to cost as much as reading this many bytes.
@@ -79,7 +78,7 @@ def read_folder(spark: SparkSession, folder: str, limit: int | None = None) -> D
     uri = _arrow_uri(spark, folder)
     listing = text_files(storage.checkpoint(_list_files(spark, uri)), limit)
     work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, work // storage.BYTES_PER_TASK)
     return _read_contents(listing.repartition(tasks, "path"), uri)
 
 

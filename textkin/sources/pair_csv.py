@@ -31,5 +31,5 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """``doc1, doc2, similarity`` from a CSV file or a folder of parts; no rows if it is missing."""
     schema = SCHEMAS["saved_pairs"]
     if not storage.exists(spark, path):
-        return typed_pairs(spark.createDataFrame([], schema))
+        return typed_pairs(storage.empty_table(spark, schema))
     return typed_pairs(spark.read.csv(path, schema, multiLine=True, **_DIALECT))

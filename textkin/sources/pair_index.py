@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from textkin import storage
 from textkin.operators import banding, matching
-from textkin.operators.sets import as_documents, expand_links
+from textkin.operators.sets import SetIndex, as_documents, expand_links
 from textkin.settings import MatchSettings
 from textkin.sources.batch_log import BatchLog, unless_rewritten
 from textkin.sources.store import DocumentStore
@@ -59,7 +59,7 @@ class PairIndex:
             return
         for unfinished in set(self.signatures.names()) - {*finished, name}:
             self._score(unfinished)
-        self.signatures.append(name, banding.sign_all(documents, self.settings))
+        self.signatures.append(name, banding.sign(documents, self.settings))
         self._score(name)
 
     def follow(self, store: DocumentStore) -> None:
@@ -74,19 +74,20 @@ class PairIndex:
         fresh = banding.matchable(self.signatures.batch(name), self.settings)
         batches = self.signatures.live()
         if len(batches) == 1:
-            self.scores.append(name, expand_links(matching.scored_links(fresh), fresh, "similarity"))
-            return
-        nearby = storage.checkpoint(banding.sharing_a_band(self.index(), fresh))
-        is_fresh = F.col("batch_no") == batches[-1].number
-        self.scores.append(name, matching.candidates_involving(nearby, is_fresh))
+            index = SetIndex(fresh)
+            candidates = expand_links(matching.scored_links(index), index, "similarity")
+        else:
+            nearby = SetIndex(storage.checkpoint(banding.sharing_a_band(self.index().rows, fresh)))
+            candidates = matching.candidates_involving(nearby, F.col("batch_no") == batches[-1].number)
+        self.scores.append(name, candidates)
 
     def _rewrites(self, before: str | None = None) -> DataFrame:
         return self.signatures.read(self.signatures.live(before)[1:]).select("doc", "batch_no")
 
-    def index(self) -> DataFrame:
+    def index(self) -> SetIndex:
         """The signed index of the current documents."""
         current = unless_rewritten(self.signatures.read(), "doc", self._rewrites())
-        return banding.matchable(current, self.settings)
+        return SetIndex(banding.matchable(current, self.settings))
 
     def candidates(self, before: str | None = None) -> DataFrame:
         """``doc1 < doc2, similarity`` for all candidates, now or just ``before`` a named batch."""
@@ -129,4 +130,4 @@ class PairIndex:
         if len(self.scores.live()) > beyond and self.scores.names() == self.signatures.names():
             # Scores go first: until they are folded, the signature batches tell which have lapsed.
             self.scores.snapshot(self.candidates())
-            self.signatures.snapshot(self.index())
+            self.signatures.snapshot(self.index().rows)

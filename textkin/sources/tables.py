@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str, missing_ok: bool = F
     """Read a table with its declared schema. With ``missing_ok`` an absent one has no rows."""
     path = f"{folder}/{name}.parquet"
     if missing_ok and not storage.exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS[name])
+        return storage.empty_table(spark, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -110,6 +112,23 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpoint``, for wide rows whose readers each need only some of the columns."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether the tables behind ``rows`` are large enough to give every core a task.
+
+    This rests on Spark's estimates, so it may steer the cost of a step but never its result.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(tables.apply(at).computeStats().sizeInBytes() for at in range(tables.size()))
+    return size >= rows.sparkSession.sparkContext.defaultParallelism * BYTES_PER_TASK
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for wide rows: bulky ones become a table that can be read column by column."""
+    if is_bulky(rows):
+        return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    return checkpoint(rows)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

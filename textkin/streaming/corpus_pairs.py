@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from textkin import storage
 from textkin.jobs.folder_runs import PAIRS_FILE, REPORT_FILE
 from textkin.operators import banding, matching, messages, uploads
-from textkin.operators.sets import as_documents
+from textkin.operators.sets import SetIndex, as_documents
 from textkin.settings import MatchSettings
 from textkin.sources import report
 from textkin.sources.batch_log import BatchLog
@@ -101,8 +101,9 @@ class DuplicateAlerts(StatefulConsumer):
         return accepted.select(F.struct("msg_offset", "doc_id", "filename").alias("doc"), "text")
 
     def handle(self, name: str, batch: DataFrame) -> None:
-        arrivals = storage.checkpoint(banding.sign(batch, self.settings))
-        nearby = storage.checkpoint(banding.sharing_a_band(self.stored, arrivals))
+        signed = banding.sign(batch, self.settings)
+        arrivals = SetIndex(storage.checkpoint(banding.matchable(signed, self.settings)))
+        nearby = SetIndex(storage.checkpoint(banding.sharing_a_band(self.stored.rows, arrivals.rows)))
         matches = matching.matches_across(arrivals, nearby, self.settings.threshold)
         alerts = matches.where(F.col("doc1.filename") != F.col("doc2")).select(
             "doc1.msg_offset", "doc1.doc_id", F.col("doc2").alias("matched_file"), "similarity"

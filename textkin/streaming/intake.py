@@ -26,7 +26,7 @@ class DocumentRecorder(Consumer):
     def result(self) -> DataFrame:
         """``msg_offset, sent_at, doc_id, text``."""
         if not storage.exists(self.spark, f"{self.folder}/documents"):
-            return self.spark.createDataFrame([], self._SCHEMA)
+            return storage.empty_table(self.spark, self._SCHEMA)
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/documents")
 
 
