@@ -1,12 +1,12 @@
 """Shrinking the size limits, so that a few rows take the paths meant for large, skewed input."""
 
 from textkin import storage
-from textkin.operators import clusters, graph, sets, skew
+from textkin.operators import clusters, graph, skew
 
 
 def act_as_if_large(monkeypatch):
     monkeypatch.setattr(storage, "BYTES_PER_TASK", 1)
-    monkeypatch.setattr(sets, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "TILE_ROWS", 3)
     monkeypatch.setattr(skew, "LOOKUP_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)

@@ -16,7 +16,7 @@ def parse_score(cell: Column) -> Column:
     return F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def four_decimals(score: Column) -> Column:
+def four_decimals(score: Column | str) -> Column:
     """The double's exact value with four decimals, ties to even.
 
     ``bround`` and ``%.4f`` start from the shortest decimal spelling and so see false ties.
@@ -24,17 +24,6 @@ def four_decimals(score: Column) -> Column:
     return F.call_function("format_number", score, F.lit("0.0000"))
 
 
-def pair_line(doc1: Column, doc2: Column, similarity: Column, separator: str = " : ") -> Column:
-    """A pair as a report line: ``a <-> b : 0.5556``."""
-    return F.concat(
-        doc1.cast("string"),
-        F.lit(" <-> "),
-        doc2.cast("string"),
-        F.lit(separator),
-        four_decimals(similarity),
-    )
-
-
 def floor_time(instant: Column, micros: int) -> Column:
     """The start of the ``micros``-long slot of UTC time that holds the instant."""
     since_epoch = F.unix_micros(instant)

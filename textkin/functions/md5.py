@@ -13,18 +13,22 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 
-# The start state, rotations and additive constants of RFC 1321.
+# The start state, rotations, additive constants and word order of RFC 1321.
 _START = np.array([[0x67452301], [0xEFCDAB89], [0x98BADCFE], [0x10325476]], np.uint32)
 _ROTATIONS = ((7, 12, 17, 22), (5, 9, 14, 20), (4, 11, 16, 23), (6, 10, 15, 21))
-_SINES = tuple(np.uint32(int(abs(math.sin(step + 1)) * 2**32)) for step in range(64))
+_SINES = np.array([int(abs(math.sin(step + 1)) * 2**32) for step in range(64)], np.uint32)
+_WORD_OF_STEP = [(step, 5 * step + 1, 3 * step + 5, 7 * step)[step // 16] % 16 for step in range(64)]
 
 _BLOCK_PAYLOAD = 55
 
+# Messages hashed side by side: enough to amortise NumPy's calls, few enough to stay in cache.
+_WIDTH = 16_384
+
 
 def _lanes(rows: int, width: int) -> np.ndarray:
     """Rows of 32-bit words that each start on a cache line, which vector loops run best on."""
     stride = -(-width // 16) * 16
-    raw = np.empty(rows * stride + 16, np.uint32)
+    raw = np.empty(rows * stride + 16, "<u4")
     start = -raw.ctypes.data % 64 // 4
     return raw[start : start + rows * stride].reshape(rows, stride)[:, :width]
 
@@ -42,33 +46,34 @@ def _padded_blocks(data: np.ndarray, lengths: np.ndarray, gap: int) -> np.ndarra
     return words
 
 
-def _compress(words: Sequence[np.ndarray | None], width: int) -> np.ndarray:
-    """The four state words of ``width`` single-block messages; ``None`` is a row of zeros."""
+def _compress(words: Sequence[np.ndarray | None], shared: np.ndarray, width: int) -> np.ndarray:
+    """The four state words of ``width`` single-block messages.
+
+    A message is the sum of its column of ``words``, where ``None`` is a row of zeros, and the 16
+    ``shared`` words.
+    """
     state = _lanes(5, width)
     state[:4] = _START
     a, b, c, d, mixed = state
-    for step in range(64):
+    addends = _SINES + shared[_WORD_OF_STEP]
+    for step, word in enumerate(words[at] for at in _WORD_OF_STEP):
         if step < 16:
             np.bitwise_xor(c, d, mixed)
             mixed &= b
             mixed ^= d
-            word = words[step]
         elif step < 32:
             np.bitwise_xor(b, c, mixed)
             mixed &= d
             mixed ^= c
-            word = words[(5 * step + 1) % 16]
         elif step < 48:
             np.bitwise_xor(b, c, mixed)
             mixed ^= d
-            word = words[(3 * step + 5) % 16]
         else:
             np.invert(d, mixed)
             mixed |= b
             mixed ^= c
-            word = words[7 * step % 16]
         a += mixed
-        a += _SINES[step]
+        a += addends[step]
         if word is not None:
             a += word
         rotation = _ROTATIONS[step // 16][step % 4]
@@ -81,27 +86,36 @@ def _compress(words: Sequence[np.ndarray | None], width: int) -> np.ndarray:
     return state[:4]
 
 
+class _Batch:
+    """Strings laid out once as padded blocks, to be hashed behind any prefix of one length."""
+
+    def __init__(self, strings: pa.Array, gap: int) -> None:
+        _, offsets, data = strings.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+        data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+        lengths = np.diff(offsets)
+        self.fits = lengths + gap <= _BLOCK_PAYLOAD
+        self.blocks = _padded_blocks(data[np.repeat(self.fits, lengths)], lengths * self.fits, gap)
+        self.words = [row if row.any() else None for row in self.blocks]
+        self.overlong = strings.filter(pa.array(~self.fits)).to_pylist()
+
+    def digests(self, prefix: bytes) -> np.ndarray:
+        shared = np.frombuffer(prefix.ljust(64, b"\0"), "<u4")
+        digests = _compress(self.words, shared, len(self.fits)).view(">u4")
+        if self.overlong:
+            rest = b"".join(hashlib.md5(prefix + string).digest() for string in self.overlong)
+            digests[:, ~self.fits] = np.frombuffer(rest, ">u4").reshape(-1, 4).T
+        return digests
+
+
 def prefixed_digests(prefixes: Sequence[bytes], strings: pa.Array) -> Iterator[np.ndarray]:
     """For each short prefix, the digests of ``prefix + string`` for all ``strings``.
 
     Each result has one column per string and four rows of 32-bit numbers, most significant first.
+    Strings that are sorted by length go fastest, as whole rows of their blocks are then zero.
     """
     strings = strings.cast(pa.large_binary())
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
-    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-    lengths = np.diff(offsets)
-
     for gap, same_length in groupby(prefixes, len):
-        fits = lengths + gap <= _BLOCK_PAYLOAD
-        blocks = _padded_blocks(data[np.repeat(fits, lengths)], lengths * fits, gap)
-        words = [row if row.any() else None for row in blocks]
-        overlong = strings.filter(pa.array(~fits)).to_pylist()
+        batches = [_Batch(strings[at : at + _WIDTH], gap) for at in range(0, len(strings), _WIDTH)]
         for prefix in same_length:
-            for at, word in enumerate(np.frombuffer(prefix + bytes(-gap % 4), "<u4")):
-                words[at] = blocks[at] | word
-            digests = _compress(words, len(strings)).byteswap()
-            if overlong:
-                rest = b"".join(hashlib.md5(prefix + string).digest() for string in overlong)
-                digests[:, ~fits] = np.frombuffer(rest, ">u4").reshape(-1, 4).T
-            yield digests
+            yield np.hstack([batch.digests(prefix) for batch in batches], dtype=np.uint32)

@@ -15,18 +15,20 @@ from textkin.settings import require_banding, require_positive
 # What hash function number i puts in front of a shingle before taking its MD5.
 SEED_PREFIX = "seed_{}|"
 
-# Elements hashed side by side: enough to amortise NumPy's calls, few enough to stay in cache.
-_SLICE_ELEMENTS = 16_384
+# Elements taken at a time. MD5 runs once per distinct shingle of a slice, so its slices are large;
+# the fast family sweeps a slice once per hash function, so its slices fit the processor's cache.
+_MD5_SLICE = 500_000
+_FAST_SLICE = 32_000
 
 
-def _slices(sets: pa.Array):
-    """Yield ``(row numbers, set sizes, elements)`` for cache-sized runs of non-empty sets."""
+def _slices(sets: pa.Array, length: int):
+    """Yield ``(row numbers, set sizes, elements)`` for runs of whole, non-empty sets."""
     sizes = pc.list_value_length(sets).fill_null(0).to_numpy()
     filled = np.flatnonzero(sizes)
     sizes = sizes[filled]
     starts = np.cumsum(sizes) - sizes
     elements = sets.flatten()
-    cuts = np.flatnonzero(np.diff(starts // _SLICE_ELEMENTS, prepend=-1))
+    cuts = np.flatnonzero(np.diff(starts // length, prepend=-1))
     for low, high in pairwise([*cuts, len(filled)]):
         yield filled[low:high], sizes[low:high], elements.slice(starts[low], sizes[low:high].sum())
 
@@ -57,10 +59,12 @@ def md5_signature(shingles: Column | str, num_hashes: int = 50) -> Column:
     @F.arrow_udf("array<binary>")
     def least_md5(sets: pa.Array) -> pa.Array:
         least = np.zeros((len(sets), num_hashes, 4), ">u4")
-        for rows, sizes, elements in _slices(sets):
-            distinct = elements.dictionary_encode()
-            codes = distinct.indices.to_numpy().astype(np.intp)
-            for seed, digests in enumerate(prefixed_digests(prefixes, distinct.dictionary)):
+        for rows, sizes, elements in _slices(sets, _MD5_SLICE):
+            encoded = elements.dictionary_encode()
+            by_length = np.argsort(pc.binary_length(encoded.dictionary).to_numpy(), kind="stable")
+            distinct = encoded.dictionary.take(by_length)
+            codes = np.argsort(by_length)[encoded.indices.to_numpy()]
+            for seed, digests in enumerate(prefixed_digests(prefixes, distinct)):
                 least[rows, seed] = least_digests(digests, codes, sizes)
         values = pa.Array.from_buffers(
             pa.binary(16), len(sets) * num_hashes, [None, pa.py_buffer(least.tobytes())]
@@ -91,7 +95,7 @@ def fast_band_keys(elements: Column | str, bands: int, rows: int, seed: int) ->
     @F.arrow_udf("array<long>")
     def least_products(sets: pa.Array) -> pa.Array:
         keys = np.tile(salts, len(sets))
-        for filled, sizes, values in _slices(sets):
+        for filled, sizes, values in _slices(sets, _FAST_SLICE):
             values = values.to_numpy().view(np.uint64)
             starts = np.cumsum(sizes) - sizes
             least = np.array([np.minimum.reduceat(values * odd, starts) for odd in multipliers])

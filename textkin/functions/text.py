@@ -104,9 +104,12 @@ def shingles(tokens: Column | str, size: int = 2) -> Column:
     Fewer tokens than ``size`` make one short shingle, and no tokens make none.
     """
     require_positive(size=size)
-    following = "".join(f", get(words, at + {step})" for step in range(1, size))
-    openers = f"slice(words, 1, greatest(size(words) - {size - 1}, 1))"
-    runs = f"transform({openers}, (opener, at) -> concat_ws(' ', opener{following}))"
+    following = "".join(f", ' ', words[at + {step}]" for step in range(1, size))
+    runs = f"""CASE WHEN size(words) = 0 THEN words
+        WHEN size(words) < {size} THEN array(array_join(words, ' '))
+        ELSE transform(
+            slice(words, 1, size(words) - {size - 1}), (opener, at) -> concat(opener{following}))
+        END"""
     return F.array_distinct(bind(tokens, "words", runs))
 
 

@@ -6,6 +6,7 @@ from textkin.operators import results
 from textkin.operators.documents import profile
 from textkin.operators.histogram import histogram
 from textkin.operators.ordering import number_rows
+from textkin.session import side_by_side
 from textkin.sources.pair_csv import write_pairs
 from textkin.storage import write_table
 
@@ -25,13 +26,24 @@ def refresh(
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}, got {scope!r}")
     shown = pairs if scope == "all" else results.filter_by_score(pairs, threshold)
-    write_table(histogram(shown, "similarity", SCORE_BINS), f"{output}/score_histogram")
-    write_table(results.top_pairs(shown), f"{output}/top_pairs")
-    edges = write_table(results.network_edges(shown), f"{output}/graph_edges")
-    write_table(results.network_degrees(edges), f"{output}/graph_degrees")
-    write_table(profile(corpus.select("filename", "text")), f"{output}/document_profiles")
-    figures = results.headline_figures(pairs, corpus, {"all": None, "high": threshold})
-    return write_table(figures, f"{output}/headline")
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, f"{output}/{name}")
+
+    def write_network() -> None:
+        edges = write("graph_edges", results.network_edges(shown))
+        write("graph_degrees", results.network_degrees(edges))
+
+    scopes = {"all": None, "high": threshold}
+    headline, *_ = side_by_side(
+        pairs.sparkSession,
+        lambda: write("headline", results.headline_figures(pairs, corpus, scopes)),
+        lambda: write("score_histogram", histogram(shown, "similarity", SCORE_BINS)),
+        lambda: write("top_pairs", results.top_pairs(shown)),
+        lambda: write("document_profiles", profile(corpus.select("filename", "text"))),
+        write_network,
+    )
+    return headline
 
 
 def export(

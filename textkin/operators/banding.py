@@ -11,6 +11,8 @@ from textkin.operators import skew
 from textkin.operators.sets import LINK, SetIndex, document_pairs, set_rows
 from textkin.settings import MatchSettings
 
+_CONTENT = ("set_id", "size", "elements", "bands")
+
 
 def matchable(rows: DataFrame, settings: MatchSettings) -> DataFrame:
     """Index rows without the empty sets, unless those are to match each other."""
@@ -44,7 +46,7 @@ def build_index(documents: DataFrame, settings: MatchSettings = MatchSettings())
 
 def band_rows(rows: DataFrame) -> DataFrame:
     """``doc, set_id, band, band_key``: one row per signed document and band."""
-    return rows.selectExpr("doc", "set_id", "posexplode(bands) AS (band, band_key)")
+    return rows.selectExpr("doc", "set_id", "posexplode_outer(bands) AS (band, band_key)")
 
 
 def postings(index: SetIndex) -> DataFrame:
@@ -55,7 +57,7 @@ def postings(index: SetIndex) -> DataFrame:
 
 def bucket_mates(index: SetIndex) -> DataFrame:
     """A link for each bucket that two sets share, with the bucket's band as ``band1``."""
-    mates = skew.pairs_within(postings(index), "band_key", "set_id", tiled=not index.is_small)
+    mates = skew.pairs_within(postings(index), "band_key", "set_id", index.needs_tiles)
     return mates.withColumn("pairs", document_pairs()).where("pairs > 0")
 
 
@@ -70,13 +72,19 @@ def candidate_links(index: SetIndex) -> DataFrame:
 
 def candidate_links_across(left: SetIndex, right: SetIndex) -> DataFrame:
     """Links from the sets of one index to those of another, with the latter's ``copies2``."""
-    tiled = not (left.is_small and right.is_small)
+    tiled = left.needs_tiles or right.needs_tiles
     joined = skew.pairs_across(postings(left), postings(right), "band_key", tiled)
     return joined.selectExpr(*LINK, "copies2").distinct()
 
 
-def sharing_a_band(rows: DataFrame, probes: DataFrame) -> DataFrame:
-    """The signed ``rows`` that have a band key in common with some row of ``probes``."""
-    keys = probes.selectExpr("explode(bands) AS band_key")
-    hits = band_rows(rows).join(keys, "band_key", "left_semi").select("doc")
-    return rows.join(hits, "doc", "left_semi")
+def within_reach(rows: DataFrame, probes: SetIndex) -> DataFrame:
+    """Signed ``rows``, less those that can be ruled out as candidates of ``probes`` in one scan.
+
+    The band keys of a small batch of probes are broadcast, so a large index is read but never
+    shuffled, and only its few rows that share a key go on. A large batch keeps all rows.
+    """
+    if not probes.is_small:
+        return rows
+    keys = probes.sized(probes.rows.selectExpr("explode(bands) AS band_key"))
+    hits = rows.selectExpr("*", "explode(bands) AS band_key").join(keys, "band_key", "left_semi")
+    return hits.drop("band_key").dropDuplicates([c for c in rows.columns if c not in _CONTENT])

@@ -73,7 +73,7 @@ def set_components(index: SetIndex, threshold: float) -> DataFrame:
     So its members are first compared with one of them only, and then only across the components
     that this leaves. The components are the same as if every candidate had been scored.
     """
-    if index.is_small:
+    if not index.needs_tiles:
         candidates = banding.bucket_mates(index)
         return connected_components(_matching_edges(candidates, index, threshold))
 

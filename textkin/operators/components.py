@@ -1,6 +1,6 @@
 """Connected components of a graph of any size and diameter.
 
-Each pass contracts the graph: every node joins the node of lowest random priority that its task
+Each pass merges nodes: every node joins the node of lowest random priority that its task
 can see it connected to. That shrinks the graph by a constant factor even along a single long chain
 (Bögeholz, Brand and Todor 2020), so the number of passes grows with the logarithm of its size.
 """
@@ -49,11 +49,11 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     )
 
 
-def _contract_locally(edges: DataFrame, seed: int) -> DataFrame:
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each task's edges by stars that connect the same nodes."""
     chunk_edges = CHUNK_EDGES
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = [], 0
         for batch in batches:
             chunk.append(batch)
@@ -67,7 +67,7 @@ def _contract_locally(edges: DataFrame, seed: int) -> DataFrame:
     priority1, priority2 = (F.xxhash64(F.lit(seed), end) for end in ("node1", "node2"))
     schema = edges.select("node1", "node2", priority1.alias("priority")).schema
     balanced = edges.hint("rebalance", "node1")
-    return balanced.select("node1", "node2", priority1, priority2).mapInArrow(contract, schema)
+    return balanced.select("node1", "node2", priority1, priority2).mapInArrow(to_stars, schema)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -78,29 +78,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("node1", "node2")
     passes = []
     for seed in count():
-        stars = checkpoint(_contract_locally(edges, seed))
+        stars = checkpoint(_local_stars(edges, seed))
+        # A node is torn if two tasks gave it different roots, which then have yet to merge.
         labels = checkpoint(
             stars.groupBy(F.col("node1").alias("node")).agg(
                 F.min_by("node2", F.struct("priority", "node2")).alias("component"),
                 (F.min("node2") != F.max("node2")).alias("torn"),
             )
         )
-        passes.append(labels.drop("torn"))
-        if labels.where("torn").isEmpty():
+        [(torn, size)] = labels.selectExpr("any(torn)", f"sum({skew.row_bytes(labels)})").collect()
+        labels, small = labels.drop("torn"), (size or 0) < skew.BROADCAST_BYTES
+        passes.append((labels, small))
+        if not torn:
             break
         edges = (
-            skew.lookup_both(stars.drop("priority"), passes[-1], "node", "inner")
+            skew.lookup_both(stars.drop("priority"), labels, "node", "inner", small)
             .where(F.col("component1") != F.col("component2"))
             .select(F.col("component1").alias("node1"), F.col("component2").alias("node2"))
             .distinct()
         )
 
-    resolved = passes.pop()
-    for labels in reversed(passes):
-        onward = resolved.toDF("component", "final")
-        resolved = checkpoint(
-            skew.lookup(labels, onward, "component").select(
-                "node", F.coalesce("final", "component").alias("component")
-            )
-        )
+    resolved, small = passes.pop()
+    for labels, labels_are_small in reversed(passes):
+        onward = skew.lookup(labels, resolved.toDF("component", "final"), "component", small=small)
+        resolved = checkpoint(onward.selectExpr("node", "coalesce(final, component) AS component"))
+        small = labels_are_small
     return resolved

@@ -96,7 +96,8 @@ def _advance(arcs: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
     onward = arcs.where(~F.col("on_frontier")).select(
         F.col("node").alias("node1"), F.col("target").alias("node2"), "centre"
     )
-    marked = skew.lookup_both(onward, reached.select("node", "hops"), "node")
+    marks = reached.select("node", "hops")
+    marked = skew.lookup_both(onward, marks, "node", small=skew.fits_broadcast(marks))
     return reached, checkpoint(
         marked.where(F.col("hops2").isNull()).select(
             F.col("node1").alias("node"),
@@ -119,12 +120,13 @@ def hops_from_centres(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.min_by("node", F.struct(-F.col("degree"), "node")).alias("centre"),
         (F.sum("degree") > LOCAL_ARCS).alias("is_large"),
     )
-    centre_of = skew.lookup(nodes, groups, "component").select("node", "centre", "is_large")
+    small = skew.fits_broadcast(nodes)
+    centre_of = skew.lookup(nodes, groups, "component", small=small).drop("component", "degree")
     both_ways = edges.select(
         F.stack(F.lit(2), "node1", "node2", "node2", "node1").alias("node", "target")
     )
     arcs = checkpoint(
-        skew.lookup(both_ways, centre_of, "node")
+        skew.lookup(both_ways, centre_of, "node", small=small)
         .where(F.col("target") != F.col("centre"))
         .withColumn("on_frontier", F.col("node") == F.col("centre"))
     )

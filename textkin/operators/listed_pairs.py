@@ -21,7 +21,8 @@ def _with_scores(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     shared = shared_count("elements1", "elements2")
     union = F.col("size1") + F.col("size2") - shared
     scores = dict(zip(SCORES, (shared, union, overlap_ratio(shared, union))))
-    return skew.lookup_both(pairs, checkpoint(sets), "doc").withColumns(scores)
+    sets = checkpoint(sets)
+    return skew.lookup_both(pairs, sets, "doc", small=skew.fits_broadcast(sets)).withColumns(scores)
 
 
 def score_pairs(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textkin.operators import banding, skew
+from textkin.operators import banding
 from textkin.operators.sets import (
     LINK,
     SCORES,
@@ -128,7 +128,7 @@ def nearest_neighbours(index: SetIndex, threshold: float, count: int = 5) -> Dat
     )
     others = F.slice(F.filter("closest", lambda entry: entry["doc"] != F.col("doc")), 1, count)
     return (
-        skew.lookup(index.members(), shortlists, "set_id", "inner")
+        index.lookup(index.members(), shortlists, "set_id", "inner")
         .select("doc", F.posexplode(others).alias("at", "entry"))
         .select(
             "doc",

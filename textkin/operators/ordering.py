@@ -39,8 +39,11 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     Each sorted partition numbers its own rows and adds the sizes of the partitions before it.
     The broadcast table of those sizes has one row per partition.
     """
+    # A serial number lets the sort split a long run of equal rows. It is stored first, so that a
+    # retried task sees the same numbers.
+    distinguished = checkpoint(rows.withColumn("serial", F.monotonically_increasing_id()))
     placed = checkpoint(
-        rows.orderBy(*order).withColumns(
+        distinguished.orderBy(*order, "serial").withColumns(
             {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         )
     )

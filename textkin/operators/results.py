@@ -15,6 +15,7 @@ from textkin.operators import skew
 from textkin.operators.documents import profile, readable
 from textkin.operators.ordering import Order, page_of, top_ranked
 from textkin.settings import require_positive
+from textkin.storage import checkpoint
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
@@ -47,6 +48,12 @@ def filter_by_keyword(pairs: DataFrame, keyword: str) -> DataFrame:
     return pairs.where(first.rlike(pattern) | second.rlike(pattern))
 
 
+def with_lines(pairs: DataFrame, separator: str = " : ") -> DataFrame:
+    """Add each pair's ``line`` for a text report: ``a <-> b : 0.5556``."""
+    names = F.concat_ws(" <-> ", "doc1", "doc2")
+    return pairs.withColumn("line", F.concat(names, F.lit(separator), four_decimals("similarity")))
+
+
 def explore(
     pairs: DataFrame,
     low: float = 0.0,
@@ -203,6 +210,7 @@ def score_percentiles(pairs: DataFrame, percentiles: Sequence[int] = PERCENTILES
 
 def with_document_sizes(pairs: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add ``chars`` and ``words`` of both documents, and ``stale`` if either is not stored."""
-    sizes = profile(corpus).select(F.col("filename").alias("doc"), "chars", "words")
-    detailed = skew.lookup_both(pairs, sizes, "doc")
+    profiles = profile(skew.spread(corpus, "filename"))
+    sizes = checkpoint(profiles.select(F.col("filename").alias("doc"), "chars", "words"))
+    detailed = skew.lookup_both(pairs, sizes, "doc", small=skew.fits_broadcast(sizes))
     return detailed.withColumn("stale", F.col("chars1").isNull() | F.col("chars2").isNull())

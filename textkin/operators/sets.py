@@ -21,15 +21,15 @@ from textkin.storage import materialize
 LINK = ["set_id1", "set_id2"]
 SCORES = ["shared_count", "union_count", "similarity"]
 
-# The limits of a small index: the bytes of its ids and elements, and the documents in one bucket.
-SMALL_BYTES = 64 * 1024 * 1024
-SMALL_BUCKET = 1_500
+# The most documents in a bucket, or copies of a set, that are paired off without tiles.
+UNTILED_DOCUMENTS = 1_500
 
 
 class SetIndex:
     """One row per document: ``doc, set_id, size, elements`` and, if it is signed, ``bands``.
 
-    The rows are read several times, so they should come from a table or a checkpoint.
+    The rows are read several times, so they should come from a table or a checkpoint. An index
+    that is ``part_of`` another goes by the other's measurements instead of taking its own.
     """
 
     def __init__(self, rows: DataFrame, part_of: "SetIndex | None" = None) -> None:
@@ -42,19 +42,28 @@ class SetIndex:
         return cls(materialize(rows))
 
     @cached_property
+    def _size(self) -> tuple[int, int]:
+        """The number of documents and the bytes of their rows."""
+        if self._part_of is not None:
+            return self._part_of._size
+        measures = self.rows.selectExpr("count(*)", f"coalesce(sum({skew.row_bytes(self.rows)}), 0)")
+        return tuple(measures.collect()[0])
+
+    @property
     def is_small(self) -> bool:
-        """Whether the index is measured to fit a broadcast and to have no hot bucket or set.
+        """Whether the index is measured to fit a broadcast, which spares its joins a shuffle."""
+        return self._size[1] < skew.BROADCAST_BYTES
 
-        Joins with a small index skip their shuffles and tiles. The results are the same.
-        """
+    @cached_property
+    def needs_tiles(self) -> bool:
+        """Whether pairing must reckon with hot buckets. Only a small index is searched for them."""
         if self._part_of is not None:
-            return self._part_of.is_small
-        row_bytes = "64 + octet_length(CAST(doc AS string)) + 8 * size"
-        if (self.rows.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) >= SMALL_BYTES:
-            return False
+            return self._part_of.needs_tiles
+        if not self.is_small or self._size[0] <= UNTILED_DOCUMENTS:
+            return not self.is_small
         key = "explode(bands)" if "bands" in self.rows.columns else "set_id"
         sizes = self.rows.selectExpr(f"{key} AS key").groupBy("key").count()
-        return sizes.where(f"count > {SMALL_BUCKET}").isEmpty()
+        return not sizes.where(f"count > {UNTILED_DOCUMENTS}").isEmpty()
 
     def sets(self, *columns: str) -> DataFrame:
         """One row per set: its ``copies`` and the given columns, which all copies have in common."""
@@ -75,17 +84,12 @@ class SetIndex:
         return SetIndex(ranked.where(F.col("place") <= count).drop("place"), part_of=self)
 
     def sized(self, table: DataFrame) -> DataFrame:
-        """Mark a table that is no larger than this index for the join that suits its size.
-
-        Spark's own estimate counts an array as one element, so it takes large tables for small.
-        """
+        """Mark a table that is no larger than this index for the join that suits its size."""
         return table.hint("broadcast" if self.is_small else "merge")
 
     def lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
         """``skew.lookup`` in a table that is no larger than this index."""
-        if self.is_small:
-            return rows.join(self.sized(table), key, how)
-        return skew.lookup(rows, table, key, how)
+        return skew.lookup(rows, table, key, how, self.is_small)
 
 
 def as_documents(table: DataFrame, id_column: str, text_column: str = "text") -> DataFrame:
@@ -161,7 +165,7 @@ def _with_members(links: DataFrame, index: SetIndex, side: str) -> DataFrame:
     """One row per link and member of its set on one side; a hot set goes a block at a time."""
     key, doc = "set_id" + side, "doc" + side
     members = skew.suffixed(index.members(), side)
-    if index.is_small:
+    if not index.needs_tiles:
         return links.join(index.sized(members), key)
     hot = skew.hot_keys(index.rows, "set_id", skew.TILE_ROWS).toDF(key, "blocks")
     blocks = members.join(hot, key, "left").selectExpr(
@@ -170,7 +174,7 @@ def _with_members(links: DataFrame, index: SetIndex, side: str) -> DataFrame:
     return (
         links.join(hot, key, "left")
         .selectExpr(*links.columns, f"{skew.every_block('blocks')} AS block")
-        .join(index.sized(blocks), [key, "block"])
+        .join(blocks.hint("merge"), [key, "block"])
         .drop("block")
     )
 

@@ -19,6 +19,9 @@ LOOKUP_ROWS = 20_000
 # The bound on the broadcast list. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+# The most that a table may measure for it to be broadcast whole.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows to all cores ahead of costly per-row work, unless their scan fills the cores."""
@@ -37,6 +40,29 @@ def suffixed(rows: DataFrame, suffix: str, *keep: str) -> DataFrame:
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
 
 
+def row_bytes(table: DataFrame) -> str:
+    """SQL for about the bytes that a row takes in memory.
+
+    Spark's own estimate gives every string 20 bytes and every array one element, so it can take
+    a huge table for a small one.
+    """
+
+    def payload(name: str, kind: str) -> str:
+        if kind in ("string", "binary"):
+            return f"octet_length(`{name}`)"
+        if kind == "array<bigint>":
+            return f"8L * array_size(`{name}`)"
+        return f"octet_length(CAST(`{name}` AS string))" if "<" in kind else "0"
+
+    return " + ".join(f"16L + coalesce({payload(*column)}, 0)" for column in table.dtypes)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored or checkpointed table, in one scan, against the limit for a broadcast."""
+    [(size,)] = table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").collect()
+    return size < BROADCAST_BYTES
+
+
 def hot_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     """``key, blocks`` for the largest keys with over ``block_rows`` rows, ready to broadcast."""
     return (
@@ -61,6 +87,21 @@ def every_block(blocks: str) -> str:
     return f"explode(sequence(0, coalesce({blocks}, 1) - 1))"
 
 
+def _join_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join rows that have their ``own`` block, the ``other`` one to meet, and a ``tile`` hash.
+
+    Spark sorts by a single number much faster than by three columns. So the hash is the only join
+    key, and the exact test is spelled without equalities, which would become join keys as well.
+    """
+    same = {f"{key}1": f"{key}2", "own1": "other2", "own2": "other1"}
+    return (
+        suffixed(left, "1", "tile")
+        .join(suffixed(right, "2", "tile").hint("merge"), "tile")
+        .where(" AND ".join(f"{one} <= {two} AND {one} >= {two}" for one, two in same.items()))
+        .drop("tile", f"{key}1", f"{key}2", "own1", "other1", "own2", "other2")
+    )
+
+
 def pairs_within(rows: DataFrame, key: str, member: str, tiled: bool = True) -> DataFrame:
     """Each unordered pair of rows with the same key, and each row with itself, once.
 
@@ -69,28 +110,26 @@ def pairs_within(rows: DataFrame, key: str, member: str, tiled: bool = True) ->
     the join read the same tiles, so the rows are shuffled once. A caller that has ruled out hot
     keys may turn ``tiled`` off.
     """
-    on, wanted = [key], f"{member}1 <= {member}2"
     if tiled:
-        on, wanted = [key, "low", "high"], f"{wanted} AND own1 + own2 = low + high"
-        rows = (
+        tiles = (
             rows.join(hot_keys(rows, key, TILE_ROWS), key, "left")
-            .selectExpr("*", f"{own_block('blocks', member)} AS own")
-            .selectExpr("*", f"{every_block('blocks')} AS other")
-            .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
-            .drop("blocks", "other")
+            .selectExpr(*rows.columns, "blocks", f"{own_block('blocks', member)} AS own")
+            .selectExpr(*rows.columns, "own", f"{every_block('blocks')} AS other")
+            .selectExpr("*", f"xxhash64({key}, least(own, other), greatest(own, other)) AS tile")
         )
-    pairs = suffixed(rows, "1", *on).join(suffixed(rows, "2", *on).hint("merge"), on)
-    return pairs.where(wanted).drop("low", "high", "own1", "own2")
+        pairs = _join_tiles(tiles, tiles, key)
+    else:
+        pairs = pairs_across(rows, rows, key, tiled=False)
+    return pairs.where(f"{member}1 <= {member}2")
 
 
 def pairs_across(left: DataFrame, right: DataFrame, key: str, tiled: bool = True) -> DataFrame:
     """The inner join of two tables that may both repeat a key many times.
 
-    Columns other than the key end in 1 for ``left`` and in 2 for ``right``.
+    Columns other than the key come back ending in 1 for ``left`` and in 2 for ``right``.
     """
-    left, right = suffixed(left, "1", key), suffixed(right, "2", key)
     if not tiled:
-        return left.join(right.hint("merge"), key)
+        return suffixed(left, "1", key).join(suffixed(right, "2", key).hint("merge"), key).drop(key)
     hot = (
         left.selectExpr(key, "1 AS side")
         .union(right.selectExpr(key, "2"))
@@ -102,44 +141,57 @@ def pairs_across(left: DataFrame, right: DataFrame, key: str, tiled: bool = True
         .hint("broadcast")
     )
 
-    def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
-        return rows.join(hot, key, "left").selectExpr(
-            *rows.columns,
-            f"{own_block('blocks' + side, *rows.columns)} AS block{side}",
-            f"{every_block('blocks' + other)} AS block{other}",
+    def in_tiles(rows: DataFrame, own: str, other: str, corner: str) -> DataFrame:
+        return (
+            rows.join(hot, key, "left")
+            .selectExpr(*rows.columns, other, f"{own_block(own, *rows.columns)} AS own")
+            .selectExpr(*rows.columns, "own", f"{every_block(other)} AS other")
+            .selectExpr("*", f"xxhash64({key}, {corner}) AS tile")
         )
 
-    return (
-        in_tiles(left, "1", "2")
-        .join(in_tiles(right, "2", "1").hint("merge"), [key, "block1", "block2"])
-        .drop("block1", "block2")
+    return _join_tiles(
+        in_tiles(left, "blocks1", "blocks2", "own, other"),
+        in_tiles(right, "blocks2", "blocks1", "other, own"),
+        key,
     )
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame, salt_by: list[str]
+def _joined(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame | None, salt_by: list[str]
 ) -> DataFrame:
+    if hot is None:
+        return rows.join(table.hint("broadcast"), key, how)
+
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, key, "left").selectExpr("*", f"{salt} AS salt").drop("blocks")
 
-    salted = with_salt(rows, own_block("blocks", *salt_by))
+    # Null keys find no partner, so they may go to any task.
+    salted = with_salt(rows, own_block(f"if({key} IS NULL, {2**31}, blocks)", *salt_by))
     repeated = with_salt(table, every_block("blocks"))
     return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool = False
+) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``.
 
-    The rows of a hot key are salted, and its one row of ``table`` is repeated for each salt.
+    The rows of a hot key are salted, and its one row of ``table`` is repeated for each salt. A
+    table that the caller has measured to be ``small`` is broadcast instead.
     """
-    return _salted_join(rows, table, key, how, hot_keys(rows, key, LOOKUP_ROWS), rows.columns)
+    hot = None if small else hot_keys(rows, key, LOOKUP_ROWS)
+    return _joined(rows, table, key, how, hot, rows.columns)
 
 
-def lookup_both(pairs: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_both(
+    pairs: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool = False
+) -> DataFrame:
     """``lookup`` for both ends of pairs: the key and the added columns end in 1 and in 2."""
-    hot = hot_keys(pairs.selectExpr(f"explode(array({key}1, {key}2)) AS {key}"), key, LOOKUP_ROWS)
+    ends = pairs.selectExpr(f"explode(array({key}1, {key}2)) AS {key}")
+    hot = None if small else hot_keys(ends, key, LOOKUP_ROWS)
     rows = pairs
     for side in "12":
-        side_hot = hot.toDF(key + side, "blocks")
-        rows = _salted_join(rows, suffixed(table, side), key + side, how, side_hot, pairs.columns)
-    return rows.select(*pairs.columns, *(name for name in rows.columns if name not in pairs.columns))
+        side_hot = None if small else hot.toDF(key + side, "blocks")
+        rows = _joined(rows, suffixed(table, side), key + side, how, side_hot, pairs.columns)
+    added = [name for name in rows.columns if name not in pairs.columns]
+    return rows.select(*pairs.columns, *added)

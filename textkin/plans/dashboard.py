@@ -31,6 +31,26 @@ def scan_pair_results(spark: SparkSession, folder: str) -> DataFrame:
     return pair_csv.read_pairs(spark, path)
 
 
+def filter_pairs_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved pairs that are close but not identical: scores from 0.8 to 0.99."""
+    return results.filter_by_score(inputs.saved_pairs(spark, folder), 0.8, 0.99)
+
+
+def filter_pairs_by_keyword(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved pairs in which either document is a numbered version, such as ``memo.V2``."""
+    return results.filter_by_keyword(inputs.saved_pairs(spark, folder), "[._]V[0-9]")
+
+
+def sort_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """All saved pairs, best first."""
+    return results.sort_pairs(inputs.saved_pairs(spark, folder))
+
+
+def format_pair_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved pair with a score in 0..1, beside its line in a report."""
+    return results.with_lines(results.filter_by_score(inputs.saved_pairs(spark, folder), 0.0, 1.0))
+
+
 def explore_pairs_page(spark: SparkSession, folder: str) -> DataFrame:
     """The second page of the pairs of notes that score 0.5 to 1.0, lowest first."""
     pairs = inputs.saved_pairs(spark, folder)
@@ -103,6 +123,11 @@ def first_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.first_documents(inputs.corpus(spark, folder), 20)
 
 
+def drop_blank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents as ingestion would accept them: stripped, and not blank."""
+    return documents.drop_blank(inputs.corpus(spark, folder))
+
+
 def document_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's id, length in characters and words, and preview."""
     return documents.profile(inputs.corpus(spark, folder))

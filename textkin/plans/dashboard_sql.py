@@ -1,6 +1,6 @@
 """DuckDB SQL for the views of the dashboard."""
 
-from textkin.plans.inputs_sql import SAVED_PAIRS, SPACE, histogram
+from textkin.plans.inputs_sql import SAVED_PAIRS, SPACE, histogram, stripped
 
 _PAIRS = f"WITH RECURSIVE pairs AS MATERIALIZED ({SAVED_PAIRS})"
 
@@ -42,6 +42,16 @@ RESULTS_EXPORT_JOB = f"""{_PAIRS}
     SELECT row_number() OVER ({_BEST_FIRST}) AS row_no, * FROM pairs
     WHERE similarity BETWEEN 0.6 AND 0.9 AND {_either_name("report|memo-[0-9]")}"""
 
+FILTER_PAIRS_BY_SCORE = f"{_PAIRS} SELECT * FROM pairs WHERE similarity BETWEEN 0.8 AND 0.99"
+
+FILTER_PAIRS_BY_KEYWORD = f"{_PAIRS} SELECT * FROM pairs WHERE {_either_name('[._]v[0-9]')}"
+
+SORT_PAIRS = f"{_PAIRS} SELECT * FROM pairs {_BEST_FIRST}"
+
+FORMAT_PAIR_LINES = f"""{_PAIRS}
+    SELECT *, printf('%s <-> %s : %.4f', doc1, doc2, similarity) AS line FROM pairs
+    WHERE similarity BETWEEN 0 AND 1"""
+
 EXPLORE_PAIRS_PAGE = f"""{_PAIRS}
     SELECT row_number() OVER (ORDER BY similarity, doc1, doc2) AS row_no, *,
            count(*) OVER () AS total_rows, (count(*) OVER () + 9) // 10 AS total_pages
@@ -98,6 +108,9 @@ FIRST_DOCUMENTS = """
     SELECT row_number() OVER (ORDER BY filename)::INT AS row_no, filename, text FROM corpus_docs
     QUALIFY row_no <= 20 AND text IS NOT NULL"""
 
+DROP_BLANK_DOCUMENTS = f"""
+    SELECT * FROM (SELECT filename, {stripped("text")} AS text FROM corpus_docs) WHERE text != ''"""
+
 DOCUMENT_PROFILE = f"""
     SELECT filename, if(filename ILIKE '%.txt', left(filename, -4), filename) AS doc_id,
            length(text) AS chars, len(regexp_extract_all(text, '[^{SPACE}]+')) AS words,

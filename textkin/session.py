@@ -1,7 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -9,6 +11,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A stream checkpoints intermediate results in every batch; let Spark drop the unused ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch runs the same few hundred generated classes; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -16,3 +22,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master and resources come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("textkin")
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one's small stages overlap with another's.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

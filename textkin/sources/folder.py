@@ -28,13 +28,20 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
+def _is_nameable_file(entry: arrow_fs.FileInfo) -> bool:
+    try:
+        return entry.is_file and bool(entry.base_name)
+    except UnicodeDecodeError:
+        return False
+
+
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """``path, modified_at, size`` for the files directly in a folder."""
+    """``path, modified_at, size`` for the files directly in a folder whose names are UTF-8."""
 
     def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = arrow_fs.FileSystem.from_uri(uri)
         entries = files.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True))
-        entries = [entry for entry in entries if entry.is_file]
+        entries = list(filter(_is_nameable_file, entries))
         columns = {
             "path": pa.array([entry.base_name for entry in entries], pa.string()),
             "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),

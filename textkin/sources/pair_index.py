@@ -15,7 +15,7 @@ from textkin import storage
 from textkin.operators import banding, matching
 from textkin.operators.sets import SetIndex, as_documents, expand_links
 from textkin.settings import MatchSettings
-from textkin.sources.batch_log import BatchLog, unless_rewritten
+from textkin.sources.batch_log import Batch, BatchLog, unless_rewritten
 from textkin.sources.store import DocumentStore
 
 _PAIR = ["doc1", "doc2"]
@@ -54,11 +54,10 @@ class PairIndex:
 
     def update(self, name: str, documents: DataFrame) -> None:
         """Add or replace ``doc, text`` documents as a named batch. Repeating it changes nothing."""
-        finished = self.scores.names()
-        if name in finished:
-            return
-        for unfinished in set(self.signatures.names()) - {*finished, name}:
+        if unfinished := self._unfinished():
             self._score(unfinished)
+        if name in self.scores.names():
+            return
         self.signatures.append(name, banding.sign(documents, self.settings))
         self._score(name)
 
@@ -71,27 +70,35 @@ class PairIndex:
 
     def _score(self, name: str) -> None:
         """Write the candidates that the documents of the latest signed batch take part in."""
-        fresh = banding.matchable(self.signatures.batch(name), self.settings)
-        batches = self.signatures.live()
-        if len(batches) == 1:
-            index = SetIndex(fresh)
-            candidates = expand_links(matching.scored_links(index), index, "similarity")
+        fresh = SetIndex(banding.matchable(self.signatures.batch(name), self.settings))
+        *older, latest = self.signatures.live()
+        if older:
+            stored = banding.matchable(self.signatures.read(older), self.settings)
+            rewrites = self._rewrites([*older, latest])
+            nearby = unless_rewritten(banding.within_reach(stored, fresh), "doc", rewrites)
+            index = SetIndex(storage.checkpoint(fresh.rows.unionByName(nearby)))
+            candidates = matching.candidates_involving(index, F.col("batch_no") == latest.number)
         else:
-            nearby = SetIndex(storage.checkpoint(banding.sharing_a_band(self.index().rows, fresh)))
-            candidates = matching.candidates_involving(nearby, F.col("batch_no") == batches[-1].number)
+            candidates = expand_links(matching.scored_links(fresh), fresh, "similarity")
         self.scores.append(name, candidates)
 
-    def _rewrites(self, before: str | None = None) -> DataFrame:
-        return self.signatures.read(self.signatures.live(before)[1:]).select("doc", "batch_no")
+    def _rewrites(self, batches: list[Batch]) -> DataFrame:
+        return self.signatures.read(batches[1:]).select("doc", "batch_no")
+
+    def _unfinished(self) -> str | None:
+        """The batch that a stopped update had signed but not yet scored, if there is one."""
+        return next(iter(set(self.signatures.names()) - set(self.scores.names())), None)
 
     def index(self) -> SetIndex:
         """The signed index of the current documents."""
-        current = unless_rewritten(self.signatures.read(), "doc", self._rewrites())
+        batches = self.signatures.live(self._unfinished())
+        current = unless_rewritten(self.signatures.read(batches), "doc", self._rewrites(batches))
         return SetIndex(banding.matchable(current, self.settings))
 
     def candidates(self, before: str | None = None) -> DataFrame:
         """``doc1 < doc2, similarity`` for all candidates, now or just ``before`` a named batch."""
-        rows, rewrites = self.scores.read(self.scores.live(before)), self._rewrites(before)
+        rows = self.scores.read(self.scores.live(before))
+        rewrites = self._rewrites(self.signatures.live(before or self._unfinished()))
         for side in _PAIR:
             rows = unless_rewritten(rows, side, rewrites)
         return rows.drop("batch_no")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin import storage
-from textkin.functions.formats import pair_line
 from textkin.operators.ordering import top_ranked
-from textkin.operators.results import score_order
+from textkin.operators.results import score_order, with_lines
 
 REPORT_PAIRS = 500
 
@@ -24,7 +23,7 @@ def report_lines(counts: DataFrame, pairs: DataFrame, threshold: float) -> DataF
     opening.append(F.lit(""))
     head = counts.select(F.posexplode(F.array(*opening)).alias("at", "line"))
     best = top_ranked(pairs, score_order(), REPORT_PAIRS, "at", start=len(opening))
-    body = best.select("at", pair_line(F.col("doc1"), F.col("doc2"), F.col("similarity")))
+    body = with_lines(best).select("at", "line")
     return head.union(body).select((F.col("at") + 1).alias("line_no"), "line")
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin import storage
-from textkin.functions.formats import pair_line, utc_date
+from textkin.functions.formats import utc_date
 from textkin.jobs.folder_runs import PAIRS_FILE
 from textkin.operators import messages, word_sets
-from textkin.operators.results import sort_pairs
+from textkin.operators.results import sort_pairs, with_lines
 from textkin.settings import WordSetSettings
 from textkin.sources.batch_log import BatchLog
 from textkin.sources.pair_csv import write_pairs
@@ -17,6 +17,7 @@ STREAM_WORD_SETS = WordSetSettings(tables=3)
 
 LINES_FILE = "pairs.txt"
 
+_SCORE_SEPARATOR = ": "
 _PAIR_COLUMNS = ["offset1", "offset2", "doc1", "doc2", "similarity"]
 _SCHEMA = "batch_date date, offset1 long, offset2 long, doc1 string, doc2 string, similarity double"
 
@@ -58,11 +59,6 @@ class BatchMatcher(BatchConsumer):
         return self.pairs.read().drop("batch_no")
 
 
-def _with_line(pairs: DataFrame) -> DataFrame:
-    line = pair_line(F.col("doc1"), F.col("doc2"), F.col("similarity"), separator=": ")
-    return pairs.withColumn("line", line)
-
-
 class LatestResults(BatchMatcher):
     """Also publishes the newest batch that found pairs, as ``pairs.csv`` and ``pairs.txt``."""
 
@@ -71,9 +67,10 @@ class LatestResults(BatchMatcher):
         super().keep(name, pairs)
         if name == self.pairs.names()[-1]:
             write_pairs(pairs, f"{self.folder}/{PAIRS_FILE}")
-            lines = _with_line(pairs).select("line")
+            lines = with_lines(pairs, _SCORE_SEPARATOR).select("line")
             lines.write.mode("overwrite").text(f"{self.folder}/{LINES_FILE}")
 
     def result(self) -> DataFrame:
         """The published pairs, each with its ``line``."""
-        return _with_line(self.pairs.read(self.pairs.live()[-1:]).drop("batch_no"))
+        latest = self.pairs.read(self.pairs.live()[-1:])
+        return with_lines(latest.drop("batch_no"), _SCORE_SEPARATOR)

@@ -7,9 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Batches that pile up in a table before a consumer folds them into one.
-COMPACT_BEYOND = 100
-
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,6 +55,9 @@ class BatchConsumer(Consumer):
 
     output_mode = "append"
 
+    # Batches that may pile up in a table of current rows before they are folded into one.
+    compact_beyond = 100
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself."""
         return stream

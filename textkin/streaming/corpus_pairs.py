@@ -7,6 +7,7 @@ from textkin import storage
 from textkin.jobs.folder_runs import PAIRS_FILE, REPORT_FILE
 from textkin.operators import banding, matching, messages, uploads
 from textkin.operators.sets import SetIndex, as_documents
+from textkin.session import side_by_side
 from textkin.settings import MatchSettings
 from textkin.sources import report
 from textkin.sources.batch_log import BatchLog
@@ -14,7 +15,7 @@ from textkin.sources.folder import load_texts
 from textkin.sources.pair_csv import read_pairs, write_pairs
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
-from textkin.streaming.consumer import COMPACT_BEYOND, BatchConsumer, StatefulConsumer
+from textkin.streaming.consumer import BatchConsumer, StatefulConsumer
 from textkin.streaming.intake import CorpusKeeper
 
 
@@ -27,10 +28,10 @@ class IndexKeeper(CorpusKeeper):
         super().__init__(spark, folder)
         self.index = PairIndex(spark, f"{folder}/index", settings)
 
-    def handle(self, name: str, batch: DataFrame) -> None:
-        super().handle(name, batch)
+    def save(self, name: str, accepted: DataFrame) -> None:
+        super().save(name, accepted)
         self.index.follow(self.store)
-        self.index.compact(COMPACT_BEYOND)
+        self.index.compact(self.compact_beyond)
 
 
 class PairPublisher(IndexKeeper):
@@ -44,9 +45,12 @@ class PairPublisher(IndexKeeper):
         """Write the store's current matches and its run report."""
         self.index.follow(self.store)
         pairs = self.index.pairs()
-        write_pairs(pairs, f"{self.folder}/{PAIRS_FILE}")
         lines = report.report_lines(self.index.counts(), pairs, self.index.settings.threshold)
-        report.write_report(lines, f"{self.folder}/{REPORT_FILE}")
+        side_by_side(
+            self.spark,
+            lambda: write_pairs(pairs, f"{self.folder}/{PAIRS_FILE}"),
+            lambda: report.write_report(lines, f"{self.folder}/{REPORT_FILE}"),
+        )
 
     def result(self) -> DataFrame:
         """The published ``doc1, doc2, similarity``; before any batch, those of the store as it is."""
@@ -103,7 +107,7 @@ class DuplicateAlerts(StatefulConsumer):
     def handle(self, name: str, batch: DataFrame) -> None:
         signed = banding.sign(batch, self.settings)
         arrivals = SetIndex(storage.checkpoint(banding.matchable(signed, self.settings)))
-        nearby = SetIndex(storage.checkpoint(banding.sharing_a_band(self.stored.rows, arrivals.rows)))
+        nearby = SetIndex(storage.checkpoint(banding.within_reach(self.stored.rows, arrivals)))
         matches = matching.matches_across(arrivals, nearby, self.settings.threshold)
         alerts = matches.where(F.col("doc1.filename") != F.col("doc2")).select(
             "doc1.msg_offset", "doc1.doc_id", F.col("doc2").alias("matched_file"), "similarity"
@@ -128,7 +132,7 @@ class FolderMatcher(BatchConsumer):
     def handle(self, name: str, batch: DataFrame) -> None:
         file = F.struct("filename", "modified_at").alias("doc")
         self.index.update(name, load_texts(batch).select(file, "text"))
-        self.index.compact(COMPACT_BEYOND)
+        self.index.compact(self.compact_beyond)
 
     def result(self) -> DataFrame:
         """``doc1, doc2, similarity, newer_doc, newer_at``; on equal times ``doc2`` is the newer."""
@@ -172,8 +176,8 @@ class UploadMatcher(BatchConsumer):
         consumed = self.published.append(name, announced).select("version", body)
         self.store.upsert(name, consumed.select("version", "body.*"))
         self.index.follow(self.store)
-        self.store.compact(COMPACT_BEYOND)
-        self.index.compact(COMPACT_BEYOND)
+        self.store.compact(self.compact_beyond)
+        self.index.compact(self.compact_beyond)
 
     def result(self) -> DataFrame:
         """``doc1, doc2, similarity`` for the store as it stands."""

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from textkin import storage
 from textkin.operators import bursts, messages, skew
+from textkin.session import side_by_side
 from textkin.sources.batch_log import BatchLog
 from textkin.sources.store import DocumentStore
-from textkin.streaming.consumer import COMPACT_BEYOND, BatchConsumer, Consumer, StatefulConsumer
+from textkin.streaming.consumer import BatchConsumer, Consumer, StatefulConsumer
 
 _COUNTS = "messages long, malformed long, no_text long, blank long, accepted long, chars long"
 
@@ -43,9 +44,16 @@ class CorpusKeeper(BatchConsumer):
 
     def handle(self, name: str, batch: DataFrame) -> None:
         parsed = storage.checkpoint(messages.parse(skew.spread(batch, "msg_offset")).drop("value"))
-        self.store.upsert(name, messages.accept(parsed).withColumn("version", F.array("msg_offset")))
-        self.intake.append(name, messages.count_outcomes(messages.outcomes(parsed)))
-        self.store.compact(COMPACT_BEYOND)
+        side_by_side(
+            self.spark,
+            lambda: self.save(name, messages.accept(parsed)),
+            lambda: self.intake.append(name, messages.count_outcomes(messages.outcomes(parsed))),
+        )
+
+    def save(self, name: str, accepted: DataFrame) -> None:
+        """Store a batch's accepted messages."""
+        self.store.upsert(name, accepted.withColumn("version", F.array("msg_offset")))
+        self.store.compact(self.compact_beyond)
 
     def result(self) -> DataFrame:
         """``filename, text, msg_offset``; the offset is null where no message gave the text."""
@@ -66,7 +74,7 @@ class IntakeMonitor(StatefulConsumer):
 
     def handle(self, name: str, batch: DataFrame) -> None:
         self.hours.append(name, batch)
-        if len(self.hours.live()) > COMPACT_BEYOND:
+        if len(self.hours.live()) > self.compact_beyond:
             self.hours.snapshot(self.result())
 
     def result(self) -> DataFrame:
