@@ -1,4 +1,4 @@
-"""Rows at the edges of every rule. All of them, the corrupted ones too, are made up for the tests."""
+"""Rows at the edges of every rule. All, the corrupted ones too, are made up for the tests."""
 
 import json
 import random
@@ -91,6 +91,8 @@ CONTENTS = [
     *(text.encode() for text in drafts(3, 14)),
 ]
 
+GIVEN = ["../x/a", "A.TXT", "a.md", "d/./", "..", "x/ ", " . ", "c:\\b", "", 7, None, "a", "a", "q"]
+
 PAYLOADS = [
     None,
     "",
@@ -110,12 +112,12 @@ PAYLOADS = [
     '{"documents": []}',
     '{"documents": "no list"}',
     '{"documents": [{"text": " "}, null]}',
-    '{"documents": [{"text": "a"}, 7, "{\\"text\\": \\"quoted\\"}", [{"text": "b"}], {"text": "c"}]}',
+    '{"documents": [{"text":"a"}, 7, "{\\"text\\": \\"quoted\\"}", [{"text":"b"}], {"text":"c"}]}',
     *(
         json.dumps({"text": text, "filename": name})
         for text, name in zip(
             [*drafts(3, 9), *[prose(2)] * 4, 'say "é"\n\\ 😀'],
-            ["../x/a", "A.TXT", "a.md", "d/./", "..", "x/ ", " . ", "c:\\b", "", 7, None, "a", "a", "q"],
+            GIVEN,
         )
     ),
 ]
@@ -143,7 +145,8 @@ VALUES = [
 ]
 
 SCORES = [
-    *(None, "", "NaN", "inf", "0,75", "80%", "0.5f", "0x1p-1", "1e999", ".", "1e", "\t1", "1\n", "١"),
+    *(None, "", "NaN", "inf", "0,75", "80%", "0.5f", "0x1p-1", "1e999", ".", "1e"),
+    *("\t1", "1\n", "\N{ARABIC-INDIC DIGIT ONE}"),
     *(" 0.7 ", ".5", "1.", "+0.9", "5e-01", "-0.1", "1.25", "0.29", "0.57", "0.58", "0", "0.6"),
 ]
 

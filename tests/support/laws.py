@@ -191,7 +191,8 @@ def approx_corpus_counts(rows, folder):
 
 
 def approx_score_quantiles(rows, folder):
-    values = sorted(row[2] for row in _select(folder, SQL["scan_pair_results"]) if row[2] is not None)
+    pairs = _select(folder, SQL["scan_pair_results"])
+    values = sorted(score for _, _, score in pairs if score is not None)
     assert [(pct, count) for pct, _, count in rows] == [
         (pct, len(values)) for pct in (1, 10, 25, 50, 75, 90, 99)
     ]

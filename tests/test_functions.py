@@ -110,7 +110,8 @@ def test_known_signature_value(apply):
 
 def test_band_keys_tell_bands_apart_and_ignore_spare_values(apply):
     signatures = [[bytes([n]) * 16 for n in values] for values in (b"ababx", b"ababy", b"baabx")]
-    first, second, third = apply(lambda x: minhash.band_keys(x, 5, 2, 2), signatures, "array<binary>")
+    keys = apply(lambda x: minhash.band_keys(x, 5, 2, 2), signatures, "array<binary>")
+    first, second, third = keys
     assert first == second
     assert first[0] != first[1]
     assert (third[0] == first[0], third[1] == first[1]) == (False, True)
@@ -121,7 +122,8 @@ def test_fast_bands_agree_as_often_as_theory_says(apply, rows):
     draw = random.Random(2)
     elements = [draw.getrandbits(64) - 2**63 for _ in range(40)]
     half_alike = [elements[:30], elements[10:]]
-    first, second = apply(lambda x: minhash.fast_band_keys(x, 4_000, rows, 7), half_alike, "array<long>")
+    keys = apply(lambda x: minhash.fast_band_keys(x, 4_000, rows, 7), half_alike, "array<long>")
+    first, second = keys
     assert len(set(first)) == 4_000
     assert np.mean(np.equal(first, second)) == pytest.approx(0.5**rows, abs=0.025)
 

@@ -53,8 +53,9 @@ def requests(spark, tmp_path):
         {"documents": []},
     ]
     rows = [(n, datetime(2026, 1, 1), json.dumps(body)) for n, body in enumerate(bodies)]
-    spark.createDataFrame(rows, SCHEMAS["upload_requests"]).write.parquet(str(tmp_path / "requests"))
-    return tmp_path / "requests"
+    path = tmp_path / "requests"
+    spark.createDataFrame(rows, SCHEMAS["upload_requests"]).write.parquet(str(path))
+    return path
 
 
 def test_a_run_replaces_the_results_of_the_one_before(command, inbox, tmp_path, capsys):
@@ -135,7 +136,8 @@ def test_uploads_are_stored_and_announced_oldest_first(spark, command, requests,
     store, topic = tmp_path / "store", tmp_path / "topic"
     assert command("upload", requests, store, tmp_path / "out", "--publish", topic) == 0
     sent = [json.loads(line) for lines in parts(topic / "000000") for line in lines]
-    assert [(body["doc_id"], body["text"]) for body in sent] == [("doc1", "first"), ("doc1", "second")]
+    assert [body["text"] for body in sent] == ["first", "second"]
+    assert [body["doc_id"] for body in sent] == ["doc1", "doc1"]
     for status, reason in {"skipped": "empty_text", "rejected": "bad_documents"}.items():
         apart = spark.read.parquet(str(tmp_path / f"out/uploads/status={status}"))
         assert [row.reason for row in apart.collect()] == [reason]
@@ -145,7 +147,7 @@ def test_uploads_are_stored_and_announced_oldest_first(spark, command, requests,
     assert again.collect() == [("doc1.txt", "second", 1, "unchanged")]
 
 
-def test_a_failed_publish_is_reported_and_undoes_no_save(spark, command, requests, tmp_path, caplog):
+def test_a_failed_publish_is_logged_and_undoes_no_save(spark, command, requests, tmp_path, caplog):
     (tmp_path / "file").write_text("no folder can be made below a file")
     store, topic = tmp_path / "store", tmp_path / "file/topic"
     assert command("upload", requests, store, tmp_path / "out", "--publish", topic) == 1

@@ -17,7 +17,7 @@ import pyarrow as pa
 _START = np.array([[0x67452301], [0xEFCDAB89], [0x98BADCFE], [0x10325476]], np.uint32)
 _ROTATIONS = ((7, 12, 17, 22), (5, 9, 14, 20), (4, 11, 16, 23), (6, 10, 15, 21))
 _SINES = np.array([int(abs(math.sin(step + 1)) * 2**32) for step in range(64)], np.uint32)
-_WORD_OF_STEP = [(step, 5 * step + 1, 3 * step + 5, 7 * step)[step // 16] % 16 for step in range(64)]
+_WORD_OF_STEP = [(n, 5 * n + 1, 3 * n + 5, 7 * n)[n // 16] % 16 for n in range(64)]
 
 _BLOCK_PAYLOAD = 55
 

@@ -54,7 +54,7 @@ def export(
     keyword: str = "",
     descending: bool = True,
 ) -> DataFrame:
-    """Overwrite a result file with all pairs that pass the filters, sorted; return them numbered."""
+    """Overwrite a result file with the filtered pairs in order, and return them numbered."""
     kept = results.filter_by_keyword(results.filter_by_score(pairs, low, high), keyword)
     numbered = number_rows(kept, results.score_order(descending))
     write_pairs(numbered, path)

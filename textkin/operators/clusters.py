@@ -83,7 +83,8 @@ def set_components(index: SetIndex, threshold: float) -> DataFrame:
     )
     shared = checkpoint(skew.lookup(postings, buckets.where("sets > 1"), "band_key", "inner"))
     is_crowded = F.col("sets") > CROWDED_BUCKET
-    roomy, crowded = shared.where(~is_crowded).select("band_key", "set_id"), shared.where(is_crowded)
+    roomy = shared.where(~is_crowded).select("band_key", "set_id")
+    crowded = shared.where(is_crowded)
 
     candidates = skew.pairs_within(roomy, "band_key", "set_id").select(LINK)
     candidates = candidates.union(crowded.select("hub", "set_id"))

@@ -97,7 +97,7 @@ def _advance(arcs: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
         F.col("node").alias("node1"), F.col("target").alias("node2"), "centre"
     )
     marks = reached.select("node", "hops")
-    marked = skew.lookup_both(onward, marks, "node", small=skew.fits_broadcast(marks))
+    marked = skew.lookup_both(onward, marks, "node", small=skew.measure(marks).is_small)
     return reached, checkpoint(
         marked.where(F.col("hops2").isNull()).select(
             F.col("node1").alias("node"),
@@ -120,7 +120,7 @@ def hops_from_centres(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.min_by("node", F.struct(-F.col("degree"), "node")).alias("centre"),
         (F.sum("degree") > LOCAL_ARCS).alias("is_large"),
     )
-    small = skew.fits_broadcast(nodes)
+    small = skew.measure(nodes).is_small
     centre_of = skew.lookup(nodes, groups, "component", small=small).drop("component", "degree")
     both_ways = edges.select(
         F.stack(F.lit(2), "node1", "node2", "node2", "node1").alias("node", "target")
@@ -130,12 +130,10 @@ def hops_from_centres(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
         .where(F.col("target") != F.col("centre"))
         .withColumn("on_frontier", F.col("node") == F.col("centre"))
     )
-    small_arcs, large_arcs = arcs.agg(F.count_if(~F.col("is_large")), F.count_if("is_large")).first()
+    small_arcs, large_arcs = arcs.selectExpr("count_if(NOT is_large)", "count_if(is_large)").first()
 
     found = [
-        groups.select(
-            F.col("centre").alias("node"), "centre", F.lit(0).alias("hops"), F.lit(None).alias("via")
-        ),
+        groups.selectExpr("centre AS node", "centre", "0 AS hops", "NULL AS via"),
         _finish_locally(arcs.where(~F.col("is_large")), small_arcs, 0),
     ]
     arcs, hops = arcs.where("is_large"), 0

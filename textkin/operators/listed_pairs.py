@@ -22,7 +22,8 @@ def _with_scores(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     union = F.col("size1") + F.col("size2") - shared
     scores = dict(zip(SCORES, (shared, union, overlap_ratio(shared, union))))
     sets = checkpoint(sets)
-    return skew.lookup_both(pairs, sets, "doc", small=skew.fits_broadcast(sets)).withColumns(scores)
+    small = skew.measure(sets).is_small
+    return skew.lookup_both(pairs, sets, "doc", small=small).withColumns(scores)
 
 
 def score_pairs(

@@ -43,7 +43,7 @@ def near_duplicates(documents: DataFrame, settings: MatchSettings = MatchSetting
 
 
 def matches_across(left: SetIndex, right: SetIndex, threshold: float) -> DataFrame:
-    """``doc1, doc2, similarity`` for each document of one signed index and its matches in another."""
+    """``doc1, doc2, similarity`` for the matches from one signed index to another."""
     return expand_across(matching_links_across(left, right, threshold), left, right, "similarity")
 
 

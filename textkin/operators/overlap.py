@@ -9,10 +9,11 @@ from textkin.settings import MatchSettings
 
 
 def source_overlap(documents: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """``source1 <= source2, matches, connected_docs, avg_similarity`` for ``doc, source, text`` rows.
+    """Sum the matches among ``doc, source, text`` rows per pair of sources.
 
-    The copies of a set within one source are a single *holding*. Matches are counted between
-    holdings, so the pairs of documents are never listed.
+    Columns are ``source1 <= source2, matches, connected_docs, avg_similarity``. The copies of a
+    set within one source are a single *holding*. Matches are counted between holdings, so the
+    pairs of documents are never listed.
     """
     sourced = documents.select(F.struct("doc", "source").alias("doc"), "text")
     index = banding.build_index(sourced, settings)

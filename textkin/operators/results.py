@@ -212,5 +212,5 @@ def with_document_sizes(pairs: DataFrame, corpus: DataFrame) -> DataFrame:
     """Add ``chars`` and ``words`` of both documents, and ``stale`` if either is not stored."""
     profiles = profile(skew.spread(corpus, "filename"))
     sizes = checkpoint(profiles.select(F.col("filename").alias("doc"), "chars", "words"))
-    detailed = skew.lookup_both(pairs, sizes, "doc", small=skew.fits_broadcast(sizes))
+    detailed = skew.lookup_both(pairs, sizes, "doc", small=skew.measure(sizes).is_small)
     return detailed.withColumn("stale", F.col("chars1").isNull() | F.col("chars2").isNull())

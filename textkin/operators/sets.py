@@ -42,31 +42,30 @@ class SetIndex:
         return cls(materialize(rows))
 
     @cached_property
-    def _size(self) -> tuple[int, int]:
+    def size(self) -> skew.Size:
         """The number of documents and the bytes of their rows."""
-        if self._part_of is not None:
-            return self._part_of._size
-        measures = self.rows.selectExpr("count(*)", f"coalesce(sum({skew.row_bytes(self.rows)}), 0)")
-        return tuple(measures.collect()[0])
+        return skew.measure(self.rows)
 
     @property
     def is_small(self) -> bool:
         """Whether the index is measured to fit a broadcast, which spares its joins a shuffle."""
-        return self._size[1] < skew.BROADCAST_BYTES
+        return (self._part_of or self.size).is_small
 
     @cached_property
     def needs_tiles(self) -> bool:
         """Whether pairing must reckon with hot buckets. Only a small index is searched for them."""
         if self._part_of is not None:
             return self._part_of.needs_tiles
-        if not self.is_small or self._size[0] <= UNTILED_DOCUMENTS:
-            return not self.is_small
+        if not self.is_small:
+            return True
+        if self.size.rows <= UNTILED_DOCUMENTS:
+            return False
         key = "explode(bands)" if "bands" in self.rows.columns else "set_id"
         sizes = self.rows.selectExpr(f"{key} AS key").groupBy("key").count()
         return not sizes.where(f"count > {UNTILED_DOCUMENTS}").isEmpty()
 
     def sets(self, *columns: str) -> DataFrame:
-        """One row per set: its ``copies`` and the given columns, which all copies have in common."""
+        """One row per set: its ``copies`` and the given columns, which all copies share."""
         firsts = (F.expr(f"first({name}) AS {name}") for name in columns)
         return self.rows.groupBy("set_id").agg(F.expr("count(*) AS copies"), *firsts)
 
@@ -180,7 +179,7 @@ def _with_members(links: DataFrame, index: SetIndex, side: str) -> DataFrame:
 
 
 def expand_across(links: DataFrame, left: SetIndex, right: SetIndex, *columns: str) -> DataFrame:
-    """``doc1`` of ``left``, ``doc2`` of ``right`` and ``columns`` for each pair behind the links."""
+    """``doc1`` of ``left``, ``doc2`` of ``right`` and ``columns`` for each pair behind links."""
     with_first = _with_members(links.selectExpr(*LINK, *columns), left, "1")
     return _with_members(with_first, right, "2").selectExpr("doc1", "doc2", *columns)
 

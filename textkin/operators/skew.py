@@ -5,6 +5,8 @@ and the join runs on the key and the block, so a hot key becomes many tasks of b
 list of hot keys only steers the work: every pair and every row comes out, hot or not.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +59,21 @@ def row_bytes(table: DataFrame) -> str:
     return " + ".join(f"16L + coalesce({payload(*column)}, 0)" for column in table.dtypes)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored or checkpointed table, in one scan, against the limit for a broadcast."""
-    [(size,)] = table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").collect()
-    return size < BROADCAST_BYTES
+class Size(NamedTuple):
+    """The measured size of a table."""
+
+    rows: int
+    bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.bytes < BROADCAST_BYTES
+
+
+def measure(table: DataFrame) -> Size:
+    """Measure a stored or checkpointed table in one scan."""
+    return Size(*table.selectExpr("count(*)", f"coalesce(sum({row_bytes(table)}), 0)").first())
 
 
 def hot_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:

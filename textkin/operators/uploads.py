@@ -17,7 +17,7 @@ def validate(requests: DataFrame) -> DataFrame:
     ``text`` and a safe ``filename``. Where the ``given_name`` is of no use, one is generated from
     the request alone, so that a rerun gives the same.
     """
-    parsed = requests.select("request_id", "received_at", read_upload(F.col("payload")).alias("body"))
+    parsed = requests.withColumn("body", read_upload(F.col("payload")))
     items = parsed.select(
         "request_id",
         "received_at",

@@ -87,7 +87,9 @@ def similar_parts(
     )
 
 
-def distance_self_join(documents: DataFrame, settings: WordSetSettings = DISTANCE_JOIN) -> DataFrame:
+def distance_self_join(
+    documents: DataFrame, settings: WordSetSettings = DISTANCE_JOIN
+) -> DataFrame:
     """``doc1, doc2, distance`` on raw white-space tokens, with self-pairs and both directions."""
     bands, rows = choose_banding(settings, documents.count())
     index = _index(documents, whitespace_tokens(F.col("text")), bands, rows, settings.seed)

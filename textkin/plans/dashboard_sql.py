@@ -130,4 +130,5 @@ BROWSE_DOCUMENTS_PAGE = f"""
 PAIR_DOCUMENT_DETAILS = f"""{_PAIRS}, profiles AS ({DOCUMENT_PROFILE})
     SELECT pairs.*, a.chars AS chars1, a.words AS words1, b.chars AS chars2, b.words AS words2,
            a.filename IS NULL OR b.filename IS NULL AS stale
-    FROM pairs LEFT JOIN profiles a ON a.filename = doc1 LEFT JOIN profiles b ON b.filename = doc2"""
+    FROM pairs LEFT JOIN profiles a ON a.filename = doc1
+    LEFT JOIN profiles b ON b.filename = doc2"""

@@ -129,7 +129,8 @@ SAVED_PAIRS = r"""
     FROM saved_pairs WHERE doc1 != '' AND doc2 != ''"""
 
 LOADED_FILES = r"""
-    SELECT path AS filename, regexp_replace(decode(content, 'ignore'), '\r\n?', chr(10), 'g') AS text
+    SELECT path AS filename,
+           regexp_replace(decode(content, 'ignore'), '\r\n?', chr(10), 'g') AS text
     FROM raw_files WHERE regexp_full_match(path, '[^/\\]*\.txt') AND content IS NOT NULL"""
 
 UPLOAD_ITEMS = rf"""
@@ -160,18 +161,21 @@ UPLOAD_ITEMS = rf"""
            given_name, own IS NULL AS name_generated, text,
            CASE WHEN text IS NULL THEN NULL
                 WHEN own IS NULL
-                THEN concat_ws('_', 'api', {name_stamp("received_at")}, request_id, item_no) || '.txt'
+                THEN concat_ws('_', 'api', {name_stamp("received_at")}, request_id, item_no)
+                     || '.txt'
                 WHEN own ILIKE '%.txt' THEN own ELSE own || '.txt' END AS filename
     FROM named"""
 
 SAVED_UPLOADS = f"SELECT * FROM ({UPLOAD_ITEMS}) WHERE status = 'saved'"
 
 LATEST_UPLOADS = f"""
-    SELECT filename, last(text ORDER BY received_at, request_id, item_no) AS text, count(*) AS uploads
+    SELECT filename, last(text ORDER BY received_at, request_id, item_no) AS text,
+           count(*) AS uploads
     FROM ({SAVED_UPLOADS}) GROUP BY filename"""
 
 PARSED_MESSAGES = rf"""
-    WITH records AS (SELECT DISTINCT msg_offset, sent_at, try(decode(value)) AS raw FROM doc_messages),
+    WITH records AS (
+        SELECT DISTINCT msg_offset, sent_at, try(decode(value)) AS raw FROM doc_messages),
     bodies AS (SELECT *, {_strict_object("raw")} AS body FROM records),
     members AS (
         SELECT *, {_member("body", "text")} AS sent_text, {_member("body", "doc_id")} AS sent_id

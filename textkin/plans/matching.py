@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkin.operators import banding, buckets, clusters, exact, matching, overlap, uploads, word_sets
+from textkin.operators import (
+    banding,
+    buckets,
+    clusters,
+    exact,
+    matching,
+    overlap,
+    uploads,
+    word_sets,
+)
 from textkin.operators.sets import as_documents
 from textkin.plans import inputs
 from textkin.settings import MatchSettings
@@ -30,7 +39,7 @@ def table_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unicode_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near copies in any script: accented words stay whole, and texts without letters match none."""
+    """Near copies in any script: accented words stay whole; texts without letters match none."""
     return matching.near_duplicates(inputs.corpus_documents(spark, folder), ANY_SCRIPT)
 
 

@@ -11,8 +11,8 @@ from textkin.plans.inputs_sql import (
 
 # Every text that a name ever had, stored or sent, with the day on which it came.
 _VERSIONS = f"""
-    SELECT {{'filename': filename, 'sent': false, 'msg_offset': 0::BIGINT, 'day': DATE '0001-01-01'}},
-           text
+    SELECT {{'filename': filename, 'sent': false, 'msg_offset': 0::BIGINT,
+             'day': DATE '0001-01-01'}}, text
     FROM corpus_docs
     UNION ALL
     SELECT {{'filename': filename, 'sent': true, 'msg_offset': msg_offset,

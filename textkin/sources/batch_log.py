@@ -93,7 +93,7 @@ class BatchLog:
 
 
 def unless_rewritten(rows: DataFrame, key: str, writes: DataFrame) -> DataFrame:
-    """The rows whose key has no later entry in ``writes``, a table of a key and its batch number."""
+    """The rows whose key has no later entry in ``writes``, a table of keys and batch numbers."""
     later = writes.toDF("written_key", "written_in")
     replaced = (F.col(key) == F.col("written_key")) & (F.col("batch_no") < F.col("written_in"))
     return rows.join(later, replaced, "left_anti")

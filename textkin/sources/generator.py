@@ -15,7 +15,7 @@ TEMPLATE = "Document %d discusses %s. It also references %s."
 
 
 def generate_documents(spark: SparkSession, count: int, seed: int = 42) -> DataFrame:
-    """``doc_no, doc_id, first_topic, second_topic, text``; a row depends on seed and number only."""
+    """``doc_no, doc_id, first_topic, second_topic, text``, each from seed and number alone."""
     if count < 0:
         raise ValueError(f"count cannot be negative, got {count}")
 

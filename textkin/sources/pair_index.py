@@ -117,7 +117,7 @@ class PairIndex:
         return matching.run_counts(self.index(), candidates, self.settings.threshold)
 
     def changes(self, name: str) -> DataFrame:
-        """``doc1, doc2, change, old_similarity, new_similarity`` for what a batch did to the matches."""
+        """What a batch changed: ``doc1, doc2, change, old_similarity, new_similarity``."""
         touched = self.signatures.batch(name).select("doc", F.lit(True))
         lapsed = (
             self.pairs(before=name)

@@ -44,7 +44,7 @@ class DocumentStore:
         return self.log.append(name, newest.join(stored, outdated, "left_anti"))
 
     def replace(self, name: str, documents: DataFrame) -> DataFrame:
-        """Store uniquely named ``filename, text`` rows regardless of age; return those that differ."""
+        """Store uniquely named ``filename, text`` rows of any age; return those that differ."""
         stored = self.current().withColumnRenamed("text", "stored_text")
         version = F.coalesce("version", F.array()).alias("version")
         differing = (

@@ -68,7 +68,7 @@ class FolderTopic:
         writer.text(f"{self.path}/{delivery:06d}")
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        """The stream of all lines. An offset counts delivery, task, file and line, in that order."""
+        """The stream of all lines, with offsets in the order of delivery, task, file and line."""
         storage.make_folder(spark, self.path)
         files = spark.readStream.text(self.path, wholetext=True, recursiveFileLookup=True)
         delivery, task, file = (

@@ -53,7 +53,7 @@ class PairPublisher(IndexKeeper):
         )
 
     def result(self) -> DataFrame:
-        """The published ``doc1, doc2, similarity``; before any batch, those of the store as it is."""
+        """The published ``doc1, doc2, similarity``; before any batch, those of the seed."""
         if not storage.exists(self.spark, f"{self.folder}/{PAIRS_FILE}"):
             self.publish()
         return read_pairs(self.spark, f"{self.folder}/{PAIRS_FILE}")

@@ -57,7 +57,7 @@ class CorpusKeeper(BatchConsumer):
 
     def result(self) -> DataFrame:
         """``filename, text, msg_offset``; the offset is null where no message gave the text."""
-        return self.store.current().select("filename", "text", F.get("version", 0).alias("msg_offset"))
+        return self.store.current().selectExpr("filename", "text", "get(version, 0) AS msg_offset")
 
 
 class IntakeMonitor(StatefulConsumer):
