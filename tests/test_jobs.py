@@ -164,5 +164,7 @@ def test_importing_again_signs_only_what_changed(spark, command, inbox, tmp_path
     assert "removed|2" in capsys.readouterr().out
     command(*arguments)
     assert "removed" not in capsys.readouterr().out
+    command("match", tmp_path / "store", tmp_path / "index", tmp_path / "out")
+    assert csv_rows(tmp_path / "out/pairs.csv") == [['b, "é".txt', "c.txt", "1.0"]]
     signed = sorted((tmp_path / "index/signatures").glob("0*"))
     assert [spark.read.parquet(str(batch)).count() for batch in signed] == [4, 1, 0]

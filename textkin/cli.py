@@ -7,7 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textkin.jobs import dashboard, evaluation, folder_runs, ingestion
+from textkin.jobs import dashboard, evaluation, folder_runs, ingestion, store_run
 from textkin.operators import exact, matching, uploads
 from textkin.operators.sets import as_documents
 from textkin.session import build_session
@@ -40,13 +40,24 @@ def _print_counts(rows: DataFrame, column: str) -> None:
     rows.groupBy(column).count().orderBy(column).show(truncate=False)
 
 
+def _print_report(spark: SparkSession, output: str) -> None:
+    for row in report.read_report(spark, f"{output}/{report.REPORT_FILE}").take(4):
+        print(row.line)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Find near copies among a folder's text files."""
     folder_runs.find_near_duplicates(
         spark, args.input, args.output, args.match, args.limit, args.evaluate
     )
-    for row in report.read_report(spark, f"{args.output}/{folder_runs.REPORT_FILE}").take(4):
-        print(row.line)
+    _print_report(spark, args.output)
+
+
+def _match(spark: SparkSession, args: Arguments) -> None:
+    """Find near copies in a store, signing only the documents that its index has not seen."""
+    index = PairIndex(spark, args.index, args.match)
+    store_run.publish_matches(DocumentStore(spark, args.store), index, args.output)
+    _print_report(spark, args.output)
 
 
 def _table(spark: SparkSession, args: Arguments) -> None:
@@ -78,8 +89,8 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Filter and sort a result file into export.csv."""
-    pairs, path = pair_csv.read_pairs(spark, args.pairs), f"{args.output}/export.csv"
-    rows = dashboard.export(pairs, path, args.low, args.high, args.keyword, not args.ascending)
+    pairs, descending = pair_csv.read_pairs(spark, args.pairs), not args.ascending
+    rows = dashboard.export(pairs, args.output, args.low, args.high, args.keyword, descending)
     print(f"Pairs: {rows.count()}")
 
 
@@ -162,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--evaluate", action="store_true", help="also compare with brute force")
     _add_match_options(command)
 
+    _add_match_options(add("match", _match, "store", "index", "output"))
+
     command = add("table", _table, "input", "output")
     command.add_argument("--id-column", default="doc_id")
     command.add_argument("--text-column", default="text")

@@ -90,7 +90,7 @@ def fast_band_keys(elements: Column | str, bands: int, rows: int, seed: int) ->
     """
     require_positive(bands=bands, rows=rows)
     draws = np.random.PCG64(seed % 2**64).random_raw((bands, rows + 1))
-    salts, multipliers = draws[:, :1], draws[:, 1:].ravel() | np.uint64(1)
+    salts, multipliers = draws[:, :1], draws[:, 1:] | np.uint64(1)
 
     @F.arrow_udf("array<long>")
     def least_products(sets: pa.Array) -> pa.Array:
@@ -98,8 +98,8 @@ def fast_band_keys(elements: Column | str, bands: int, rows: int, seed: int) ->
         for filled, sizes, values in _slices(sets, _FAST_SLICE):
             values = values.to_numpy().view(np.uint64)
             starts = np.cumsum(sizes) - sizes
-            least = np.array([np.minimum.reduceat(values * odd, starts) for odd in multipliers])
-            keys[:, filled] += least.reshape(bands, rows, -1).sum(axis=1)
+            for band, odd in zip(keys, multipliers):
+                band[filled] += np.minimum.reduceat(np.outer(odd, values), starts, 1).sum(axis=0)
         return _as_lists(pa.array(keys.T.ravel().view(np.int64)), bands, sets)
 
     return least_products(elements)

@@ -10,6 +10,7 @@ from textkin.session import side_by_side
 from textkin.sources.pair_csv import write_pairs
 from textkin.storage import write_table
 
+EXPORT_FILE = "export.csv"
 SCORE_BINS = 25
 SCOPES = ("all", "high")
 
@@ -48,14 +49,14 @@ def refresh(
 
 def export(
     pairs: DataFrame,
-    path: str,
+    output: str,
     low: float = 0.0,
     high: float = 1.0,
     keyword: str = "",
     descending: bool = True,
 ) -> DataFrame:
-    """Overwrite a result file with the filtered pairs in order, and return them numbered."""
+    """Overwrite ``export.csv`` with the filtered pairs in order, and return them numbered."""
     kept = results.filter_by_keyword(results.filter_by_score(pairs, low, high), keyword)
     numbered = number_rows(kept, results.score_order(descending))
-    write_pairs(numbered, path)
+    write_pairs(numbered, f"{output}/{EXPORT_FILE}")
     return numbered

@@ -15,8 +15,6 @@ from textkin.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
-PAIRS_FILE = "pairs.csv"
-REPORT_FILE = "report.txt"
 LINE_PAIRS_FILE = "line_pairs.csv"
 
 
@@ -44,11 +42,12 @@ def find_near_duplicates(
     links = checkpoint(matching.scored_links(index))
 
     matches = links.where(F.col("similarity") >= settings.threshold)
-    pair_csv.write_pairs(expand_links(matches, index, "similarity"), f"{output}/{PAIRS_FILE}")
-    pairs = pair_csv.read_pairs(spark, f"{output}/{PAIRS_FILE}")
+    path = f"{output}/{pair_csv.PAIRS_FILE}"
+    pair_csv.write_pairs(expand_links(matches, index, "similarity"), path)
+    pairs = pair_csv.read_pairs(spark, path)
     counts = matching.run_counts(index, links, settings.threshold)
     lines = report.report_lines(counts, pairs, settings.threshold)
-    report.write_report(lines, f"{output}/{REPORT_FILE}")
+    report.write_report(lines, f"{output}/{report.REPORT_FILE}")
 
     if evaluate:
         try:

@@ -16,6 +16,7 @@ from textkin.sources.generator import generate_documents
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
 from textkin.sources.topics import Topic, try_publish
+from textkin.storage import write_table
 
 
 class Publication(NamedTuple):
@@ -29,19 +30,13 @@ def _batch_name(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex}"
 
 
-def _write_by_status(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a table with one ``status=...`` folder per status, and read it back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy="status")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
-
-
 def ingest_uploads(requests: DataFrame, output: str) -> DataFrame:
     """Validate upload requests into the table ``uploads`` and return its rows.
 
     Saved, skipped and rejected items lie in a partition each, the latter two with their reason.
     """
     items = uploads.validate(skew.spread(requests, "request_id"))
-    return _write_by_status(items, f"{output}/uploads")
+    return write_table(items, f"{output}/uploads", partition_by="status")
 
 
 def publish_uploads(items: DataFrame, topic: Topic) -> Publication:
@@ -80,7 +75,8 @@ def decode_messages(records: DataFrame, output: str) -> DataFrame:
     """
     parsed = messages.parse(messages.once_each(skew.spread(records, "msg_offset")))
     raw = F.when(F.col("status") != "ok", F.col("value"))
-    return _write_by_status(parsed.withColumn("raw", raw).drop("value"), f"{output}/messages")
+    decoded = parsed.withColumn("raw", raw).drop("value")
+    return write_table(decoded, f"{output}/messages", partition_by="status")
 
 
 def import_folder(files: DataFrame, store: DocumentStore) -> DataFrame:

@@ -21,9 +21,6 @@ from textkin.storage import materialize
 LINK = ["set_id1", "set_id2"]
 SCORES = ["shared_count", "union_count", "similarity"]
 
-# The most documents in a bucket, or copies of a set, that are paired off without tiles.
-UNTILED_DOCUMENTS = 1_500
-
 
 class SetIndex:
     """One row per document: ``doc, set_id, size, elements`` and, if it is signed, ``bands``.
@@ -58,11 +55,9 @@ class SetIndex:
             return self._part_of.needs_tiles
         if not self.is_small:
             return True
-        if self.size.rows <= UNTILED_DOCUMENTS:
-            return False
         key = "explode(bands)" if "bands" in self.rows.columns else "set_id"
-        sizes = self.rows.selectExpr(f"{key} AS key").groupBy("key").count()
-        return not sizes.where(f"count > {UNTILED_DOCUMENTS}").isEmpty()
+        keys = self.rows.selectExpr(f"{key} AS key")
+        return self.size.rows > skew.TILE_ROWS and skew.has_hot_key(keys, "key")
 
     def sets(self, *columns: str) -> DataFrame:
         """One row per set: its ``copies`` and the given columns, which all copies share."""
@@ -170,12 +165,11 @@ def _with_members(links: DataFrame, index: SetIndex, side: str) -> DataFrame:
     blocks = members.join(hot, key, "left").selectExpr(
         key, doc, f"{skew.own_block('blocks', doc)} AS block"
     )
-    return (
-        links.join(hot, key, "left")
-        .selectExpr(*links.columns, f"{skew.every_block('blocks')} AS block")
-        .join(blocks.hint("merge"), [key, "block"])
-        .drop("block")
+    per_block = links.join(hot, key, "left").selectExpr(
+        *links.columns, f"{skew.every_block('blocks')} AS block"
     )
+    on = [key, "block"]
+    return skew.dealt_out(per_block, *on).join(skew.dealt_out(blocks, *on), on).drop("block")
 
 
 def expand_across(links: DataFrame, left: SetIndex, right: SetIndex, *columns: str) -> DataFrame:

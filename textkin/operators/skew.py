@@ -76,6 +76,21 @@ def measure(table: DataFrame) -> Size:
     return Size(*table.selectExpr("count(*)", f"coalesce(sum({row_bytes(table)}), 0)").first())
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether any key has too many rows to be paired off without tiles."""
+    return not rows.groupBy(key).count().where(f"count > {TILE_ROWS}").isEmpty()
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Prepare one side of a join that puts out far more than it takes in.
+
+    Adaptive execution would merge its partitions by their few input bytes, or broadcast it, and
+    so bring the tiles back together in one task.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).hint("merge")
+
+
 def hot_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     """``key, blocks`` for the largest keys with over ``block_rows`` rows, ready to broadcast."""
     return (
@@ -108,8 +123,8 @@ def _join_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     same = {f"{key}1": f"{key}2", "own1": "other2", "own2": "other1"}
     return (
-        suffixed(left, "1", "tile")
-        .join(suffixed(right, "2", "tile").hint("merge"), "tile")
+        suffixed(dealt_out(left, "tile"), "1", "tile")
+        .join(suffixed(dealt_out(right, "tile"), "2", "tile"), "tile")
         .where(" AND ".join(f"{one} <= {two} AND {one} >= {two}" for one, two in same.items()))
         .drop("tile", f"{key}1", f"{key}2", "own1", "other1", "own2", "other2")
     )

@@ -88,7 +88,7 @@ class BatchLog:
 
     def _write(self, batch: Batch, rows: DataFrame) -> None:
         numbered = rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
-        numbered.write.parquet(f"{self.path}/{batch.folder}", mode="overwrite")
+        storage.overwrite(numbered, f"{self.path}/{batch.folder}", "parquet")
         storage.make_folder(self.spark, f"{self._markers}/{batch.folder}")
 
 

@@ -80,13 +80,15 @@ def read_folder(spark: SparkSession, folder: str, limit: int | None = None) -> D
 
     With ``limit``, only the first files by name are opened. A missing folder has no files. Spark's
     own file sources pass over empty files and names that start with ``_`` or ``.``, so the names
-    are listed first and then dealt out to tasks that read the bytes.
+    are listed first and then dealt out to tasks that read the bytes. The rows are kept as a table,
+    so each file is opened once however many steps use it.
     """
     uri = _arrow_uri(spark, folder)
     listing = text_files(storage.checkpoint(_list_files(spark, uri)), limit)
     work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, work // storage.BYTES_PER_TASK)
-    return _read_contents(listing.repartition(tasks, "path"), uri)
+    files = _read_contents(listing.repartition(tasks, "path"), uri)
+    return storage.write_table(files, storage.scratch_folder(spark, "files"))
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ from textkin import storage
 from textkin.functions.formats import parse_score
 from textkin.sources.tables import SCHEMAS
 
+PAIRS_FILE = "pairs.csv"
+
 # Quoting as in RFC 4180, with names kept exactly as they are.
 _DIALECT = {
     "header": True,
@@ -18,7 +20,7 @@ _DIALECT = {
 
 def write_pairs(pairs: DataFrame, path: str) -> None:
     """Overwrite the result file. Sorted pairs stay in order when the parts are read by name."""
-    pairs.select("doc1", "doc2", "similarity").write.csv(path, mode="overwrite", **_DIALECT)
+    storage.overwrite(pairs.select("doc1", "doc2", "similarity"), path, "csv", **_DIALECT)
 
 
 def typed_pairs(cells: DataFrame) -> DataFrame:

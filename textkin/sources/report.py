@@ -7,6 +7,7 @@ from textkin import storage
 from textkin.operators.ordering import top_ranked
 from textkin.operators.results import score_order, with_lines
 
+REPORT_FILE = "report.txt"
 REPORT_PAIRS = 500
 
 
@@ -30,7 +31,7 @@ def report_lines(counts: DataFrame, pairs: DataFrame, threshold: float) -> DataF
 def write_report(lines: DataFrame, path: str) -> None:
     """Overwrite the report, a folder with one text file of at most 505 lines."""
     in_order = lines.repartition(1).sortWithinPartitions("line_no")
-    in_order.select("line").write.mode("overwrite").text(path)
+    storage.overwrite(in_order.select("line"), path, "text")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

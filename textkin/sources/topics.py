@@ -63,7 +63,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Write each ``value`` as a line of the next delivery, in the order of the rows."""
-        delivery = len(storage.child_names(messages.sparkSession, self.path))
+        earlier = filter(str.isdecimal, storage.child_names(messages.sparkSession, self.path))
+        delivery = max(map(int, earlier), default=-1) + 1
         writer = messages.select("value").write.option("maxRecordsPerFile", _LINES_PER_FILE)
         writer.text(f"{self.path}/{delivery:06d}")
 

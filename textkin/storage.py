@@ -11,6 +11,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 
+# How the names start that Spark gives to data files, partition folders and its own markers.
+_OUTPUT = re.compile(r"\.?part-|\w+=|\.?_(SUCCESS|temporary|started|committed)|\.spark-staging")
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -106,10 +109,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def overwrite(rows: DataFrame, path: str, file_format: str, **options) -> None:
+    """Write rows in place of an earlier output.
+
+    Spark's overwrite mode empties the whole path, so a path that holds anything but the files of
+    an earlier output is refused.
+    """
+    files, location = _locate(rows.sparkSession, path)
+    if files.isFile(location) or not all(map(_OUTPUT.match, child_names(rows.sparkSession, path))):
+        raise FileExistsError(f"{path} holds other files than an earlier output")
+    rows.write.save(path, file_format, "overwrite", **options)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite a Parquet table and return its rows as read back."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    overwrite(rows, path, "parquet", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def is_bulky(rows: DataFrame) -> bool:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from textkin import storage
 from textkin.functions.formats import utc_date
-from textkin.jobs.folder_runs import PAIRS_FILE
 from textkin.operators import messages, word_sets
 from textkin.operators.results import sort_pairs, with_lines
+from textkin.session import side_by_side
 from textkin.settings import WordSetSettings
 from textkin.sources.batch_log import BatchLog
-from textkin.sources.pair_csv import write_pairs
+from textkin.sources.pair_csv import PAIRS_FILE, write_pairs
 from textkin.streaming.consumer import BatchConsumer
 
 STREAM_WORD_SETS = WordSetSettings(tables=3)
@@ -40,11 +40,10 @@ class BatchMatcher(BatchConsumer):
         return accepted.select("msg_offset", "sent_at", "doc_id", "text")
 
     def handle(self, name: str, batch: DataFrame) -> None:
-        accepted = storage.checkpoint(batch)
-        documents, date = accepted.agg(F.count("*"), utc_date(F.max("sent_at"))).first()
+        documents, date = batch.agg(F.count("*"), utc_date(F.max("sent_at"))).first()
         if documents < 2:
             return
-        found = word_sets.similar_parts(accepted, "msg_offset", self.settings)
+        found = word_sets.similar_parts(batch, "msg_offset", self.settings)
         found = found.withColumnsRenamed({"position1": "offset1", "position2": "offset2"})
         found = storage.checkpoint(found.select(F.lit(date).alias("batch_date"), *_PAIR_COLUMNS))
         if not found.isEmpty():
@@ -60,15 +59,20 @@ class BatchMatcher(BatchConsumer):
 
 
 class LatestResults(BatchMatcher):
-    """Also publishes the newest batch that found pairs, as ``pairs.csv`` and ``pairs.txt``."""
+    """Also publishes the newest batch that found pairs, as ``pairs.csv`` and ``pairs.txt``.
+
+    A restart repeats at most the last batch, so it never brings back older results.
+    """
 
     def keep(self, name: str, pairs: DataFrame) -> None:
         pairs = storage.checkpoint(pairs)
-        super().keep(name, pairs)
-        if name == self.pairs.names()[-1]:
-            write_pairs(pairs, f"{self.folder}/{PAIRS_FILE}")
-            lines = with_lines(pairs, _SCORE_SEPARATOR).select("line")
-            lines.write.mode("overwrite").text(f"{self.folder}/{LINES_FILE}")
+        lines = with_lines(pairs, _SCORE_SEPARATOR).select("line")
+        side_by_side(
+            self.spark,
+            lambda: self.pairs.append(name, pairs),
+            lambda: write_pairs(pairs, f"{self.folder}/{PAIRS_FILE}"),
+            lambda: storage.overwrite(lines, f"{self.folder}/{LINES_FILE}", "text"),
+        )
 
     def result(self) -> DataFrame:
         """The published pairs, each with its ``line``."""

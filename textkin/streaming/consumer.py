@@ -1,30 +1,46 @@
 """What all consumers share: one folder for their progress and output, and one way to start."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from textkin import storage
 
+# No message counts as too late here, so state only grows. Unless the session says otherwise, it
+# lives on disk and a batch saves only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query with RocksDB as its state store, unless the session names one itself.
+_starting = threading.Lock()
 
-    No message counts as too late here, so state only grows and must not live on the heap.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+
+@contextmanager
+def _query_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Settings for a query that starts in this block; the session gets its own back afterwards."""
+    with _starting:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class Consumer(ABC):
@@ -42,47 +58,52 @@ class Consumer(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume a stream by the clock, say ``every="2 seconds"``, or else until it is drained."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Consume a stream by the clock, say ``every="2 seconds"``, or else until it is drained.
+
+        ``state_partitions`` defaults to the session's shuffle partitions. Each one costs a commit
+        per batch, and Spark keeps the number of the first start for good.
+        """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        with _query_settings(self.spark, state_partitions):
             return writer.trigger(**trigger).start()
 
 
 class BatchConsumer(Consumer):
-    """A consumer that handles each micro-batch as a table."""
+    """A consumer that handles each micro-batch as a table.
+
+    The prepared batch is first written to the shared folder. So the source is read once, state
+    advances even for a batch that ``handle`` knows and skips, and ``handle`` works with true sizes
+    and with adaptive execution, which Spark turns off inside stateful queries.
+    """
 
     output_mode = "append"
 
     # Batches that may pile up in a table of current rows before they are folded into one.
     compact_beyond = 100
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself."""
-        return stream
+        """The steps that run on the stream itself, stateful ones included."""
 
     @abstractmethod
     def handle(self, name: str, batch: DataFrame) -> None:
-        """Take in one batch. After a stop the same name may come again, with the same rows."""
+        """Take in a prepared batch. After a stop a name may come again, with the same rows."""
+
+    @cached_property
+    def _landing(self) -> str:
+        return storage.scratch_folder(self.spark, "batch")
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        self.handle(f"stream-{number}", batch)
+        # The id keeps a stream that has lost its progress from being skipped as a replay.
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch.write.parquet(self._landing, mode="overwrite")
+        landed = self.spark.read.schema(batch.schema).parquet(self._landing)
+        self.handle(f"{query}-{number}", landed)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.foreachBatch(self._on_batch)
-
-
-class StatefulConsumer(BatchConsumer):
-    """A batch consumer whose ``prepare`` keeps state.
-
-    State advances only as a batch is read, so each batch is first written out in full, even one
-    that ``handle`` will know and skip. Reading it back also restores adaptive execution, which
-    Spark turns off inside stateful queries.
-    """
-
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        path = f"{self.folder}/current_batch"
-        batch.write.parquet(path, mode="overwrite")
-        super()._on_batch(self.spark.read.schema(batch.schema).parquet(path), number)

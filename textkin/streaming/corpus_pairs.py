@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin import storage
-from textkin.jobs.folder_runs import PAIRS_FILE, REPORT_FILE
+from textkin.jobs.store_run import publish_matches
 from textkin.operators import banding, matching, messages, uploads
 from textkin.operators.sets import SetIndex, as_documents
-from textkin.session import side_by_side
 from textkin.settings import MatchSettings
-from textkin.sources import report
 from textkin.sources.batch_log import BatchLog
 from textkin.sources.folder import load_texts
-from textkin.sources.pair_csv import read_pairs, write_pairs
+from textkin.sources.pair_csv import PAIRS_FILE, read_pairs
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
-from textkin.streaming.consumer import BatchConsumer, StatefulConsumer
+from textkin.streaming.consumer import BatchConsumer
 from textkin.streaming.intake import CorpusKeeper
 
 
@@ -39,23 +37,12 @@ class PairPublisher(IndexKeeper):
 
     def handle(self, name: str, batch: DataFrame) -> None:
         super().handle(name, batch)
-        self.publish()
-
-    def publish(self) -> None:
-        """Write the store's current matches and its run report."""
-        self.index.follow(self.store)
-        pairs = self.index.pairs()
-        lines = report.report_lines(self.index.counts(), pairs, self.index.settings.threshold)
-        side_by_side(
-            self.spark,
-            lambda: write_pairs(pairs, f"{self.folder}/{PAIRS_FILE}"),
-            lambda: report.write_report(lines, f"{self.folder}/{REPORT_FILE}"),
-        )
+        publish_matches(self.store, self.index, self.folder)
 
     def result(self) -> DataFrame:
         """The published ``doc1, doc2, similarity``; before any batch, those of the seed."""
         if not storage.exists(self.spark, f"{self.folder}/{PAIRS_FILE}"):
-            self.publish()
+            publish_matches(self.store, self.index, self.folder)
         return read_pairs(self.spark, f"{self.folder}/{PAIRS_FILE}")
 
 
@@ -83,7 +70,7 @@ class ChangeFeed(IndexKeeper):
         return self.changes.read().drop("batch_no")
 
 
-class DuplicateAlerts(StatefulConsumer):
+class DuplicateAlerts(BatchConsumer):
     """Appends to ``alerts`` whenever a message matches a stored document of another name."""
 
     _SCHEMA = "msg_offset long, doc_id string, matched_file string, similarity double"
@@ -129,9 +116,11 @@ class FolderMatcher(BatchConsumer):
         file_type = "struct<filename: string, modified_at: timestamp>"
         self.index = PairIndex(spark, f"{folder}/index", settings, file_type)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return load_texts(stream).select(F.struct("filename", "modified_at").alias("doc"), "text")
+
     def handle(self, name: str, batch: DataFrame) -> None:
-        file = F.struct("filename", "modified_at").alias("doc")
-        self.index.update(name, load_texts(batch).select(file, "text"))
+        self.index.update(name, batch)
         self.index.compact(self.compact_beyond)
 
     def result(self) -> DataFrame:
@@ -168,10 +157,12 @@ class UploadMatcher(BatchConsumer):
         self.store = DocumentStore(spark, f"{folder}/store")
         self.index = PairIndex(spark, f"{folder}/index", settings)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return uploads.validate(stream)
+
     def handle(self, name: str, batch: DataFrame) -> None:
-        items = storage.checkpoint(uploads.validate(batch))
-        self.refused.append(name, uploads.refused(items))
-        announced = uploads.announcements(items).select(uploads.version(), "value")
+        self.refused.append(name, uploads.refused(batch))
+        announced = uploads.announcements(batch).select(uploads.version(), "value")
         body = F.from_json("value", "filename string, text string").alias("body")
         consumed = self.published.append(name, announced).select("version", body)
         self.store.upsert(name, consumed.select("version", "body.*"))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from textkin import storage
-from textkin.operators import bursts, messages, skew
+from textkin.operators import bursts, messages
 from textkin.session import side_by_side
 from textkin.sources.batch_log import BatchLog
 from textkin.sources.store import DocumentStore
-from textkin.streaming.consumer import BatchConsumer, Consumer, StatefulConsumer
+from textkin.streaming.consumer import BatchConsumer, Consumer
 
 _COUNTS = "messages long, malformed long, no_text long, blank long, accepted long, chars long"
 
@@ -42,12 +42,14 @@ class CorpusKeeper(BatchConsumer):
         self.store = DocumentStore(spark, f"{folder}/store")
         self.intake = BatchLog(spark, f"{folder}/intake", _COUNTS)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return messages.parse(stream).drop("value")
+
     def handle(self, name: str, batch: DataFrame) -> None:
-        parsed = storage.checkpoint(messages.parse(skew.spread(batch, "msg_offset")).drop("value"))
         side_by_side(
             self.spark,
-            lambda: self.save(name, messages.accept(parsed)),
-            lambda: self.intake.append(name, messages.count_outcomes(messages.outcomes(parsed))),
+            lambda: self.save(name, messages.accept(batch)),
+            lambda: self.intake.append(name, messages.count_outcomes(messages.outcomes(batch))),
         )
 
     def save(self, name: str, accepted: DataFrame) -> None:
@@ -60,7 +62,7 @@ class CorpusKeeper(BatchConsumer):
         return self.store.current().selectExpr("filename", "text", "get(version, 0) AS msg_offset")
 
 
-class IntakeMonitor(StatefulConsumer):
+class IntakeMonitor(BatchConsumer):
     """Counts the messages of every hour by outcome. A late message updates its own hour."""
 
     output_mode = "update"
@@ -84,7 +86,7 @@ class IntakeMonitor(StatefulConsumer):
         return updates.groupBy("hour_start").agg(latest).select("hour_start", "latest.*")
 
 
-class BurstMonitor(StatefulConsumer):
+class BurstMonitor(BatchConsumer):
     """Groups accepted messages into the bursts that two seconds of quiet would flush together.
 
     A late message may join two bursts of any age, so batches store their activity per time slot

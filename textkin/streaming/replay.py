@@ -42,6 +42,11 @@ def _stage(rows: DataFrame, delivery: Column) -> tuple[DataFrame, Iterator[str]]
     return stream, deliveries()
 
 
+def _state_partitions(rows: DataFrame) -> int | None:
+    """One per core for a short recording, where more would be all overhead."""
+    return None if storage.is_bulky(rows) else rows.sparkSession.sparkContext.defaultParallelism
+
+
 def replay(rows: DataFrame, delivery: Column, consumer: Consumer) -> DataFrame:
     """Stream the rows in ascending ``delivery`` numbers and return the consumer's result.
 
@@ -50,14 +55,14 @@ def replay(rows: DataFrame, delivery: Column, consumer: Consumer) -> DataFrame:
     """
     stream, deliveries = _stage(rows, delivery)
     for _ in deliveries:
-        consumer.start(stream).awaitTermination()
+        consumer.start(stream, state_partitions=_state_partitions(rows)).awaitTermination()
     return consumer.result()
 
 
 def replay_live(rows: DataFrame, delivery: Column, consumer: Consumer, every: str) -> DataFrame:
     """Like ``replay``, but the rows arrive while the consumer runs and batches by the clock."""
     stream, deliveries = _stage(rows, delivery)
-    query = consumer.start(stream, every)
+    query = consumer.start(stream, every, _state_partitions(rows))
     try:
         for _ in deliveries:
             query.processAllAvailable()
