@@ -19,6 +19,7 @@ def spark():
             "spark.driver.memory": "6g",
             # Tests are over before the JVM's optimising compiler would pay for itself.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

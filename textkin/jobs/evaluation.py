@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textkin.operators import banding, corpus_stats, exact, matching
 from textkin.operators.documents import first_by_name
 from textkin.operators.sets import total_pairs
+from textkin.session import side_by_side
 from textkin.settings import MatchSettings
 from textkin.storage import empty_table, write_table
 
@@ -45,8 +46,13 @@ def evaluate(
     candidates = matching.scored_links(index).agg(total_pairs(F.col("similarity") >= 0)).first()[0]
     lsh_seconds = perf_counter() - started
 
-    write_table(corpus_stats.bucket_size_histogram(index), f"{output}/bucket_size_histogram")
-    lengths = corpus_stats.token_count_histogram(documents, settings=settings)
-    write_table(lengths, f"{output}/token_count_histogram")
-    summary = (count, count * (count - 1) // 2, candidates, brute_seconds, lsh_seconds)
-    return write_table(spark.createDataFrame([summary], SUMMARY_SCHEMA), f"{output}/summary")
+    def write_bucket_sizes() -> None:
+        write_table(corpus_stats.bucket_size_histogram(index), f"{output}/bucket_size_histogram")
+
+    def write_token_counts() -> None:
+        lengths = corpus_stats.token_count_histogram(documents, settings=settings)
+        write_table(lengths, f"{output}/token_count_histogram")
+
+    side_by_side(spark, write_bucket_sizes, write_token_counts)
+    figures = (count, count * (count - 1) // 2, candidates, brute_seconds, lsh_seconds)
+    return write_table(spark.createDataFrame([figures], SUMMARY_SCHEMA), f"{output}/summary")

@@ -11,8 +11,6 @@ from textkin.operators import skew
 from textkin.operators.sets import LINK, SetIndex, document_pairs, set_rows
 from textkin.settings import MatchSettings
 
-_CONTENT = ("set_id", "size", "elements", "bands")
-
 
 def matchable(rows: DataFrame, settings: MatchSettings) -> DataFrame:
     """Index rows without the empty sets, unless those are to match each other."""
@@ -70,11 +68,10 @@ def candidate_links(index: SetIndex) -> DataFrame:
     return bucket_mates(index).groupBy(*LINK, "pairs").agg(shared_bands)
 
 
-def candidate_links_across(left: SetIndex, right: SetIndex) -> DataFrame:
-    """Links from the sets of one index to those of another, with the latter's ``copies2``."""
+def bucket_mates_across(left: SetIndex, right: SetIndex) -> DataFrame:
+    """A link for each bucket that a set of one index shares with a set of another."""
     tiled = left.needs_tiles or right.needs_tiles
-    joined = skew.pairs_across(postings(left), postings(right), "band_key", tiled)
-    return joined.selectExpr(*LINK, "copies2").distinct()
+    return skew.pairs_across(postings(left), postings(right), "band_key", tiled)
 
 
 def within_reach(rows: DataFrame, probes: SetIndex) -> DataFrame:
@@ -87,4 +84,4 @@ def within_reach(rows: DataFrame, probes: SetIndex) -> DataFrame:
         return rows
     keys = probes.sized(probes.rows.selectExpr("explode(bands) AS band_key"))
     hits = rows.selectExpr("*", "explode(bands) AS band_key").join(keys, "band_key", "left_semi")
-    return hits.drop("band_key").dropDuplicates([c for c in rows.columns if c not in _CONTENT])
+    return hits.drop("band_key").dropDuplicates(rows.drop("elements", "bands").columns)

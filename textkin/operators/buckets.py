@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textkin.operators import skew
 from textkin.operators.banding import band_rows
 from textkin.operators.ordering import top_ranked
 from textkin.operators.sets import SetIndex, pairs_among
@@ -23,25 +24,24 @@ def bucket_listing(index: SetIndex, separator: str = "/") -> DataFrame:
     """
     members = band_rows(index.rows).select("band_key", "band", "doc")
     names = F.sort_array(F.collect_list("doc")).cast("array<string>")
+    summary = (
+        F.min("doc").alias("first_member"),
+        F.count("*").alias("bucket_size"),
+        F.array_join(names, separator).alias("members"),
+    )
+    hot = checkpoint(skew.hot_keys(members, "band_key", skew.LOOKUP_ROWS)).hint("broadcast")
+    ordinary = members.join(hot, "band_key", "left_anti").groupBy("band_key", "band").agg(*summary)
     pieces = (
-        members.repartitionByRange("band_key", "doc")
+        members.join(hot, "band_key", "left_semi")
+        .repartitionByRange("band_key", "doc")
         .groupBy("band_key", "band", F.spark_partition_id())
-        .agg(
-            F.min("doc").alias("first"),
-            F.count("*").alias("size"),
-            F.array_join(names, separator).alias("names"),
-        )
+        .agg(*summary)
     )
-    in_order = F.sort_array(F.collect_list(F.struct("first", "names")))["names"]
-    return (
-        pieces.groupBy("band_key", "band")
-        .agg(
-            F.min("first").alias("first_member"),
-            F.sum("size").alias("bucket_size"),
-            F.array_join(in_order, separator).alias("members"),
-        )
-        .drop("band_key")
+    in_order = F.sort_array(F.collect_list(F.struct("first_member", "members")))["members"]
+    large = pieces.groupBy("band_key", "band").agg(
+        F.min("first_member"), F.sum("bucket_size"), F.array_join(in_order, separator)
     )
+    return ordinary.union(large).drop("band_key")
 
 
 def hot_buckets(index: SetIndex, count: int = 20) -> DataFrame:

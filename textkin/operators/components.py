@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textkin.operators import skew
-from textkin.storage import checkpoint
+from textkin.storage import checkpoint, materialize
 
 # The most edges that a task holds in memory at a time.
 CHUNK_EDGES = 1_000_000
@@ -78,7 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("node1", "node2")
     passes = []
     for seed in count():
-        stars = checkpoint(_local_stars(edges, seed))
+        stars = materialize(_local_stars(edges, seed))
         # A node is torn if two tasks gave it different roots, which then have yet to merge.
         labels = checkpoint(
             stars.groupBy(F.col("node1").alias("node")).agg(
@@ -86,11 +86,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 (F.min("node2") != F.max("node2")).alias("torn"),
             )
         )
-        [(torn, size)] = labels.selectExpr("any(torn)", f"sum({skew.row_bytes(labels)})").collect()
-        labels, small = labels.drop("torn"), (size or 0) < skew.BROADCAST_BYTES
-        passes.append((labels, small))
-        if not torn:
+        is_settled = labels.where("torn").isEmpty()
+        labels = labels.drop("torn")
+        if is_settled:
             break
+        small = skew.measure(labels).is_small
+        passes.append((labels, small))
         edges = (
             skew.lookup_both(stars.drop("priority"), labels, "node", "inner", small)
             .where(F.col("component1") != F.col("component2"))
@@ -98,9 +99,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    resolved, small = passes.pop()
-    for labels, labels_are_small in reversed(passes):
-        onward = skew.lookup(labels, resolved.toDF("component", "final"), "component", small=small)
-        resolved = checkpoint(onward.selectExpr("node", "coalesce(final, component) AS component"))
-        small = labels_are_small
-    return resolved
+    # Each pass has fewer nodes than the one before, so it is small if that one is.
+    for earlier, small in reversed(passes):
+        onward = skew.lookup(earlier, labels.toDF("component", "final"), "component", small=small)
+        labels = materialize(onward.selectExpr("node", "coalesce(final, component) AS component"))
+    return labels

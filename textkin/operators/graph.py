@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from textkin.operators import skew
 from textkin.operators.components import connected_components
 from textkin.operators.results import network_degrees
-from textkin.storage import checkpoint
+from textkin.storage import checkpoint, materialize
 
 # A search moves into a single task only once it has at most this many arcs left to follow.
 LOCAL_ARCS = 250_000
@@ -98,7 +98,7 @@ def _advance(arcs: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
     )
     marks = reached.select("node", "hops")
     marked = skew.lookup_both(onward, marks, "node", small=skew.measure(marks).is_small)
-    return reached, checkpoint(
+    return reached, materialize(
         marked.where(F.col("hops2").isNull()).select(
             F.col("node1").alias("node"),
             F.col("node2").alias("target"),

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textkin.functions import minhash
-from textkin.functions.similarity import overlap_ratio, shared_count
 from textkin.operators import banding, skew
-from textkin.operators.sets import SCORES
+from textkin.operators.sets import SCORES, with_scores
 from textkin.settings import MatchSettings
 from textkin.storage import checkpoint
 
@@ -17,13 +16,9 @@ def _named_sets(pairs: DataFrame, documents: DataFrame, settings: MatchSettings)
     return banding.shingle_rows(documents.join(names, "doc", "left_semi"), settings)
 
 
-def _with_scores(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    shared = shared_count("elements1", "elements2")
-    union = F.col("size1") + F.col("size2") - shared
-    scores = dict(zip(SCORES, (shared, union, overlap_ratio(shared, union))))
+def _scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     sets = checkpoint(sets)
-    small = skew.measure(sets).is_small
-    return skew.lookup_both(pairs, sets, "doc", small=small).withColumns(scores)
+    return with_scores(skew.lookup_both(pairs, sets, "doc", small=skew.measure(sets).is_small))
 
 
 def score_pairs(
@@ -31,7 +26,7 @@ def score_pairs(
 ) -> DataFrame:
     """Add ``shared_count, union_count, similarity``; null where a document is unknown."""
     sets = _named_sets(pairs, documents, settings).select("doc", "size", "elements")
-    return _with_scores(pairs, sets).select(*pairs.columns, *SCORES)
+    return _scored(pairs, sets).select(*pairs.columns, *SCORES)
 
 
 def estimate_pairs(
@@ -44,7 +39,7 @@ def estimate_pairs(
     )
     equal = minhash.equal_positions("signature1", "signature2")
     return (
-        _with_scores(pairs, sets)
+        _scored(pairs, sets)
         .withColumn("equal_values", equal)
         .withColumn("estimate", F.col("equal_values") / settings.num_hashes)
         .select(*pairs.columns, "equal_values", "estimate", "similarity")

@@ -11,9 +11,11 @@ from textkin.operators.sets import (
     expand_across,
     expand_links,
     score_links,
+    score_links_across,
     total_pairs,
 )
 from textkin.settings import MatchSettings, require_positive
+from textkin.storage import checkpoint
 
 
 def scored_links(index: SetIndex) -> DataFrame:
@@ -26,10 +28,10 @@ def matching_links(index: SetIndex, threshold: float) -> DataFrame:
     return scored_links(index).where(F.col("similarity") >= threshold)
 
 
-def matching_links_across(left: SetIndex, right: SetIndex, threshold: float) -> DataFrame:
-    """The candidate links from one signed index to another that reach the threshold."""
-    links = banding.candidate_links_across(left, right)
-    return score_links(links, left, right).where(F.col("similarity") >= threshold)
+def scored_links_across(left: SetIndex, right: SetIndex) -> DataFrame:
+    """Every candidate link from one signed index to another, with the latter's ``copies2``."""
+    links = banding.bucket_mates_across(left, right).selectExpr(*LINK, "copies2").distinct()
+    return score_links_across(links, left, right)
 
 
 def near_duplicates(documents: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -44,7 +46,8 @@ def near_duplicates(documents: DataFrame, settings: MatchSettings = MatchSetting
 
 def matches_across(left: SetIndex, right: SetIndex, threshold: float) -> DataFrame:
     """``doc1, doc2, similarity`` for the matches from one signed index to another."""
-    return expand_across(matching_links_across(left, right, threshold), left, right, "similarity")
+    links = scored_links_across(left, right).where(F.col("similarity") >= threshold)
+    return expand_across(links, left, right, "similarity")
 
 
 def candidate_pairs(index: SetIndex) -> DataFrame:
@@ -57,29 +60,20 @@ def scored_candidates(index: SetIndex) -> DataFrame:
     return expand_links(scored_links(index), index, *SCORES)
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    """Each scored link from either of its sets; a set's link to itself stays one."""
-    forward = F.struct(*LINK)
-    backward = F.struct(F.col("set_id2").alias("set_id1"), F.col("set_id1").alias("set_id2"))
-    return links.select(F.inline(F.array_distinct(F.array(forward, backward))), "similarity")
-
-
-def candidates_involving(index: SetIndex, chosen: Column) -> DataFrame:
+def pairs_involving(index: SetIndex, chosen: Column, wanted: Column | None = None) -> DataFrame:
     """``doc1 < doc2, similarity`` for the candidates with at least one ``chosen`` document.
 
     Two documents that are both not chosen are never compared, however large their bucket.
+    ``wanted`` is a condition on ``similarity``.
     """
-    tag = F.struct(F.col("doc").alias("id"), chosen.alias("chosen"))
-    everyone = SetIndex(index.rows.withColumn("doc", tag), part_of=index)
-    probes = SetIndex(everyone.rows.where("doc.chosen"), part_of=index)
-    links = score_links(banding.candidate_links_across(probes, everyone), index)
-    return (
-        expand_across(links, probes, everyone, "similarity")
-        .where("NOT doc2.chosen OR doc1.id < doc2.id")
-        .selectExpr(
-            "least(doc1.id, doc2.id) AS doc1", "greatest(doc1.id, doc2.id) AS doc2", "similarity"
-        )
-    )
+    # A leading byte sets a set's chosen copies apart from its others, and sorts all chosen first.
+    set_id = F.concat(F.when(chosen, b"\0").otherwise(b"\1"), "set_id")
+    everyone = SetIndex(index.rows.withColumn("set_id", set_id), part_of=index)
+    probes = SetIndex(everyone.rows.where(chosen), part_of=index)
+    mates = banding.bucket_mates_across(probes, everyone)
+    links = mates.where("set_id1 < set_id2 OR (set_id1 = set_id2 AND copies1 > 1)")
+    scored = score_links(links.selectExpr(*LINK).distinct(), everyone)
+    return expand_links(scored if wanted is None else scored.where(wanted), everyone, "similarity")
 
 
 def run_counts(index: SetIndex, candidates: DataFrame, threshold: float) -> DataFrame:
@@ -109,6 +103,13 @@ def best_pairs(links: DataFrame, index: SetIndex, count: int) -> DataFrame:
     return pairs.orderBy(F.desc("similarity"), "doc1", "doc2").limit(count)
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each scored link from either of its sets; a set's link to itself stays one."""
+    forward = F.struct(*LINK)
+    backward = F.struct(F.col("set_id2").alias("set_id1"), F.col("set_id1").alias("set_id2"))
+    return links.select(F.inline(F.array_distinct(F.array(forward, backward))), "similarity")
+
+
 def nearest_neighbours(index: SetIndex, threshold: float, count: int = 5) -> DataFrame:
     """``doc, rank_no, neighbour, similarity`` for each document's closest matches, ties by name.
 
@@ -142,9 +143,9 @@ def nearest_neighbours(index: SetIndex, threshold: float, count: int = 5) -> Dat
 def screen(probes: SetIndex, index: SetIndex, threshold: float) -> DataFrame:
     """``doc, matches, best_match, best_similarity`` for each document of a signed ``probes``."""
     names = index.rows.groupBy(F.col("set_id").alias("set_id2")).agg(F.min("doc").alias("name"))
+    links = scored_links_across(probes, index).where(F.col("similarity") >= threshold)
     verdicts = (
-        matching_links_across(probes, index, threshold)
-        .join(index.sized(names), "set_id2")
+        index.lookup(checkpoint(links), names, "set_id2")
         .groupBy(F.col("set_id1").alias("set_id"))
         .agg(
             F.sum("copies2").alias("matches"),

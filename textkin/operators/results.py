@@ -44,6 +44,8 @@ def filter_by_keyword(pairs: DataFrame, keyword: str) -> DataFrame:
     pattern = keyword.strip().lower()
     if not pattern:
         return pairs
+    # With these flags, character classes cover all of Unicode and only LF ends a line.
+    pattern = f"(?dU){pattern}"
     first, second = (F.lower(F.col(name).cast("string")) for name in ("doc1", "doc2"))
     return pairs.where(first.rlike(pattern) | second.rlike(pattern))
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from textkin.functions.similarity import fingerprint, hashed_elements, overlap_ratio, shared_count
 from textkin.operators import skew
-from textkin.storage import materialize
+from textkin.storage import checkpoint, materialize
 
 LINK = ["set_id1", "set_id2"]
 SCORES = ["shared_count", "union_count", "similarity"]
@@ -126,33 +126,44 @@ def total_pairs(where: Column | None = None) -> Column:
     return F.coalesce(F.sum(pairs), F.lit(0))
 
 
-def with_overlap(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Links with the columns of their two sets, ending in 1 and 2, and the sets' exact overlap.
-
-    Adds ``shared_count``, ``union_count`` and ``similarity``.
-    """
+def with_scores(pairs: DataFrame) -> DataFrame:
+    """Add ``shared_count, union_count, similarity`` to rows with two sets' sizes and elements."""
     shared = skew.computed_once(shared_count("elements1", "elements2"))
     return (
-        links.join(skew.suffixed(left, "1"), "set_id1")
-        .join(skew.suffixed(right, "2"), "set_id2")
-        .withColumn("shared_count", shared)
+        pairs.withColumn("shared_count", shared)
         .selectExpr("*", "size1 + size2 - shared_count AS union_count")
         .withColumn("similarity", overlap_ratio("shared_count", "union_count"))
     )
 
 
-def score_links(links: DataFrame, index: SetIndex, other: SetIndex | None = None) -> DataFrame:
-    """Add ``shared_count``, ``union_count`` and the exact ``similarity`` to links.
+def with_overlap(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links with the columns of their two sets, ending in 1 and 2, and their exact scores."""
+    for side in "12":
+        links = links.join(skew.suffixed(sets, side), "set_id" + side)
+    return with_scores(links)
 
-    ``other`` is the index of the second sets, if they are not in ``index``.
-    """
 
-    def elements(side: SetIndex) -> DataFrame:
-        return side.sized(side.sets("size", "elements").drop("copies"))
+def _contents(index: SetIndex) -> DataFrame:
+    return index.sets("size", "elements").drop("copies")
 
-    left = elements(index)
-    right = left if other is None else elements(other)
-    return with_overlap(links, left, right).selectExpr(*links.columns, *SCORES)
+
+def score_links(links: DataFrame, index: SetIndex) -> DataFrame:
+    """Add ``shared_count``, ``union_count`` and the exact ``similarity`` to the links of an index.
+
+    The partners of a set are linked among themselves too, so no set holds a large share of links.
+    """
+    return with_overlap(links, index.sized(_contents(index))).selectExpr(*links.columns, *SCORES)
+
+
+def score_links_across(links: DataFrame, left: SetIndex, right: SetIndex) -> DataFrame:
+    """``score_links`` from one index to another, where one set may be in most of the links."""
+    if not (left.is_small and right.is_small):
+        links = checkpoint(links)
+    joined = links
+    for side, index in (("1", left), ("2", right)):
+        contents = skew.suffixed(_contents(index), side)
+        joined = skew.lookup(joined, contents, "set_id" + side, "inner", index.is_small, links)
+    return with_scores(joined).selectExpr(*links.columns, *SCORES)
 
 
 def _with_members(links: DataFrame, index: SetIndex, side: str) -> DataFrame:

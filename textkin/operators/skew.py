@@ -7,7 +7,7 @@ list of hot keys only steers the work: every pair and every row comes out, hot o
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin.storage import is_bulky
@@ -21,9 +21,11 @@ LOOKUP_ROWS = 20_000
 # The bound on the broadcast list. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
-# The most that a table may measure for it to be broadcast whole.
+# The most that a table may measure to be broadcast whole, unless the session sets its own limit.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_BYTES_PER_FIELD = 16
+
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows to all cores ahead of costly per-row work, unless their scan fills the cores."""
@@ -42,7 +44,7 @@ def suffixed(rows: DataFrame, suffix: str, *keep: str) -> DataFrame:
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
 
 
-def row_bytes(table: DataFrame) -> str:
+def _row_bytes(table: DataFrame) -> str:
     """SQL for about the bytes that a row takes in memory.
 
     Spark's own estimate gives every string 20 bytes and every array one element, so it can take
@@ -56,24 +58,30 @@ def row_bytes(table: DataFrame) -> str:
             return f"8L * array_size(`{name}`)"
         return f"octet_length(CAST(`{name}` AS string))" if "<" in kind else "0"
 
-    return " + ".join(f"16L + coalesce({payload(*column)}, 0)" for column in table.dtypes)
+    fields = (f"{_BYTES_PER_FIELD}L + coalesce({payload(*field)}, 0)" for field in table.dtypes)
+    return " + ".join(fields)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return BROADCAST_BYTES
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 class Size(NamedTuple):
-    """The measured size of a table."""
+    """A table's number of rows, and whether it may be broadcast."""
 
     rows: int
-    bytes: int
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the table may be broadcast."""
-        return self.bytes < BROADCAST_BYTES
+    is_small: bool
 
 
 def measure(table: DataFrame) -> Size:
-    """Measure a stored or checkpointed table in one scan."""
-    return Size(*table.selectExpr("count(*)", f"coalesce(sum({row_bytes(table)}), 0)").first())
+    """Measure a stored or checkpointed table. One with far too many rows is only counted."""
+    limit = _broadcast_limit(table.sparkSession)
+    if is_bulky(table) and (rows := table.count()) * _BYTES_PER_FIELD * len(table.columns) >= limit:
+        return Size(rows, False)
+    [(rows, size)] = table.selectExpr("count(*)", f"sum({_row_bytes(table)})").collect()
+    return Size(rows, (size or 0) < limit)
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
@@ -184,42 +192,40 @@ def pairs_across(left: DataFrame, right: DataFrame, key: str, tiled: bool = True
     )
 
 
-def _joined(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame | None, salt_by: list[str]
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    small: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    if hot is None:
+    """Add the columns of ``table``, which has one row per key, to ``rows``.
+
+    The rows of a hot key are salted, and its one row of ``table`` is repeated for each salt. A
+    table that the caller has measured to be ``small`` is broadcast instead. If ``rows`` only adds
+    columns to a cheaper ``origin``, keys are counted and salts drawn from that.
+    """
+    if small:
         return rows.join(table.hint("broadcast"), key, how)
+    origin = rows if origin is None else origin
+    hot = hot_keys(origin, key, LOOKUP_ROWS)
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, key, "left").selectExpr("*", f"{salt} AS salt").drop("blocks")
 
     # Null keys find no partner, so they may go to any task.
-    salted = with_salt(rows, own_block(f"if({key} IS NULL, {2**31}, blocks)", *salt_by))
+    salted = with_salt(rows, own_block(f"if({key} IS NULL, {2**31}, blocks)", *origin.columns))
     repeated = with_salt(table, every_block("blocks"))
     return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool = False
-) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key, to ``rows``.
-
-    The rows of a hot key are salted, and its one row of ``table`` is repeated for each salt. A
-    table that the caller has measured to be ``small`` is broadcast instead.
-    """
-    hot = None if small else hot_keys(rows, key, LOOKUP_ROWS)
-    return _joined(rows, table, key, how, hot, rows.columns)
-
-
 def lookup_both(
     pairs: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool = False
 ) -> DataFrame:
     """``lookup`` for both ends of pairs: the key and the added columns end in 1 and in 2."""
-    ends = pairs.selectExpr(f"explode(array({key}1, {key}2)) AS {key}")
-    hot = None if small else hot_keys(ends, key, LOOKUP_ROWS)
     rows = pairs
     for side in "12":
-        side_hot = None if small else hot.toDF(key + side, "blocks")
-        rows = _joined(rows, suffixed(table, side), key + side, how, side_hot, pairs.columns)
+        rows = lookup(rows, suffixed(table, side), key + side, how, small, origin=pairs)
     added = [name for name in rows.columns if name not in pairs.columns]
     return rows.select(*pairs.columns, *added)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from textkin.functions.minhash import fast_band_keys
 from textkin.functions.text import content_words, whitespace_tokens
-from textkin.operators import banding, skew
-from textkin.operators.sets import SetIndex, expand_across, expand_links, score_links, set_rows
+from textkin.operators import matching, skew
+from textkin.operators.sets import SetIndex, expand_across, expand_links, set_rows
 from textkin.settings import WordSetSettings
 from textkin.storage import checkpoint
 
@@ -48,14 +48,20 @@ def choose_banding(settings: WordSetSettings, texts: int) -> tuple[int, int]:
     return bands_needed(settings, rows), rows
 
 
-def _index(documents: DataFrame, tokens: Column, bands: int, rows: int, seed: int) -> SetIndex:
+def _index(documents: DataFrame, tokens: Column, settings: WordSetSettings, texts: int) -> SetIndex:
+    """The non-empty token sets, with the bands that suit a search among so many ``texts``."""
     sets = set_rows(skew.spread(documents, "doc"), F.array_distinct(tokens)).drop("strings")
-    keys = fast_band_keys("elements", bands, rows, seed)
+    keys = fast_band_keys("elements", *choose_banding(settings, texts), settings.seed)
     return SetIndex.build(sets.where("size > 0").withColumn("bands", keys))
 
 
-def _links(index: SetIndex, above: float) -> DataFrame:
-    return score_links(banding.candidate_links(index), index).where(F.col("similarity") > above)
+def _is_close(settings: WordSetSettings) -> Column:
+    return F.col("similarity") > settings.above
+
+
+def _close_pairs(index: SetIndex, settings: WordSetSettings) -> DataFrame:
+    links = matching.scored_links(index).where(_is_close(settings))
+    return expand_links(links, index, "similarity")
 
 
 def similar_pairs(documents: DataFrame, settings: WordSetSettings = WordSetSettings()) -> DataFrame:
@@ -63,9 +69,8 @@ def similar_pairs(documents: DataFrame, settings: WordSetSettings = WordSetSetti
 
     Scores are exact; a pair may be missed. Documents without words pair with nothing.
     """
-    bands, rows = choose_banding(settings, documents.count())
-    index = _index(documents, content_words("text"), bands, rows, settings.seed)
-    return expand_links(_links(index, settings.above), index, "similarity")
+    index = _index(documents, content_words("text"), settings, documents.count())
+    return _close_pairs(index, settings)
 
 
 def similar_parts(
@@ -75,13 +80,22 @@ def similar_parts(
 
     ``parts`` has ``doc_id``, ``text`` and the ``position`` column; of equal texts in one document
     only the first counts. Returns ``doc1, position1, doc2, position2, similarity`` with
-    ``doc1 < doc2``.
+    ``doc1 < doc2``. One document may hold much of the input, all of it alike, so the parts of the
+    largest are not even compared with each other.
     """
     firsts = parts.groupBy("doc_id", "text").agg(F.min(position).alias("position"))
     units = checkpoint(firsts.select(F.struct("doc_id", "position").alias("doc"), "text"))
+    sizes = units.groupBy("doc.doc_id").count()
+    texts, most, largest = sizes.selectExpr(
+        "coalesce(sum(count), 0)", "coalesce(max(count), 0)", "max_by(doc_id, count)"
+    ).first()
+    index = _index(units, content_words("text"), settings, texts)
+    if most > skew.TILE_ROWS and index.needs_tiles:
+        pairs = matching.pairs_involving(index, F.col("doc.doc_id") != largest, _is_close(settings))
+    else:
+        pairs = _close_pairs(index, settings)
     return (
-        similar_pairs(units, settings)
-        .where(F.col("doc1.doc_id") != F.col("doc2.doc_id"))
+        pairs.where("doc1.doc_id != doc2.doc_id")
         .select("doc1.*", "doc2.*", "similarity")
         .toDF("doc1", "position1", "doc2", "position2", "similarity")
     )
@@ -91,11 +105,10 @@ def distance_self_join(
     documents: DataFrame, settings: WordSetSettings = DISTANCE_JOIN
 ) -> DataFrame:
     """``doc1, doc2, distance`` on raw white-space tokens, with self-pairs and both directions."""
-    bands, rows = choose_banding(settings, documents.count())
-    index = _index(documents, whitespace_tokens(F.col("text")), bands, rows, settings.seed)
-    pairs = expand_links(_links(index, settings.above), index, "similarity")
-    directions = F.stack(F.lit(2), "doc1", "doc2", "doc2", "doc1").alias("doc1", "doc2")
-    others = pairs.select(directions, (1 - F.col("similarity")).alias("distance"))
+    index = _index(documents, whitespace_tokens(F.col("text")), settings, documents.count())
+    others = _close_pairs(index, settings).selectExpr(
+        "stack(2, doc1, doc2, doc2, doc1) AS (doc1, doc2)", "1 - similarity AS distance"
+    )
     return others.union(index.rows.select("doc", "doc", F.lit(0.0)))
 
 
@@ -103,10 +116,8 @@ def distance_join(
     left: DataFrame, right: DataFrame, settings: WordSetSettings = DISTANCE_JOIN
 ) -> DataFrame:
     """``doc1`` of ``left``, ``doc2`` of ``right`` and their ``distance`` on white-space tokens."""
-    bands, rows = choose_banding(settings, min(left.count(), right.count()))
-    tokens = whitespace_tokens(F.col("text"))
-    left, right = (_index(side, tokens, bands, rows, settings.seed) for side in (left, right))
-    links = banding.candidate_links_across(left, right)
-    close = score_links(links, left, right).where(F.col("similarity") > settings.above)
+    tokens, texts = whitespace_tokens(F.col("text")), min(left.count(), right.count())
+    first, second = (_index(side, tokens, settings, texts) for side in (left, right))
+    close = matching.scored_links_across(first, second).where(_is_close(settings))
     close = close.withColumn("distance", 1 - F.col("similarity"))
-    return expand_across(close, left, right, "distance")
+    return expand_across(close, first, second, "distance")

@@ -28,10 +28,12 @@ def tokens(text: str, pattern: str = "[a-z]+", stop_words: tuple[str, ...] = ())
 
 def shingles(text: str, size: int = 2, pattern: str = "[a-z]+") -> str:
     """The list of a text's distinct shingles."""
+    shifted = ", ".join(f"t[{at}:]" for at in range(1, size + 1))
+    joined = ", ".join(f"run[{at}]" for at in range(1, size + 1))
     return f"""list_transform([{tokens(text, pattern, SHINGLE_STOP_WORDS)}], lambda t:
         list_distinct(list_transform(
-            range(least(len(t), greatest(len(t) - {size} + 1, 1))),
-            lambda i: array_to_string(t[i + 1 : i + {size}], ' '))))[1]"""
+            list_zip({shifted})[: greatest(len(t) - {size} + 1, 1)],
+            lambda run: concat_ws(' ', {joined}))))[1]"""
 
 
 def words(text: str) -> str:

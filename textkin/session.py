@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # A stream checkpoints intermediate results in every batch; let Spark drop the unused ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

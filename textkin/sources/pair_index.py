@@ -77,7 +77,7 @@ class PairIndex:
             rewrites = self._rewrites([*older, latest])
             nearby = unless_rewritten(banding.within_reach(stored, fresh), "doc", rewrites)
             index = SetIndex(storage.checkpoint(fresh.rows.unionByName(nearby)))
-            candidates = matching.candidates_involving(index, F.col("batch_no") == latest.number)
+            candidates = matching.pairs_involving(index, F.col("batch_no") == latest.number)
         else:
             candidates = expand_links(matching.scored_links(fresh), fresh, "similarity")
         self.scores.append(name, candidates)

@@ -47,10 +47,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     files, location = _locate(spark, path)
     if not files.exists(location):
         return []
-    # The listing comes as one string, "{path,path}"; asking the JVM name by name is slow.
+    # Asking the JVM name by name is slow, so try the whole listing as one string, "{path,path}".
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     children = listing.split(files.makeQualified(location).toString() + "/")[1:]
+    if len(children) != len(paths):
+        return sorted(child.getName() for child in paths)
     return sorted(child[:-1] for child in children)
 
 
@@ -138,7 +140,11 @@ def is_bulky(rows: DataFrame) -> bool:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """``checkpoint`` for wide rows: bulky ones become a table that can be read column by column."""
+    """``checkpoint`` for wide rows and for loops: bulky rows become a Parquet table instead.
+
+    A table can be read column by column. It also has a true size, whereas a checkpoint inherits
+    an estimate that every join multiplies, until in a loop the number itself grows too long.
+    """
     if is_bulky(rows):
         return write_table(rows, scratch_folder(rows.sparkSession, "table"))
     return checkpoint(rows)
