@@ -47,15 +47,10 @@ def band_rows(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("doc", "set_id", "posexplode_outer(bands) AS (band, band_key)")
 
 
-def postings(index: SetIndex) -> DataFrame:
-    """``set_id, copies, band, band_key``: one row per distinct set and band."""
-    sets = index.sets("bands")
-    return sets.selectExpr("set_id", "copies", "posexplode(bands) AS (band, band_key)")
-
-
 def bucket_mates(index: SetIndex) -> DataFrame:
     """A link for each bucket that two sets share, with the bucket's band as ``band1``."""
-    mates = skew.pairs_within(postings(index), "band_key", "set_id", index.needs_tiles)
+    hot = index.measure_during(lambda: index.hot_buckets)
+    mates = skew.pairs_within(index.postings(), "band_key", "set_id", hot)
     return mates.withColumn("pairs", document_pairs()).where("pairs > 0")
 
 
@@ -70,8 +65,8 @@ def candidate_links(index: SetIndex) -> DataFrame:
 
 def bucket_mates_across(left: SetIndex, right: SetIndex) -> DataFrame:
     """A link for each bucket that a set of one index shares with a set of another."""
-    tiled = left.needs_tiles or right.needs_tiles
-    return skew.pairs_across(postings(left), postings(right), "band_key", tiled)
+    first, second = left.postings(), right.postings()
+    return right.measure_during(lambda: skew.pairs_across(first, second, "band_key"))
 
 
 def within_reach(rows: DataFrame, probes: SetIndex) -> DataFrame:
@@ -80,8 +75,8 @@ def within_reach(rows: DataFrame, probes: SetIndex) -> DataFrame:
     The band keys of a small batch of probes are broadcast, so a large index is read but never
     shuffled, and only its few rows that share a key go on. A large batch keeps all rows.
     """
-    if not probes.is_small:
+    if not probes.size.fits("bands"):
         return rows
-    keys = probes.sized(probes.rows.selectExpr("explode(bands) AS band_key"))
+    keys = probes.sized(probes.rows.selectExpr("explode(bands) AS band_key"), "bands")
     hits = rows.selectExpr("*", "explode(bands) AS band_key").join(keys, "band_key", "left_semi")
     return hits.drop("band_key").dropDuplicates(rows.drop("elements", "bands").columns)

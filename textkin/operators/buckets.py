@@ -29,7 +29,9 @@ def bucket_listing(index: SetIndex, separator: str = "/") -> DataFrame:
         F.count("*").alias("bucket_size"),
         F.array_join(names, separator).alias("members"),
     )
-    hot = checkpoint(skew.hot_keys(members, "band_key", skew.LOOKUP_ROWS)).hint("broadcast")
+    hot = skew.hot_keys(members, "band_key", skew.LOOKUP_ROWS)
+    if hot is None:
+        return members.groupBy("band_key", "band").agg(*summary).drop("band_key")
     ordinary = members.join(hot, "band_key", "left_anti").groupBy("band_key", "band").agg(*summary)
     pieces = (
         members.join(hot, "band_key", "left_semi")

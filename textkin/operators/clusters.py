@@ -73,11 +73,11 @@ def set_components(index: SetIndex, threshold: float) -> DataFrame:
     So its members are first compared with one of them only, and then only across the components
     that this leaves. The components are the same as if every candidate had been scored.
     """
-    if not index.needs_tiles:
+    if index.hot_buckets is None:
         candidates = banding.bucket_mates(index)
         return connected_components(_matching_edges(candidates, index, threshold))
 
-    postings = banding.postings(index).select("set_id", "band_key")
+    postings = index.postings().select("set_id", "band_key")
     buckets = postings.groupBy("band_key").agg(
         F.count("*").alias("sets"), F.min("set_id").alias("hub")
     )
@@ -86,7 +86,7 @@ def set_components(index: SetIndex, threshold: float) -> DataFrame:
     roomy = shared.where(~is_crowded).select("band_key", "set_id")
     crowded = shared.where(is_crowded)
 
-    candidates = skew.pairs_within(roomy, "band_key", "set_id").select(LINK)
+    candidates = skew.pairs_within(roomy, "band_key", "set_id", hot=None).select(LINK)
     candidates = candidates.union(crowded.select("hub", "set_id"))
     components = connected_components(_matching_edges(candidates, index, threshold))
     if crowded.isEmpty():

@@ -8,6 +8,7 @@ Counts, rankings and clusters are read from links. Only a caller that asks for t
 documents themselves pays for listing them.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,17 +17,21 @@ from pyspark.sql.types import StringType
 
 from textkin.functions.similarity import fingerprint, hashed_elements, overlap_ratio, shared_count
 from textkin.operators import skew
+from textkin.session import side_by_side
 from textkin.storage import checkpoint, materialize
 
 LINK = ["set_id1", "set_id2"]
 SCORES = ["shared_count", "union_count", "similarity"]
 
+# Listing a pair costs far less than scoring one, so these blocks are larger than a tile's.
+MEMBERS_PER_BLOCK = 1_500
+
 
 class SetIndex:
     """One row per document: ``doc, set_id, size, elements`` and, if it is signed, ``bands``.
 
     The rows are read several times, so they should come from a table or a checkpoint. An index
-    that is ``part_of`` another goes by the other's measurements instead of taking its own.
+    that is ``part_of`` another goes by the other's size instead of measuring its own.
     """
 
     def __init__(self, rows: DataFrame, part_of: "SetIndex | None" = None) -> None:
@@ -40,30 +45,39 @@ class SetIndex:
 
     @cached_property
     def size(self) -> skew.Size:
-        """The number of documents and the bytes of their rows."""
-        return skew.measure(self.rows)
+        """The number of documents and the bytes of their columns."""
+        return self._part_of.size if self._part_of else skew.measure(self.rows)
 
     @property
     def is_small(self) -> bool:
-        """Whether the index is measured to fit a broadcast, which spares its joins a shuffle."""
-        return (self._part_of or self.size).is_small
+        """Whether the ids and elements fit a broadcast, which spares their joins a shuffle."""
+        return self.size.fits("doc", "set_id", "size", "elements")
+
+    @cached_property
+    def hot_buckets(self) -> DataFrame | None:
+        """The band keys of so many distinct sets that they must be joined in tiles."""
+        return skew.hot_keys(self.postings(), "band_key", skew.TILE_ROWS)
 
     @cached_property
-    def needs_tiles(self) -> bool:
-        """Whether pairing must reckon with hot buckets. Only a small index is searched for them."""
-        if self._part_of is not None:
-            return self._part_of.needs_tiles
-        if not self.is_small:
-            return True
-        key = "explode(bands)" if "bands" in self.rows.columns else "set_id"
-        keys = self.rows.selectExpr(f"{key} AS key")
-        return self.size.rows > skew.TILE_ROWS and skew.has_hot_key(keys, "key")
+    def hot_sets(self) -> DataFrame | None:
+        """The sets with so many copies that their pairs must be listed in blocks."""
+        return skew.hot_keys(self.rows, "set_id", MEMBERS_PER_BLOCK)
+
+    def measure_during[T](self, action: Callable[[], T]) -> T:
+        """Run an action, and meanwhile take the measurements that scoring and listing will need."""
+        spark = self.rows.sparkSession
+        return side_by_side(spark, action, lambda: self.size, lambda: self.hot_sets)[0]
 
     def sets(self, *columns: str) -> DataFrame:
         """One row per set: its ``copies`` and the given columns, which all copies share."""
         firsts = (F.expr(f"first({name}) AS {name}") for name in columns)
         return self.rows.groupBy("set_id").agg(F.expr("count(*) AS copies"), *firsts)
 
+    def postings(self) -> DataFrame:
+        """``set_id, copies, band, band_key``: one row per distinct set and band."""
+        sets = self.sets("bands")
+        return sets.selectExpr("set_id", "copies", "posexplode(bands) AS (band, band_key)")
+
     def members(self) -> DataFrame:
         """``doc, set_id`` for every document."""
         return self.rows.select("doc", "set_id")
@@ -77,9 +91,14 @@ class SetIndex:
         ranked = self.members().withColumn("place", place)
         return SetIndex(ranked.where(F.col("place") <= count).drop("place"), part_of=self)
 
-    def sized(self, table: DataFrame) -> DataFrame:
-        """Mark a table that is no larger than this index for the join that suits its size."""
-        return table.hint("broadcast" if self.is_small else "merge")
+    def sized(self, table: DataFrame, *columns: str) -> DataFrame:
+        """Mark a table for the join that suits its size.
+
+        The table must be no larger than the named columns of the index, by default its ids and
+        elements.
+        """
+        small = self.size.fits(*columns) if columns else self.is_small
+        return table.hint("broadcast" if small else "merge")
 
     def lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
         """``skew.lookup`` in a table that is no larger than this index."""
@@ -170,9 +189,9 @@ def _with_members(links: DataFrame, index: SetIndex, side: str) -> DataFrame:
     """One row per link and member of its set on one side; a hot set goes a block at a time."""
     key, doc = "set_id" + side, "doc" + side
     members = skew.suffixed(index.members(), side)
-    if not index.needs_tiles:
-        return links.join(index.sized(members), key)
-    hot = skew.hot_keys(index.rows, "set_id", skew.TILE_ROWS).toDF(key, "blocks")
+    if index.hot_sets is None:
+        return links.join(index.sized(members, "doc", "set_id"), key)
+    hot = index.hot_sets.toDF(key, "blocks")
     blocks = members.join(hot, key, "left").selectExpr(
         key, doc, f"{skew.own_block('blocks', doc)} AS block"
     )

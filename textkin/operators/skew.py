@@ -44,22 +44,19 @@ def suffixed(rows: DataFrame, suffix: str, *keep: str) -> DataFrame:
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
 
 
-def _row_bytes(table: DataFrame) -> str:
-    """SQL for about the bytes that a row takes in memory.
+def _field_bytes(name: str, kind: str) -> str:
+    """SQL for about the bytes that a value takes in memory.
 
     Spark's own estimate gives every string 20 bytes and every array one element, so it can take
     a huge table for a small one.
     """
-
-    def payload(name: str, kind: str) -> str:
-        if kind in ("string", "binary"):
-            return f"octet_length(`{name}`)"
-        if kind == "array<bigint>":
-            return f"8L * array_size(`{name}`)"
-        return f"octet_length(CAST(`{name}` AS string))" if "<" in kind else "0"
-
-    fields = (f"{_BYTES_PER_FIELD}L + coalesce({payload(*field)}, 0)" for field in table.dtypes)
-    return " + ".join(fields)
+    if kind in ("string", "binary"):
+        payload = f"octet_length(`{name}`)"
+    elif kind == "array<bigint>":
+        payload = f"8L * array_size(`{name}`)"
+    else:
+        payload = f"octet_length(CAST(`{name}` AS string))" if "<" in kind else "0"
+    return f"{_BYTES_PER_FIELD}L + coalesce({payload}, 0)"
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -69,24 +66,30 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 class Size(NamedTuple):
-    """A table's number of rows, and whether it may be broadcast."""
+    """A table's number of rows and bytes per column, and the limit for a broadcast."""
 
     rows: int
-    is_small: bool
+    column_bytes: dict[str, int]
+    limit: int
+
+    def fits(self, *columns: str) -> bool:
+        """Whether these columns may be broadcast."""
+        return sum(self.column_bytes[name] for name in columns) < self.limit
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the whole table may be broadcast."""
+        return self.fits(*self.column_bytes)
 
 
 def measure(table: DataFrame) -> Size:
     """Measure a stored or checkpointed table. One with far too many rows is only counted."""
     limit = _broadcast_limit(table.sparkSession)
-    if is_bulky(table) and (rows := table.count()) * _BYTES_PER_FIELD * len(table.columns) >= limit:
-        return Size(rows, False)
-    [(rows, size)] = table.selectExpr("count(*)", f"sum({_row_bytes(table)})").collect()
-    return Size(rows, (size or 0) < limit)
-
-
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether any key has too many rows to be paired off without tiles."""
-    return not rows.groupBy(key).count().where(f"count > {TILE_ROWS}").isEmpty()
+    if is_bulky(table) and (rows := table.count()) * _BYTES_PER_FIELD >= limit:
+        return Size(rows, dict.fromkeys(table.columns, rows * _BYTES_PER_FIELD), limit)
+    totals = (f"coalesce(sum({_field_bytes(*field)}), 0)" for field in table.dtypes)
+    [(rows, *column_bytes)] = table.selectExpr("count(*)", *totals).collect()
+    return Size(rows, dict(zip(table.columns, column_bytes)), limit)
 
 
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -99,8 +102,7 @@ def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys).hint("merge")
 
 
-def hot_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
-    """``key, blocks`` for the largest keys with over ``block_rows`` rows, ready to broadcast."""
+def _largest_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     return (
         rows.groupBy(key)
         .count()
@@ -112,6 +114,19 @@ def hot_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     )
 
 
+def _fetched(hot: DataFrame) -> DataFrame | None:
+    """Compute a bounded list of hot keys now, so that a join can stay plain if it is empty."""
+    listed = hot.toArrow()
+    if not listed.num_rows:
+        return None
+    return hot.sparkSession.createDataFrame(listed, hot.schema).hint("broadcast")
+
+
+def hot_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame | None:
+    """``key, blocks`` for the largest keys with over ``block_rows`` rows, if there are any."""
+    return _fetched(_largest_keys(rows, key, block_rows))
+
+
 def own_block(blocks: str, *identity: str) -> str:
     """SQL for a row's block, from its values alone, so that a retried task deals the same way."""
     columns = ", ".join(f"`{name}`" for name in identity)
@@ -138,35 +153,36 @@ def _join_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def pairs_within(rows: DataFrame, key: str, member: str, tiled: bool = True) -> DataFrame:
+def _join_plainly(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return suffixed(left, "1", key).join(suffixed(right, "2", key).hint("merge"), key).drop(key)
+
+
+def pairs_within(rows: DataFrame, key: str, member: str, hot: DataFrame | None) -> DataFrame:
     """Each unordered pair of rows with the same key, and each row with itself, once.
 
-    ``member`` identifies a row within its key. Columns other than the key come back twice, ending
-    in 1 and 2, with ``member1 <= member2``. A tile holds two blocks of a key, and both sides of
-    the join read the same tiles, so the rows are shuffled once. A caller that has ruled out hot
-    keys may turn ``tiled`` off.
+    ``member`` identifies a row within its key, and ``hot`` is the rows' ``hot_keys``. Columns other
+    than the key come back twice, ending in 1 and 2, with ``member1 <= member2``. A tile holds two
+    blocks of a key, and both sides of the join read the same tiles, so the rows are shuffled once.
     """
-    if tiled:
+    if hot is None:
+        pairs = _join_plainly(rows, rows, key)
+    else:
         tiles = (
-            rows.join(hot_keys(rows, key, TILE_ROWS), key, "left")
+            rows.join(hot, key, "left")
             .selectExpr(*rows.columns, "blocks", f"{own_block('blocks', member)} AS own")
             .selectExpr(*rows.columns, "own", f"{every_block('blocks')} AS other")
             .selectExpr("*", f"xxhash64({key}, least(own, other), greatest(own, other)) AS tile")
         )
         pairs = _join_tiles(tiles, tiles, key)
-    else:
-        pairs = pairs_across(rows, rows, key, tiled=False)
     return pairs.where(f"{member}1 <= {member}2")
 
 
-def pairs_across(left: DataFrame, right: DataFrame, key: str, tiled: bool = True) -> DataFrame:
+def pairs_across(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The inner join of two tables that may both repeat a key many times.
 
     Columns other than the key come back ending in 1 for ``left`` and in 2 for ``right``.
     """
-    if not tiled:
-        return suffixed(left, "1", key).join(suffixed(right, "2", key).hint("merge"), key).drop(key)
-    hot = (
+    hot = _fetched(
         left.selectExpr(key, "1 AS side")
         .union(right.selectExpr(key, "2"))
         .groupBy(key)
@@ -174,8 +190,9 @@ def pairs_across(left: DataFrame, right: DataFrame, key: str, tiled: bool = True
         .where("blocks1 * blocks2 > 1")
         .orderBy(F.expr("-blocks1 * blocks2"), key)
         .limit(MAX_HOT_KEYS)
-        .hint("broadcast")
     )
+    if hot is None:
+        return _join_plainly(left, right, key)
 
     def in_tiles(rows: DataFrame, own: str, other: str, corner: str) -> DataFrame:
         return (
@@ -209,7 +226,7 @@ def lookup(
     if small:
         return rows.join(table.hint("broadcast"), key, how)
     origin = rows if origin is None else origin
-    hot = hot_keys(origin, key, LOOKUP_ROWS)
+    hot = _largest_keys(origin, key, LOOKUP_ROWS)
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, key, "left").selectExpr("*", f"{salt} AS salt").drop("blocks")

@@ -18,14 +18,13 @@ from textkin.operators.sets import SetIndex, expand_across, expand_links, set_ro
 from textkin.settings import WordSetSettings
 from textkin.storage import checkpoint
 
-DISTANCE_JOIN = WordSetSettings(above=0.4, tables=3)
+# Raw tokens include stop words, so even unrelated texts have a few in common.
+DISTANCE_JOIN = WordSetSettings(above=0.4, tables=3, background=0.03)
 
 _MAX_ROWS = 5
 
-# For choosing the rows per band: unrelated texts are taken to score this share of the bound, and
-# scoring a candidate to cost as much as this many band keys.
-_BACKGROUND_SHARE = 0.05
-_CANDIDATE_COST = 4
+# Scoring a candidate costs about as much as joining on this many band keys.
+_CANDIDATE_COST = 1.5
 
 
 def bands_needed(settings: WordSetSettings, rows: int) -> int:
@@ -40,7 +39,7 @@ def choose_banding(settings: WordSetSettings, texts: int) -> tuple[int, int]:
     """The ``(bands, rows)`` with the least expected work for this many texts."""
 
     def work_per_text(rows: int) -> float:
-        chance_meetings = texts / 2 * (settings.above * _BACKGROUND_SHARE) ** rows
+        chance_meetings = texts / 2 * settings.background**rows
         return bands_needed(settings, rows) * (1 + _CANDIDATE_COST * chance_meetings)
 
     choices = range(2, _MAX_ROWS + 1) if settings.above > 0 else [1]
@@ -90,7 +89,7 @@ def similar_parts(
         "coalesce(sum(count), 0)", "coalesce(max(count), 0)", "max_by(doc_id, count)"
     ).first()
     index = _index(units, content_words("text"), settings, texts)
-    if most > skew.TILE_ROWS and index.needs_tiles:
+    if most > skew.TILE_ROWS and index.hot_buckets is not None:
         pairs = matching.pairs_involving(index, F.col("doc.doc_id") != largest, _is_close(settings))
     else:
         pairs = _close_pairs(index, settings)

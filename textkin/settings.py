@@ -74,16 +74,19 @@ class WordSetSettings:
         tables: Recall to guarantee: a pair of similarity ``s`` is found at least as often as by
             this many single-hash tables, that is, with probability ``1 - (1 - s) ** tables``.
         seed: Seed of the hash functions.
-        rows: Hashes per band. ``None`` chooses by the size of the input.
+        rows: Hashes per band. ``None`` chooses by the size of the input and ``background``.
+        background: The typical similarity of unrelated texts. It steers the cost, not the recall.
     """
 
     above: float = 0.2
     tables: int = 5
     seed: int = 42
     rows: int | None = None
+    background: float = 0.01
 
     def __post_init__(self) -> None:
         require_positive(tables=self.tables)
+        require_score("background", self.background)
         if self.rows is not None:
             require_positive(rows=self.rows)
         if not 0.0 <= self.above < 1.0:
