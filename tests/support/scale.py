@@ -1,7 +1,7 @@
 """Shrinking the size limits, so that a few rows take the paths meant for large, skewed input."""
 
 from textkin import storage
-from textkin.operators import clusters, graph, sets, skew
+from textkin.operators import clusters, graph, lookalikes, sets, skew
 
 
 def act_as_if_large(monkeypatch):
@@ -11,5 +11,6 @@ def act_as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "LOOKUP_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     monkeypatch.setattr(sets, "MEMBERS_PER_BLOCK", 3)
+    monkeypatch.setattr(lookalikes, "WORTHWHILE_PAIRS", 0)
     monkeypatch.setattr(clusters, "CROWDED_BUCKET", 2)
     monkeypatch.setattr(graph, "LOCAL_ARCS", 60)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textkin.operators import banding, corpus_stats, exact, matching
 from textkin.operators.documents import first_by_name
+from textkin.operators.lookalikes import merge_lookalikes
 from textkin.operators.sets import total_pairs
 from textkin.session import side_by_side
 from textkin.settings import MatchSettings
@@ -42,8 +43,9 @@ def evaluate(
 
     started = perf_counter()
     index = banding.build_index(documents, settings)
+    links = matching.scored_links(merge_lookalikes(index))
     # Counting by score makes Spark compute every score, which is the work being timed.
-    candidates = matching.scored_links(index).agg(total_pairs(F.col("similarity") >= 0)).first()[0]
+    candidates = links.agg(total_pairs(F.col("similarity") >= 0)).first()[0]
     lsh_seconds = perf_counter() - started
 
     def write_bucket_sizes() -> None:

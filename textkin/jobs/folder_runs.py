@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin.jobs import evaluation
-from textkin.operators import banding, matching, word_sets
+from textkin.operators import matching, word_sets
 from textkin.operators.results import sort_pairs
 from textkin.operators.sets import as_documents, expand_links
 from textkin.settings import MatchSettings, WordSetSettings
@@ -38,7 +38,7 @@ def find_near_duplicates(
     """
     files = folder.read_folder(spark, source, limit) if isinstance(source, str) else source
     documents = as_documents(folder.load_texts(files, limit), "filename")
-    index = banding.build_index(documents, settings)
+    index = matching.search_index(documents, settings)
     links = checkpoint(matching.scored_links(index))
 
     matches = links.where(F.col("similarity") >= settings.threshold)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from textkin.operators import banding, skew
 from textkin.operators.components import connected_components
-from textkin.operators.sets import LINK, SetIndex, score_links
+from textkin.operators.sets import LINK, SetIndex, score_links_across
 from textkin.settings import MatchSettings
 from textkin.storage import checkpoint
 
@@ -36,7 +36,8 @@ def identical_groups(documents: DataFrame, settings: MatchSettings = MatchSettin
 
 def _matching_edges(candidates: DataFrame, index: SetIndex, threshold: float) -> DataFrame:
     links = candidates.select(LINK).where(F.col("set_id1") != F.col("set_id2")).distinct()
-    matches = score_links(links, index).where(F.col("similarity") >= threshold)
+    # The hub of a crowded bucket is in as many links as the bucket has members.
+    matches = score_links_across(links, index, index).where(F.col("similarity") >= threshold)
     return matches.select(LINK).toDF("node1", "node2")
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textkin.operators import banding
+from textkin.operators import banding, skew
+from textkin.operators.lookalikes import merge_lookalikes
 from textkin.operators.sets import (
     LINK,
     SCORES,
@@ -18,6 +19,11 @@ from textkin.settings import MatchSettings, require_positive
 from textkin.storage import checkpoint
 
 
+def search_index(documents: DataFrame, settings: MatchSettings = MatchSettings()) -> SetIndex:
+    """The documents signed and with lookalikes merged, ready to be matched among themselves."""
+    return merge_lookalikes(banding.build_index(documents, settings))
+
+
 def scored_links(index: SetIndex) -> DataFrame:
     """Every candidate link of a signed index with its exact similarity."""
     return score_links(banding.candidate_links(index), index)
@@ -40,7 +46,7 @@ def near_duplicates(documents: DataFrame, settings: MatchSettings = MatchSetting
     Scores are exact, but banding may miss a pair: with the default settings it finds 27% of the
     pairs at 0.5, 84% at 0.7 and 98% at 0.8. ``exact_pairs`` misses none.
     """
-    index = banding.build_index(documents, settings)
+    index = search_index(documents, settings)
     return expand_links(matching_links(index, settings.threshold), index, "similarity")
 
 
@@ -81,9 +87,11 @@ def run_counts(index: SetIndex, candidates: DataFrame, threshold: float) -> Data
 
     ``candidates`` has a ``similarity`` and the number of ``pairs`` that each row stands for.
     """
+    # A null key stands for a bucket that its document has to itself.
+    buckets = F.expr("count(DISTINCT band_key) + count_if(band_key IS NULL) AS buckets")
     parts = [
         index.rows.agg(F.count("*").alias("documents")),
-        banding.band_rows(index.rows).agg(F.count_distinct("band_key").alias("buckets")),
+        banding.band_rows(index.rows).agg(buckets),
         candidates.agg(
             total_pairs().alias("candidates"),
             total_pairs(F.col("similarity") >= threshold).alias("matches"),
@@ -96,11 +104,26 @@ def run_counts(index: SetIndex, candidates: DataFrame, threshold: float) -> Data
 def best_pairs(links: DataFrame, index: SetIndex, count: int) -> DataFrame:
     """The ``count`` most similar document pairs behind the links, ties by name.
 
-    A pair with a later member of a set ranks behind the pairs that the set's first ``count + 1``
-    members form with the same partner, so only those are listed.
+    Only the links with the best first pairs can contribute. Within a link, the pair of the i-th and
+    the j-th member ranks no better than ``i * j / 2``, so few of its pairs are ever listed.
     """
-    pairs = expand_links(links, index.first_members(count + 1), "similarity")
-    return pairs.orderBy(F.desc("similarity"), "doc1", "doc2").limit(count)
+    in_order = F.sort_array(F.collect_list("doc")).alias("docs")
+    firsts = index.first_members(count + 1).groupBy("set_id").agg(in_order)
+    for side in "12":
+        names = skew.suffixed(index.sized(firsts, "doc", "set_id"), side)
+        links = links.join(names, "set_id" + side)
+    first_pair = F.expr("sort_array(array(docs1[0], docs2[0]))")
+    return (
+        # One spare, as a set's link to itself is ranked by its first member taken twice.
+        links.orderBy(F.desc("similarity"), first_pair)
+        .limit(count + 1)
+        .selectExpr("*", "posexplode(docs1) AS (at, one)")
+        .selectExpr("*", f"explode(slice(docs2, 1, {2 * count} div (at + 1))) AS other")
+        .where("set_id1 != set_id2 OR one < other")
+        .selectExpr("least(one, other) AS doc1", "greatest(one, other) AS doc2", "similarity")
+        .orderBy(F.desc("similarity"), "doc1", "doc2")
+        .limit(count)
+    )
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -121,7 +144,7 @@ def nearest_neighbours(index: SetIndex, threshold: float, count: int = 5) -> Dat
     shortlists = (
         _both_ways(matching_links(index, threshold))
         .toDF("owner", "set_id", "similarity")
-        .join(index.sized(index.first_members(count + 1).rows), "set_id")
+        .join(index.sized(index.first_members(count + 1)), "set_id")
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= count + 1)
         .groupBy(F.col("owner").alias("set_id"))

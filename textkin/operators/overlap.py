@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textkin.operators import banding, matching
+from textkin.operators import matching
 from textkin.operators.sets import LINK, SetIndex, expand_across, pairs_among
 from textkin.settings import MatchSettings
 
@@ -16,7 +16,7 @@ def source_overlap(documents: DataFrame, settings: MatchSettings = MatchSettings
     pairs of documents are never listed.
     """
     sourced = documents.select(F.struct("doc", "source").alias("doc"), "text")
-    index = banding.build_index(sourced, settings)
+    index = matching.search_index(sourced, settings)
     holdings = SetIndex(
         index.rows.groupBy("set_id", "doc.source")
         .agg(F.count("*").alias("copies"))

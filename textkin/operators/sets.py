@@ -76,20 +76,21 @@ class SetIndex:
     def postings(self) -> DataFrame:
         """``set_id, copies, band, band_key``: one row per distinct set and band."""
         sets = self.sets("bands")
-        return sets.selectExpr("set_id", "copies", "posexplode(bands) AS (band, band_key)")
+        keyed = sets.selectExpr("set_id", "copies", "posexplode(bands) AS (band, band_key)")
+        return keyed.where("band_key IS NOT NULL")
 
     def members(self) -> DataFrame:
         """``doc, set_id`` for every document."""
         return self.rows.select("doc", "set_id")
 
-    def first_members(self, count: int) -> "SetIndex":
+    def first_members(self, count: int) -> DataFrame:
         """``doc, set_id`` for the ``count`` least documents of each set.
 
         Spark applies the limit before the shuffle as well, so a huge set never meets in one task.
         """
         place = F.row_number().over(Window.partitionBy("set_id").orderBy("doc"))
         ranked = self.members().withColumn("place", place)
-        return SetIndex(ranked.where(F.col("place") <= count).drop("place"), part_of=self)
+        return ranked.where(F.col("place") <= count).drop("place")
 
     def sized(self, table: DataFrame, *columns: str) -> DataFrame:
         """Mark a table for the join that suits its size.
@@ -175,7 +176,7 @@ def score_links(links: DataFrame, index: SetIndex) -> DataFrame:
 
 
 def score_links_across(links: DataFrame, left: SetIndex, right: SetIndex) -> DataFrame:
-    """``score_links`` from one index to another, where one set may be in most of the links."""
+    """``score_links`` where one set may be in most of the links, as from one index to another."""
     if not (left.is_small and right.is_small):
         links = checkpoint(links)
     joined = links

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textkin.operators import banding, messages, skew, uploads
-from textkin.operators.sets import as_documents
+from textkin.operators import banding, matching, messages, skew, uploads
+from textkin.operators.sets import SetIndex, as_documents
 from textkin.sources.pair_csv import typed_pairs
 from textkin.sources.store import DocumentStore
 from textkin.sources.tables import read_table
@@ -20,11 +20,16 @@ def corpus_documents(spark: SparkSession, folder: str) -> DataFrame:
     return as_documents(corpus(spark, folder), "filename")
 
 
-def corpus_index(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_index(spark: SparkSession, folder: str) -> SetIndex:
     """The stored documents, signed with the default settings."""
     return banding.build_index(corpus_documents(spark, folder))
 
 
+def corpus_search_index(spark: SparkSession, folder: str) -> SetIndex:
+    """The same with lookalikes merged, for matching the stored documents among themselves."""
+    return matching.search_index(corpus_documents(spark, folder))
+
+
 def corpus_store(spark: SparkSession, folder: str) -> DocumentStore:
     """A new store that starts as a copy of the stored documents."""
     return DocumentStore(spark, scratch_folder(spark, "store")).seed(corpus(spark, folder))

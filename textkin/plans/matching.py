@@ -60,23 +60,23 @@ def lsh_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def lsh_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that share a bucket, and in how many bands."""
-    return matching.candidate_pairs(inputs.corpus_index(spark, folder))
+    return matching.candidate_pairs(inputs.corpus_search_index(spark, folder))
 
 
 def score_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate pair with its exact similarity, to show what banding lets through."""
-    return matching.scored_candidates(inputs.corpus_index(spark, folder))
+    return matching.scored_candidates(inputs.corpus_search_index(spark, folder))
 
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """A run's documents, buckets, candidates and matches, counted without listing the pairs."""
-    index = inputs.corpus_index(spark, folder)
+    index = inputs.corpus_search_index(spark, folder)
     return matching.run_counts(index, matching.scored_links(index), THRESHOLD)
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
     """A run's text report, written and read back line by line."""
-    index = inputs.corpus_index(spark, folder)
+    index = inputs.corpus_search_index(spark, folder)
     links = checkpoint(matching.scored_links(index))
     matches = links.where(F.col("similarity") >= THRESHOLD)
     best = matching.best_pairs(matches, index, report.REPORT_PAIRS)
@@ -88,7 +88,7 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's five closest near copies."""
-    index = inputs.corpus_index(spark, folder)
+    index = inputs.corpus_search_index(spark, folder)
     return inputs.by_filename(matching.nearest_neighbours(index, THRESHOLD))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from textkin import storage
 from textkin.operators import banding, matching
+from textkin.operators.lookalikes import merge_lookalikes
 from textkin.operators.sets import SetIndex, as_documents, expand_links
 from textkin.settings import MatchSettings
 from textkin.sources.batch_log import Batch, BatchLog, unless_rewritten
@@ -79,7 +80,8 @@ class PairIndex:
             index = SetIndex(storage.checkpoint(fresh.rows.unionByName(nearby)))
             candidates = matching.pairs_involving(index, F.col("batch_no") == latest.number)
         else:
-            candidates = expand_links(matching.scored_links(fresh), fresh, "similarity")
+            index = merge_lookalikes(fresh)
+            candidates = expand_links(matching.scored_links(index), index, "similarity")
         self.scores.append(name, candidates)
 
     def _rewrites(self, batches: list[Batch]) -> DataFrame:
