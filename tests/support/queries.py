@@ -5,6 +5,7 @@ import inspect
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -49,7 +50,10 @@ def running(spark, folder, names):
 
 def run_sql(folder, text):
     """The result of DuckDB SQL over a folder of tables."""
-    with duckdb.connect() as connection:
+    with (
+        TemporaryDirectory() as spill,
+        duckdb.connect(config={"memory_limit": "8GB", "temp_directory": spill}) as connection,
+    ):
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return pa.table(connection.sql(text))

@@ -23,9 +23,6 @@ from textkin.storage import checkpoint, materialize
 LINK = ["set_id1", "set_id2"]
 SCORES = ["shared_count", "union_count", "similarity"]
 
-# Listing a pair costs far less than scoring one, so these blocks are larger than a tile's.
-MEMBERS_PER_BLOCK = 1_500
-
 
 class SetIndex:
     """One row per document: ``doc, set_id, size, elements`` and, if it is signed, ``bands``.
@@ -61,7 +58,7 @@ class SetIndex:
     @cached_property
     def hot_sets(self) -> DataFrame | None:
         """The sets with so many copies that their pairs must be listed in blocks."""
-        return skew.hot_keys(self.rows, "set_id", MEMBERS_PER_BLOCK)
+        return skew.hot_keys(self.rows, "set_id", skew.TILE_ROWS)
 
     def measure_during[T](self, action: Callable[[], T]) -> T:
         """Run an action, and meanwhile take the measurements that scoring and listing will need."""
@@ -200,6 +197,9 @@ def _with_members(links: DataFrame, index: SetIndex, side: str) -> DataFrame:
         *links.columns, f"{skew.every_block('blocks')} AS block"
     )
     on = [key, "block"]
+    if index.size.fits("doc", "set_id"):
+        dealt = skew.dealt_out(per_block, *per_block.columns)
+        return dealt.join(blocks.hint("broadcast"), on).drop("block")
     return skew.dealt_out(per_block, *on).join(skew.dealt_out(blocks, *on), on).drop("block")
 
 
