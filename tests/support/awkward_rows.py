@@ -73,6 +73,7 @@ NAMES = [
     "back\\slash.txt",
     "memo.V2.txt",
     "memoxv2.txt",
+    "two\nlines.txt",
     *(f"Report {n}.txt" for n in range(len(TEXTS))),
 ]
 

@@ -150,7 +150,7 @@ def test_slider_step_is_exact_at_every_position(apply):
 
 
 def test_four_decimals_uses_the_exact_value(apply):
-    scores = [n / 20_000 for n in range(2, 20_001)] + [1234.5]
+    scores = [n / 20_000 for n in range(20_001)] + [1234.5]
     assert apply(formats.four_decimals, scores, "double") == [f"{score:.4f}" for score in scores]
 
 

@@ -16,11 +16,13 @@ def parse_score(cell: Column) -> Column:
     return F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def four_decimals(score: Column | str) -> Column:
+def four_decimals(score: Column) -> Column:
     """The double's exact value with four decimals, ties to even.
 
     ``bround`` and ``%.4f`` start from the shortest decimal spelling and so see false ties.
     """
+    # The one value that Java's formatter gets wrong: as a double, 0.00005 is just above the tie.
+    score = F.when(F.abs(score) == 0.00005, score * 2).otherwise(score)
     return F.call_function("format_number", score, F.lit("0.0000"))
 
 

@@ -53,7 +53,8 @@ def filter_by_keyword(pairs: DataFrame, keyword: str) -> DataFrame:
 def with_lines(pairs: DataFrame, separator: str = " : ") -> DataFrame:
     """Add each pair's ``line`` for a text report: ``a <-> b : 0.5556``."""
     names = F.concat_ws(" <-> ", "doc1", "doc2")
-    return pairs.withColumn("line", F.concat(names, F.lit(separator), four_decimals("similarity")))
+    score = four_decimals(F.col("similarity"))
+    return pairs.withColumn("line", F.concat(names, F.lit(separator), score))
 
 
 def explore(

@@ -10,6 +10,8 @@ from textkin.operators.results import score_order, with_lines
 REPORT_FILE = "report.txt"
 REPORT_PAIRS = 500
 
+_OPENING_LINES = 5
+
 
 def report_lines(counts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """``line_no, line`` from a run's one row of counts and its matches."""
@@ -23,7 +25,7 @@ def report_lines(counts: DataFrame, pairs: DataFrame, threshold: float) -> DataF
     opening = [F.concat(F.lit(label), F.col(name).cast("string")) for name, label in labels.items()]
     opening.append(F.lit(""))
     head = counts.select(F.posexplode(F.array(*opening)).alias("at", "line"))
-    best = top_ranked(pairs, score_order(), REPORT_PAIRS, "at", start=len(opening))
+    best = top_ranked(pairs, score_order(), REPORT_PAIRS, "at", start=_OPENING_LINES)
     body = with_lines(best).select("at", "line")
     return head.union(body).select((F.col("at") + 1).alias("line_no"), "line")
 
@@ -38,6 +40,9 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` of a written report; no rows if there is none."""
     if not storage.exists(spark, path):
         return spark.createDataFrame([], "line_no int, line string")
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    # A name may hold a line break, so after the opening a line ends only behind a score.
+    pieces = F.split("value", "\n", _OPENING_LINES + 1)
+    pair_lines = F.array_remove(F.split(F.element_at(pieces, -1), r"(?<= : \d\.\d{4})\n"), "")
+    lines = F.concat(F.slice(pieces, 1, _OPENING_LINES), pair_lines)
     rows = spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("at", "line"))
     return rows.select((F.col("at") + 1).alias("line_no"), "line")

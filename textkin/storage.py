@@ -84,15 +84,17 @@ def shared_folder(spark: SparkSession) -> str:
     leave it unset; it then gets a temporary folder that goes away with the application.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not re.fullmatch(r"local(\[.*])?", context.master):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
-            folder = "file://" + tempfile.mkdtemp(prefix="textkin-")
-            files, location = _locate(spark, folder)
-            files.deleteOnExit(location)
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if not (current or "").startswith(qualified(spark, named) + "/"):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
+        own = "file://" + tempfile.mkdtemp(prefix="textkin-")
+        files, location = _locate(spark, own)
+        files.deleteOnExit(location)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
