@@ -20,7 +20,7 @@ from textkin.storage import checkpoint, materialize
 CHUNK_EDGES = 1_000_000
 
 
-def _least_connected(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def least_connected(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least number that the edges connect each one to."""
     least = np.arange(nodes)
     while len(first):
@@ -42,7 +42,7 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     priority[codes] = pa.concat_arrays([priority1, priority2]).to_numpy()
     by_priority = np.argsort(priority)
     ranks = np.argsort(by_priority)
-    roots = by_priority[_least_connected(len(ranks), *np.split(ranks[codes], 2))[ranks]]
+    roots = by_priority[least_connected(len(ranks), *np.split(ranks[codes], 2))[ranks]]
     return pa.record_batch(
         [names.dictionary, names.dictionary.take(roots), pa.array(priority[roots])],
         ["node1", "node2", "priority"],

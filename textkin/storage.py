@@ -131,6 +131,11 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder."""
+    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def is_bulky(rows: DataFrame) -> bool:
     """Whether the tables behind ``rows`` are large enough to give every core a task.
 
@@ -147,9 +152,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     A table can be read column by column. It also has a true size, whereas a checkpoint inherits
     an estimate that every join multiplies, until in a loop the number itself grows too long.
     """
-    if is_bulky(rows):
-        return write_table(rows, scratch_folder(rows.sparkSession, "table"))
-    return checkpoint(rows)
+    return stored(rows) if is_bulky(rows) else checkpoint(rows)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
