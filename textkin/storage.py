@@ -30,6 +30,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last written, in milliseconds by its file system's clock."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and root that Spark would resolve it to."""
     files, location = _locate(spark, path)
@@ -128,7 +140,8 @@ def overwrite(rows: DataFrame, path: str, file_format: str, **options) -> None:
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite a Parquet table and return its rows as read back."""
     overwrite(rows, path, "parquet", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    names = ("`{}`".format(name.replace("`", "``")) for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*names)
 
 
 def stored(rows: DataFrame) -> DataFrame:
