@@ -29,6 +29,9 @@ _STANDARD_ERRORS, _LEAST_LIFT = 3.0, 1.5
 # The log odds of a text before anything has been learned: most texts are not toxic.
 _PRIOR_LOG_ODDS = -2.0
 
+# The cost of a negative weight. Without it, enough harmless words could cancel out any abuse.
+_EXCUSE_PENALTY = 50.0
+
 # Punctuation and spaces beyond ASCII.
 _MARKS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
@@ -243,9 +246,11 @@ def _fit(
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = _PRIOR_LOG_ODDS + point[0] + point[1] * lengths + features.times(point[2:])
         errors, gaps = _chance(log_odds) - labels, differences.times(point[2:])
-        value = np.logaddexp(0, log_odds).sum() - log_odds @ labels + swap_weights @ gaps**2
-        slopes = features.transposed_times(errors)
-        slopes = slopes + differences.transposed_times(2 * swap_weights * gaps)
+        excuses = np.minimum(point[2:], 0)
+        value = np.logaddexp(0, log_odds).sum() - log_odds @ labels
+        value += swap_weights @ gaps**2 + _EXCUSE_PENALTY * excuses @ excuses
+        slopes = features.transposed_times(errors) + 2 * _EXCUSE_PENALTY * excuses
+        slopes += differences.transposed_times(2 * swap_weights * gaps)
         gradient = np.concatenate([[errors.sum(), errors @ lengths], slopes])
         return value + penalty / 2 * point @ point, gradient + penalty * point
 
