@@ -1,6 +1,7 @@
 """The column expressions, against hand-worked cases and against Python's own behaviour."""
 
 import hashlib
+import json
 import random
 import sys
 from datetime import UTC, datetime
@@ -181,3 +182,28 @@ def test_hostile_json_does_not_stop_a_batch(apply):
         (False, None, None),
         (True, "9" * 5_000, None),
     ]
+
+
+def test_messages_are_read_as_a_strict_parser_reads_them(apply):
+    def expected(value):
+        try:
+            body = json.loads(value, parse_constant=int)
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            return False, None, None
+        doc_id, text = body.get("doc_id"), body.get("text")
+        doc_id = str(doc_id) if type(doc_id) in (int, str) else None
+        return True, doc_id, text if isinstance(text, str) else None
+
+    # Made-up messages, most of them then corrupted in one place.
+    draw, values = random.Random(1), []
+    keys = ['"text"', '"doc_id"', '"te\\u0078t"', '"@text"', '"end"']
+    members = r"""7 -0 1e2 true null "" "7" "@" "a\\" "\"\n" {"text":"x"} ["é"] NaN""".split()
+    stray = ["", "", '"', "\\", ",", "\t", "}", "]", "'", ',{"end":0}]', ",{}", "0", "/**/"]
+    for _ in range(3_000):
+        pairs = (f"{draw.choice(keys)}:{draw.choice(members)}" for _ in range(draw.randrange(4)))
+        value = "{" + ",".join(pairs) + "}"
+        at = draw.choice([len(value), draw.randrange(len(value))])
+        values.append(value[:at] + draw.choice(stray) + value[at:])
+    assert apply(strict_json.read_message, values) == list(map(expected, values))

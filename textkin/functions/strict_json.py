@@ -1,80 +1,87 @@
-"""Strict readers of stream messages and upload bodies.
+"""Strict readers of stream messages and upload bodies, made of built-in expressions only.
 
-``from_json`` cannot validate input: it accepts data after the object and turns numbers, lists and
-objects into strings. These readers decode Arrow batches with a strict parser and hand back the
-few members that matter, so every rule about them stays a Spark expression.
+``from_json`` alone cannot validate input: it ignores data after the object, and it spells numbers,
+lists and objects as if they were strings. So every string of a body, keys too, first gets a mark in
+front. A member is then a string exactly if it starts with the mark. And an object whose key has no
+mark, put behind the body, cannot be forged by it and so proves that the parser got that far.
 """
 
-import json
-import re
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-_MESSAGE = pa.struct([("is_object", pa.bool_()), ("doc_id", pa.string()), ("text", pa.string())])
-_ITEM = pa.struct([("text", pa.string()), ("filename", pa.string())])
-_UPLOAD = pa.struct([("is_batch", pa.bool_()), ("items", pa.list_(_ITEM))])
+_MARK = "@"
 
-_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_SURROGATE = f"{_HIGH}(?!{_LOW})|{_LOW}(?<!{_HIGH}{_LOW})"
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed only once per row."""
+    return F.get(F.transform(F.array(value), body), 0)
 
-def _objects(bodies: pa.Array):
-    """Yield each body as a dict, or ``None`` unless it is exactly one JSON object in UTF-8.
 
-    Integers of any length come back as the bytes of their digits, apart from strings.
+def _marked(content: Column) -> Column:
+    """The same JSON with marked strings; null unless it is UTF-8.
+
+    Half a surrogate pair has no UTF-8 form and becomes U+FFFD.
     """
-    decoder = json.JSONDecoder(parse_int=str.encode, parse_constant=_refuse_constant)
-    for body in bodies.to_pylist():
-        try:
-            parsed = decoder.decode(body.decode()) if body else None
-        except (ValueError, RecursionError):
-            parsed = None
-        yield parsed if isinstance(parsed, dict) else None
+    text = F.try_validate_utf8(content.cast("string"))
+    # With these two escapes spelled as numbers, every quote that is left delimits a string.
+    for escape, number in ((r"\\", r"\u005c"), (r"\"", r"\u0022")):
+        text = F.replace(text, F.lit(escape), F.lit(number))
 
+    def mended(marked: Column) -> Column:
+        has_surrogates = marked.contains(r"\ud") | marked.contains(r"\uD")
+        replaced = F.regexp_replace(marked, _LONE_SURROGATE, "\N{REPLACEMENT CHARACTER}")
+        return F.when(has_surrogates, replaced).otherwise(marked)
 
-def _string(member: object) -> str | None:
-    """A member that is a JSON string. Half a surrogate pair has no UTF-8 form and is replaced."""
-    if not isinstance(member, str):
-        return None
-    return member if member.isascii() else _LONE_SURROGATE.sub("\ufffd", member)
+    return _let(F.regexp_replace(text, '"([^"]*+")', f'"{_MARK}$1'), mended)
 
 
-def _message(body: dict | None) -> tuple:
-    if body is None:
-        return False, None, None
-    doc_id = body.get("doc_id")
-    if isinstance(doc_id, bytes):
-        doc_id = "0" if doc_id == b"-0" else doc_id.decode()
-    return True, _string(doc_id), _string(body.get("text"))
+def _members(marked: Column) -> Column:
+    """The ``key, value`` members in order; null unless the text is exactly one JSON object."""
+    closed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
+    return _let(
+        F.from_json(closed, "array<map<string, string>>", _STRICT),
+        lambda two: F.when(F.get(two, 1)["end"].isNotNull(), F.map_entries(F.get(two, 0))),
+    )
 
 
-def _item(item: object) -> tuple:
-    if not isinstance(item, dict):
-        return None, None
-    return _string(item.get("text")), _string(item.get("filename"))
+def _member(members: Column, key: str) -> Column:
+    """The last member of that name."""
+    return F.try_element_at(F.filter(members, lambda one: one["key"] == _MARK + key), F.lit(-1))
 
 
-def _upload(body: dict | None) -> tuple:
-    if body is None or "documents" not in body:
-        return False, [_item(body)]
-    items = body["documents"]
-    return True, [_item(item) for item in items] if isinstance(items, list) else []
+def _string(members: Column, key: str) -> Column:
+    value = _member(members, key)["value"]
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def read_message(value: Column) -> Column:
-    """A message as ``(is_object, doc_id, text)``. A member of the wrong type is null."""
+    """A message as ``(is_object, doc_id, text)``. A member of the wrong type is null.
+
+    An id may also be an integer of any length, and is then its digits.
+    """
 
-    @F.arrow_udf(from_arrow_type(_MESSAGE))
-    def message_members(values: pa.Array) -> pa.Array:
-        return pa.array([_message(body) for body in _objects(values)], _MESSAGE)
+    def message(members: Column) -> Column:
+        sent_id = _member(members, "doc_id")["value"]
+        doc_id = F.when(sent_id.rlike(r"\A-?\d+\z"), sent_id).otherwise(_string(members, "doc_id"))
+        return F.struct(
+            members.isNotNull().alias("is_object"),
+            doc_id.alias("doc_id"),
+            _string(members, "text").alias("text"),
+        )
 
-    return message_members(value.cast("binary"))
+    return _let(_members(_marked(value)), message)
 
 
 def read_upload(payload: Column) -> Column:
@@ -84,8 +91,17 @@ def read_upload(payload: Column) -> Column:
     list has no items.
     """
 
-    @F.arrow_udf(from_arrow_type(_UPLOAD))
-    def upload_members(payloads: pa.Array) -> pa.Array:
-        return pa.array([_upload(body) for body in _objects(payloads)], _UPLOAD)
+    def item(members: Column) -> Column:
+        return F.struct(*(_string(members, key).alias(key) for key in ("text", "filename")))
+
+    def upload(members: Column) -> Column:
+        documents = _member(members, "documents")
+        is_list = documents["value"].startswith("[")
+        listed = F.when(is_list, F.from_json(documents["value"], "array<string>", _STRICT))
+        items = F.transform(listed.otherwise(F.array()), lambda one: _let(_members(one), item))
+        return F.struct(
+            documents.isNotNull().alias("is_batch"),
+            F.when(documents.isNull(), F.array(item(members))).otherwise(items).alias("items"),
+        )
 
-    return upload_members(payload.cast("binary"))
+    return _let(_members(_marked(payload)), upload)
