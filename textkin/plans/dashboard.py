@@ -47,8 +47,8 @@ def sort_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_pair_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every saved pair with a score in 0..1, beside its line in a report."""
-    return results.with_lines(results.filter_by_score(inputs.saved_pairs(spark, folder), 0.0, 1.0))
+    """Every saved pair with a score, beside its line in a report."""
+    return results.with_lines(inputs.saved_pairs(spark, folder).where("similarity IS NOT NULL"))
 
 
 def explore_pairs_page(spark: SparkSession, folder: str) -> DataFrame:

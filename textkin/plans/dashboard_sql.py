@@ -50,7 +50,7 @@ SORT_PAIRS = f"{_PAIRS} SELECT * FROM pairs {_BEST_FIRST}"
 
 FORMAT_PAIR_LINES = f"""{_PAIRS}
     SELECT *, printf('%s <-> %s : %.4f', doc1, doc2, similarity) AS line FROM pairs
-    WHERE similarity BETWEEN 0 AND 1"""
+    WHERE similarity IS NOT NULL"""
 
 EXPLORE_PAIRS_PAGE = f"""{_PAIRS}
     SELECT row_number() OVER (ORDER BY similarity, doc1, doc2) AS row_no, *,
