@@ -158,6 +158,9 @@ def _rows():
     times = [_at(sum(gaps[n % 6] for n in range(at)) - 12) for at in range(len(VALUES))]
     times[-1], times[-5] = _at(-40 * 86_400), _at(9_000)
     sent = [(9 * 10**9 + at, times[at], value) for at, value in enumerate(VALUES)]
+    # Every record comes again a day later, and some first arrivals tie with a file or an upload.
+    arrivals = [([0, 6, 8_988][n % 3], value) for n, value in enumerate(VALUES)]
+    arrivals += [(100_000, value) for value in VALUES]
     paths = ["sub/in.txt", "old\\in.txt", "upper.TXT", "_hidden.txt", ".dot.txt"]
     return {
         "corpus_docs": list(zip(reversed(names), TEXTS)),
@@ -167,6 +170,10 @@ def _rows():
         ],
         "upload_requests": [(n, _at(9_000 - n // 2), body) for n, body in enumerate(PAYLOADS)],
         "doc_messages": sent + sent[::4],
+        "topic_deliveries": [
+            (-n, n % len(VALUES) % 2, -(n % len(VALUES) // 2) - 1, _at(seconds), value)
+            for n, (seconds, value) in enumerate(arrivals)
+        ],
         "saved_pairs": [
             *((f"Notes (d{n})", NAMES[n], score) for n, score in enumerate(SCORES)),
             *[("self", "self", "0.8"), ("x", "y", "0.95"), ("y", "x", "0.55")] * 2,

@@ -1,7 +1,8 @@
-"""What must hold for the queries whose rows no SQL can fix. Each check bears its query's name."""
+"""What must hold of a query beyond the rows that SQL can fix. Each check bears its query's name."""
 
 import json
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -16,10 +17,10 @@ from textkin.sources.generator import TOPICS
 
 
 def check(name, result, folder):
-    """Hold a query's result against its SQL or, if it has none, against its laws."""
+    """Hold a query's result against its SQL and against its laws; it must have either."""
     if name in SQL:
         assert_same_rows(result, run_sql(folder, SQL[name]))
-    else:
+    if name in globals() or name not in SQL:
         globals()[name](_tuples(result), folder)
 
 
@@ -130,13 +131,25 @@ def stream_latest_results(rows, folder):
 
 
 def stream_live_topic(rows, folder):
-    sent = _select(folder, f"SELECT msg_offset, doc_id, text FROM ({ACCEPTED_MESSAGES})")
-    sets = _word_sets({(offset, doc): text for offset, doc, text in sent})
-    assert len({row[1:3] for row in rows}) == len(rows)
-    assert bool(rows) == bool(sent)
-    for _, offset1, offset2, doc1, doc2, score, _ in rows:
-        assert doc1 < doc2
-        assert 0.2 < score == brute_force.similarity(sets[offset1, doc1], sets[offset2, doc2])
+    def named(*ids):
+        """Generated ids hold the topic's own times and offsets, so they are all taken as one."""
+        return sorted(re.sub(r"^doc_\d{8}_\d{6}_\d{6}_\d+$", "generated", doc) for doc in ids)
+
+    true = Counter(
+        (*named(first[1], second[1]), score)
+        for pairs in _true_pairs_per_day(folder).values()
+        for (first, second), score in pairs.items()
+    )
+    found = Counter((*named(*row[2:4]), row[4]) for row in rows)
+    assert len({row[:2] for row in rows}) == len(rows)
+    assert all(row[2] < row[3] for row in rows)
+    assert found <= true
+    assert all(score < 1 for _, _, score in true - found)
+    assert len(rows) >= 0.7 * sum(_by_tables(3)(score) for _, _, score in true.elements()) - 3
+
+
+def sort_pairs(rows, _):
+    assert rows == sorted(rows, key=lambda row: (row[2] is None, -(row[2] or 0), row[:2]))
 
 
 def lsh_bands(rows, folder):

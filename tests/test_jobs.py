@@ -9,6 +9,7 @@ import pytest
 from tests.support.awkward_rows import drafts, prose
 from textkin import as_documents, cli
 from textkin.jobs import evaluation, folder_runs, ingestion
+from textkin.sources.outbox import Outbox
 from textkin.sources.store import DocumentStore
 from textkin.sources.tables import SCHEMAS
 
@@ -25,6 +26,11 @@ def csv_rows(folder):
     return [row for table in tables for row in table[1:]]
 
 
+def published(topic):
+    files = (lines for delivery in sorted(topic.glob("0*")) for lines in parts(delivery))
+    return [json.loads(line) for lines in files for line in lines]
+
+
 def children(folder):
     return {child.name for child in folder.iterdir()}
 
@@ -135,7 +141,7 @@ def test_dashboard_takes_missing_inputs_as_empty(spark, command, tmp_path):
 def test_uploads_are_stored_and_announced_oldest_first(spark, command, requests, tmp_path):
     store, topic = tmp_path / "store", tmp_path / "topic"
     assert command("upload", requests, store, tmp_path / "out", "--publish", topic) == 0
-    sent = [json.loads(line) for lines in parts(topic / "000000") for line in lines]
+    sent = published(topic)
     assert [body["text"] for body in sent] == ["first", "second"]
     assert [body["doc_id"] for body in sent] == ["doc1", "doc1"]
     for status, reason in {"skipped": "empty_text", "rejected": "bad_documents"}.items():
@@ -147,13 +153,30 @@ def test_uploads_are_stored_and_announced_oldest_first(spark, command, requests,
     assert again.collect() == [("doc1.txt", "second", 1, "unchanged")]
 
 
-def test_a_failed_publish_is_logged_and_undoes_no_save(spark, command, requests, tmp_path, caplog):
+def test_a_failed_publish_undoes_no_save_and_is_resent(spark, command, requests, tmp_path, caplog):
     (tmp_path / "file").write_text("no folder can be made below a file")
     store, topic = tmp_path / "store", tmp_path / "file/topic"
     assert command("upload", requests, store, tmp_path / "out", "--publish", topic) == 1
     assert "could not publish" in caplog.text
     assert DocumentStore(spark, str(store)).current().count() == 1
 
+    def outcomes():
+        rows = sorted(Outbox(spark, str(tmp_path / "out/outbox")).outcomes().collect())
+        return [(row.outcome, bool(row.publish_error)) for row in rows]
+
+    assert outcomes() == [("unsent", True), ("unsent", True), ("skipped", False)]
+    for _ in range(2):
+        assert command("resend", tmp_path / "out", tmp_path / "topic") == 0
+    assert outcomes() == [("superseded", True), ("resent", True), ("skipped", False)]
+    assert [body["text"] for body in published(tmp_path / "topic")] == ["second"]
+
+
+def test_the_pairs_of_a_table_can_be_exported(spark, command, tmp_path):
+    spark.range(2).selectExpr("id AS doc_id", "'twins' AS text").write.parquet(f"{tmp_path}/in")
+    command("table", tmp_path / "in", tmp_path)
+    command("export", tmp_path / "pairs", tmp_path)
+    assert csv_rows(tmp_path / "export.csv") == [["0", "1", "1.0"]]
+
 
 def test_importing_again_signs_only_what_changed(spark, command, inbox, tmp_path, capsys):
     arguments = ("import", inbox, tmp_path / "store", "--index", tmp_path / "index")

@@ -4,7 +4,7 @@ import pytest
 
 from textkin import MatchSettings, WordSetSettings, as_documents
 from textkin.functions import minhash, text
-from textkin.operators.word_sets import bands_needed, choose_banding
+from textkin.operators.word_sets import advised_rows, bands_needed
 
 
 @pytest.mark.parametrize(
@@ -63,6 +63,6 @@ def test_wider_bands_never_lose_recall_above_the_bound(above, tables, rows):
         assert (1 - score**rows) ** bands <= (1 - score) ** tables
 
 
-def test_bands_widen_as_the_input_grows():
-    widths = [choose_banding(WordSetSettings(), 10**power)[1] for power in (1, 4, 5, 7, 10)]
+def test_wider_bands_are_advised_for_more_texts():
+    widths = [advised_rows(WordSetSettings(), 10**power) for power in (1, 4, 5, 7, 10)]
     assert widths == [2, 2, 3, 4, 5]

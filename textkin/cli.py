@@ -13,28 +13,40 @@ from textkin.operators.sets import as_documents
 from textkin.session import build_session
 from textkin.settings import ALPHABETS, HASH_FAMILIES, MatchSettings, WordSetSettings
 from textkin.sources import folder, pair_csv, report, tables
+from textkin.sources.outbox import Outbox
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
 from textkin.sources.topics import open_topic
 from textkin.storage import write_table
-from textkin.streaming import batch_pairs, corpus_pairs, intake
+from textkin.streaming import batch_pairs, corpus_pairs, intake, shared_store
 
 Arguments = argparse.Namespace
 
+
+def _alerts(spark: SparkSession, args: Arguments) -> corpus_pairs.DuplicateAlerts:
+    index = PairIndex(spark, args.index or f"{args.output}/index", args.match)
+    index.follow(DocumentStore(spark, args.store))
+    return corpus_pairs.DuplicateAlerts(spark, args.output, index.index(), args.match)
+
+
 # The consumers of a message topic, by the name of their job.
 _TOPIC_JOBS = {
     "batch-pairs": lambda spark, args: batch_pairs.LatestResults(spark, args.output, args.words),
     "corpus-pairs": lambda spark, args: corpus_pairs.PairPublisher(spark, args.output, args.match),
     "changes": lambda spark, args: corpus_pairs.ChangeFeed(spark, args.output, args.match),
-    "alerts": lambda spark, args: corpus_pairs.DuplicateAlerts(
-        spark, args.output, DocumentStore(spark, args.store).current(), args.match
-    ),
+    "alerts": _alerts,
     "store": lambda spark, args: intake.CorpusKeeper(spark, args.output),
     "record": lambda spark, args: intake.DocumentRecorder(spark, args.output),
     "intake": lambda spark, args: intake.IntakeMonitor(spark, args.output),
     "bursts": lambda spark, args: intake.BurstMonitor(spark, args.output),
 }
 
+# The consumers of files, uploads and topic deliveries together.
+_SHARED_JOBS = {
+    "shared-store": lambda spark, args: shared_store.SharedStore(spark, args.output),
+    "dashboard": lambda spark, args: shared_store.StoreDashboard(spark, args.output, args.match),
+}
+
 
 def _print_counts(rows: DataFrame, column: str) -> None:
     rows.groupBy(column).count().orderBy(column).show(truncate=False)
@@ -45,6 +57,14 @@ def _print_report(spark: SparkSession, output: str) -> None:
         print(row.line)
 
 
+def _corpus(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+    """``filename, text`` of a document store, or else of a folder's first text files."""
+    store = DocumentStore(spark, path)
+    if store.exists():
+        return store.current()
+    return folder.load_texts(folder.read_folder(spark, path, limit))
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Find near copies among a folder's text files."""
     folder_runs.find_near_duplicates(
@@ -57,6 +77,7 @@ def _match(spark: SparkSession, args: Arguments) -> None:
     """Find near copies in a store, signing only the documents that its index has not seen."""
     index = PairIndex(spark, args.index, args.match)
     store_run.publish_matches(DocumentStore(spark, args.store), index, args.output)
+    index.tidy()
     _print_report(spark, args.output)
 
 
@@ -75,21 +96,20 @@ def _lines(spark: SparkSession, args: Arguments) -> None:
 
 
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
-    """Compare brute force with banded search on a folder's text files."""
-    texts = folder.load_texts(folder.read_folder(spark, args.input, args.limit))
-    evaluation.evaluate(as_documents(texts, "filename"), args.output, args.match).show()
+    """Compare brute force with banded search on a store or a folder's text files."""
+    documents = as_documents(_corpus(spark, args.input, args.limit), "filename")
+    evaluation.evaluate(documents, args.output, args.match, args.limit).show()
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Write the dashboard's tables from a folder of text files and a result file."""
-    corpus = folder.load_texts(folder.read_folder(spark, args.input))
-    pairs = pair_csv.read_pairs(spark, args.pairs)
+    """Write the dashboard's tables from a store or a folder of text files, and a table of pairs."""
+    corpus, pairs = _corpus(spark, args.input), pair_csv.open_pairs(spark, args.pairs)
     dashboard.refresh(pairs, corpus, args.output, args.threshold, args.scope).show()
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Filter and sort a result file into export.csv."""
-    pairs, descending = pair_csv.read_pairs(spark, args.pairs), not args.ascending
+    """Filter and sort a table of pairs into export.csv."""
+    pairs, descending = pair_csv.open_pairs(spark, args.pairs), not args.ascending
     rows = dashboard.export(pairs, args.output, args.low, args.high, args.keyword, descending)
     print(f"Pairs: {rows.count()}")
 
@@ -100,8 +120,16 @@ def _upload(spark: SparkSession, args: Arguments) -> int:
     items = ingestion.ingest_uploads(requests, args.output)
     write_table(uploads.responses(items), f"{args.output}/responses")
     _print_counts(ingestion.store_uploads(items, DocumentStore(spark, args.store)), "outcome")
-    failed = args.publish and ingestion.publish_uploads(items, open_topic(args.publish)).error
-    return 1 if failed else 0
+    outbox = Outbox(spark, f"{args.output}/outbox")
+    return 1 if args.publish and outbox.send(items, open_topic(args.publish)) else 0
+
+
+def _resend(spark: SparkSession, args: Arguments) -> int:
+    """Announce the documents that earlier uploads with this output folder could not."""
+    outbox = Outbox(spark, f"{args.output}/outbox")
+    error = outbox.resend(open_topic(args.topic))
+    _print_counts(outbox.outcomes(), "outcome")
+    return 1 if error else 0
 
 
 def _import(spark: SparkSession, args: Arguments) -> None:
@@ -124,14 +152,19 @@ def _generate(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job until its input is drained, or with --every until it is stopped."""
     if args.job == "folder-pairs":
-        consumer = corpus_pairs.FolderMatcher(spark, args.output, args.match)
-        stream = folder.watch_folder(spark, args.input)
+        consumer = corpus_pairs.FolderWatcher(spark, args.input, args.output, args.match)
+        stream = consumer.ticks()
+    elif args.job in _SHARED_JOBS:
+        consumer = _SHARED_JOBS[args.job](spark, args)
+        names = ("raw_files", "upload_requests", "topic_deliveries")
+        streams = (tables.stream_table(spark, f"{args.input}/{name}", name) for name in names)
+        stream = shared_store.all_writes(*streams)
     elif args.job == "upload-pairs":
         consumer = corpus_pairs.UploadMatcher(spark, args.output, args.match)
         stream = tables.stream_table(spark, args.input, "upload_requests")
     else:
         consumer = _TOPIC_JOBS[args.job](spark, args)
-        stream = open_topic(args.input).follow(spark)
+        stream = open_topic(args.input, args.start, args.output).follow(spark)
     if args.store and hasattr(consumer, "store"):
         consumer.store.seed(DocumentStore(spark, args.store).current())
     consumer.start(stream, args.every).awaitTermination()
@@ -154,6 +187,8 @@ def _add_word_set_options(command: argparse.ArgumentParser, defaults: WordSetSet
     options = command.add_argument_group("the rule for similar word sets")
     options.add_argument("--above", type=float, default=defaults.above, help="default: %(default)s")
     options.add_argument("--tables", type=int, default=defaults.tables, help="default: %(default)s")
+    rows_help = "hashes per band; default: %(default)s, and 4 beyond some five million texts"
+    options.add_argument("--band-rows", type=int, default=defaults.rows, help=rows_help)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -203,6 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add("upload", _upload, "input", "store", "output")
     command.add_argument("--publish", metavar="TOPIC", help=topic_help)
 
+    add("resend", _resend, "output").add_argument("topic", help=topic_help)
+
     command = add("import", _import, "input", "store")
     command.add_argument("--index", help="the folder of the store's pair index")
     _add_match_options(command)
@@ -213,11 +250,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--publish", metavar="TOPIC", help=topic_help)
 
     command = add("stream", _stream)
-    command.add_argument("job", choices=[*_TOPIC_JOBS, "folder-pairs", "upload-pairs"])
-    command.add_argument("input", help=f"{topic_help}; for the last two jobs, a folder to watch")
+    jobs = [*_TOPIC_JOBS, "folder-pairs", "upload-pairs", *_SHARED_JOBS]
+    command.add_argument("job", choices=jobs)
+    command.add_argument("input", help=f"{topic_help}; for the last four jobs, a folder to watch")
     command.add_argument("output", help="the folder for the job's tables and progress")
     command.add_argument("--every", metavar="INTERVAL", help='for example "2 seconds"')
     command.add_argument("--store", help="a store to start from, or to raise alerts against")
+    command.add_argument("--index", help="for alerts, that store's pair index, if it has one")
+    command.add_argument("--start", choices=["earliest", "latest"], help="where to join a topic")
     _add_match_options(command)
     _add_word_set_options(command, batch_pairs.STREAM_WORD_SETS)
     return parser
@@ -233,7 +273,7 @@ def _parse(arguments: Sequence[str] | None) -> Arguments:
         if "bands" in args:
             args.match = MatchSettings(*(getattr(args, f.name) for f in fields(MatchSettings)))
         if "tables" in args:
-            args.words = WordSetSettings(args.above, args.tables, args.seed)
+            args.words = WordSetSettings(args.above, args.tables, args.seed, args.band_rows)
     except ValueError as error:
         parser.error(str(error))
     return args

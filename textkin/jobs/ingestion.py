@@ -52,9 +52,9 @@ def store_uploads(items: DataFrame, store: DocumentStore) -> DataFrame:
     whether the document was ``inserted``, ``updated`` or is ``unchanged``.
     """
     saved = uploads.saved(items)
-    before = store.current().select("filename", F.struct("text").alias("stored"))
+    before = store.named(saved, "text")
     written = store.upsert(_batch_name("uploads"), saved.select("*", uploads.version()))
-    store.compact()
+    store.tidy()
     outcome = F.when(F.col("stored").isNull(), "inserted").when(
         ~F.col("text").eqNullSafe(F.col("stored.text")), "updated"
     )
@@ -62,7 +62,7 @@ def store_uploads(items: DataFrame, store: DocumentStore) -> DataFrame:
     counts = saved.groupBy("filename").agg(F.count("*").alias("uploads"))
     return (
         store.current()
-        .drop("version")
+        .select("filename", "text")
         .join(counts.join(outcomes, "filename", "left"), "filename", "left")
         .fillna({"uploads": 0, "outcome": "unchanged"})
     )
@@ -86,9 +86,9 @@ def import_folder(files: DataFrame, store: DocumentStore) -> DataFrame:
     the folder's files, and ``kept`` for all other documents.
     """
     texts = folder.load_texts(files)
-    known = store.current().select("filename", F.lit(True).alias("known"))
+    known = store.named(texts, "batch_no").withColumnRenamed("stored", "known")
     written = store.replace(_batch_name("import"), texts)
-    store.compact()
+    store.tidy()
     outcome = F.when(F.col("known").isNull(), "inserted").when(F.col("written"), "updated")
     outcomes = (
         texts.select("filename")
@@ -96,7 +96,7 @@ def import_folder(files: DataFrame, store: DocumentStore) -> DataFrame:
         .join(written.select("filename", F.lit(True).alias("written")), "filename", "left")
         .select("filename", outcome.otherwise("unchanged").alias("outcome"))
     )
-    merged = store.current().drop("version").join(outcomes, "filename", "left")
+    merged = store.current().select("filename", "text").join(outcomes, "filename", "left")
     return merged.fillna({"outcome": "kept"})
 
 

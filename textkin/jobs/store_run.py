@@ -6,19 +6,18 @@ from textkin.session import side_by_side
 from textkin.sources import pair_csv, report
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
+from textkin.storage import checkpoint
 
 
 def publish_matches(store: DocumentStore, index: PairIndex, output: str) -> DataFrame:
     """Bring the index up to date, overwrite ``pairs.csv`` and ``report.txt``, return the pairs."""
     index.follow(store)
-    pairs = index.pairs()
-
-    def write_report() -> None:
-        lines = report.report_lines(index.counts(), pairs, index.settings.threshold)
-        report.write_report(lines, f"{output}/{report.REPORT_FILE}")
-
-    def write_pairs() -> None:
-        pair_csv.write_pairs(pairs, f"{output}/{pair_csv.PAIRS_FILE}")
-
-    side_by_side(pairs.sparkSession, write_pairs, write_report)
-    return pairs
+    pairs, counts = index.results()
+    spark, path = pairs.sparkSession, f"{output}/{pair_csv.PAIRS_FILE}"
+    _, counts = side_by_side(
+        spark, lambda: pair_csv.write_pairs(pairs, path), lambda: checkpoint(counts)
+    )
+    written = pair_csv.read_pairs(spark, path)
+    lines = report.report_lines(counts, written, index.settings.threshold)
+    report.write_report(lines, f"{output}/{report.REPORT_FILE}")
+    return written

@@ -10,6 +10,7 @@ from textkin.functions.text import text_shingles
 from textkin.operators import skew
 from textkin.operators.sets import LINK, SetIndex, document_pairs, set_rows
 from textkin.settings import MatchSettings
+from textkin.storage import checkpoint
 
 
 def matchable(rows: DataFrame, settings: MatchSettings) -> DataFrame:
@@ -70,13 +71,14 @@ def bucket_mates_across(left: SetIndex, right: SetIndex) -> DataFrame:
 
 
 def within_reach(rows: DataFrame, probes: SetIndex) -> DataFrame:
-    """Signed ``rows``, less those that can be ruled out as candidates of ``probes`` in one scan.
+    """Signed ``rows``, less those that can be ruled out as candidates of ``probes``.
 
-    The band keys of a small batch of probes are broadcast, so a large index is read but never
-    shuffled, and only its few rows that share a key go on. A large batch keeps all rows.
+    The band keys of a small batch of probes are broadcast, so a large index is never shuffled:
+    its keys are scanned, and the sets that share one are fetched. A large batch keeps all rows.
     """
     if not probes.size.fits("bands"):
         return rows
     keys = probes.sized(probes.rows.selectExpr("explode(bands) AS band_key"), "bands")
-    hits = rows.selectExpr("*", "explode(bands) AS band_key").join(keys, "band_key", "left_semi")
-    return hits.drop("band_key").dropDuplicates(rows.drop("elements", "bands").columns)
+    postings = rows.selectExpr("set_id", "explode(bands) AS band_key")
+    hits = postings.join(keys, "band_key", "left_semi").select("set_id").distinct()
+    return skew.having(rows, checkpoint(hits))

@@ -1,11 +1,7 @@
 """The whole network of result pairs: its groups, and the distances within them."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +10,6 @@ from textkin.operators.components import connected_components
 from textkin.operators.results import network_degrees
 from textkin.storage import checkpoint, materialize
 
-# A search moves into a single task only once it has at most this many arcs left to follow.
-LOCAL_ARCS = 250_000
-
 
 def undirected_edges(pairs: DataFrame, threshold: float) -> DataFrame:
     """``node1 < node2, similarity``: one edge per two different names, with its best score."""
@@ -54,94 +47,96 @@ def components_by_threshold(pairs: DataFrame, percents: Sequence[int] = (50, 70,
     )
 
 
-def _finish_locally(arcs: DataFrame, arc_count: int, hops: int) -> DataFrame:
-    """Finish searches that are each small, many to a task. The frontier is ``hops`` away."""
-    schema = arcs.select(
-        F.col("target").alias("node"), "centre", F.lit(0).alias("hops"), F.col("node").alias("via")
-    ).schema
-
-    def search(group: pa.Table) -> pa.Table:
-        targets, frontier = defaultdict(list), {}
-        columns = (group[name].to_pylist() for name in ("node", "target", "centre", "on_frontier"))
-        for node, target, centre, on_frontier in zip(*columns):
-            targets[node].append(target)
-            if on_frontier:
-                frontier[node] = centre
-        found, distance = {}, hops
-        while frontier:
-            previous, frontier, distance = frontier, {}, distance + 1
-            for via, centre in sorted(previous.items()):
-                for node in targets[via]:
-                    if node not in found:
-                        found[node] = {"node": node, "centre": centre, "hops": distance, "via": via}
-                        frontier[node] = centre
-        name = group["node"].type
-        fields = [("node", name), ("centre", name), ("hops", pa.int32()), ("via", name)]
-        return pa.Table.from_pylist(list(found.values()), pa.schema(fields))
-
-    cores = arcs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(arc_count / LOCAL_ARCS))
-    dealt = arcs.withColumn("task", F.pmod(F.xxhash64("centre"), F.lit(tasks)))
-    return dealt.groupBy("task").applyInArrow(search, schema)
-
-
-def _advance(arcs: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
-    """One distributed step: the nodes that are ``hops`` away, and the arcs that still matter."""
-    reached = checkpoint(
-        arcs.where("on_frontier")
-        .groupBy("target", "centre")
-        .agg(F.lit(hops).alias("hops"), F.min("node").alias("via"))
-        .withColumnRenamed("target", "node")
-    )
-    onward = arcs.where(~F.col("on_frontier")).select(
-        F.col("node").alias("node1"), F.col("target").alias("node2"), "centre"
+def _both_ways(edges: DataFrame, *columns: str) -> DataFrame:
+    return edges.selectExpr("stack(2, node1, node2, node2, node1) AS (node1, node2)", *columns)
+
+
+def _walks(arcs: DataFrame) -> DataFrame:
+    """``node, junction, length``: from each node inside a chain to both ends of the chain.
+
+    In each pass an unfinished walk goes on with the walk that starts where it stopped and does not
+    lead back, which doubles its length.
+    """
+    walks = arcs.where("NOT is_junction1").selectExpr(
+        "node1 AS node",
+        "node2 AS second",
+        "node1 AS last_but_one",
+        "node2 AS last",
+        "1 AS length",
+        "is_junction2 AS has_arrived",
     )
-    marks = reached.select("node", "hops")
-    marked = skew.lookup_both(onward, marks, "node", small=skew.measure(marks).is_small)
-    return reached, materialize(
-        marked.where(F.col("hops2").isNull()).select(
-            F.col("node1").alias("node"),
-            F.col("node2").alias("target"),
-            "centre",
-            F.col("hops1").isNotNull().alias("on_frontier"),
+    while not walks.where("NOT has_arrived").isEmpty():
+        onward = skew.suffixed(walks, "2").hint("merge")
+        longer = (
+            walks.where("NOT has_arrived")
+            .join(onward, F.expr("last = node2 AND last_but_one != second2"))
+            .selectExpr(
+                "node", "second", "last_but_one2", "last2", "length + length2", "has_arrived2"
+            )
         )
-    )
+        walks = materialize(walks.where("has_arrived").union(longer).hint("rebalance"))
+    return walks.selectExpr("node", "last AS junction", "length")
+
+
+def _distances(roads: DataFrame, centres: DataFrame) -> DataFrame:
+    """``node, centre, hops`` along ``node1, node2, length`` arcs, which are never rewritten.
+
+    Each pass follows only the arcs of the nodes that the last one brought nearer.
+    """
+    known = centres.selectExpr("centre AS node", "centre", "0 AS hops", "true AS is_nearer")
+    while (size := skew.measure(frontier := known.where("is_nearer"))).rows:
+        frontier = frontier.withColumnRenamed("node", "node1")
+        offers = skew.lookup(roads, frontier, "node1", "inner", size.is_small)
+        known = materialize(
+            known.withColumn("is_nearer", F.lit(False))
+            .union(offers.selectExpr("node2", "centre", "hops + length", "true"))
+            .groupBy("node", "centre")
+            .agg(F.min(F.struct("hops", "is_nearer")).alias("best"))
+            .select("node", "centre", "best.*")
+        )
+    return known.drop("is_nearer")
 
 
 def hops_from_centres(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``node, centre, hops, via``: a shortest way from each name to its group's best connected.
 
-    ``via`` is the least neighbour that is one hop nearer. Large groups are searched breadth first
-    with one join per hop, dropping spent arcs, until what is left of them fits a task.
+    ``via`` is the least neighbour that is one hop nearer. A chain of names with two neighbours
+    each is first contracted to one road between its junctions, in a logarithmic number of passes.
+    The search then takes a pass per junction on the longest way, however long the roads are.
     """
-    edges = checkpoint(undirected_edges(pairs, threshold).drop("similarity"))
-    nodes = checkpoint(connected_components(edges).join(network_degrees(edges), "node"))
-    groups = nodes.groupBy("component").agg(
-        F.min_by("node", F.struct(-F.col("degree"), "node")).alias("centre"),
-        (F.sum("degree") > LOCAL_ARCS).alias("is_large"),
-    )
+    edges = materialize(undirected_edges(pairs, threshold).drop("similarity"))
+    nodes = materialize(connected_components(edges).join(network_degrees(edges), "node"))
     small = skew.measure(nodes).is_small
-    centre_of = skew.lookup(nodes, groups, "component", small=small).drop("component", "degree")
-    both_ways = edges.select(
-        F.stack(F.lit(2), "node1", "node2", "node2", "node1").alias("node", "target")
+    best_connected = F.min_by("node", F.struct(-F.col("degree"), "node")).alias("centre")
+    centres = materialize(nodes.groupBy("component").agg(best_connected).select("centre"))
+    kinds = nodes.join(centres, F.col("node") == F.col("centre"), "left").selectExpr(
+        "node", "degree != 2 OR centre IS NOT NULL AS is_junction"
+    )
+    arcs = materialize(skew.lookup_both(_both_ways(edges), kinds, "node", small=small))
+
+    walks = _walks(arcs)
+    chains = walks.groupBy("node").agg(
+        F.min("junction").alias("node1"),
+        F.max("junction").alias("node2"),
+        F.sum("length").cast("int").alias("length"),
+    )
+    direct = arcs.where("is_junction1 AND is_junction2").select("node1", "node2", F.lit(1))
+    roads = materialize(_both_ways(chains, "length").distinct().union(direct))
+    junctions = _distances(roads, centres)
+    inside = (
+        skew.lookup(walks, junctions.withColumnRenamed("node", "junction"), "junction", small=small)
+        .groupBy("node", "centre")
+        .agg(F.min(F.col("hops") + F.col("length")))
     )
-    arcs = checkpoint(
-        skew.lookup(both_ways, centre_of, "node", small=small)
-        .where(F.col("target") != F.col("centre"))
-        .withColumn("on_frontier", F.col("node") == F.col("centre"))
+    neighbours = junctions.union(inside).withColumnRenamed("node", "node2")
+    return (
+        skew.lookup(arcs.select("node1", "node2"), neighbours, "node2", small=small)
+        .groupBy(F.col("node1").alias("node"), "centre")
+        .agg(F.min(F.struct("hops", "node2")).alias("nearest"))
+        .selectExpr(
+            "node",
+            "centre",
+            "if(node = centre, 0, nearest.hops + 1) AS hops",
+            "if(node = centre, NULL, nearest.node2) AS via",
+        )
     )
-    small_arcs, large_arcs = arcs.selectExpr("count_if(NOT is_large)", "count_if(is_large)").first()
-
-    found = [
-        groups.selectExpr("centre AS node", "centre", "0 AS hops", "NULL AS via"),
-        _finish_locally(arcs.where(~F.col("is_large")), small_arcs, 0),
-    ]
-    arcs, hops = arcs.where("is_large"), 0
-    while large_arcs > LOCAL_ARCS:
-        hops += 1
-        reached, arcs = _advance(arcs, hops)
-        found.append(reached)
-        large_arcs = arcs.count()
-    if large_arcs:
-        found.append(_finish_locally(arcs, large_arcs, hops))
-    return reduce(DataFrame.unionByName, found)

@@ -1,6 +1,6 @@
 """The near-duplicate search and the answers that are read from its links."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textkin.operators import banding, skew
@@ -66,20 +66,14 @@ def scored_candidates(index: SetIndex) -> DataFrame:
     return expand_links(scored_links(index), index, *SCORES)
 
 
-def pairs_involving(index: SetIndex, chosen: Column, wanted: Column | None = None) -> DataFrame:
-    """``doc1 < doc2, similarity`` for the candidates with at least one ``chosen`` document.
+def links_involving(probes: SetIndex, index: SetIndex) -> DataFrame:
+    """The scored links ``set_id1 < set_id2`` of an index that have a set of its part ``probes``.
 
-    Two documents that are both not chosen are never compared, however large their bucket.
-    ``wanted`` is a condition on ``similarity``.
+    Two sets that are both no probes are never compared, however large their bucket.
     """
-    # A leading byte sets a set's chosen copies apart from its others, and sorts all chosen first.
-    set_id = F.concat(F.when(chosen, b"\0").otherwise(b"\1"), "set_id")
-    everyone = SetIndex(index.rows.withColumn("set_id", set_id), part_of=index)
-    probes = SetIndex(everyone.rows.where(chosen), part_of=index)
-    mates = banding.bucket_mates_across(probes, everyone)
-    links = mates.where("set_id1 < set_id2 OR (set_id1 = set_id2 AND copies1 > 1)")
-    scored = score_links(links.selectExpr(*LINK).distinct(), everyone)
-    return expand_links(scored if wanted is None else scored.where(wanted), everyone, "similarity")
+    mates = banding.bucket_mates_across(probes, index).where("set_id1 != set_id2")
+    links = mates.select(F.least(*LINK), F.greatest(*LINK)).toDF(*LINK).distinct()
+    return score_links_across(links, index, index)
 
 
 def run_counts(index: SetIndex, candidates: DataFrame, threshold: float) -> DataFrame:

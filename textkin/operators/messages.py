@@ -42,14 +42,14 @@ def parse(records: DataFrame) -> DataFrame:
     )
 
 
-def accept(parsed: DataFrame) -> DataFrame:
+def accept(parsed: DataFrame, *columns: str) -> DataFrame:
     """``msg_offset, sent_at, doc_id, filename, text, id_generated`` for the messages worth saving.
 
     Texts are stripped and blank ones dropped. A missing id is made from the message's own time
-    and offset, so a redelivery gets the same one.
+    and offset, so a redelivery gets the same one. Further ``columns`` are kept as they are.
     """
     id_generated = F.col("doc_id").isNull() | (F.col("doc_id") == "")
-    made_up = F.format_string("doc_%s_%d", name_stamp(F.col("sent_at")), "msg_offset")
+    made_up = F.format_string("doc_%s_%s", name_stamp(F.col("sent_at")), "msg_offset")
     doc_id = F.when(id_generated, made_up).otherwise(F.col("doc_id"))
     return drop_blank(parsed).select(
         "msg_offset",
@@ -58,6 +58,7 @@ def accept(parsed: DataFrame) -> DataFrame:
         F.concat(doc_id, F.lit(ENDING)).alias("filename"),
         "text",
         id_generated.alias("id_generated"),
+        *columns,
     )
 
 

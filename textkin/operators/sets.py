@@ -27,13 +27,11 @@ SCORES = ["shared_count", "union_count", "similarity"]
 class SetIndex:
     """One row per document: ``doc, set_id, size, elements`` and, if it is signed, ``bands``.
 
-    The rows are read several times, so they should come from a table or a checkpoint. An index
-    that is ``part_of`` another goes by the other's size instead of measuring its own.
+    The rows are read several times, so they should come from a table or a checkpoint.
     """
 
-    def __init__(self, rows: DataFrame, part_of: "SetIndex | None" = None) -> None:
+    def __init__(self, rows: DataFrame) -> None:
         self.rows = rows
-        self._part_of = part_of
 
     @classmethod
     def build(cls, rows: DataFrame) -> "SetIndex":
@@ -43,7 +41,7 @@ class SetIndex:
     @cached_property
     def size(self) -> skew.Size:
         """The number of documents and the bytes of their columns."""
-        return self._part_of.size if self._part_of else skew.measure(self.rows)
+        return skew.measure(self.rows)
 
     @property
     def is_small(self) -> bool:
@@ -65,6 +63,10 @@ class SetIndex:
         spark = self.rows.sparkSession
         return side_by_side(spark, action, lambda: self.size, lambda: self.hot_sets)[0]
 
+    def measure(self) -> None:
+        """Take those measurements now, side by side."""
+        side_by_side(self.rows.sparkSession, lambda: self.size, lambda: self.hot_sets)
+
     def sets(self, *columns: str) -> DataFrame:
         """One row per set: its ``copies`` and the given columns, which all copies share."""
         firsts = (F.expr(f"first({name}) AS {name}") for name in columns)

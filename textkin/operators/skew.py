@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of a table.
 
-Each join first counts its keys and broadcasts the largest ones. Their rows are dealt into blocks,
+Each join first counts its keys and lists the large ones. Their rows are dealt into blocks,
 and the join runs on the key and the block, so a hot key becomes many tasks of bounded size. The
 list of hot keys only steers the work: every pair and every row comes out, hot or not.
 """
@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkin.storage import is_bulky
+from textkin.storage import is_bulky, stored
 
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 500
@@ -18,9 +18,13 @@ TILE_ROWS = 500
 # Rows of one key that a single task takes in a many-to-one join.
 LOOKUP_ROWS = 20_000
 
-# The bound on the broadcast list. A key that misses it holds under 1/10,000 of the rows.
+# The bound on a broadcast list of hot keys. A join that pairs rows shuffles a longer list instead.
+# A lookup does without the rest, each of which holds under 1/10,000 of its work.
 MAX_HOT_KEYS = 10_000
 
+# Keys that are few enough to be named in a filter, with which Parquet can skip most of a table.
+MAX_FILTER_KEYS = 32
+
 # The most that a table may measure to be broadcast whole, unless the session sets its own limit.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -102,29 +106,29 @@ def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys).hint("merge")
 
 
-def _largest_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
-    return (
-        rows.groupBy(key)
-        .count()
-        .where(f"count > {block_rows}")
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"ceil(count / {block_rows}) AS blocks")
-        .hint("broadcast")
-    )
+def _block_counts(sizes: DataFrame, key: str, block_rows: int) -> DataFrame:
+    large = sizes.where(f"count > {block_rows}")
+    return large.selectExpr(key, f"ceil(count / {block_rows}) AS blocks")
 
 
 def _fetched(hot: DataFrame) -> DataFrame | None:
-    """Compute a bounded list of hot keys now, so that a join can stay plain if it is empty."""
-    listed = hot.toArrow()
+    """Compute a list of hot keys now, so that a join can stay plain if it is empty."""
+    listed = hot.orderBy(*hot.columns).limit(MAX_HOT_KEYS + 1).toArrow()
+    if listed.num_rows > MAX_HOT_KEYS:
+        return stored(hot).hint("merge")
     if not listed.num_rows:
         return None
     return hot.sparkSession.createDataFrame(listed, hot.schema).hint("broadcast")
 
 
 def hot_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame | None:
-    """``key, blocks`` for the largest keys with over ``block_rows`` rows, if there are any."""
-    return _fetched(_largest_keys(rows, key, block_rows))
+    """``key, blocks`` for all keys with over ``block_rows`` rows, if there are any."""
+    return hot_among(rows.groupBy(key).count(), key, block_rows)
+
+
+def hot_among(sizes: DataFrame, key: str, block_rows: int) -> DataFrame | None:
+    """``hot_keys`` from a table that has the ``count`` of each key already."""
+    return _fetched(_block_counts(sizes, key, block_rows))
 
 
 def own_block(blocks: str, *identity: str) -> str:
@@ -188,8 +192,6 @@ def pairs_across(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         .groupBy(key)
         .agg(*(F.expr(f"ceil(count_if(side = {n}) / {TILE_ROWS}) AS blocks{n}") for n in "12"))
         .where("blocks1 * blocks2 > 1")
-        .orderBy(F.expr("-blocks1 * blocks2"), key)
-        .limit(MAX_HOT_KEYS)
     )
     if hot is None:
         return _join_plainly(left, right, key)
@@ -226,7 +228,8 @@ def lookup(
     if small:
         return rows.join(table.hint("broadcast"), key, how)
     origin = rows if origin is None else origin
-    hot = _largest_keys(origin, key, LOOKUP_ROWS)
+    hot = _block_counts(origin.groupBy(key).count(), key, LOOKUP_ROWS)
+    hot = hot.orderBy(F.desc("blocks"), key).limit(MAX_HOT_KEYS).hint("broadcast")
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, key, "left").selectExpr("*", f"{salt} AS salt").drop("blocks")
@@ -237,6 +240,18 @@ def lookup(
     return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
 
 
+def having(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in a table of that one column, which should be cheap to read again.
+
+    ``rows`` are shuffled only if the keys measure too much to be broadcast.
+    """
+    [key], size = keys.columns, measure(keys)
+    if size.rows <= MAX_FILTER_KEYS and "<" not in keys.dtypes[0][1]:
+        return rows.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    keys = keys.hint("broadcast") if size.is_small else keys.distinct().hint("merge")
+    return rows.join(keys, key, "left_semi").select(*rows.columns)
+
+
 def lookup_both(
     pairs: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool = False
 ) -> DataFrame:

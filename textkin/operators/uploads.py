@@ -7,6 +7,8 @@ from textkin.functions.formats import iso_stamp, name_stamp
 from textkin.functions.names import ENDING, clean_filename, without_ending
 from textkin.functions.strict_json import read_upload
 from textkin.functions.text import strip
+from textkin.functions.versions import timed_version
+from textkin.operators.skew import computed_once
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -17,7 +19,7 @@ def validate(requests: DataFrame) -> DataFrame:
     ``text`` and a safe ``filename``. Where the ``given_name`` is of no use, one is generated from
     the request alone, so that a rerun gives the same.
     """
-    parsed = requests.withColumn("body", read_upload(F.col("payload")))
+    parsed = requests.withColumn("body", computed_once(read_upload(F.col("payload"))))
     items = parsed.select(
         "request_id",
         "received_at",
@@ -62,7 +64,7 @@ def refused(items: DataFrame) -> DataFrame:
 
 def version() -> Column:
     """The order of uploads to one name: by time, then request, then place in the request."""
-    return F.array(F.unix_micros("received_at"), "request_id", "item_no").alias("version")
+    return timed_version("upload", "received_at", "request_id", "item_no")
 
 
 def responses(items: DataFrame) -> DataFrame:
@@ -78,12 +80,14 @@ def responses(items: DataFrame) -> DataFrame:
     )
 
 
+def message() -> Column:
+    """``value``: the JSON message that announces a saved item."""
+    doc_id = without_ending(F.col("filename")).alias("doc_id")
+    body = F.struct(doc_id, "filename", "text", iso_stamp(F.col("received_at")).alias("timestamp"))
+    return F.when(F.col("status") == "saved", F.to_json(body)).alias("value")
+
+
 def announcements(items: DataFrame) -> DataFrame:
     """The saved items with their ``doc_id``, time ``stamp`` and JSON message ``value``."""
-    message = F.struct("doc_id", "filename", "text", F.col("stamp").alias("timestamp"))
-    return (
-        saved(items)
-        .withColumn("doc_id", without_ending(F.col("filename")))
-        .withColumn("stamp", iso_stamp(F.col("received_at")))
-        .withColumn("value", F.to_json(message))
-    )
+    doc_id, stamp = without_ending(F.col("filename")), iso_stamp(F.col("received_at"))
+    return saved(items).select("*", doc_id.alias("doc_id"), stamp.alias("stamp"), message())

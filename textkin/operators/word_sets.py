@@ -3,23 +3,35 @@
 The classic way to search these sets is a few hash tables of one MinHash each. On prose that puts
 every two texts with one common word in reach of each other, so the candidates are a fixed share of
 all pairs. Here each table is replaced by enough bands of several hashes to find every pair above
-the bound at least as often, while unrelated texts almost never meet.
+the bound at least as often, while unrelated texts almost never meet. The settings alone fix the
+bands, so whether two texts are paired never depends on what other rows there are.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textkin.functions.minhash import fast_band_keys
 from textkin.functions.text import content_words, whitespace_tokens
-from textkin.operators import matching, skew
-from textkin.operators.sets import SetIndex, expand_across, expand_links, set_rows
+from textkin.operators import skew
+from textkin.operators.sets import (
+    LINK,
+    SetIndex,
+    expand_across,
+    expand_links,
+    score_links,
+    score_links_across,
+    set_rows,
+)
+from textkin.session import side_by_side
 from textkin.settings import WordSetSettings
 from textkin.storage import checkpoint
 
-# Raw tokens include stop words, so even unrelated texts have a few in common.
-DISTANCE_JOIN = WordSetSettings(above=0.4, tables=3, background=0.03)
+DISTANCE_JOIN = WordSetSettings(above=0.4, tables=3)
+
+# The most sets of one document that may meet each other in a bucket, only to be passed over.
+MAX_IDLE_MATES = 32
 
 _MAX_ROWS = 5
 
@@ -35,32 +47,90 @@ def bands_needed(settings: WordSetSettings, rows: int) -> int:
     return math.ceil(settings.tables * ratio)
 
 
-def choose_banding(settings: WordSetSettings, texts: int) -> tuple[int, int]:
-    """The ``(bands, rows)`` with the least expected work for this many texts."""
+def advised_rows(settings: WordSetSettings, texts: int, background: float = 0.01) -> int:
+    """The ``rows`` with the least expected work for this many texts. No search applies it unasked.
+
+    ``background`` is the typical similarity of unrelated texts.
+    """
 
     def work_per_text(rows: int) -> float:
-        chance_meetings = texts / 2 * settings.background**rows
+        chance_meetings = texts / 2 * background**rows
         return bands_needed(settings, rows) * (1 + _CANDIDATE_COST * chance_meetings)
 
-    choices = range(2, _MAX_ROWS + 1) if settings.above > 0 else [1]
-    rows = settings.rows or min(choices, key=work_per_text)
-    return bands_needed(settings, rows), rows
+    return min(range(2, _MAX_ROWS + 1) if settings.above > 0 else [1], key=work_per_text)
 
 
-def _index(documents: DataFrame, tokens: Column, settings: WordSetSettings, texts: int) -> SetIndex:
-    """The non-empty token sets, with the bands that suit a search among so many ``texts``."""
+def _index(documents: DataFrame, tokens: Column) -> SetIndex:
+    """The non-empty token sets. Their band keys would outweigh them, and are not stored."""
     sets = set_rows(skew.spread(documents, "doc"), F.array_distinct(tokens)).drop("strings")
-    keys = fast_band_keys("elements", *choose_banding(settings, texts), settings.seed)
-    return SetIndex.build(sets.where("size > 0").withColumn("bands", keys))
+    return SetIndex.build(sets.where("size > 0"))
+
+
+def _postings(sets: DataFrame, settings: WordSetSettings, *columns: str) -> DataFrame:
+    """``set_id, band_key`` and the given columns, for every band of every distinct set."""
+    bands = bands_needed(settings, settings.rows)
+    keys = fast_band_keys("elements", bands, settings.rows, settings.seed)
+    return skew.spread(sets, "set_id").select("set_id", F.explode(keys).alias("band_key"), *columns)
 
 
 def _is_close(settings: WordSetSettings) -> Column:
     return F.col("similarity") > settings.above
 
 
-def _close_pairs(index: SetIndex, settings: WordSetSettings) -> DataFrame:
-    links = matching.scored_links(index).where(_is_close(settings))
-    return expand_links(links, index, "similarity")
+def _close_pairs(
+    index: SetIndex, settings: WordSetSettings, document: str | None = None
+) -> DataFrame:
+    """The close pairs, less most of those between parts that agree in the ``document`` column."""
+    owner = F.xxhash64("set_id")
+    is_shared = F.count("*") > 1
+    if document:
+        is_shared = F.min(document) != F.max(document)
+        owner = F.when(is_shared, owner).otherwise(F.xxhash64(F.min(document)))
+    facts = F.first("elements").alias("elements"), owner.alias("owner"), is_shared.alias("shared")
+    sets = checkpoint(index.rows.groupBy("set_id").agg(*facts))
+    postings = _postings(sets, settings, "owner")
+    mates = index.measure_during(lambda: _mates(postings, has_owners=bool(document)))
+    links = mates.where("owner1 != owner2").select(F.least(*LINK), F.greatest(*LINK)).toDF(*LINK)
+    close = score_links(links.distinct(), index).where(_is_close(settings))
+    copies = sets.where("shared").select("set_id", "set_id", F.lit(1.0))
+    return expand_links(close.select(*LINK, "similarity").union(copies), index, "similarity")
+
+
+def _mates(postings: DataFrame, has_owners: bool) -> DataFrame:
+    """The pairs of sets in each bucket that has more than one owner."""
+    buckets = checkpoint(
+        postings.groupBy("band_key")
+        .agg(F.count("*").alias("count"), (F.min("owner") != F.max("owner")).alias("is_shared"))
+        .where("is_shared")
+    )
+    postings, hot = side_by_side(
+        postings.sparkSession,
+        lambda: checkpoint(skew.having(postings, buckets.select("band_key"))),
+        lambda: skew.hot_among(buckets, "band_key", skew.TILE_ROWS),
+    )
+    if hot is None or not has_owners:
+        return skew.pairs_within(postings, "band_key", "set_id", hot)
+
+    # Each owner that crowds a bucket takes a turn at meeting all who come before it there.
+    seat = F.xxhash64("band_key", "owner").alias("seat")
+    bucket = Window.partitionBy("band_key")
+    seats = postings.groupBy("band_key", "owner").count().where(F.col("count") > MAX_IDLE_MATES)
+    seats = checkpoint(seats.withColumn("turn", F.row_number().over(bucket.orderBy("owner"))))
+    turns = seats.groupBy("band_key").agg(F.max("turn").alias("turns"))
+    small = skew.measure(seats).is_small
+    seated = postings.select("*", seat)
+    seated = skew.lookup(seated, seats.select(seat, "turn"), "seat", small=small)
+    seated = checkpoint(skew.lookup(seated, turns, "band_key", small=small).fillna(0))
+
+    def at_meeting(rows: DataFrame) -> DataFrame:
+        return rows.select("set_id", "owner", F.xxhash64("band_key", "turn").alias("meeting"))
+
+    others = seated.where("turn = 0").select("set_id", "owner", "band_key")
+    later_turns = F.explode(F.sequence(F.col("turn") + 1, "turns"))
+    waiting = seated.where("turn < turns").withColumn("turn", later_turns)
+    return skew.pairs_within(others, "band_key", "set_id", hot).unionByName(
+        skew.pairs_across(at_meeting(seated.where("turn > 0")), at_meeting(waiting), "meeting")
+    )
 
 
 def similar_pairs(documents: DataFrame, settings: WordSetSettings = WordSetSettings()) -> DataFrame:
@@ -68,8 +138,7 @@ def similar_pairs(documents: DataFrame, settings: WordSetSettings = WordSetSetti
 
     Scores are exact; a pair may be missed. Documents without words pair with nothing.
     """
-    index = _index(documents, content_words("text"), settings, documents.count())
-    return _close_pairs(index, settings)
+    return _close_pairs(_index(documents, content_words("text")), settings)
 
 
 def similar_parts(
@@ -79,22 +148,14 @@ def similar_parts(
 
     ``parts`` has ``doc_id``, ``text`` and the ``position`` column; of equal texts in one document
     only the first counts. Returns ``doc1, position1, doc2, position2, similarity`` with
-    ``doc1 < doc2``. One document may hold much of the input, all of it alike, so the parts of the
-    largest are not even compared with each other.
+    ``doc1 < doc2``. Any number of documents may hold many parts that are all alike: those are not
+    even compared with each other.
     """
     firsts = parts.groupBy("doc_id", "text").agg(F.min(position).alias("position"))
-    units = checkpoint(firsts.select(F.struct("doc_id", "position").alias("doc"), "text"))
-    sizes = units.groupBy("doc.doc_id").count()
-    texts, most, largest = sizes.selectExpr(
-        "coalesce(sum(count), 0)", "coalesce(max(count), 0)", "max_by(doc_id, count)"
-    ).first()
-    index = _index(units, content_words("text"), settings, texts)
-    if most > skew.TILE_ROWS and index.hot_buckets is not None:
-        pairs = matching.pairs_involving(index, F.col("doc.doc_id") != largest, _is_close(settings))
-    else:
-        pairs = _close_pairs(index, settings)
+    units = firsts.select(F.struct("doc_id", "position").alias("doc"), "text")
     return (
-        pairs.where("doc1.doc_id != doc2.doc_id")
+        _close_pairs(_index(units, content_words("text")), settings, "doc.doc_id")
+        .where("doc1.doc_id != doc2.doc_id")
         .select("doc1.*", "doc2.*", "similarity")
         .toDF("doc1", "position1", "doc2", "position2", "similarity")
     )
@@ -104,7 +165,7 @@ def distance_self_join(
     documents: DataFrame, settings: WordSetSettings = DISTANCE_JOIN
 ) -> DataFrame:
     """``doc1, doc2, distance`` on raw white-space tokens, with self-pairs and both directions."""
-    index = _index(documents, whitespace_tokens(F.col("text")), settings, documents.count())
+    index = _index(documents, whitespace_tokens(F.col("text")))
     others = _close_pairs(index, settings).selectExpr(
         "stack(2, doc1, doc2, doc2, doc1) AS (doc1, doc2)", "1 - similarity AS distance"
     )
@@ -115,8 +176,9 @@ def distance_join(
     left: DataFrame, right: DataFrame, settings: WordSetSettings = DISTANCE_JOIN
 ) -> DataFrame:
     """``doc1`` of ``left``, ``doc2`` of ``right`` and their ``distance`` on white-space tokens."""
-    tokens, texts = whitespace_tokens(F.col("text")), min(left.count(), right.count())
-    first, second = (_index(side, tokens, settings, texts) for side in (left, right))
-    close = matching.scored_links_across(first, second).where(_is_close(settings))
-    close = close.withColumn("distance", 1 - F.col("similarity"))
+    first, second = (_index(side, whitespace_tokens(F.col("text"))) for side in (left, right))
+    postings = (_postings(index.sets("elements"), settings) for index in (first, second))
+    mates = second.measure_during(lambda: skew.pairs_across(*postings, "band_key"))
+    scored = score_links_across(mates.select(*LINK).distinct(), first, second)
+    close = scored.where(_is_close(settings)).withColumn("distance", 1 - F.col("similarity"))
     return expand_across(close, first, second, "distance")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textkin.jobs import folder_runs, ingestion
+from textkin.jobs.store_run import publish_matches
 from textkin.operators import revisions, uploads
 from textkin.plans import inputs
 from textkin.sources.folder import audit, load_lines, load_texts
@@ -50,11 +51,14 @@ def folder_import_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_pairs_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Index the store, import the input folder, and report which matches that changes."""
+    """Match the store, import the input folder, refresh the matches and report what changed."""
     store = inputs.corpus_store(spark, folder)
     index = PairIndex(spark, scratch_folder(spark, "pairs"))
-    index.follow(store)
-    return ingestion.refresh_pairs(_files(spark, folder), store, index)
+    output = scratch_folder(spark, "results")
+    publish_matches(store, index, output)
+    changes = ingestion.refresh_pairs(_files(spark, folder), store, index)
+    publish_matches(store, index, output)
+    return changes
 
 
 def _ingested(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,9 +175,12 @@ LATEST_UPLOADS = f"""
            count(*) AS uploads
     FROM ({SAVED_UPLOADS}) GROUP BY filename"""
 
-PARSED_MESSAGES = rf"""
+
+def parsed_messages(records: str) -> str:
+    """The status, id and text of ``msg_offset, sent_at, value`` records."""
+    return rf"""
     WITH records AS (
-        SELECT DISTINCT msg_offset, sent_at, try(decode(value)) AS raw FROM doc_messages),
+        SELECT DISTINCT msg_offset, sent_at, try(decode(value)) AS raw FROM {records}),
     bodies AS (SELECT *, {_strict_object("raw")} AS body FROM records),
     members AS (
         SELECT *, {_member("body", "text")} AS sent_text, {_member("body", "doc_id")} AS sent_id
@@ -190,11 +193,19 @@ PARSED_MESSAGES = rf"""
                 ELSE {_string("sent_id")} END AS doc_id
     FROM members"""
 
-ACCEPTED_MESSAGES = f"""
+
+def accepted_messages(records: str) -> str:
+    """The records that are worth saving, stripped and named."""
+    return f"""
     SELECT msg_offset, sent_at, id AS doc_id, id || '.txt' AS filename, body AS text, id_generated
     FROM (
         SELECT *, {stripped("text")} AS body, coalesce(doc_id, '') = '' AS id_generated,
                if(id_generated, concat_ws('_', 'doc', {name_stamp("sent_at")}, msg_offset), doc_id)
                AS id
-        FROM ({PARSED_MESSAGES}))
+        FROM ({parsed_messages(records)}))
     WHERE body != ''"""
+
+
+PARSED_MESSAGES = parsed_messages("doc_messages")
+
+ACCEPTED_MESSAGES = accepted_messages("doc_messages")

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from textkin.plans import inputs
 from textkin.sources.tables import read_table
+from textkin.sources.topics import open_topic
 from textkin.storage import scratch_folder
-from textkin.streaming import batch_pairs, corpus_pairs, intake
+from textkin.streaming import batch_pairs, corpus_pairs, intake, shared_store
 from textkin.streaming.consumer import Consumer
-from textkin.streaming.replay import by_day, in_portions, replay, replay_live
+from textkin.streaming.replay import (
+    by_day,
+    in_portions,
+    repeats_later,
+    replay,
+    replay_live,
+    replay_together,
+)
 
 
 def _workspace(spark: SparkSession) -> str:
@@ -16,9 +24,13 @@ def _workspace(spark: SparkSession) -> str:
 
 
 def _replay_log(folder: str, consumer: Consumer) -> DataFrame:
-    """Feed the recorded messages in three stretches of the log, with a restart after each."""
+    """Feed the recorded messages in three stretches of the log, with a restart after each.
+
+    Redeliveries come a stretch later than their message, and so after a restart.
+    """
     records = read_table(consumer.spark, folder, "doc_messages")
-    return replay(records, in_portions(records, F.col("msg_offset")), consumer)
+    stretch = in_portions(records, F.col("msg_offset"), portions=3)
+    return replay(records, repeats_later(stretch, "msg_offset", last=2), consumer)
 
 
 def _replay_days(folder: str, consumer: Consumer) -> DataFrame:
@@ -26,6 +38,18 @@ def _replay_days(folder: str, consumer: Consumer) -> DataFrame:
     return replay(read_table(consumer.spark, folder, "doc_messages"), by_day("sent_at"), consumer)
 
 
+def _replay_writers(folder: str, consumer: shared_store.SharedStore) -> DataFrame:
+    """Start from the corpus and feed files, uploads and deliveries one UTC date at a time."""
+    consumer.store.seed(inputs.corpus(consumer.spark, folder))
+    times = {
+        "raw_files": "modified_at",
+        "upload_requests": "received_at",
+        "topic_deliveries": "arrived_at",
+    }
+    tables = [(read_table(consumer.spark, folder, name), by_day(at)) for name, at in times.items()]
+    return replay_together(tables, shared_store.all_writes, consumer)
+
+
 def stream_documents_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable message exactly once, recorded across stops and restarts."""
     return _replay_log(folder, intake.DocumentRecorder(spark, _workspace(spark)))
@@ -64,8 +88,8 @@ def stream_pair_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each message and stored document of another name that it matches."""
-    consumer = corpus_pairs.DuplicateAlerts(spark, _workspace(spark), inputs.corpus(spark, folder))
-    return _replay_log(folder, consumer)
+    stored = inputs.corpus_index(spark, folder)
+    return _replay_log(folder, corpus_pairs.DuplicateAlerts(spark, _workspace(spark), stored))
 
 
 def stream_microbatch_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,15 +103,27 @@ def stream_latest_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_live_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """All pairs that a consumer on a two-second clock publishes while the messages arrive.
+    """All pairs that a consumer on a two-second clock publishes while it follows a topic.
 
-    The recorded log stands in for the broker. On a real one, start the same consumer on
-    ``KafkaTopic(servers).follow(spark)``.
+    It subscribes to a folder topic at the latest offset, and the recorded messages are then
+    published there a day at a time. The offsets are the topic's. On a broker, start the same
+    consumer on ``KafkaTopic(servers).follow(spark)``.
     """
     records = read_table(spark, folder, "doc_messages")
     consumer = batch_pairs.LatestResults(spark, _workspace(spark))
-    replay_live(records, in_portions(records, F.col("msg_offset")), consumer, every="2 seconds")
-    return consumer.pairs.read()
+    topic = open_topic(scratch_folder(spark, "topic"), "latest", consumer.folder)
+    replay_live(records, by_day("sent_at"), topic, consumer, every="2 seconds")
+    return consumer.pairs.read().drop("batch_date")
+
+
+def stream_shared_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The store that files, uploads and topic messages share, with each text's writer and time."""
+    return _replay_writers(folder, shared_store.SharedStore(spark, _workspace(spark)))
+
+
+def store_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's figures for that store and its near copies, after each day with a write."""
+    return _replay_writers(folder, shared_store.StoreDashboard(spark, _workspace(spark)))
 
 
 def stream_folder_pairs(spark: SparkSession, folder: str) -> DataFrame:

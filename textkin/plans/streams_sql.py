@@ -4,7 +4,10 @@ from textkin.plans.ingestion_sql import FOLDER_NEAR_DUPLICATES_JOB
 from textkin.plans.inputs_sql import (
     ACCEPTED_MESSAGES,
     LATEST_UPLOADS,
+    LOADED_FILES,
     PARSED_MESSAGES,
+    SAVED_UPLOADS,
+    accepted_messages,
     search,
     stripped,
 )
@@ -19,6 +22,31 @@ _VERSIONS = f"""
              'day': make_timestamp(epoch_us(sent_at))::DATE}}, text
     FROM ({ACCEPTED_MESSAGES})"""
 
+_FIRST_ARRIVALS = """(
+    SELECT partition_no || '_' || record_offset AS msg_offset, min(arrived_at) AS sent_at,
+           first(value ORDER BY arrived_at) AS value
+    FROM topic_deliveries GROUP BY 1)"""
+
+# Every write to the shared store, with a list that puts the writes of a name in order.
+_WRITES = f"""
+    SELECT filename, text, NULL AS writer, NULL::TIMESTAMPTZ AS written_at, []::BIGINT[] AS place
+    FROM corpus_docs
+    UNION ALL
+    SELECT filename, text, 'folder', modified_at, [epoch_us(modified_at), 0]
+    FROM ({LOADED_FILES}) JOIN raw_files ON path = filename
+    UNION ALL
+    SELECT filename, text, 'upload', received_at, [epoch_us(received_at), 1, request_id, item_no]
+    FROM ({SAVED_UPLOADS})
+    UNION ALL
+    SELECT filename, text, 'message', sent_at,
+           [epoch_us(sent_at), 2] || string_split(msg_offset, '_')::BIGINT[]
+    FROM ({accepted_messages(_FIRST_ARRIVALS)})"""
+
+_DATED_WRITES = f"""
+    SELECT {{'filename': filename, 'place': place,
+             'day': make_timestamp(epoch_us(written_at))::DATE}}, text
+    FROM ({_WRITES})"""
+
 STREAM_DOCUMENTS_RESUME = f"""
     SELECT msg_offset, sent_at, doc_id, text FROM ({PARSED_MESSAGES}) WHERE status = 'ok'"""
 
@@ -82,3 +110,24 @@ STREAM_FOLDER_PAIRS = f"""
     JOIN raw_files a ON a.path = doc1 JOIN raw_files b ON b.path = doc2"""
 
 STREAM_UPLOADS_TO_PAIRS = f"{search(LATEST_UPLOADS)} SELECT * FROM matches"
+
+STREAM_SHARED_STORE = f"""
+    SELECT filename, text, writer, written_at FROM ({_WRITES})
+    QUALIFY row_number() OVER (PARTITION BY filename ORDER BY place DESC) = 1"""
+
+STORE_DASHBOARD_JOB = f"""{search(_DATED_WRITES)},
+    days AS (SELECT DISTINCT doc.day AS refresh_date FROM sets WHERE doc.day IS NOT NULL),
+    stores AS MATERIALIZED (
+        SELECT refresh_date, max(doc) AS doc FROM days, sets
+        WHERE coalesce(doc.day <= refresh_date, true) GROUP BY 1, doc.filename),
+    standing AS (
+        SELECT a.refresh_date, count(*) AS pairs, avg(similarity) AS mean, max(similarity) AS best,
+               len(list_distinct(list(doc1.filename) || list(doc2.filename))) AS connected
+        FROM matches JOIN stores a ON a.doc = doc1
+        JOIN stores b ON b.doc = doc2 AND a.refresh_date = b.refresh_date GROUP BY 1)
+    SELECT refresh_date, total_docs, coalesce(pairs, 0) AS total_pairs,
+           printf('%.4f', coalesce(mean, 0))::DOUBLE AS avg_similarity,
+           printf('%.4f', coalesce(best, 0))::DOUBLE AS max_similarity,
+           coalesce(connected, 0) AS connected_docs
+    FROM (SELECT refresh_date, count(*) AS total_docs FROM stores GROUP BY 1)
+    LEFT JOIN standing USING (refresh_date)"""

@@ -74,22 +74,18 @@ class WordSetSettings:
         tables: Recall to guarantee: a pair of similarity ``s`` is found at least as often as by
             this many single-hash tables, that is, with probability ``1 - (1 - s) ** tables``.
         seed: Seed of the hash functions.
-        rows: Hashes per band. ``None`` chooses by the size of the input and ``background``.
-        background: The typical similarity of unrelated texts. It steers the cost, not the recall.
+        rows: Hashes per band. More take more bands for the same recall, but let fewer unrelated
+            texts meet. The default suits up to a few million texts; see ``advised_rows``.
     """
 
     above: float = 0.2
     tables: int = 5
     seed: int = 42
-    rows: int | None = None
-    background: float = 0.01
+    rows: int = 3
 
     def __post_init__(self) -> None:
-        require_positive(tables=self.tables)
-        require_score("background", self.background)
-        if self.rows is not None:
-            require_positive(rows=self.rows)
+        require_positive(tables=self.tables, rows=self.rows)
         if not 0.0 <= self.above < 1.0:
             raise ValueError(f"above must be at least 0 and below 1, got {self.above!r}")
-        if self.above == 0.0 and self.rows not in (None, 1):
+        if self.above == 0.0 and self.rows != 1:
             raise ValueError("with above=0 only bands of one row keep the promised recall")

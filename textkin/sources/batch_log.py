@@ -1,11 +1,14 @@
 """A Parquet table that grows by one folder per named batch.
 
-A batch counts once its marker exists, and a name is written only once. So a job or a stream that
-stops at any point and repeats its last batch neither loses nor doubles rows, and readers never see
-half a batch. There is one writer at a time.
+A batch counts once its marker exists, and a recent name is written only once. So a job or a stream
+that stops at any point and repeats its last batch neither loses nor doubles rows, and readers never
+see half a batch. Old markers move to an archive that writers do not list. There is one writer at a
+time.
 """
 
 import re
+from collections.abc import Iterator
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +16,16 @@ from pyspark.sql import functions as F
 
 from textkin import storage
 
+# The markers that are kept at hand, and the batches per folder of the archive.
+RECENT_MARKERS = 256
+
 _SNAPSHOT = "snapshot"
 
 
 class Batch(NamedTuple):
     """A written batch: its place in the log and the name that its writer gave it.
 
-    A snapshot has the number of the last batch that it covers.
+    A snapshot has the number of the last batch that it covers, and that of the first in its name.
     """
 
     number: int
@@ -29,6 +35,18 @@ class Batch(NamedTuple):
     def folder(self) -> str:
         return f"{self.number:09d}-{self.name}"
 
+    @property
+    def is_snapshot(self) -> bool:
+        return self.name.partition(".")[0] == _SNAPSHOT
+
+    @property
+    def first(self) -> int:
+        return int(self.name.partition(".")[2] or 0) if self.is_snapshot else self.number
+
+    @property
+    def order(self) -> tuple:
+        return self.number, self.is_snapshot, -self.first
+
 
 class BatchLog:
     """Rows of one schema, each with the ``batch_no`` that it was written in."""
@@ -40,38 +58,73 @@ class BatchLog:
         self._markers = f"{path}/_written"
 
     def names(self) -> list[str]:
-        """The names of all appended batches, oldest first."""
-        return [batch.name for batch in self._written() if batch.name != _SNAPSHOT]
+        """The names of the recently appended batches, oldest first."""
+        return [batch.name for batch in self._listed(self._markers) if not batch.is_snapshot]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a batch unless one of that name exists, and return it as stored."""
+        """Write a batch unless a recent one has that name, and return it as stored."""
         if name == _SNAPSHOT or not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"{name!r} cannot name a batch")
-        names = self.names()
-        if name not in names:
-            self._write(Batch(len(names), name), rows)
-        return self.batch(name)
-
-    def snapshot(self, rows: DataFrame) -> None:
-        """Write rows that stand in for all batches so far. Readers then skip the older folders."""
-        written = self._written()
-        if written and written[-1].name != _SNAPSHOT:
-            self._write(Batch(written[-1].number, _SNAPSHOT), rows)
+        recent = self._listed(self._markers)
+        if written := [batch for batch in recent if batch.name == name]:
+            return self.read(written)
+        batch = Batch(recent[-1].number + 1 if recent else 0, name)
+        self._write(batch, rows)
+        for old in recent[:-RECENT_MARKERS]:
+            archive = self._archive(old.number // RECENT_MARKERS)
+            storage.make_folder(self.spark, archive)
+            storage.move(self.spark, f"{self._markers}/{old.folder}", f"{archive}/{old.folder}")
+        return self.read([batch])
+
+    def snapshot(self, rows: DataFrame, batches: list[Batch] | None = None) -> None:
+        """Write rows that stand in for the newest live ``batches``, by default for all of them.
+
+        Readers then skip the folders of those.
+        """
+        batches = self.live() if batches is None else batches
+        if len(batches) > 1:
+            self._write(Batch(batches[-1].number, f"{_SNAPSHOT}.{batches[0].first}"), rows)
+
+    def worth_folding(self, beyond: int) -> list[Batch]:
+        """If more than ``beyond`` batches are live, the newest that should become one snapshot.
+
+        A batch is left alone while it outweighs all later ones together. So a row is rewritten
+        only a logarithmic number of times, and a small change never rewrites a large table.
+        """
+        live = self.live()
+        if len(live) <= max(beyond, 1):
+            return []
+        sizes = [storage.size_of(self.spark, f"{self.path}/{batch.folder}") for batch in live]
+        first = 0
+        while first < len(live) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        return live[first:]
 
     def batch(self, name: str) -> DataFrame:
-        """The rows of one batch."""
-        return self.read([batch for batch in self._written() if batch.name == name])
+        """The rows of one recent batch."""
+        return self.read([batch for batch in self._listed(self._markers) if batch.name == name])
+
+    def history(self) -> Iterator[Batch]:
+        """All batches and snapshots, newest first. The archive is listed only as far as is read."""
+        recent = self._listed(self._markers)
+        yield from reversed(recent)
+        for shelf in range(recent[0].number // RECENT_MARKERS, -1, -1) if recent else ():
+            older = self._listed(self._archive(shelf))
+            yield from (batch for batch in reversed(older) if batch.order < recent[0].order)
 
     def live(self, before: str | None = None) -> list[Batch]:
-        """The latest snapshot and the batches after it, now or just ``before`` a named batch."""
+        """What no snapshot stands in for, oldest first, now or just ``before`` a recent batch."""
+        history = self.history()
+        if before is not None and before in self.names():
+            history = dropwhile(lambda batch: batch.name != before, history)
+            next(history)
         live: list[Batch] = []
-        for batch in self._written():
-            if batch.name == before:
-                break
-            if batch.name == _SNAPSHOT:
-                live.clear()
-            live.append(batch)
-        return live
+        for batch in history:
+            if not live or batch.number < live[-1].first:
+                live.append(batch)
+                if batch.first == 0:
+                    break
+        return live[::-1]
 
     def read(self, batches: list[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, by default of the live ones."""
@@ -81,19 +134,22 @@ class BatchLog:
         folders = [f"{self.path}/{batch.folder}" for batch in batches]
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _written(self) -> list[Batch]:
-        markers = (name.split("-", 1) for name in storage.child_names(self.spark, self._markers))
-        batches = [Batch(int(number), name) for number, name in markers]
-        return sorted(batches, key=lambda batch: (batch.number, batch.name == _SNAPSHOT))
+    def latest(self, key: str, batches: list[Batch] | None = None) -> DataFrame:
+        """Like ``read``, but for each key only the row that was written last."""
+        batches = self.live() if batches is None else batches
+        later = self.read(batches[1:]).selectExpr(f"{key} AS written_key", "batch_no AS written_in")
+        replaced = (F.col(key) == F.col("written_key")) & (F.col("batch_no") < F.col("written_in"))
+        return self.read(batches).join(later, replaced, "left_anti")
+
+    def _archive(self, shelf: int) -> str:
+        return f"{self.path}/_archived/{shelf}"
+
+    def _listed(self, folder: str) -> list[Batch]:
+        markers = (name.split("-", 1) for name in storage.child_names(self.spark, folder))
+        batches = (Batch(int(number), name) for number, name in markers)
+        return sorted(batches, key=lambda batch: batch.order)
 
     def _write(self, batch: Batch, rows: DataFrame) -> None:
         numbered = rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
         storage.overwrite(numbered, f"{self.path}/{batch.folder}", "parquet")
         storage.make_folder(self.spark, f"{self._markers}/{batch.folder}")
-
-
-def unless_rewritten(rows: DataFrame, key: str, writes: DataFrame) -> DataFrame:
-    """The rows whose key has no later entry in ``writes``, a table of keys and batch numbers."""
-    later = writes.toDF("written_key", "written_in")
-    replaced = (F.col(key) == F.col("written_key")) & (F.col("batch_no") < F.col("written_in"))
-    return rows.join(later, replaced, "left_anti")

@@ -1,6 +1,9 @@
 """A folder of text files, given as a real folder or as ``path, modified_at, content`` rows."""
 
+import os
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,6 +17,7 @@ from textkin.functions.text import decode_leniently, unify_line_breaks
 from textkin.operators.documents import first_by_name
 from textkin.sources.tables import SCHEMAS
 
+_NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 
 # Opening a file is taken to cost as much as reading this many bytes.
@@ -28,29 +32,33 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
-def _is_nameable_file(entry: arrow_fs.FileInfo) -> bool:
-    try:
-        return entry.is_file and bool(entry.base_name)
-    except UnicodeDecodeError:
-        return False
+def _entries(uri: str) -> Iterator[tuple[str, int, int]]:
+    """Name, time in microseconds and size of the files in a folder whose names are UTF-8."""
+    files, root = arrow_fs.FileSystem.from_uri(uri)
+    if not isinstance(files, arrow_fs.LocalFileSystem):
+        for entry in files.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True)):
+            with suppress(UnicodeError):
+                if entry.is_file:
+                    yield entry.base_name, entry.mtime_ns // 1000, entry.size
+    elif os.path.isdir(root):
+        # Unlike Arrow's listing, this one never holds the whole folder in memory.
+        for entry in os.scandir(os.fsencode(root)):
+            with suppress(UnicodeError, FileNotFoundError):
+                if entry.is_file():
+                    status = entry.stat()
+                    yield entry.name.decode(), status.st_mtime_ns // 1000, status.st_size
 
 
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """``path, modified_at, size`` for the files directly in a folder whose names are UTF-8."""
+    """``path, modified_at, size`` for the files directly in a folder."""
+    types = {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
 
-    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = arrow_fs.FileSystem.from_uri(uri)
-        entries = files.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True))
-        entries = list(filter(_is_nameable_file, entries))
-        columns = {
-            "path": pa.array([entry.base_name for entry in entries], pa.string()),
-            "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
-            "size": pa.array([entry.size for entry in entries], pa.int64()),
-        }
-        yield from pa.table(columns).to_batches(10_000)
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in batched(_entries(uri), _NAMES_PER_BATCH):
+            yield pa.record_batch(dict(zip(types, zip(*entries))), schema=pa.schema(types))
 
     start = spark.range(1, numPartitions=1)
-    return start.mapInArrow(list_folder, "path string, modified_at timestamp, size long")
+    return start.mapInArrow(list_names, "path string, modified_at timestamp, size long")
 
 
 def _read_contents(listing: DataFrame, uri: str) -> DataFrame:
@@ -83,29 +91,20 @@ def read_folder(spark: SparkSession, folder: str, limit: int | None = None) -> D
     are listed first and then dealt out to tasks that read the bytes. The rows are kept as a table,
     so each file is opened once however many steps use it.
     """
-    uri = _arrow_uri(spark, folder)
-    listing = text_files(storage.checkpoint(_list_files(spark, uri)), limit)
-    work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // storage.BYTES_PER_TASK)
-    files = _read_contents(listing.repartition(tasks, "path"), uri)
-    return storage.write_table(files, storage.scratch_folder(spark, "files"))
+    return storage.stored(read_listed(list_folder(spark, folder, limit), folder))
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of ``path, modified_at, content`` for the ``.txt`` files that arrive in a folder.
+def list_folder(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+    """``path, modified_at, size`` for the files that ``read_folder`` would read right now."""
+    return text_files(storage.checkpoint(_list_files(spark, _arrow_uri(spark, folder))), limit)
 
-    This is Spark's file source, so empty files and names that start with ``_`` or ``.`` go unseen.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(folder, pathGlobFilter="*" + ENDING)
-    )
-    return files.select(
-        F.substring_index("path", "/", -1).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+
+def read_listed(listing: DataFrame, folder: str) -> DataFrame:
+    """``path, modified_at, content`` for some of the rows of ``list_folder``."""
+    spark = listing.sparkSession
+    work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // storage.BYTES_PER_TASK)
+    return _read_contents(listing.repartition(tasks, "path"), _arrow_uri(spark, folder))
 
 
 def _is_text_file() -> Column:

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from textkin import storage
 from textkin.functions.formats import parse_score
+from textkin.sources.batch_log import BatchLog
 from textkin.sources.tables import SCHEMAS
 
 PAIRS_FILE = "pairs.csv"
 
+ROWS_PER_PART = 1_000_000
+
+# The size from which it pays to find out whether many tasks can read one file.
+SPLIT_BYTES = 16 * 1024 * 1024
+
 # Quoting as in RFC 4180, with names kept exactly as they are.
 _DIALECT = {
     "header": True,
@@ -20,7 +26,8 @@ _DIALECT = {
 
 def write_pairs(pairs: DataFrame, path: str) -> None:
     """Overwrite the result file. Sorted pairs stay in order when the parts are read by name."""
-    storage.overwrite(pairs.select("doc1", "doc2", "similarity"), path, "csv", **_DIALECT)
+    cells = pairs.select("doc1", "doc2", "similarity")
+    storage.overwrite(cells, path, "csv", maxRecordsPerFile=ROWS_PER_PART, **_DIALECT)
 
 
 def typed_pairs(cells: DataFrame) -> DataFrame:
@@ -34,4 +41,21 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     schema = SCHEMAS["saved_pairs"]
     if not storage.exists(spark, path):
         return typed_pairs(storage.empty_table(spark, schema))
-    return typed_pairs(spark.read.csv(path, schema, multiLine=True, **_DIALECT))
+    is_split = storage.size_of(spark, path) > SPLIT_BYTES and _has_one_line_per_row(spark, path)
+    return typed_pairs(spark.read.csv(path, schema, multiLine=not is_split, **_DIALECT))
+
+
+def _has_one_line_per_row(spark: SparkSession, path: str) -> bool:
+    """Whether a file can be cut at any line: a line break in a name leaves a quote open."""
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def open_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_pairs``, for any table of pairs that a job writes: CSV, Parquet or batches."""
+    log = BatchLog(spark, path, "doc1 string, doc2 string, similarity double")
+    if log.names():
+        return log.read().drop("batch_no")
+    if any(name.endswith(".parquet") for name in storage.child_names(spark, path)):
+        names = (F.col(name).cast("string") for name in ("doc1", "doc2"))
+        return spark.read.parquet(path).select(*names, "similarity")
+    return read_pairs(spark, path)

@@ -1,29 +1,46 @@
-"""Stored signatures and scored pairs that follow a changing corpus.
+"""Stored signatures and scored links that follow a changing corpus.
 
-Whether two documents match depends on those two alone. So an update signs only the documents that
-changed and scores only their candidates, and the result equals a fresh run on the whole corpus. A
-stored pair lapses as soon as either of its documents is written again.
+Whether two sets match depends on those two alone, so a link between them never goes stale; it
+counts while both have documents. An update signs only the documents that changed and links only
+their sets, and the result equals a fresh run on the whole corpus. Copies share a set and need no
+link at all: pairs of documents are listed only when they are asked for.
 """
 
 import json
 from dataclasses import asdict
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin import storage
-from textkin.operators import banding, matching
-from textkin.operators.lookalikes import merge_lookalikes
-from textkin.operators.sets import SetIndex, as_documents, expand_links
+from textkin.operators import banding, matching, skew
+from textkin.operators.sets import (
+    LINK,
+    SetIndex,
+    as_documents,
+    document_pairs,
+    expand_across,
+    expand_links,
+)
+from textkin.session import side_by_side
 from textkin.settings import MatchSettings
-from textkin.sources.batch_log import Batch, BatchLog, unless_rewritten
+from textkin.sources.batch_log import BatchLog
 from textkin.sources.store import DocumentStore
 
-_PAIR = ["doc1", "doc2"]
+_SELF_LINK = ["set_id AS set_id1", "set_id AS set_id2", "1D AS similarity"]
+
+
+class Results(NamedTuple):
+    """The matches ``doc1 < doc2, similarity``, and ``documents, buckets, candidates, matches``."""
+
+    pairs: DataFrame
+    counts: DataFrame
 
 
 class PairIndex:
-    """Two tables that are written batch for batch: signed documents and scored candidates."""
+    """Two tables that are written batch for batch: signed documents and links between sets."""
 
     def __init__(
         self,
@@ -40,14 +57,15 @@ class PairIndex:
             f"doc {id_type}, set_id binary, size long, elements array<long>, "
             f"bands array<{key_type}>",
         )
-        self.scores = BatchLog(
-            spark, f"{path}/scores", f"doc1 {id_type}, doc2 {id_type}, similarity double"
+        self.links = BatchLog(
+            spark, f"{path}/links", "set_id1 binary, set_id2 binary, similarity double"
         )
         self._pin_settings(spark, f"{path}/settings.json")
 
     def _pin_settings(self, spark: SparkSession, path: str) -> None:
         """Refuse settings whose signatures would not compare with the stored ones."""
         signing = {key: value for key, value in asdict(self.settings).items() if key != "threshold"}
+        signing["layout"] = "links"
         if not self.signatures.names():
             storage.write_note(spark, path, json.dumps(signing))
         elif (pinned := json.loads(storage.read_note(spark, path))) != signing:
@@ -56,87 +74,117 @@ class PairIndex:
     def update(self, name: str, documents: DataFrame) -> None:
         """Add or replace ``doc, text`` documents as a named batch. Repeating it changes nothing."""
         if unfinished := self._unfinished():
-            self._score(unfinished)
-        if name in self.scores.names():
-            return
-        self.signatures.append(name, banding.sign(documents, self.settings))
-        self._score(name)
+            self._link(unfinished)
+        if name not in self.links.names():
+            signed = banding.sign(documents, self.settings)
+            self.signatures.append(name, signed.sortWithinPartitions("set_id"))
+            self._link(name)
 
     def follow(self, store: DocumentStore) -> None:
         """Take in every batch of the store that the index has not seen, oldest first."""
-        finished = set(self.scores.names())
-        for name in store.log.names():
-            if name not in finished:
-                self.update(name, as_documents(store.log.batch(name), "filename"))
+        finished = set(self.links.names())
+        unseen = takewhile(lambda batch: batch.name not in finished, store.log.history())
+        for batch in reversed([batch for batch in unseen if not batch.is_snapshot]):
+            self.update(batch.name, as_documents(store.log.read([batch]), "filename"))
 
-    def _score(self, name: str) -> None:
-        """Write the candidates that the documents of the latest signed batch take part in."""
+    def _link(self, name: str) -> None:
+        """Write the links from the sets of the latest signed batch to all current sets."""
         fresh = SetIndex(banding.matchable(self.signatures.batch(name), self.settings))
-        *older, latest = self.signatures.live()
-        if older:
-            stored = banding.matchable(self.signatures.read(older), self.settings)
-            rewrites = self._rewrites([*older, latest])
-            nearby = unless_rewritten(banding.within_reach(stored, fresh), "doc", rewrites)
-            index = SetIndex(storage.checkpoint(fresh.rows.unionByName(nearby)))
-            candidates = matching.pairs_involving(index, F.col("batch_no") == latest.number)
+        if len(self.signatures.names()) == 1:
+            links = matching.scored_links(fresh).where("set_id1 != set_id2")
         else:
-            index = merge_lookalikes(fresh)
-            candidates = expand_links(matching.scored_links(index), index, "similarity")
-        self.scores.append(name, candidates)
-
-    def _rewrites(self, batches: list[Batch]) -> DataFrame:
-        return self.signatures.read(batches[1:]).select("doc", "batch_no")
+            nearby = banding.within_reach(self._rows(), fresh).dropDuplicates(["set_id"])
+            links = matching.links_involving(fresh, SetIndex.build(nearby))
+        self.links.append(name, links.select(*LINK, "similarity"))
 
     def _unfinished(self) -> str | None:
-        """The batch that a stopped update had signed but not yet scored, if there is one."""
-        return next(iter(set(self.signatures.names()) - set(self.scores.names())), None)
+        """The batch that a stopped update had signed but not yet linked, if there is one."""
+        signed = self.signatures.names()[-1:]
+        return signed[0] if signed != self.links.names()[-1:] else None
+
+    def _rows(self, before: str | None = None) -> DataFrame:
+        rows = self.signatures.latest("doc", self.signatures.live(before))
+        return banding.matchable(rows, self.settings)
+
+    def _matches(self, links: DataFrame) -> DataFrame:
+        return links.where(F.col("similarity") >= self.settings.threshold)
 
     def index(self) -> SetIndex:
         """The signed index of the current documents."""
-        batches = self.signatures.live(self._unfinished())
-        current = unless_rewritten(self.signatures.read(batches), "doc", self._rewrites(batches))
-        return SetIndex(banding.matchable(current, self.settings))
-
-    def candidates(self, before: str | None = None) -> DataFrame:
-        """``doc1 < doc2, similarity`` for all candidates, now or just ``before`` a named batch."""
-        rows = self.scores.read(self.scores.live(before))
-        rewrites = self._rewrites(self.signatures.live(before or self._unfinished()))
-        for side in _PAIR:
-            rows = unless_rewritten(rows, side, rewrites)
-        return rows.drop("batch_no")
-
-    def _matches(self, candidates: DataFrame) -> DataFrame:
-        matches = candidates.where(F.col("similarity") >= self.settings.threshold)
-        return matches.select(*_PAIR, "similarity")
-
-    def pairs(self, before: str | None = None) -> DataFrame:
-        """``doc1 < doc2, similarity`` for the matches, now or just ``before`` a named batch."""
-        return self._matches(self.candidates(before))
-
-    def counts(self) -> DataFrame:
-        """One row: ``documents, buckets, candidates, matches``."""
-        candidates = self.candidates().withColumn("pairs", F.lit(1))
-        return matching.run_counts(self.index(), candidates, self.settings.threshold)
+        return SetIndex(self._rows(before=self._unfinished()))
+
+    def results(self) -> Results:
+        """The matches and the counts of the current documents, from one pass over the links."""
+        signed = self.index()
+        members = SetIndex.build(signed.members())
+        members.measure()
+        copies, small = members.sets(), members.size.is_small
+        between = self.links.read().drop("batch_no").distinct()
+        within = copies.where("copies > 1").selectExpr(*_SELF_LINK, "copies", "copies")
+        links = skew.lookup_both(between, copies, "set_id", "inner", small).union(within)
+        links = storage.checkpoint(links.withColumn("pairs", document_pairs()))
+        return Results(
+            expand_links(self._matches(links), members, "similarity"),
+            matching.run_counts(signed, links, self.settings.threshold),
+        )
 
     def changes(self, name: str) -> DataFrame:
-        """What a batch changed: ``doc1, doc2, change, old_similarity, new_similarity``."""
-        touched = self.signatures.batch(name).select("doc", F.lit(True))
-        lapsed = (
-            self.pairs(before=name)
-            .join(touched.toDF("doc1", "touched1"), "doc1", "left")
-            .join(touched.toDF("doc2", "touched2"), "doc2", "left")
-            .where(F.col("touched1") | F.col("touched2"))
-            .select(*_PAIR, F.col("similarity").alias("old_similarity"))
+        """What the latest batch changed: ``doc1, doc2, change, old_similarity, new_similarity``.
+
+        Only the pairs of documents that moved to another set are listed, as they were and as they
+        are now.
+        """
+        before = self._rows(before=name).select("doc", "set_id")
+        written = self.signatures.batch(name)
+        left = skew.having(before, written.select("doc"))
+        entered = banding.matchable(written, self.settings).select("doc", "set_id")
+        # A move of -1 is the version that a document had, and 1 the one that it has now.
+        moves = storage.checkpoint(
+            left.withColumn("move", F.lit(-1))
+            .union(entered.withColumn("move", F.lit(1)))
+            .groupBy("doc", "set_id")
+            .agg(F.sum("move").alias("move"))
+            .where("move != 0")
         )
-        found = self._matches(self.scores.batch(name)).toDF(*_PAIR, "new_similarity")
+        stayed = before.join(moves.select("doc"), "doc", "left_anti").withColumn("move", F.lit(0))
+        movers, everyone = (
+            SetIndex(rows.select(F.struct("doc", "move").alias("doc"), "set_id"))
+            for rows in (moves, moves.union(stayed))
+        )
+        side_by_side(before.sparkSession, movers.measure, everyone.measure)
+        links = self._matches(self.links.read()).selectExpr(
+            "stack(2, set_id1, set_id2, set_id2, set_id1) AS (set_id1, set_id2)", "similarity"
+        )
+        links = links.union(moves.selectExpr(*_SELF_LINK).distinct())
+
         old, new = F.col("old_similarity"), F.col("new_similarity")
         change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("rescored")
-        differing = lapsed.join(found, _PAIR, "full").where(~old.eqNullSafe(new))
-        return differing.select(*_PAIR, change.alias("change"), old, new)
-
-    def compact(self, beyond: int = 1) -> None:
-        """Drop lapsed rows from both tables, if they lie in more than ``beyond`` batches."""
-        if len(self.scores.live()) > beyond and self.scores.names() == self.signatures.names():
-            # Scores go first: until they are folded, the signature batches tell which have lapsed.
-            self.scores.snapshot(self.candidates())
-            self.signatures.snapshot(self.index().rows)
+        return (
+            expand_across(links, movers, everyone, "similarity")
+            .where("doc1.doc != doc2.doc")
+            .selectExpr(
+                "least(doc1.doc, doc2.doc) AS doc1",
+                "greatest(doc1.doc, doc2.doc) AS doc2",
+                "if(doc1.move + doc2.move < 0, similarity, NULL) AS was",
+                "if(doc1.move + doc2.move > 0, similarity, NULL) AS now",
+            )
+            .groupBy("doc1", "doc2")
+            .agg(F.max("was").alias("old_similarity"), F.max("now").alias("new_similarity"))
+            .where(~old.eqNullSafe(new))
+            .select("doc1", "doc2", change.alias("change"), old, new)
+        )
+
+    def tidy(self, beyond: int = 100) -> None:
+        """If a table lies in more than ``beyond`` batches, fold the small, new ones into one.
+
+        That drops their replaced documents, and their links to sets that have lost all documents.
+        """
+        if self._unfinished():
+            return
+        if batches := self.links.worth_folding(beyond):
+            links = self.links.read(batches).drop("batch_no").distinct()
+            sets = self._rows().select("set_id").distinct()
+            self.links.snapshot(skew.lookup_both(links, sets, "set_id", "inner"), batches)
+        if batches := self.signatures.worth_folding(beyond):
+            rows = self.signatures.latest("doc", batches)
+            self.signatures.snapshot(rows.sortWithinPartitions("set_id"), batches)

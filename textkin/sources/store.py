@@ -3,58 +3,83 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkin.sources.batch_log import BatchLog, unless_rewritten
+from textkin.operators import skew
+from textkin.sources.batch_log import BatchLog
 
-# A version is a list of numbers, compared from the left; the empty list is older than any other.
-_SCHEMA = "filename string, text string, version array<long>"
+# A version is a list of numbers, compared from the left, on some clock: a log's offsets, say, or
+# the time of day. A row has the newest version seen on every clock, and the clock of its text.
+_SCHEMA = "filename string, text string, clock string, versions map<string, array<long>>"
 
 
 class DocumentStore:
-    """Each change writes only the documents that it changes; ``compact`` folds them together."""
+    """A change writes only the documents that it changes, and never shuffles the others."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.log = BatchLog(spark, path, _SCHEMA)
 
+    def exists(self) -> bool:
+        """Whether anything has been written to this store."""
+        return bool(self.log.names())
+
     def seed(self, corpus: DataFrame) -> "DocumentStore":
         """Start a new store from ``filename, text`` rows. A store in use is left as it is."""
-        if not self.log.names():
-            unversioned = F.array().cast("array<long>").alias("version")
-            self.log.append("seed", corpus.select("filename", "text", unversioned))
+        if not self.exists():
+            self._append("seed", corpus.select("filename", "text"))
         return self
 
     def current(self) -> DataFrame:
-        """``filename, text, version`` as the store stands now, unaffected by later changes."""
-        batches = self.log.live()
-        rewrites = self.log.read(batches[1:]).select("filename", "batch_no")
-        return unless_rewritten(self.log.read(batches), "filename", rewrites).drop("batch_no")
+        """``filename, text, clock, version`` as they stand now, unaffected by later changes."""
+        rows = self.log.latest("filename")
+        return rows.selectExpr("filename", "text", "clock", "versions[clock] AS version")
+
+    def named(self, documents: DataFrame, *columns: str) -> DataFrame:
+        """``filename`` and a struct ``stored`` of current columns, for the names of some rows."""
+        rows = skew.having(self.log.read(), documents.select("filename"))
+        latest = F.max_by(F.struct(*columns), "batch_no")
+        return rows.groupBy("filename").agg(latest.alias("stored"))
 
-    def upsert(self, name: str, updates: DataFrame) -> DataFrame:
+    def upsert(self, name: str, updates: DataFrame, clock: str = "time") -> DataFrame:
         """Store the ``filename, text, version`` rows that are newest, and return those.
 
-        Only versions decide, so updates may come in any portions, in any order, any number of
-        times.
+        On one clock only versions decide, so its updates may come in any portions, in any order,
+        any number of times. Versions on different clocks do not compare: an update that is new on
+        its own replaces whatever text is there.
         """
         newest = updates.groupBy("filename").agg(
             F.max_by("text", "version").alias("text"), F.max("version").alias("version")
         )
-        stored = self.log.read().select("filename", "version").toDF("stored", "stored_version")
-        outdated = (F.col("filename") == F.col("stored")) & (
-            F.col("version") <= F.col("stored_version")
+        earlier = F.coalesce("stored.versions", F.create_map())
+        others = F.map_filter(earlier, lambda other, _: other != clock)
+        versions = F.map_concat(others, F.create_map(F.lit(clock), "version")).alias("versions")
+        return self._append(
+            name,
+            newest.join(self.named(updates, "versions"), "filename", "left")
+            .where(earlier[clock].isNull() | (earlier[clock] < F.col("version")))
+            .select("filename", "text", F.lit(clock).alias("clock"), versions),
         )
-        return self.log.append(name, newest.join(stored, outdated, "left_anti"))
 
     def replace(self, name: str, documents: DataFrame) -> DataFrame:
         """Store uniquely named ``filename, text`` rows of any age; return those that differ."""
-        stored = self.current().withColumnRenamed("text", "stored_text")
-        version = F.coalesce("version", F.array()).alias("version")
         differing = (
             documents.select("filename", "text")
-            .join(stored, "filename", "left")
-            .where(~F.col("text").eqNullSafe(F.col("stored_text")))
+            .join(self.named(documents, "text", "versions"), "filename", "left")
+            .where(~F.col("text").eqNullSafe(F.col("stored.text")))
         )
-        return self.log.append(name, differing.select("filename", "text", version))
+        return self._append(name, differing.select("filename", "text", "stored.versions"))
+
+    def tidy(self, beyond: int = 100) -> None:
+        """If the store lies in more than ``beyond`` batches, fold the small, new ones into one."""
+        if batches := self.log.worth_folding(beyond):
+            self.log.snapshot(_in_order(self.log.latest("filename", batches)), batches)
+
+    def compact(self) -> None:
+        """Rewrite the whole store as one batch."""
+        self.log.snapshot(_in_order(self.log.latest("filename")))
+
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.log.append(name, _in_order(rows))
+
 
-    def compact(self, beyond: int = 1) -> None:
-        """Rewrite the store with one row per name, if it lies in more than ``beyond`` batches."""
-        if len(self.log.live()) > beyond:
-            self.log.snapshot(self.current())
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Sort each file, so that Parquet's statistics lead a lookup straight to a name."""
+    return rows.sortWithinPartitions("filename")

@@ -12,6 +12,9 @@ SCHEMAS = {
     "saved_pairs": "doc1 string, doc2 string, similarity string",
     "snippets": "snippet_id long, text string",
     "pair_reviews": "review_id long, doc1 string, doc2 string, is_copy boolean",
+    "topic_deliveries": (
+        "partition_no long, record_offset long, arrived_at timestamp, value binary"
+    ),
     "documents": "doc_id long, text string, source string",
 }
 

@@ -4,6 +4,8 @@ Both publish a ``value`` column, without keys, and both are read as ``msg_offset
 """
 
 import logging
+import re
+import uuid
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -18,8 +20,13 @@ log = logging.getLogger(__name__)
 _MAX_KAFKA_PARTITIONS = 10_000
 
 _LINES_PER_FILE = 10_000
-_FILES_PER_TASK = 1_000
-_TASKS_PER_DELIVERY = 1_000_000
+_FILES_PER_DELIVERY = 10_000_000
+
+# A delivery's folder is named by its number, its time and the most files that one task wrote.
+_DELIVERY = r"(\d{6,8})-(\d{1,15})-(\d{1,8})"
+_PART = r"part-(\d{5,8})-[0-9a-f-]{36}-c(\d{3,8})\.txt"
+
+_MAX_ERROR_CHARS = 500
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -57,55 +64,112 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder with one numbered subfolder of JSON-lines files per delivery."""
+    """A folder of JSON-lines files: one numbered subfolder per delivery, and any other files.
+
+    With a ``bookmark``, the path of a small file of the consumer's own, the topic is followed from
+    its latest offset at the time of the first ``follow``, and without one from the start.
+    """
 
     path: str
+    bookmark: str | None = None
 
     def publish(self, messages: DataFrame) -> None:
-        """Write each ``value`` as a line of the next delivery, in the order of the rows."""
-        earlier = filter(str.isdecimal, storage.child_names(messages.sparkSession, self.path))
-        delivery = max(map(int, earlier), default=-1) + 1
-        writer = messages.select("value").write.option("maxRecordsPerFile", _LINES_PER_FILE)
-        writer.text(f"{self.path}/{delivery:06d}")
+        """Write each ``value`` as a line of the next delivery, in the order of the rows.
+
+        The delivery appears whole or not at all. A line break becomes a tab, which JSON allows in
+        just the same places.
+        """
+        spark, staged = messages.sparkSession, f"{self.path}/_{uuid.uuid4().hex}"
+        line = F.col("value").cast("string")
+        for line_break in "\r\n":
+            line = F.replace(line, F.lit(line_break), F.lit("\t"))
+        messages.select(line).write.option("maxRecordsPerFile", _LINES_PER_FILE).text(staged)
+
+        parts = _numbers(_PART, storage.child_names(spark, staged))
+        tasks, stride = (1 + max((part[at] for part in parts), default=0) for at in (0, 1))
+        if tasks * stride > _FILES_PER_DELIVERY:
+            raise ValueError("too many messages for one delivery; publish them in portions")
+        number, earliest = self._next_delivery(spark)
+        sent = max(earliest, storage.modified_at(spark, staged))
+        storage.move(spark, staged, f"{self.path}/{number:06d}-{sent}-{stride}")
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        """The stream of all lines, with offsets in the order of delivery, task, file and line."""
+        """The stream of all lines, each with an offset of its own and a ``version`` to order by.
+
+        Published lines have offsets in the order of delivery, task, file and line. The lines of
+        other producers' files count on from a negative hash of the path, and are ordered among the
+        deliveries by their file's time. Such files must appear whole, as by a rename.
+        """
         storage.make_folder(spark, self.path)
         files = spark.readStream.text(self.path, wholetext=True, recursiveFileLookup=True)
-        delivery, task, file = (
-            F.regexp_extract("_metadata.file_path", r"/(\d+)/part-(\d+)-[^/]*c(\d+)\.txt$", group)
-            .cast("long")
-            for group in (1, 2, 3)
-        )
-        file_no = (delivery * _TASKS_PER_DELIVERY + task) * _FILES_PER_TASK + file
-        lines = files.select(
-            file_no.alias("file_no"),
-            F.col("_metadata.file_modification_time").alias("sent_at"),
-            F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
+        path = F.col("_metadata.file_path")
+        delivery, sent, stride, task, file = (
+            F.regexp_extract(path, f"/{_DELIVERY}/{_PART}$", group).try_cast("long")
+            for group in range(1, 6)
         )
-        return lines.where(F.col("line") != "").select(
-            (F.col("file_no") * _LINES_PER_FILE + F.col("line_no")).alias("msg_offset"),
-            "sent_at",
-            F.col("line").cast("binary").alias("value"),
+        published = (delivery * _FILES_PER_DELIVERY + task * stride + file) * _LINES_PER_FILE
+        foreign = F.shiftrightunsigned(F.xxhash64(path), 2) - (2**63 - 1)
+        sent = F.coalesce(sent, F.unix_millis("_metadata.file_modification_time"))
+        if self.bookmark:
+            first_delivery, since = self._subscription(spark)
+            files = files.where(F.coalesce(delivery >= first_delivery, sent >= since))
+        # Latin-1 maps each byte to one character, so splitting leaves broken UTF-8 as it was sent.
+        lines = F.split(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), "\n")
+        offset = F.col("first_offset") + F.col("line_no")
+        return (
+            files.select(
+                F.coalesce(published, foreign).alias("first_offset"),
+                sent.alias("sent"),
+                F.posexplode(lines).alias("line_no", "line"),
+            )
+            .where(F.col("line") != "")
+            .select(
+                offset.alias("msg_offset"),
+                F.timestamp_millis("sent").alias("sent_at"),
+                F.encode("line", "ISO-8859-1").alias("value"),
+                F.array("sent", offset).alias("version"),
+            )
         )
 
+    def _next_delivery(self, spark: SparkSession) -> tuple[int, int]:
+        """The number of the next delivery, and the time of the last."""
+        deliveries = _numbers(_DELIVERY, storage.child_names(spark, self.path))
+        number, sent, _ = max(deliveries, default=(-1, 0, 0))
+        return number + 1, sent
+
+    def _subscription(self, spark: SparkSession) -> tuple[int, int]:
+        """The first delivery after the consumer's first start, and the time of that start."""
+        if not storage.exists(spark, self.bookmark):
+            storage.write_note(spark, self.bookmark, str(self._next_delivery(spark)[0]))
+        first_delivery = int(storage.read_note(spark, self.bookmark))
+        return first_delivery, storage.modified_at(spark, self.bookmark)
+
 
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or else in the folder of that name."""
+def _numbers(pattern: str, names: list[str]) -> list[tuple[int, ...]]:
+    matches = (re.fullmatch(pattern, name) for name in names)
+    return [tuple(map(int, match.groups())) for match in matches if match]
+
+
+def open_topic(address: str, start: str | None = None, consumer_folder: str | None = None) -> Topic:
+    """The topic at ``kafka://host:port/name``, or else in the folder of that name.
+
+    ``start`` is ``earliest`` or ``latest``; the default is a broker's latest offset and a folder's
+    earliest. A folder's latest is noted in the ``consumer_folder``.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
+        return FolderTopic(address, f"{consumer_folder}/bookmark" if start == "latest" else None)
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name) if name else KafkaTopic(servers)
+    return KafkaTopic(servers, name or KafkaTopic.name, start or KafkaTopic.starting_offsets)
 
 
 def try_publish(topic: Topic, messages: DataFrame) -> str | None:
     """Publish, and instead of raising return what went wrong, or ``None`` if nothing did."""
     try:
         topic.publish(messages)
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, OSError) as error:
         log.error("could not publish to %s: %s", topic, error)
-        return str(error)
+        return " ".join(str(error).split())[:_MAX_ERROR_CHARS]
     return None

@@ -25,7 +25,8 @@ _SCHEMA = "batch_date date, offset1 long, offset2 long, doc1 string, doc2 string
 class BatchMatcher(BatchConsumer):
     """Appends the similar pairs of each batch to the table ``pairs``, best first.
 
-    Pairs never cross batches. ``batch_date`` is the UTC date of the batch's latest message.
+    Pairs never cross batches, and a redelivered message takes no part. ``batch_date`` is the UTC
+    date of the batch's latest message.
     """
 
     def __init__(
@@ -37,7 +38,7 @@ class BatchMatcher(BatchConsumer):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         accepted = messages.accept(messages.parse(stream))
-        return accepted.select("msg_offset", "sent_at", "doc_id", "text")
+        return messages.once_each(accepted.select("msg_offset", "sent_at", "doc_id", "text"))
 
     def handle(self, name: str, batch: DataFrame) -> None:
         documents, date = batch.agg(F.count("*"), utc_date(F.max("sent_at"))).first()

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from textkin import storage
 from textkin.jobs.store_run import publish_matches
 from textkin.operators import banding, matching, messages, uploads
-from textkin.operators.sets import SetIndex, as_documents
+from textkin.operators.sets import SetIndex
 from textkin.settings import MatchSettings
 from textkin.sources.batch_log import BatchLog
-from textkin.sources.folder import load_texts
+from textkin.sources.folder import list_folder, load_texts, read_listed
 from textkin.sources.pair_csv import PAIRS_FILE, read_pairs
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
@@ -29,7 +29,6 @@ class IndexKeeper(CorpusKeeper):
     def save(self, name: str, accepted: DataFrame) -> None:
         super().save(name, accepted)
         self.index.follow(self.store)
-        self.index.compact(self.compact_beyond)
 
 
 class PairPublisher(IndexKeeper):
@@ -38,6 +37,7 @@ class PairPublisher(IndexKeeper):
     def handle(self, name: str, batch: DataFrame) -> None:
         super().handle(name, batch)
         publish_matches(self.store, self.index, self.folder)
+        self.index.tidy(self.compact_beyond)
 
     def result(self) -> DataFrame:
         """The published ``doc1, doc2, similarity``; before any batch, those of the seed."""
@@ -64,6 +64,7 @@ class ChangeFeed(IndexKeeper):
         super().handle(name, batch)
         date = F.lit(messages.latest_date(batch)).cast("date").alias("batch_date")
         self.changes.append(name, self.index.changes(name).select(date, "*"))
+        self.index.tidy(self.compact_beyond)
 
     def result(self) -> DataFrame:
         """The changes of all batches, each with the UTC date of its batch's latest message."""
@@ -71,7 +72,10 @@ class ChangeFeed(IndexKeeper):
 
 
 class DuplicateAlerts(BatchConsumer):
-    """Appends to ``alerts`` whenever a message matches a stored document of another name."""
+    """Appends to ``alerts`` whenever a message matches a stored document of another name.
+
+    ``stored`` has the documents as signed with the same settings, such as a ``PairIndex.index()``.
+    """
 
     _SCHEMA = "msg_offset long, doc_id string, matched_file string, similarity double"
 
@@ -79,12 +83,12 @@ class DuplicateAlerts(BatchConsumer):
         self,
         spark: SparkSession,
         folder: str,
-        corpus: DataFrame,
+        stored: SetIndex,
         settings: MatchSettings = MatchSettings(),
     ) -> None:
         super().__init__(spark, folder)
         self.settings = settings
-        self.stored = banding.build_index(as_documents(corpus, "filename"), settings)
+        self.stored = stored
         self.alerts = BatchLog(spark, f"{folder}/alerts", self._SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -107,7 +111,12 @@ class DuplicateAlerts(BatchConsumer):
 
 
 class FolderMatcher(BatchConsumer):
-    """Matches each arriving ``path, modified_at, content`` file against all files so far."""
+    """Matches each arriving ``path, modified_at, content`` file against all files so far.
+
+    Each batch's new matches are appended to the table ``pairs``.
+    """
+
+    _SCHEMA = "doc1 string, doc2 string, similarity double, newer_doc string, newer_at timestamp"
 
     def __init__(
         self, spark: SparkSession, folder: str, settings: MatchSettings = MatchSettings()
@@ -115,25 +124,62 @@ class FolderMatcher(BatchConsumer):
         super().__init__(spark, folder)
         file_type = "struct<filename: string, modified_at: timestamp>"
         self.index = PairIndex(spark, f"{folder}/index", settings, file_type)
+        self.pairs = BatchLog(spark, f"{folder}/pairs", self._SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return load_texts(stream).select(F.struct("filename", "modified_at").alias("doc"), "text")
 
     def handle(self, name: str, batch: DataFrame) -> None:
         self.index.update(name, batch)
-        self.index.compact(self.compact_beyond)
-
-    def result(self) -> DataFrame:
-        """``doc1, doc2, similarity, newer_doc, newer_at``; on equal times ``doc2`` is the newer."""
         first_is_newer = F.col("doc1.modified_at") > F.col("doc2.modified_at")
         newer = F.when(first_is_newer, F.col("doc1")).otherwise(F.col("doc2"))
-        return self.index.pairs().select(
+        added = self.index.changes(name).select(
             F.col("doc1.filename").alias("doc1"),
             F.col("doc2.filename").alias("doc2"),
-            "similarity",
+            F.col("new_similarity").alias("similarity"),
             newer["filename"].alias("newer_doc"),
             newer["modified_at"].alias("newer_at"),
         )
+        self.pairs.append(name, added)
+        self.index.tidy(self.compact_beyond)
+
+    def result(self) -> DataFrame:
+        """``doc1, doc2, similarity, newer_doc, newer_at``; on equal times ``doc2`` is the newer."""
+        return self.pairs.read().drop("batch_no")
+
+
+class FolderWatcher(FolderMatcher):
+    """A ``FolderMatcher`` that looks for the new files of a real folder at each of its ``ticks``.
+
+    Spark's file source passes over empty files and names that start with ``_`` or ``.``. This lists
+    the folder as the batch job does, and reads the files whose names the index does not hold yet.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        watched: str,
+        folder: str,
+        settings: MatchSettings = MatchSettings(),
+    ) -> None:
+        super().__init__(spark, folder, settings)
+        self.watched = watched
+
+    def ticks(self) -> DataFrame:
+        """The stream to start this consumer on: one row whenever its trigger fires."""
+        source = self.spark.readStream.format("rate-micro-batch")
+        return source.load(rowsPerBatch=1, numPartitions=1)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def handle(self, name: str, batch: DataFrame) -> None:
+        signatures = self.index.signatures
+        taken = signatures.read(signatures.live(before=name)).selectExpr("doc.filename AS path")
+        listing = list_folder(self.spark, self.watched)
+        arrived = storage.checkpoint(listing.join(taken, "path", "left_anti"))
+        if name in signatures.names() or not arrived.isEmpty():
+            super().handle(name, super().prepare(read_listed(arrived, self.watched)))
 
 
 class UploadMatcher(BatchConsumer):
@@ -141,6 +187,7 @@ class UploadMatcher(BatchConsumer):
 
     Refused items go to the table ``refused`` and one JSON message per saved item to ``published``.
     The store is fed from those messages as they were written, and the pair index from the store.
+    After each batch, ``pairs.csv`` and ``report.txt`` are current.
     """
 
     _REFUSED = (
@@ -166,10 +213,10 @@ class UploadMatcher(BatchConsumer):
         body = F.from_json("value", "filename string, text string").alias("body")
         consumed = self.published.append(name, announced).select("version", body)
         self.store.upsert(name, consumed.select("version", "body.*"))
-        self.index.follow(self.store)
-        self.store.compact(self.compact_beyond)
-        self.index.compact(self.compact_beyond)
+        publish_matches(self.store, self.index, self.folder)
+        self.store.tidy(self.compact_beyond)
+        self.index.tidy(self.compact_beyond)
 
     def result(self) -> DataFrame:
-        """``doc1, doc2, similarity`` for the store as it stands."""
-        return self.index.pairs()
+        """The published ``doc1, doc2, similarity``."""
+        return read_pairs(self.spark, f"{self.folder}/{PAIRS_FILE}")

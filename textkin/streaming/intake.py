@@ -34,6 +34,7 @@ class DocumentRecorder(Consumer):
 class CorpusKeeper(BatchConsumer):
     """Keeps the text with the greatest offset per document in a store.
 
+    A stream whose offsets are not in order brings a ``version`` that is, and ends in the offset.
     The table ``intake`` counts what became of each batch's deliveries.
     """
 
@@ -43,23 +44,26 @@ class CorpusKeeper(BatchConsumer):
         self.intake = BatchLog(spark, f"{folder}/intake", _COUNTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if "version" not in stream.columns:
+            stream = stream.withColumn("version", F.array("msg_offset"))
         return messages.parse(stream).drop("value")
 
     def handle(self, name: str, batch: DataFrame) -> None:
         side_by_side(
             self.spark,
-            lambda: self.save(name, messages.accept(batch)),
+            lambda: self.save(name, messages.accept(batch, "version")),
             lambda: self.intake.append(name, messages.count_outcomes(messages.outcomes(batch))),
         )
 
     def save(self, name: str, accepted: DataFrame) -> None:
         """Store a batch's accepted messages."""
-        self.store.upsert(name, accepted.withColumn("version", F.array("msg_offset")))
-        self.store.compact(self.compact_beyond)
+        self.store.upsert(name, accepted, clock="offset")
+        self.store.tidy(self.compact_beyond)
 
     def result(self) -> DataFrame:
         """``filename, text, msg_offset``; the offset is null where no message gave the text."""
-        return self.store.current().selectExpr("filename", "text", "get(version, 0) AS msg_offset")
+        offset = F.when(F.col("clock") == "offset", F.element_at("version", -1))
+        return self.store.current().select("filename", "text", offset.alias("msg_offset"))
 
 
 class IntakeMonitor(BatchConsumer):

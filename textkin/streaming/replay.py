@@ -1,13 +1,17 @@
 """Playing a recorded table back through a consumer, for backfills and for rehearsing restarts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textkin import storage
 from textkin.functions.formats import utc_date
+from textkin.operators.messages import once_each
+from textkin.session import side_by_side
 from textkin.settings import require_positive
+from textkin.sources.topics import Topic
 from textkin.streaming.consumer import Consumer
 
 
@@ -24,22 +28,35 @@ def in_portions(rows: DataFrame, order: Column, portions: int = 3) -> Column:
     return sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
-def _stage(rows: DataFrame, delivery: Column) -> tuple[DataFrame, Iterator[str]]:
-    """An empty stream, and an iterator whose every step lets the next delivery arrive in it."""
-    spark = rows.sparkSession
-    folder = storage.scratch_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-    storage.make_folder(spark, inbox)
+def repeats_later(delivery: Column, key: str, last: int) -> Column:
+    """Hold back the repeats of a key until the next delivery, unless theirs is the ``last``."""
+    is_repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) > 1
+    return F.least(delivery + is_repeat.cast("int"), F.lit(last))
 
-    def deliveries() -> Iterator[str]:
-        names = [name for name in storage.child_names(spark, waiting) if "=" in name]
-        for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
-            storage.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            yield name
 
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    return stream, deliveries()
+class _Recording:
+    """Rows that wait in one folder per delivery, and an empty stream for them to arrive in."""
+
+    def __init__(self, rows: DataFrame, delivery: Column) -> None:
+        self.spark, self.schema = rows.sparkSession, rows.schema
+        folder = storage.scratch_folder(self.spark, "replay")
+        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
+        names = storage.child_names(self.spark, self._waiting)
+        self.deliveries = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
+
+    def stream(self) -> DataFrame:
+        storage.make_folder(self.spark, self._inbox)
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(self._inbox, recursiveFileLookup=True)
+
+    def read(self, delivery: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self._waiting}/delivery={delivery}")
+
+    def deliver(self, delivery: int) -> None:
+        if delivery in self.deliveries:
+            name = f"delivery={delivery}"
+            storage.move(self.spark, f"{self._waiting}/{name}", f"{self._inbox}/{name}")
 
 
 def _state_partitions(rows: DataFrame) -> int | None:
@@ -53,18 +70,34 @@ def replay(rows: DataFrame, delivery: Column, consumer: Consumer) -> DataFrame:
     Each delivery is exactly one micro-batch, however many files it has: the consumer is started
     when the delivery is complete, stops when it has taken it in, and resumes for the next.
     """
-    stream, deliveries = _stage(rows, delivery)
-    for _ in deliveries:
-        consumer.start(stream, state_partitions=_state_partitions(rows)).awaitTermination()
+    return replay_together([(rows, delivery)], lambda stream: stream, consumer)
+
+
+def replay_together(
+    tables: Sequence[tuple[DataFrame, Column]],
+    combine: Callable[..., DataFrame],
+    consumer: Consumer,
+) -> DataFrame:
+    """``replay`` for several tables, whose streams ``combine`` makes into the consumer's one."""
+    staging = (partial(_Recording, *table) for table in tables)
+    recordings = side_by_side(tables[0][0].sparkSession, *staging)
+    stream = combine(*(recording.stream() for recording in recordings))
+    for delivery in sorted({number for one in recordings for number in one.deliveries}):
+        for recording in recordings:
+            recording.deliver(delivery)
+        consumer.start(stream, state_partitions=_state_partitions(tables[0][0])).awaitTermination()
     return consumer.result()
 
 
-def replay_live(rows: DataFrame, delivery: Column, consumer: Consumer, every: str) -> DataFrame:
-    """Like ``replay``, but the rows arrive while the consumer runs and batches by the clock."""
-    stream, deliveries = _stage(rows, delivery)
-    query = consumer.start(stream, every, _state_partitions(rows))
+def replay_live(
+    records: DataFrame, delivery: Column, topic: Topic, consumer: Consumer, every: str
+) -> DataFrame:
+    """Publish recorded messages to a topic while a consumer follows it and batches by the clock."""
+    recording = _Recording(records, delivery)
+    query = consumer.start(topic.follow(consumer.spark), every, _state_partitions(records))
     try:
-        for _ in deliveries:
+        for number in recording.deliveries:
+            topic.publish(once_each(recording.read(number)).orderBy("msg_offset"))
             query.processAllAvailable()
     finally:
         query.stop()
