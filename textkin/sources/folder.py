@@ -27,11 +27,16 @@ _OPEN_COST = 16 * 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    scheme, _, rest = storage.qualified(spark, folder).partition(":")
+def arrow_uri(qualified_path: str) -> str:
+    """A path as Spark spells it, as an address for Arrow's file systems."""
+    scheme, _, rest = qualified_path.partition(":")
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
+def _folder_uri(spark: SparkSession, folder: str) -> str:
+    return arrow_uri(storage.qualified(spark, folder))
+
+
 def _entries(uri: str) -> Iterator[tuple[str, int, int]]:
     """Name, time in microseconds and size of the files in a folder whose names are UTF-8."""
     files, root = arrow_fs.FileSystem.from_uri(uri)
@@ -96,7 +101,7 @@ def read_folder(spark: SparkSession, folder: str, limit: int | None = None) -> D
 
 def list_folder(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
     """``path, modified_at, size`` for the files that ``read_folder`` would read right now."""
-    return text_files(storage.checkpoint(_list_files(spark, _arrow_uri(spark, folder))), limit)
+    return text_files(storage.checkpoint(_list_files(spark, _folder_uri(spark, folder))), limit)
 
 
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:
@@ -104,7 +109,7 @@ def read_listed(listing: DataFrame, folder: str) -> DataFrame:
     spark = listing.sparkSession
     work = listing.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, work // storage.BYTES_PER_TASK)
-    return _read_contents(listing.repartition(tasks, "path"), _arrow_uri(spark, folder))
+    return _read_contents(listing.repartition(tasks, "path"), _folder_uri(spark, folder))
 
 
 def _is_text_file() -> Column:
