@@ -6,7 +6,6 @@ and where the document that reaches into it began. Tokens are read once and neve
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textkin.llm.batches import lists_of
+from textkin.sources.folder import arrow_uri
 from textkin.storage import BYTES_PER_TASK, stored
 
 BLOCK_TOKENS = 4 * 1024 * 1024
@@ -79,7 +79,7 @@ def _search(blocks: DataFrame, separator: int, dtype: str, block_tokens: int) ->
     def ends_in(file: str, file_tokens: int, block: int) -> np.ndarray:
         start = block * block_tokens
         size = min(block_tokens, file_tokens - start)
-        system, location = FileSystem.from_uri(quote(file, safe="/:@"))
+        system, location = FileSystem.from_uri(arrow_uri(file))
         with system.open_input_file(location) as stream:
             tokens = np.frombuffer(stream.read_at(size * width, start * width), dtype, size)
         ends = start + np.flatnonzero(tokens == separator)
