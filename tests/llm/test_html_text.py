@@ -22,6 +22,8 @@ LAYOUTS = {
     "unmarked": f"""<div>{LINKS}</div><div>Sale now on</div><div>@</div>
         <div>{LINKS}</div><div>Small print</div>""",
     "table": f"<table><tr><td>{LINKS}<td>@<td>{LINKS}<tr><td>Small print</table>",
+    "wrapped": f'<div class="sidebar-left"><article>@</article><div id="sidebar">{CHATTER}',
+    "two_columns": f"<main><div>@</div><div>{LINKS}</div></main><div>{CHATTER[:200]}</div>",
     "one_form": f"<form><nav>{LINKS}</nav><div>@</div><p hidden>{'Unseen ' * 99}</form>",
 }
 
@@ -44,13 +46,15 @@ def test_the_article_comes_back_whole(layout):
         ("<p>un<b>broken</b> &#233;&#x41;&copy; &amp;lt; a\n\t b", "unbroken éA© &lt; a b"),
         ("<article><header><h1>Title</h1>Byline</header>A<p><a>link</a>", "Title\nA\nlink"),
         ("<div>A notice that is longer than it</div><article>Tiny</article>", "Tiny"),
+        ("<div id=header><h1>Site</div><div class=post-header><h1>Title</h1>Byline", "Title"),
+        ("<article><p>One</article><div>A loose line</div><article><p>Two", "One\nTwo"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<p title='a>b'>x<!-- <p>y --><![odd]></i></div>", "x"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"{LINKS}<script>never closed", ""),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_awkward_markup(page, text):
     assert main_text(page) == text

@@ -35,8 +35,10 @@ _FURNITURE_WORDS = set(
     comment comments reply replies
     """.split()
 )
+_ARTICLE_WORDS = {"article", "post", "entry", "story"}
+
 # Class names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-_DESCRIPTION = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
@@ -73,13 +75,11 @@ def page_lines(html: str) -> list[Line]:
     return stripper.lines
 
 
-def _is_declared_furniture(attributes: list[tuple[str, str | None]]) -> bool:
-    for name, value in attributes:
-        if name in ("class", "id", "role"):
-            words = _NAME_WORD.findall(_DESCRIPTION.sub("", (value or "")[:500]))
-            if not _FURNITURE_WORDS.isdisjoint(map(str.lower, words)):
-                return True
-    return False
+def _name_words(attributes: list[tuple[str, str | None]]) -> set[str]:
+    """The words of an element's role, id and class names."""
+    names = " ".join(value or "" for key, value in attributes if key in ("class", "id", "role"))
+    telling = (name for name in names.split() if not _DESCRIPTION.search(name))
+    return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
 
 
 def _is_hidden(attributes: list[tuple[str, str | None]]) -> bool:
@@ -120,19 +120,27 @@ class _Stripper(HTMLParser):
             return "unseen"
         if tag in ("html", "body", "main"):
             return None
-        if parent.dropped_as == "form" and tag in ("article", "h1"):
-            # Some sites wrap the whole page in one form.
-            for element in reversed(self._stack):
-                if element.dropped_as != "form":
-                    break
-                element.dropped_as = None
-        if parent.dropped_as == "header" and parent.depth and tag in _HEADINGS:
+        if tag in ("article", "h1"):
+            self._unwrap({"form", "named"} if tag == "h1" and parent.depth == 2 else {"form"})
+        if parent.dropped_as == "title block" and tag in _HEADINGS:
             return None
-        if parent.dropped_as not in (None, "form"):
+        if parent.dropped_as not in (None, "form") or tag in _HEADINGS:
             return parent.dropped_as
-        if tag not in _HEADINGS and _is_declared_furniture(attributes):
-            return "header" if tag == "header" else "furniture"
-        return tag if tag in _FURNITURE else parent.dropped_as
+
+        words = _name_words(attributes) | {tag}
+        declared = words & _FURNITURE_WORDS
+        if declared == {"header"} and (parent.depth or words & _ARTICLE_WORDS):
+            return "title block"
+        if tag in _FURNITURE:
+            return tag
+        return "named" if declared else parent.dropped_as
+
+    def _unwrap(self, reasons: set[str]) -> None:
+        """Take back the verdict on elements that turn out to wrap the article, as a form may."""
+        for element in reversed(self._stack):
+            if element.dropped_as not in reasons:
+                break
+            element.dropped_as = None
 
     def handle_endtag(self, tag):
         if tag in _BLOCKS:

@@ -36,13 +36,11 @@ def main_text(html: str, window: int = 3, surge: float = 0.3) -> str:
     lines = page_lines(html)
     if not lines:
         return ""
-    lines = _in_declared_body(lines)
-    lengths = np.array([_length(line) for line in lines])
     # Markup that sets a line apart stands for a window of blank lines, except inside an article.
     blanks = np.array([window * (line.set_apart and line.depth < 2) for line in lines])
     places = np.cumsum(blanks + 1) - 1
     profile = np.zeros(places[-1] + 1, np.int64)
-    profile[places] = lengths
+    profile[places] = _lengths(lines)
     is_kept = between_surge_and_dive(profile, window, surge)[places]
     return "\n".join(line.text for line, kept in zip(lines, is_kept) if kept)
 
@@ -66,19 +64,14 @@ def between_surge_and_dive(lengths: np.ndarray, window: int, surge: float) -> np
     return is_kept & (np.convolve(sums == 0, ones, "valid") == 0)
 
 
-def _length(line: Line) -> int:
-    """A line's weight. Outside an article, one that is mostly links has none."""
-    if line.depth == 2:
-        return len(line.text)
-    return 0 if line.linked > 0.6 * len(line.text) else len(line.text) - line.linked
+def _lengths(lines: list[Line]) -> np.ndarray:
+    """The text that each line adds to a window. Outside an article, link text adds nothing.
 
-
-def _in_declared_body(lines: list[Line]) -> list[Line]:
-    """The lines in ``article``, or else in ``main``, unless they are mere teasers beside a text."""
-    total = sum(map(_length, lines))
-    for depth in (2, 1):
-        inside = [line for line in lines if line.depth >= depth]
-        size = sum(map(_length, inside))
-        if inside and total - size < max(5 * size, 1000):
-            return inside
-    return [line._replace(depth=0) for line in lines]
+    Neither does text outside ``article``, or else ``main``, unless those hold mere teasers.
+    """
+    sizes, linked, depths = np.array([(len(text), *rest) for text, *rest, _ in lines]).T
+    lengths = np.where(depths == 2, sizes, np.where(linked > 0.6 * sizes, 0, sizes - linked))
+    for is_inside in (depths == 2, depths >= 1):
+        if is_inside.any() and lengths[~is_inside].sum() < max(5 * lengths[is_inside].sum(), 1000):
+            return lengths * is_inside
+    return lengths
