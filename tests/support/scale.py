@@ -1,7 +1,7 @@
 """Shrinking the size limits, so that a few rows take the paths meant for large, skewed input."""
 
 from textkin import storage
-from textkin.operators import clusters, lookalikes, skew, word_sets
+from textkin.operators import clusters, lookalikes, ordering, skew, word_sets
 
 
 def act_as_if_large(monkeypatch):
@@ -11,6 +11,7 @@ def act_as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "LOOKUP_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     monkeypatch.setattr(skew, "MAX_FILTER_KEYS", 0)
+    monkeypatch.setattr(ordering, "MAX_TOP_ROWS", 1)
     monkeypatch.setattr(lookalikes, "WORTHWHILE_PAIRS", 0)
     monkeypatch.setattr(clusters, "CROWDED_BUCKET", 2)
     monkeypatch.setattr(word_sets, "MAX_IDLE_MATES", 1)

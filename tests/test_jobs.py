@@ -171,6 +171,13 @@ def test_a_failed_publish_undoes_no_save_and_is_resent(spark, command, requests,
     assert [body["text"] for body in published(tmp_path / "topic")] == ["second"]
 
 
+def test_the_shared_store_runs_with_one_of_its_writers(spark, command, requests, tmp_path):
+    spark.read.parquet(str(requests)).write.parquet(str(tmp_path / "in/upload_requests"))
+    command("stream", "shared-store", tmp_path / "in", tmp_path / "out")
+    stored = DocumentStore(spark, str(tmp_path / "out/store")).current()
+    assert stored.select("filename", "text").collect() == [("doc1.txt", "second")]
+
+
 def test_the_pairs_of_a_table_can_be_exported(spark, command, tmp_path):
     spark.range(2).selectExpr("id AS doc_id", "'twins' AS text").write.parquet(f"{tmp_path}/in")
     command("table", tmp_path / "in", tmp_path)

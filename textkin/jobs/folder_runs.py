@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textkin.jobs import evaluation
 from textkin.operators import matching, word_sets
+from textkin.operators.ordering import rows_between
 from textkin.operators.results import sort_pairs
 from textkin.operators.sets import as_documents, expand_links
 from textkin.settings import MatchSettings, WordSetSettings
@@ -73,7 +74,7 @@ def find_similar_lines(
     files = folder.read_folder(spark, source) if isinstance(source, str) else source
     lines = folder.load_lines(files)
     if limit is not None:
-        lines = lines.orderBy("path", "line_no").limit(limit)
+        lines = rows_between(lines, ["path", "line_no"], 1, limit)
     pairs = word_sets.similar_parts(lines.withColumnRenamed("line", "text"), "line_no", settings)
     pairs = checkpoint(pairs.withColumnsRenamed({"position1": "line1", "position2": "line2"}))
     pair_csv.write_pairs(sort_pairs(pairs), f"{output}/{LINE_PAIRS_FILE}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from textkin.functions.names import without_ending
 from textkin.functions.text import count_words, strip
-from textkin.operators.ordering import page_of, top_ranked
+from textkin.operators.ordering import page_of, rows_between, top_ranked
 
 PREVIEW_CHARS = 1_600
 
@@ -26,7 +26,7 @@ def first_by_name(rows: DataFrame, name: str, count: int | None) -> DataFrame:
         return rows
     if count < 0:
         raise ValueError(f"a limit cannot be negative, got {count}")
-    return rows.join(rows.select(name).orderBy(name).limit(count), name, "left_semi")
+    return rows.join(rows_between(rows.select(name), [name], 1, count), name, "left_semi")
 
 
 def first_documents(corpus: DataFrame, count: int) -> DataFrame:

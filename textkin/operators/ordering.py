@@ -10,25 +10,32 @@ from textkin.storage import checkpoint
 
 Order = Sequence[Column | str]
 
+# The most rows that one task may pick the top of. Later places take a distributed sort.
+MAX_TOP_ROWS = 100_000
+
+
+def rows_between(rows: DataFrame, order: Order, first: int, last: int) -> DataFrame:
+    """The rows from place ``first`` to ``last``, counted from 1 in a leading column ``row_no``."""
+    if last > MAX_TOP_ROWS:
+        return number_rows(rows, order).where(F.col("row_no").between(first, last))
+    row_no = F.row_number().over(Window.orderBy(*order)).cast("long") + (first - 1)
+    wanted = rows.orderBy(*order).offset(first - 1).limit(last - first + 1)
+    return wanted.select(row_no.alias("row_no"), "*")
+
 
 def top_ranked(rows: DataFrame, order: Order, count: int, name: str, start: int = 1) -> DataFrame:
     """The first ``count`` rows, numbered from ``start`` in a leading column ``name``."""
     require_positive(count=count)
-    rank = F.row_number().over(Window.orderBy(*order)) + (start - 1)
-    return rows.orderBy(*order).limit(count).select(rank.alias(name), "*")
+    rank = (F.col("row_no") + (start - 1)).cast("int")
+    return rows_between(rows, order, 1, count).select(rank.alias(name), *rows.columns)
 
 
 def page_of(rows: DataFrame, order: Order, page: int, page_size: int) -> DataFrame:
     """One page, counted from 1, with ``row_no`` in front and ``total_rows, total_pages`` behind."""
     require_positive(page=page, page_size=page_size)
-    skipped = (page - 1) * page_size
-    row_no = F.row_number().over(Window.orderBy(*order)).cast("long") + skipped
-    total_rows = rows.agg(F.count("*")).scalar()
     return (
-        rows.orderBy(*order)
-        .offset(skipped)
-        .limit(page_size)
-        .select(row_no.alias("row_no"), "*", total_rows.alias("total_rows"))
+        rows_between(rows, order, (page - 1) * page_size + 1, page * page_size)
+        .withColumn("total_rows", rows.agg(F.count("*")).scalar())
         .withColumn("total_pages", F.ceil(F.col("total_rows") / page_size))
     )
 

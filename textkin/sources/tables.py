@@ -29,4 +29,5 @@ def read_table(spark: SparkSession, folder: str, name: str, missing_ok: bool = F
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder, and the folders below it, where Parquet files of a table keep arriving."""
+    storage.make_folder(spark, folder)
     return spark.readStream.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)

@@ -3,12 +3,16 @@
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The thread-local Spark property that names the folder of the innermost ``scratch_scope``.
+_SCOPE_PROPERTY = "textkin.scratch.scope"
+
 BYTES_PER_TASK = 128 * 1024 * 1024
 
 # How the names start that Spark gives to data files, partition folders and its own markers.
@@ -111,14 +115,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder in the shared folder. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Make an empty folder in the shared folder. It goes with its scope or the application."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = f"{scope or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
     files.mkdirs(location)
-    files.deleteOnExit(location)
+    if not scope:
+        files.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, as a long-running job must."""
+    context, own = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        files, location = _locate(spark, own)
+        files.cancelDeleteOnExit(location)
+        files.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in the shared folder."""
     shared_folder(rows.sparkSession)

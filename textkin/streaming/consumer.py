@@ -4,7 +4,6 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -93,16 +92,13 @@ class BatchConsumer(Consumer):
     def handle(self, name: str, batch: DataFrame) -> None:
         """Take in a prepared batch. After a stop a name may come again, with the same rows."""
 
-    @cached_property
-    def _landing(self) -> str:
-        return storage.scratch_folder(self.spark, "batch")
-
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # The id keeps a stream that has lost its progress from being skipped as a replay.
         query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.write.parquet(self._landing, mode="overwrite")
-        landed = self.spark.read.schema(batch.schema).parquet(self._landing)
-        self.handle(f"{query}-{number}", landed)
+        with storage.scratch_scope(self.spark):
+            landing = storage.scratch_folder(self.spark, "batch")
+            batch.write.parquet(landing, mode="append")
+            self.handle(f"{query}-{number}", self.spark.read.schema(batch.schema).parquet(landing))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
