@@ -65,6 +65,12 @@ def test_other_vocabularies_get_the_ids_of_the_library(tmp_path, kind, letters):
     assert model.decode(ids).to_pylist() == [model.normalizer.decode(e).encode() for e in expected]
 
 
+def test_a_full_word_memory_changes_no_ids(model, monkeypatch):
+    monkeypatch.setattr(pieces, "MEMORY_BYTES", 100)
+    for texts in (["one two"], ["two, three four five six"], ["six one"], [""]):
+        assert model.encode(pa.array(texts)).to_pylist() == model.normalizer.encode(texts)
+
+
 def test_unsupported_models_are_refused(tmp_path):
     with pytest.raises(ValueError, match="unigram and BPE"):
         pieces.load_model(written_model(tmp_path / "made.model", TrainerSpec.WORD, {"▁": 0}))

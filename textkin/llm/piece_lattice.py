@@ -62,7 +62,7 @@ class Lattice:
         self.pieces = sorted(scores, key=len, reverse=True)
         self._scores = np.array([scores[piece] for piece in self.pieces])
         self._lengths = np.array([len(piece) for piece in self.pieces])
-        self._symbols = symbols_of("".join(self.pieces))
+        self._search_keys = self._keys()
         self._neighbours = _Neighbours(self.pieces, scores) if is_bpe else None
 
     def segment(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,21 +96,25 @@ class Lattice:
     def occurrences(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the piece of every occurrence of every piece."""
         # Suffixes need sorting only as deep as the longest piece; NumPy compares them as strings.
-        depth = int(self._lengths[0])
-        prefix = np.dtype((np.str_, depth))
-        suffixes = np.ndarray(len(symbols), prefix, np.pad(symbols, (0, depth)), strides=4)
+        by_spelling, lowest, highest = self._search_keys
+        padded = np.pad(symbols, (0, self._lengths[0]))
+        suffixes = np.ndarray(len(symbols), lowest.dtype, padded, strides=padded.strides)
         suffix_array = np.argsort(suffixes, kind="stable")
-        in_order = suffixes[suffix_array]
-
-        def place(padding: int, side: str) -> np.ndarray:
-            padded = np.full((len(self.pieces), depth), padding, np.uint32)
-            padded[np.arange(depth) < self._lengths[:, None]] = self._symbols
-            return np.searchsorted(in_order, padded.view(prefix).ravel(), side)
-
-        first = place(0, "left")
-        counts = place(2**31 - 1, "right") - first
+        first = np.searchsorted(suffixes, lowest, "left", suffix_array)
+        counts = np.searchsorted(suffixes, highest, "right", suffix_array) - first
+        first[by_spelling], counts[by_spelling] = first.copy(), counts.copy()
         return suffix_array[ranges(first, counts)], np.repeat(np.arange(len(counts)), counts)
 
+    def _keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces in alphabetical order, and the least and greatest suffix that each begins."""
+        depth = int(self._lengths[0])
+        lowest = np.zeros((len(self.pieces), depth), np.uint32)
+        lowest[np.arange(depth) < self._lengths[:, None]] = symbols_of("".join(self.pieces))
+        highest = np.where(lowest, lowest, 2**31 - 1)
+        lowest, highest = (keys.view((np.str_, depth)).ravel() for keys in (lowest, highest))
+        order = np.argsort(lowest)
+        return order, lowest[order], highest[order]
+
     def _relax(self, edges: tuple, step_offsets: np.ndarray, size: int) -> np.ndarray:
         """The last piece of the best way to each position."""
         last, best = np.full(size, NO_PIECE), np.append(0.0, np.full(size - 1, -np.inf))

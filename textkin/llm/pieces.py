@@ -1,12 +1,13 @@
 """Encoding texts with a trained SentencePiece model, and decoding them again.
 
-A task normalises a batch of texts, joins the batch's distinct words into one string and lets
+A task normalises a batch of texts, joins the words that are new to it into one string and lets
 ``piece_lattice`` segment that. No piece reaches from one word into the next, so each word's ids
 hold wherever it stands. The ids are those of the SentencePiece library; nothing is shuffled.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,18 +25,41 @@ from textkin.llm.piece_lattice import NO_PIECE, Lattice, symbols_of
 POOL_BYTES = 6 * 1024 * 1024
 INDEX_CHARACTERS = 128 * 1024
 
+# The most that a task remembers of the words that it has segmented, with their ids.
+MEMORY_BYTES = 32 * 1024 * 1024
+
 # How SentencePiece spells a space.
 _SPACE = "▁"
 
 _Kind = ModelProto.SentencePiece
 
 
+class _WordMemory:
+    """The ids of the words of earlier batches. Once it is full, it starts afresh."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, words: pa.Array, segment: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The ids of distinct words; only the new ones are given to ``segment``."""
+        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        parts = batches.chunks(pc.utf8_length(new).to_numpy() + 1, INDEX_CHARACTERS)
+        self._ids = pa.concat_arrays([self._ids, *(segment(new[part]) for part in parts)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+
 @dataclass(frozen=True, eq=False)
 class PieceModel:
     """A unigram or BPE model in the form that tasks need; ``load_model`` makes one.
 
     ``ids`` goes by the lattice's piece numbers and ``byte_ids`` by byte, whereas ``spellings`` and
     ``opens_with_padding`` go by id. A model ``has_phrases`` if a piece reaches over a word's end.
+    ``is_seam`` tells for two bytes, read as one number, that no piece or character spans them.
     """
 
     normalizer: SentencePieceProcessor
@@ -44,16 +68,15 @@ class PieceModel:
     byte_ids: np.ndarray | None
     unknown: int
     has_phrases: bool
+    is_seam: np.ndarray
     spellings: pa.Array
     opens_with_padding: np.ndarray
+    memory: _WordMemory = field(default_factory=_WordMemory)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         words, first_words = self._words(texts)
-        distinct, codes = words.dictionary, words.indices
-        parts = batches.chunks(pc.utf8_length(distinct).to_numpy() + 1, INDEX_CHARACTERS)
-        by_word = [self._segment(distinct[part]) for part in parts]
-        in_place = pa.chunked_array(by_word, pa.list_(pa.int32())).combine_chunks().take(codes)
+        in_place = self.memory.ids_of(words.dictionary, self._segment).take(words.indices)
         return batches.lists_of(in_place.values, in_place.offsets.to_numpy()[first_words])
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -70,7 +93,7 @@ class PieceModel:
         return pc.if_else(is_padded, pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The normalised words, each with the spaces before it, and each text's offset in them."""
+        """The normalised texts cut wherever no piece can span, and each text's offset in that."""
         normalised = [self.normalizer.normalize(text.as_py()) for text in texts.cast(pa.binary())]
         data, offsets = batches.flat_bytes(pa.array(normalised, pa.large_binary()))
         is_cut = np.zeros(len(data) + 1, bool)
@@ -78,6 +101,9 @@ class PieceModel:
             one, two, three = _SPACE.encode()
             is_cut[:-3] = (data[:-2] == one) & (data[1:-1] == two) & (data[2:] == three)
             is_cut[3:] &= ~is_cut[:-3]
+        for first in (0, 1):
+            pairs = data[first:][: max(len(data) - first, 0) // 2 * 2].view("<u2")
+            is_cut[first + 1 : -1 : 2] |= self.is_seam[pairs]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return batches.cut_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
@@ -124,6 +150,8 @@ def load_model(path: str | Path) -> PieceModel:
         byte_ids=np.fromiter(byte_ids, np.int32) if trainer.byte_fallback else None,
         unknown=processor.unk_id(),
         has_phrases=any(_SPACE in piece.lstrip(_SPACE) for piece in scores),
+        # Without byte fallback, one id spans a whole run of unknown characters.
+        is_seam=_seams(scores) & trainer.byte_fallback,
         spellings=pa.array(spellings, pa.large_binary()),
         opens_with_padding=np.array([is_padded and piece.startswith(_SPACE) for piece in id_of]),
     )
@@ -141,6 +169,14 @@ def _check_support(model: ModelProto, scores: dict[str, float]) -> None:
         raise ValueError("the space and every character of a piece must be pieces themselves")
 
 
+def _seams(pieces: Iterable[str]) -> np.ndarray:
+    is_seam = np.ones((256, 256), bool)
+    is_seam[0x80:0xC0] = False
+    for before, after in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        is_seam[after, before] = False
+    return is_seam.ravel()
+
+
 def _spelling(entry: ModelProto.SentencePiece, unknown: str) -> bytes:
     if entry.type == _Kind.BYTE:
         return bytes.fromhex(entry.piece[3:5])
