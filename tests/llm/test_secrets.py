@@ -29,7 +29,7 @@ def test_findings_equal_those_of_plain_patterns(spark, either_size):
     assert bag(found) == bag((doc_id, base_secrets(text)) for doc_id, text in rows)
 
 
-def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
+def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path, either_size):
     keys, folder = ("path", "revision"), str(tmp_path)
     history = [("a", 1, HEX), ("a", 2, "mended"), ("copy", 1, HEX), (None, None, HEX)]
     hexes, access, longer_hexes = BASE_RULES[2], BASE_RULES[1], Rule("hex", "[0-9a-f]{17,}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from textkin import storage
 from textkin.llm.batches import whole_text
-from textkin.llm.selection import merged_spans
+from textkin.llm.selection import merged_spans, sieve
 from textkin.operators import skew
 
 
@@ -148,13 +148,10 @@ class SecretLedger:
     def _scan_unseen(self, addresses: DataFrame, versions: DataFrame) -> None:
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         wanted = F.lit([rule.version for rule in self.rules])
-        unseen = storage.stored(
-            addresses.select("blob")
-            .distinct()
-            .join(seen, "blob", "left")
-            .select("blob", F.array_except(wanted, F.coalesce("seen", F.array())).alias("rules"))
-            .where("size(rules) > 0")
-        )
+        due = F.array_except(wanted, F.coalesce("seen", F.array())).alias("rules")
+        counted = addresses.groupBy("blob").count().join(seen, "blob", "left")
+        present = storage.stored(counted.select("blob", "count", due))
+        unseen = present.where("size(rules) > 0").drop("count")
         size = skew.measure(unseen)
         if not size.rows:
             return
@@ -163,7 +160,11 @@ class SecretLedger:
         if size.is_small:
             blobs = texts.join(unseen.hint("broadcast"), "blob").dropDuplicates(["blob"])
         else:
-            blobs = texts.dropDuplicates(["blob"]).join(unseen.hint("shuffle_hash"), "blob")
+            # A new blob that only one row has is scanned where it is read.
+            unusual = present.where(f"count > 1 OR size(rules) < {len(self.rules)}")
+            usual, others = sieve(texts, texts["blob"], unusual.select("blob"))
+            others = others.dropDuplicates(["blob"]).join(unseen.hint("shuffle_hash"), "blob")
+            blobs = usual.withColumn("rules", wanted).unionByName(others)
         _scanned(blobs, self.rules).write.parquet(self.folder, mode="append")
 
     def _current_findings(self) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from textkin.operators import skew
 
+# The most cells of 64 bits that a sieve broadcasts, about 50 MB.
+SIEVE_CELLS = 2**21
+
 
 def row_key(documents: DataFrame) -> Column:
     """``key``: the id and a digest of the text, which tell rows apart even if ids repeat."""
@@ -12,6 +15,28 @@ def row_key(documents: DataFrame) -> Column:
     return F.struct(documents["doc_id"].alias("doc_id"), digest.alias("digest")).alias("key")
 
 
+def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not in a stored table of one column, and all the others.
+
+    A bitmap of the keys, whose size is bounded, tells them apart without a shuffle. So a join that
+    concerns few of many wide rows has to move only those few. Keys that would fill the bitmap rule
+    out no row.
+    """
+    if keys.count() > 64 * SIEVE_CELLS:
+        return rows.limit(0), rows
+
+    def place(value: Column) -> tuple[Column, Column]:
+        draw = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
+        return F.shiftrightunsigned(draw, 6) % SIEVE_CELLS, bit
+
+    cell, bit = place(keys[0])
+    bitmap = keys.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).hint("broadcast")
+    cell, bit = place(key)
+    is_set = (cell == bitmap["cell"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(bitmap, is_set, "left_anti"), rows.join(bitmap, is_set, "left_semi")
+
+
 def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """All columns of the documents whose ``row_key`` is not in the stored table ``keys``.
 
