@@ -99,7 +99,8 @@ class SecretLedger:
         """
         keyed = versions.select(F.struct(*keys).alias("keys"), _blob(versions["text"]))
         addresses = storage.stored(keyed)
-        found = self._with_findings(addresses, addresses, versions)
+        by_blob = self._findings(addresses, versions)
+        found = skew.lookup(addresses, by_blob, "blob", small=skew.measure(by_blob).is_small)
         findings = F.transform("findings", lambda found: found.dropFields("byte_start", "byte_end"))
         return found.select("keys.*", F.coalesce(findings, F.array()).alias("findings"))
 
@@ -116,8 +117,12 @@ class SecretLedger:
         without a finding stay as they are, those with a null text too.
         """
         address = F.xxhash64(*keys).alias("keys"), _blob(versions["text"])
+        addresses = storage.stored(versions.select(*address))
+        by_blob = self._findings(addresses, versions)
         rows = versions.select(*address, F.struct(versions["*"]).alias("row"))
-        found = self._with_findings(rows, storage.stored(versions.select(*address)), versions)
+        clean, doubtful = sieve(rows, rows["blob"], by_blob.select("blob"))
+        found = skew.lookup(doubtful, by_blob, "blob", origin=addresses)
+
         has_findings = F.col("findings").isNotNull()
         spans = merged_spans(F.col("findings.byte_start"), F.col("findings.byte_end"))
         # Bytes can be cut at any offset at once, whereas a string is walked from its start.
@@ -135,15 +140,12 @@ class SecretLedger:
             old = F.col("row")[name]
             return (F.coalesce(changed[name], old) if name in changed else old).alias(name)
 
-        return found.select("row", masked.alias("masked")).select(*map(column, versions.columns))
+        found = found.select("row", masked.alias("masked")).select(*map(column, versions.columns))
+        return clean.select("row.*").union(found)
 
-    def _with_findings(
-        self, rows: DataFrame, addresses: DataFrame, versions: DataFrame
-    ) -> DataFrame:
+    def _findings(self, addresses: DataFrame, versions: DataFrame) -> DataFrame:
         self._scan_unseen(addresses, versions)
-        findings = storage.stored(self._current_findings())
-        small = skew.measure(findings).is_small
-        return skew.lookup(rows, findings, "blob", small=small, origin=addresses)
+        return storage.stored(self._current_findings())
 
     def _scan_unseen(self, addresses: DataFrame, versions: DataFrame) -> None:
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))

@@ -38,12 +38,12 @@ def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Dat
 
 
 def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """All columns of the documents whose ``row_key`` is not in the stored table ``keys``.
-
-    The texts are shuffled only if the keys measure too much to be broadcast.
-    """
-    keys = keys.hint("broadcast" if skew.measure(keys).is_small else "shuffle_hash")
-    return documents.join(keys, row_key(documents) == keys["key"], "left_anti")
+    """All columns of the documents whose ``row_key`` is not in the stored table ``keys``."""
+    is_listed = row_key(documents) == keys["key"]
+    if skew.measure(keys).is_small:
+        return documents.join(keys.hint("broadcast"), is_listed, "left_anti")
+    clear, doubtful = sieve(documents, row_key(documents), keys)
+    return clear.union(doubtful.join(keys.hint("shuffle_hash"), is_listed, "left_anti"))
 
 
 def merged_spans(starts: Column, ends: Column) -> Column:
