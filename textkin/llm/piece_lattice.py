@@ -7,14 +7,13 @@ is the one way in which every two neighbouring pieces, encoded on their own, sta
 that is exactly what merging the whole text gives (Berglund and van der Merwe 2023).
 """
 
-import math
 from collections.abc import Mapping
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 
-from textkin.llm.batches import ranges
+from textkin.llm.batches import offsets_of, ranges
 
 # Stands for a character that no piece covers.
 NO_PIECE = -1
@@ -27,32 +26,55 @@ def symbols_of(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4") + np.uint32(1)
 
 
-class _Neighbours(dict):
-    """Whether BPE leaves two pieces side by side, by ``left * len(pieces) + right``."""
+class _Neighbours:
+    """Whether BPE leaves two pieces side by side. A pair is ``left * len(pieces) + right``."""
 
-    def __init__(self, pieces: list[str], scores: Mapping[str, float]):
-        super().__init__()
-        self.pieces, self.scores = pieces, scores
+    def __init__(self, pieces: list[str], scores: np.ndarray):
+        number = {piece: at for at, piece in enumerate(pieces)}
+        merges = sorted(
+            (number[piece[:cut]] * len(pieces) + number[piece[cut:]], at)
+            for piece, at in number.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in number and piece[cut:] in number
+        )
+        self._merging, self._merged = np.array([*merges, (len(pieces) ** 2, 0)]).T.copy()
+        self._letters = np.array([number[letter] for letter in "".join(pieces)])
+        self._lengths = np.array([*map(len, pieces), 0])
+        self._offsets = offsets_of(self._lengths[:-1])
+        self._scores, self._known = scores, {}
 
     def hold(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The answers for many pairs; each distinct pair is looked up once."""
-        pairs = pa.array(left * len(self.pieces) + right).dictionary_encode()
-        answers = np.fromiter(map(self.__getitem__, pairs.dictionary.to_numpy().tolist()), bool)
-        return answers[pairs.indices.to_numpy()]
-
-    def __missing__(self, pair: int) -> bool:
-        if len(self) >= _MAX_REMEMBERED_PAIRS:
-            self.clear()
-        wanted = [self.pieces[at] for at in divmod(pair, len(self.pieces)) if at != NO_PIECE]
-        parts = list("".join(wanted))
-        while len(parts) > 1:
-            gains = [self.scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (best := max(gains)) == -math.inf:
+        """The answers for many pairs; each distinct pair is worked out once and remembered."""
+        coded = pa.array(left * len(self._scores) + right).dictionary_encode()
+        pairs = coded.dictionary.to_numpy()
+        answers = np.fromiter(map(self._known.get, pairs.tolist(), repeat(-1)), np.int8)
+        if (is_new := answers < 0).any():
+            if len(self._known) > _MAX_REMEMBERED_PAIRS:
+                self._known.clear()
+            answers[is_new] = self._survive(*np.divmod(pairs[is_new], len(self._scores)))
+            self._known.update(zip(pairs[is_new].tolist(), answers[is_new].tolist()))
+        return answers.view(bool)[coded.indices.to_numpy()]
+
+    def _survive(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Spell the pairs out and merge them again, all at once, each best and leftmost first."""
+        both = np.column_stack([left, right]).ravel()
+        parts = self._letters[ranges(self._offsets[both], self._lengths[both])]
+        owners = np.repeat(np.arange(len(both)) // 2, self._lengths[both])
+        while True:
+            adjacent = parts[:-1] * len(self._scores) + parts[1:]
+            rules = np.searchsorted(self._merging, adjacent)
+            places = np.flatnonzero((self._merging[rules] == adjacent) & (np.diff(owners) == 0))
+            if not len(places):
                 break
-            at = gains.index(best)
-            parts[at] += parts.pop(at + 1)
-        self[pair] = parts == wanted
-        return parts == wanted
+            merged, owner = self._merged[rules[places]], owners[places]
+            gains, opens = self._scores[merged], np.diff(owner, prepend=-1) != 0
+            best = np.maximum.reduceat(gains, np.flatnonzero(opens))
+            chosen = np.flatnonzero(gains == best[np.cumsum(opens) - 1])
+            chosen = chosen[np.diff(owner[chosen], prepend=-1) != 0]
+            parts[places[chosen]] = merged[chosen]
+            parts, owners = (np.delete(values, places[chosen] + 1) for values in (parts, owners))
+        counts = np.bincount(owners)
+        return (counts == 1 + (left != NO_PIECE)) & (parts[np.cumsum(counts) - 1] == right)
 
 
 class Lattice:
@@ -63,7 +85,7 @@ class Lattice:
         self._scores = np.array([scores[piece] for piece in self.pieces])
         self._lengths = np.array([len(piece) for piece in self.pieces])
         self._search_keys = self._keys()
-        self._neighbours = _Neighbours(self.pieces, scores) if is_bpe else None
+        self._neighbours = _Neighbours(self.pieces, self._scores) if is_bpe else None
 
     def segment(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the number of each piece on the best way through ``symbols``.
@@ -75,7 +97,8 @@ class Lattice:
         ends = starts + self._lengths[pieces]
         positions = np.arange(len(symbols) + 1)
         reach = positions.copy()
-        np.maximum.at(reach, starts + 1, ends)
+        # Edges come longest first, and of several writes to one place the last one stays.
+        reach[starts[::-1] + 1] = ends[::-1]
         is_passed = np.maximum.accumulate(reach) == positions
         depths = 1 + positions - np.maximum.accumulate(positions * is_passed)
 

@@ -5,7 +5,7 @@ A task normalises a batch of texts, joins the words that are new to it into one
 hold wherever it stands. The ids are those of the SentencePiece library; nothing is shuffled.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from itertools import pairwise
 from pathlib import Path
@@ -22,9 +22,11 @@ from textkin.llm import batches
 from textkin.llm.piece_lattice import NO_PIECE, Lattice, symbols_of
 
 # The text whose words are pooled, and the characters that go into one suffix array.
-POOL_BYTES = 6 * 1024 * 1024
+POOL_BYTES = 3 * 1024 * 1024
 INDEX_CHARACTERS = 128 * 1024
 
+_CHUNK_IDS = 64 * 1024
+
 # The most that a task remembers of the words that it has segmented, with their ids.
 MEMORY_BYTES = 32 * 1024 * 1024
 
@@ -81,6 +83,11 @@ class PieceModel:
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells."""
+        parts = batches.chunks(id_lists.value_lengths().fill_null(0).to_numpy(), _CHUNK_IDS)
+        spelled = [self._spell(id_lists[part]) for part in parts]
+        return pa.chunked_array(spelled, pa.binary()).combine_chunks()
+
+    def _spell(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(self.unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.spellings)), ids, self.unknown)
         data, places = batches.flat_bytes(self.spellings.take(ids))
@@ -206,14 +213,9 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list spells the empty text, and control ids spell nothing. Ids that are null or not in
     the vocabulary are spelled as the unknown piece, and bytes that are no UTF-8 as U+FFFD.
     """
-    limit = batches.CHUNK_BYTES
 
-    def spell(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for part in batches.chunks(batch["ids"].value_lengths().fill_null(0).to_numpy(), limit):
-                doc_ids, ids = batch[part].columns
-                yield pa.record_batch([doc_ids, model.decode(ids)], ["doc_id", "text"])
+    @F.arrow_udf("binary")
+    def spell(ids: pa.Array) -> pa.Array:
+        return model.decode(ids)
 
-    schema = encoded.select("doc_id", F.lit(None).cast("binary").alias("text")).schema
-    spelled = encoded.select("doc_id", "ids").mapInArrow(spell, schema)
-    return spelled.withColumn("text", batches.whole_text(F.col("text")))
+    return encoded.select("doc_id", batches.whole_text(spell("ids")).alias("text"))
