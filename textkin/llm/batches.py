@@ -92,6 +92,12 @@ class Words:
         return pc.binary_join(lists_of(words, offsets_of(stops - starts)), " ")
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.Array], Sequence],
@@ -110,5 +116,6 @@ def map_texts(
             for part in chunks(pc.binary_length(batch.columns[-1]).to_numpy(), limit):
                 *kept, texts = batch[part].columns
                 yield pa.record_batch([*kept, *work(texts)], names)
+        release_memory()
 
     return rows.select(*keep, whole_text(rows[text_column])).mapInArrow(apply, result)

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textkin.llm.batches import CHUNK_BYTES, Words, chunks, lists_of, map_texts, whole_text
+from textkin.llm.batches import (
+    CHUNK_BYTES,
+    Words,
+    chunks,
+    lists_of,
+    map_texts,
+    release_memory,
+    whole_text,
+)
 from textkin.llm.fitting import labelled_sample, minimise
 from textkin.llm.identities import IDENTITY_TERMS, IdentitySwapper
 from textkin.storage import stored
@@ -116,6 +124,7 @@ class ToxicityModel:
             scores = np.empty(len(texts))
             for part in chunks(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
                 scores[part] = self._scores(texts[part])
+            release_memory()
             return pa.array(scores)
 
         return documents.where(score(whole_text(documents["text"])) < threshold)
