@@ -5,13 +5,16 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The text that a task works on at a time. A longer text is worked on alone, and whole.
 CHUNK_BYTES = 1024 * 1024
 
+BATCH_BYTES = 6 * CHUNK_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # For each value of a byte, whether it can be part of a word.
 ALPHANUMERIC = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
@@ -92,6 +95,15 @@ class Words:
         return pc.binary_join(lists_of(words, offsets_of(stops - starts)), " ")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python small batches from now on, unless the session sets its own size.
+
+    Each batch is held several times outside the JVM's heap, which adds up with whole texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def release_memory() -> None:
     """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()
@@ -107,6 +119,7 @@ def map_texts(
     chunk_bytes: int | None = None,
 ) -> DataFrame:
     """The ``keep`` columns of each row, then the ``schema`` columns that ``work`` gives for it."""
+    bound_batches(rows.sparkSession)
     limit = chunk_bytes or CHUNK_BYTES
     result = StructType([*rows.select(*keep).schema, *StructType.fromDDL(schema)])
     names = result.names

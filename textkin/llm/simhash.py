@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textkin.llm.batches import chunks, whole_text
+from textkin.llm.batches import bound_batches, chunks, whole_text
 from textkin.llm.bit_planes import close_pairs
 from textkin.llm.selection import row_key, without
 from textkin.operators import skew
@@ -59,6 +59,7 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
             fingerprints[part] = _majority(hashes[part])
         return pa.array(fingerprints)
 
+    bound_batches(documents.sparkSession)
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     plain = F.translate(
         whole_text(documents["text"]), capitals + "\t\n\v\f\r", capitals.lower() + " " * 5

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from textkin.llm.batches import (
     CHUNK_BYTES,
     Words,
+    bound_batches,
     chunks,
     lists_of,
     map_texts,
@@ -127,6 +128,7 @@ class ToxicityModel:
             release_memory()
             return pa.array(scores)
 
+        bound_batches(documents.sparkSession)
         return documents.where(score(whole_text(documents["text"])) < threshold)
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
