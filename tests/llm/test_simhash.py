@@ -70,5 +70,22 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_only_repeated_rows_are_shuffled_to_be_merged(spark, monkeypatch, either_size):
+    rng = random.Random(2)
+    rows = [(doc_id, prose(rng, 30)) for doc_id in range(200)]
+    documents = table(spark, rows + rows[:1] * 2)
+    merged, drop_duplicates = [], type(documents).dropDuplicates
+
+    def counting(frame, subset):
+        merged.append(frame.count())
+        return drop_duplicates(frame, subset)
+
+    monkeypatch.setattr(type(documents), "dropDuplicates", counting)
+    kept = operator.drop_near_copies(documents)
+    assert kept.columns == documents.columns
+    assert bag(kept.select("doc_id", "text").collect()) == bag(rows)
+    assert merged == [3]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert operator.simhash_groups(table(spark, [])).collect() == []

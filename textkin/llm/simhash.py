@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from textkin.llm.batches import bound_batches, chunks, whole_text
 from textkin.llm.bit_planes import close_pairs
-from textkin.llm.selection import row_key, without
+from textkin.llm.selection import row_key, sieve, without
 from textkin.operators import skew
 from textkin.operators.components import connected_components, least_connected
 from textkin.storage import stored
@@ -167,6 +167,8 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, radius: int =
     grouped = _with_leaders(documents, shingle_words, radius).where("leader IS NOT NULL")
     grouped = stored(grouped.groupBy("key", F.expr("key = leader").alias("leads")).count())
     kept = without(documents, grouped.where("NOT leads").select("key"))
-    if grouped.where("leads AND count > 1").isEmpty():
+    repeated = grouped.where("leads AND count > 1").select("key")
+    if repeated.isEmpty():
         return kept
-    return kept.dropDuplicates(["doc_id", "text"])
+    single, doubtful = sieve(kept, row_key(kept), repeated)
+    return single.union(doubtful.dropDuplicates(["doc_id", "text"]))
