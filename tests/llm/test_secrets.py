@@ -8,6 +8,7 @@ import random
 import pyarrow as pa
 
 from tests.llm.support import ODD_ROWS, bag, base_secrets, table
+from textkin import storage
 from textkin.llm.secrets import BASE_RULES, Rule, SecretLedger
 
 HEX = "0123456789abcdef"
@@ -67,3 +68,20 @@ def test_redaction_masks_every_span_and_leaves_the_rest(spark, either_size):
 
 def test_an_empty_table_has_no_findings(spark):
     assert SecretLedger(spark).scan(table(spark, [])).collect() == []
+
+
+def test_a_small_run_works_on_its_own_share_of_a_long_ledger(spark, monkeypatch):
+    history = [(number, f"key {number:016x}") for number in range(500)]
+    ledger = SecretLedger(spark)
+    ledger.scan(table(spark, history))
+    written, stored = [], storage.stored
+
+    def recording(rows):
+        written.append(stored(rows))
+        return written[-1]
+
+    monkeypatch.setattr(storage, "stored", recording)
+    found = ledger.scan(table(spark, [history[7], (500, "f" * 20)]))
+    assert bag(found.collect()) == bag([(7, [("hex", 4, 20)]), (500, [("hex", 0, 20)])])
+    assert ledger.entries().count() == len(history) + 1
+    assert max(rows.count() for rows in written) == 2

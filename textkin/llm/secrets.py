@@ -145,10 +145,19 @@ class SecretLedger:
 
     def _findings(self, addresses: DataFrame, versions: DataFrame) -> DataFrame:
         self._scan_unseen(addresses, versions)
-        return storage.stored(self._current_findings())
+        return storage.stored(self._current_findings(addresses))
+
+    def _entries_about(self, addresses: DataFrame) -> DataFrame:
+        """All entries of these blobs and few others, so a small run shuffles no long history."""
+        entries = self.entries()
+        if entries.count() <= addresses.count():
+            return entries
+        _, doubtful = sieve(entries, entries["blob"], addresses.select("blob"))
+        return doubtful
 
     def _scan_unseen(self, addresses: DataFrame, versions: DataFrame) -> None:
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+        entries = self._entries_about(addresses)
+        seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         wanted = F.lit([rule.version for rule in self.rules])
         due = F.array_except(wanted, F.coalesce("seen", F.array())).alias("rules")
         counted = addresses.groupBy("blob").count().join(seen, "blob", "left")
@@ -169,14 +178,14 @@ class SecretLedger:
             blobs = usual.withColumn("rules", wanted).unionByName(others)
         _scanned(blobs, self.rules).write.parquet(self.folder, mode="append")
 
-    def _current_findings(self) -> DataFrame:
+    def _current_findings(self, addresses: DataFrame) -> DataFrame:
         """``blob, findings`` for the blobs in which a rule in force has found something."""
         rule_no = F.array_position(F.lit([rule.version for rule in self.rules]), F.col("rule"))
         kind = F.get(F.lit([rule.kind for rule in self.rules]), F.col("rule_no") - 1)
         finding = F.struct(kind.alias("kind"), "start", "end", "byte_start", "byte_end")
         ordered = F.sort_array(F.collect_set(F.struct("start", "rule_no", finding.alias("found"))))
         return (
-            self.entries()
+            self._entries_about(addresses)
             .select("blob", F.inline("findings"))
             .withColumn("rule_no", rule_no.cast("int"))
             .where("rule_no > 0")
