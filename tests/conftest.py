@@ -9,6 +9,13 @@ from tests.support.awkward_rows import write_tables
 from tests.support.scale import act_as_if_large
 from textkin.session import build_session
 
+JVM_OPTIONS = [
+    # Tests are over before the JVM's optimising compiler would pay for itself.
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    # Reuse memory: on a virtual machine, the first touch of a page can be very slow.
+    "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +24,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests are over before the JVM's optimising compiler would pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.buffer.pageSize": "2m",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
