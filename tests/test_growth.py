@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from textkin.operators import tuning
+from tests.support.awkward_rows import drafts
+from textkin.operators import blocks, skew, tuning, word_sets
 
 TEXTS = 1_500
 
@@ -56,3 +57,19 @@ def test_comparing_both_methods_shuffles_no_chance_meeting(session):
     with shuffling_at_most(session, 4_000):
         pairs = tuning.method_agreement(corpus)
         assert pairs.collect() == [("doc0.txt", f"doc{TEXTS}.txt", 0.0, 1.0, "words_only")]
+
+
+def test_word_sets_shuffle_neither_band_keys_nor_candidates(session):
+    with shuffling_at_most(session, 1_500):
+        pairs = word_sets.similar_pairs(named(session, unrelated_texts()))
+        assert min(pair.similarity for pair in pairs.collect()) > 0.2
+
+
+def test_many_small_blocks_give_the_pairs_of_a_join_on_band_keys(spark, monkeypatch):
+    corpus = named(spark, [*unrelated_texts(120)[:80], *drafts(1, 10, step=5) * 4])
+    with monkeypatch.context() as joining:
+        joining.setattr(word_sets, "BLOCK_PAIR_COST", 1.0)
+        joined = sorted(word_sets.similar_pairs(corpus).collect())
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 8_000)
+    monkeypatch.setattr(skew, "TILE_ROWS", 2)
+    assert sorted(word_sets.similar_pairs(corpus).collect()) == joined != []

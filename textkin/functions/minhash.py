@@ -82,6 +82,19 @@ def band_keys(signature: Column | str, num_hashes: int, bands: int, rows: int) -
     return bind(signature, "digests", f"transform(sequence(0, {bands - 1}), band -> {key})")
 
 
+def least_products(sets: pa.Array, bands: int, rows: int, seed: int) -> np.ndarray:
+    """The keys of ``fast_band_keys``, with one row per band and one column per set."""
+    draws = np.random.PCG64(seed % 2**64).random_raw((bands, rows + 1))
+    salts, multipliers = draws[:, :1], draws[:, 1:] | np.uint64(1)
+    keys = np.tile(salts, len(sets))
+    for filled, sizes, values in _slices(sets, _FAST_SLICE):
+        values = values.to_numpy().view(np.uint64)
+        starts = np.cumsum(sizes) - sizes
+        for band, odd in zip(keys, multipliers):
+            band[filled] += np.minimum.reduceat(np.outer(odd, values), starts, 1).sum(axis=0)
+    return keys.view(np.int64)
+
+
 def fast_band_keys(elements: Column | str, bands: int, rows: int, seed: int) -> Column:
     """One 64-bit key per band, straight from a set of hashed elements.
 
@@ -89,20 +102,12 @@ def fast_band_keys(elements: Column | str, bands: int, rows: int, seed: int) ->
     afresh: one multiplication stands in for a digest.
     """
     require_positive(bands=bands, rows=rows)
-    draws = np.random.PCG64(seed % 2**64).random_raw((bands, rows + 1))
-    salts, multipliers = draws[:, :1], draws[:, 1:] | np.uint64(1)
 
     @F.arrow_udf("array<long>")
-    def least_products(sets: pa.Array) -> pa.Array:
-        keys = np.tile(salts, len(sets))
-        for filled, sizes, values in _slices(sets, _FAST_SLICE):
-            values = values.to_numpy().view(np.uint64)
-            starts = np.cumsum(sizes) - sizes
-            for band, odd in zip(keys, multipliers):
-                band[filled] += np.minimum.reduceat(np.outer(odd, values), starts, 1).sum(axis=0)
-        return _as_lists(pa.array(keys.T.ravel().view(np.int64)), bands, sets)
-
-    return least_products(elements)
+    def keys_of(sets: pa.Array) -> pa.Array:
+        return _as_lists(pa.array(least_products(sets, bands, rows, seed).T.ravel()), bands, sets)
+
+    return keys_of(elements)
 
 
 def equal_positions(first: Column | str, second: Column | str) -> Column:

@@ -3,18 +3,25 @@
 The classic way to search these sets is a few hash tables of one MinHash each. On prose that puts
 every two texts with one common word in reach of each other, so the candidates are a fixed share of
 all pairs. Here each table is replaced by enough bands of several hashes to find every pair above
-the bound at least as often, while unrelated texts almost never meet. The settings alone fix the
-bands, so whether two texts are paired never depends on what other rows there are.
+the bound at least as often, while unrelated texts seldom meet. The settings alone fix the bands, so
+whether two texts are paired never depends on what other rows there are.
+
+In a large table those chance meetings still outnumber the texts, so the sets are banded and scored
+block against block. Only a huge table with long bands is joined on its band keys instead.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textkin.functions.minhash import fast_band_keys
+from textkin.functions.minhash import fast_band_keys, least_products
 from textkin.functions.text import content_words, whitespace_tokens
-from textkin.operators import skew
+from textkin.operators import blocks, skew
 from textkin.operators.sets import (
     LINK,
     SetIndex,
@@ -38,6 +45,12 @@ _MAX_ROWS = 5
 # Scoring a candidate costs about as much as joining on this many band keys.
 _CANDIDATE_COST = 1.5
 
+# What banding blocks anew for each other costs per pair of texts and band, in the same unit.
+BLOCK_PAIR_COST = 2e-7
+
+# The typical similarity of unrelated texts.
+_BACKGROUND = 0.01
+
 
 def bands_needed(settings: WordSetSettings, rows: int) -> int:
     """The bands of ``rows`` hashes that match the tables' recall at the bound, and so above it."""
@@ -47,19 +60,29 @@ def bands_needed(settings: WordSetSettings, rows: int) -> int:
     return math.ceil(settings.tables * ratio)
 
 
-def advised_rows(settings: WordSetSettings, texts: int, background: float = 0.01) -> int:
+def _join_work(texts: int, rows: int, background: float = _BACKGROUND) -> float:
+    """The expected work per text and band of a join on band keys."""
+    chance_meetings = texts / 2 * background**rows
+    return 1 + _CANDIDATE_COST * chance_meetings
+
+
+def advised_rows(settings: WordSetSettings, texts: int, background: float = _BACKGROUND) -> int:
     """The ``rows`` with the least expected work for this many texts. No search applies it unasked.
 
     ``background`` is the typical similarity of unrelated texts.
     """
 
     def work_per_text(rows: int) -> float:
-        chance_meetings = texts / 2 * background**rows
-        return bands_needed(settings, rows) * (1 + _CANDIDATE_COST * chance_meetings)
+        return bands_needed(settings, rows) * _join_work(texts, rows, background)
 
     return min(range(2, _MAX_ROWS + 1) if settings.above > 0 else [1], key=work_per_text)
 
 
+def _suits_blocks(index: SetIndex, settings: WordSetSettings) -> bool:
+    index.measure()
+    return index.size.rows / 2 * BLOCK_PAIR_COST <= _join_work(index.size.rows, settings.rows)
+
+
 def _index(documents: DataFrame, tokens: Column) -> SetIndex:
     """The non-empty token sets. Their band keys would outweigh them, and are not stored."""
     sets = set_rows(skew.spread(documents, "doc"), F.array_distinct(tokens)).drop("strings")
@@ -77,6 +100,60 @@ def _is_close(settings: WordSetSettings) -> Column:
     return F.col("similarity") > settings.above
 
 
+def _band_candidates(
+    settings: WordSetSettings, one: blocks.Block, other: blocks.Block
+) -> Iterator[blocks.Candidates]:
+    """The sets of two blocks, sorted by owner, that share a band key but not their owner."""
+    banding = bands_needed(settings, settings.rows), settings.rows, settings.seed
+    sides = [one] if one is other else [one, other]
+    postings, buckets = [[] for _ in sides], 0
+    for keys in zip(*(least_products(side.elements, *banding) for side in sides)):
+        coded = pa.array(np.concatenate(keys)).dictionary_encode()
+        codes = np.split(coded.indices.to_numpy().astype(np.int64), [len(one.sizes)])
+        first, second = (np.bincount(side, minlength=len(coded.dictionary)) for side in codes)
+        is_shared = first > 1 if one is other else first * second > 0
+        for found, side in zip(postings, codes):
+            rows = np.flatnonzero(is_shared[side])
+            found.append((buckets + side[rows]) << blocks.ROW_BITS | rows)
+        buckets += len(coded.dictionary)
+    del keys
+    postings = [np.sort(np.concatenate(found)) for found in postings]
+
+    # The lesser owner goes looking, so the alike parts of one document are never laid out.
+    for lesser, probes, greater, held in zip(sides, postings, sides[::-1], postings[::-1]):
+        later = np.searchsorted(greater.table["owner"], lesser.table["owner"], "right")
+        end = np.full(len(later), len(greater.sizes))
+        for rows, partners, _ in blocks.meetings(probes, held, later, end):
+            yield lesser, rows, greater, partners
+
+
+def _listed_sets(index: SetIndex, owner: Column) -> DataFrame:
+    """``size, elements, owner, docs`` per set; one with very many documents takes several rows."""
+    rows = index.rows.withColumn("part", F.lit(0))
+    if index.hot_sets is not None:
+        part = F.expr(skew.own_block("blocks", "doc"))
+        rows = rows.join(index.hot_sets, "set_id", "left").withColumn("part", part)
+    sets = rows.groupBy("set_id", "part", "size").agg(
+        F.first("elements").alias("elements"),
+        owner.alias("owner"),
+        F.collect_list("doc").alias("docs"),
+    )
+    return checkpoint(sets.drop("set_id", "part"))
+
+
+def _pairs_by_block(
+    settings: WordSetSettings, sets: DataFrame, others: DataFrame | None = None
+) -> DataFrame:
+    """``doc1`` of the lesser owner, ``doc2`` and ``similarity``, listed without a shuffle."""
+    propose, bands = partial(_band_candidates, settings), bands_needed(settings, settings.rows)
+    return (
+        blocks.close_pairs(sets, propose, settings.above, "owner", others, bands)
+        .where(_is_close(settings))
+        .selectExpr("explode(docs1) AS doc1", "docs2", "similarity")
+        .selectExpr("doc1", "explode(docs2) AS doc2", "similarity")
+    )
+
+
 def _close_pairs(
     index: SetIndex, settings: WordSetSettings, document: str | None = None
 ) -> DataFrame:
@@ -86,6 +163,15 @@ def _close_pairs(
     if document:
         is_shared = F.min(document) != F.max(document)
         owner = F.when(is_shared, owner).otherwise(F.xxhash64(F.min(document)))
+    if _suits_blocks(index, settings):
+        shared = index.rows.groupBy("set_id").agg(is_shared.alias("shared")).where("shared")
+        copies = shared.select("set_id", "set_id", F.lit(1.0)).toDF(*LINK, "similarity")
+        return (
+            _pairs_by_block(settings, _listed_sets(index, owner))
+            .where("similarity < 1")
+            .selectExpr("least(doc1, doc2) AS doc1", "greatest(doc1, doc2) AS doc2", "similarity")
+            .union(expand_links(copies, index, "similarity"))
+        )
     facts = F.first("elements").alias("elements"), owner.alias("owner"), is_shared.alias("shared")
     sets = checkpoint(index.rows.groupBy("set_id").agg(*facts))
     postings = _postings(sets, settings, "owner")
@@ -177,6 +263,10 @@ def distance_join(
 ) -> DataFrame:
     """``doc1`` of ``left``, ``doc2`` of ``right`` and their ``distance`` on white-space tokens."""
     first, second = (_index(side, whitespace_tokens(F.col("text"))) for side in (left, right))
+    if _suits_blocks(first, settings) and _suits_blocks(second, settings):
+        sides = _listed_sets(first, F.lit(1)), _listed_sets(second, F.lit(2))
+        pairs = _pairs_by_block(settings, *sides)
+        return pairs.selectExpr("doc1", "doc2", "1 - similarity AS distance")
     postings = (_postings(index.sets("elements"), settings) for index in (first, second))
     mates = second.measure_during(lambda: skew.pairs_across(*postings, "band_key"))
     scored = score_links_across(mates.select(*LINK).distinct(), first, second)
