@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.awkward_rows import drafts
+from tests.support.awkward_rows import START, drafts
+from textkin.jobs import folder_runs
 from textkin.operators import blocks, skew, tuning, word_sets
 
 TEXTS = 1_500
@@ -73,3 +74,10 @@ def test_many_small_blocks_give_the_pairs_of_a_join_on_band_keys(spark, monkeypa
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 8_000)
     monkeypatch.setattr(skew, "TILE_ROWS", 2)
     assert sorted(word_sets.similar_pairs(corpus).collect()) == joined != []
+
+
+def test_similar_lines_shuffle_little_more_than_the_lines(session, tmp_path):
+    rows = [(f"{n}.txt", START, text.encode()) for n, text in enumerate(unrelated_texts())]
+    files = session.createDataFrame(rows, "path string, modified_at timestamp, content binary")
+    with shuffling_at_most(session, 2_000):
+        assert folder_runs.find_similar_lines(session, files, str(tmp_path)).collect()

@@ -12,7 +12,7 @@ from textkin.operators.results import sort_pairs
 from textkin.operators.sets import as_documents, expand_links
 from textkin.settings import MatchSettings, WordSetSettings
 from textkin.sources import folder, pair_csv, report
-from textkin.storage import checkpoint
+from textkin.storage import checkpoint, stored
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +76,6 @@ def find_similar_lines(
     if limit is not None:
         lines = rows_between(lines, ["path", "line_no"], 1, limit)
     pairs = word_sets.similar_parts(lines.withColumnRenamed("line", "text"), "line_no", settings)
-    pairs = checkpoint(pairs.withColumnsRenamed({"position1": "line1", "position2": "line2"}))
+    pairs = stored(pairs.withColumnsRenamed({"position1": "line1", "position2": "line2"}))
     pair_csv.write_pairs(sort_pairs(pairs), f"{output}/{LINE_PAIRS_FILE}")
     return pairs
