@@ -6,10 +6,12 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.awkward_rows import START, drafts
 from textkin.jobs import folder_runs
-from textkin.operators import blocks, skew, tuning, word_sets
+from textkin.operators import banding, blocks, matching, skew, tuning, word_sets
+from textkin.sources.pair_index import PairIndex
 
 TEXTS = 1_500
 
@@ -81,3 +83,25 @@ def test_similar_lines_shuffle_little_more_than_the_lines(session, tmp_path):
     files = session.createDataFrame(rows, "path string, modified_at timestamp, content binary")
     with shuffling_at_most(session, 2_000):
         assert folder_runs.find_similar_lines(session, files, str(tmp_path)).collect()
+
+
+def test_a_large_batch_is_linked_and_counted_without_shuffling_the_index(session, tmp_path):
+    index, chain = PairIndex(session, str(tmp_path)), drafts(1, 9, step=1)
+    first = named(session, [*chain[:5], *unrelated_texts(10_000)])
+    second = named(session, [*chain[4:8], *unrelated_texts(10_000, seed=2)], "new")
+    second = second.union(named(session, chain[8:]))
+    index.update("first", first)
+    with shuffling_at_most(session, 2_500):
+        index.update("second", second)
+        counts = index.results().counts.collect()
+    fresh = banding.build_index(first.where("doc != 'doc0.txt'").union(second))
+    assert counts == matching.run_counts(fresh, matching.scored_links(fresh), 0.5).collect()
+
+
+def test_links_stored_without_their_bands_give_the_same_counts(spark, tmp_path, monkeypatch):
+    index = PairIndex(spark, str(tmp_path))
+    index.update("first", named(spark, drafts(1, 6, step=1)))
+    counts = index.results().counts.collect()
+    bare = index.links.read().withColumn("band_bits", F.lit(None).cast("long"))
+    monkeypatch.setattr(index.links, "read", lambda: bare)
+    assert index.results().counts.collect() == counts

@@ -51,7 +51,7 @@ def band_rows(rows: DataFrame) -> DataFrame:
 def bucket_mates(index: SetIndex) -> DataFrame:
     """A link for each bucket that two sets share, with the bucket's band as ``band1``."""
     hot = index.measure_during(lambda: index.hot_buckets)
-    mates = skew.pairs_within(index.postings(), "band_key", "set_id", hot)
+    mates = skew.pairs_within(index.shared_postings, "band_key", "set_id", hot)
     return mates.withColumn("pairs", document_pairs()).where("pairs > 0")
 
 

@@ -66,26 +66,35 @@ def scored_candidates(index: SetIndex) -> DataFrame:
     return expand_links(scored_links(index), index, *SCORES)
 
 
-def links_involving(probes: SetIndex, index: SetIndex) -> DataFrame:
-    """The scored links ``set_id1 < set_id2`` of an index that have a set of its part ``probes``.
+def links_among(mates: DataFrame, index: SetIndex) -> DataFrame:
+    """The scored links ``set_id1 < set_id2`` behind some bucket mates of an index.
 
-    Two sets that are both no probes are never compared, however large their bucket.
+    ``band_bits`` has a bit for each band that the two sets share, counted modulo 64.
     """
-    mates = banding.bucket_mates_across(probes, index).where("set_id1 != set_id2")
-    links = mates.select(F.least(*LINK), F.greatest(*LINK)).toDF(*LINK).distinct()
+    ends = F.least(*LINK).alias("set_id1"), F.greatest(*LINK).alias("set_id2")
+    band_bits = F.expr("bit_or(shiftleft(1L, band1)) AS band_bits")
+    links = mates.where("set_id1 != set_id2").groupBy(*ends).agg(band_bits)
     return score_links_across(links, index, index)
 
 
-def run_counts(index: SetIndex, candidates: DataFrame, threshold: float) -> DataFrame:
+def bucket_count(index: SetIndex) -> DataFrame:
+    """One row: the ``buckets`` of a signed index."""
+    # A null key stands for a bucket that its document has to itself.
+    buckets = F.expr("count(DISTINCT band_key) + count_if(band_key IS NULL) AS buckets")
+    return banding.band_rows(index.rows).agg(buckets)
+
+
+def run_counts(
+    index: SetIndex, candidates: DataFrame, threshold: float, buckets: DataFrame | None = None
+) -> DataFrame:
     """One row: ``documents, buckets, candidates, matches``.
 
-    ``candidates`` has a ``similarity`` and the number of ``pairs`` that each row stands for.
+    ``candidates`` has a ``similarity`` and the number of ``pairs`` that each row stands for. A
+    caller that has a cheaper way to the ``bucket_count`` passes it as ``buckets``.
     """
-    # A null key stands for a bucket that its document has to itself.
-    buckets = F.expr("count(DISTINCT band_key) + count_if(band_key IS NULL) AS buckets")
     parts = [
         index.rows.agg(F.count("*").alias("documents")),
-        banding.band_rows(index.rows).agg(buckets),
+        bucket_count(index) if buckets is None else buckets,
         candidates.agg(
             total_pairs().alias("candidates"),
             total_pairs(F.col("similarity") >= threshold).alias("matches"),

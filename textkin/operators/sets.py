@@ -53,7 +53,7 @@ class SetIndex:
     @cached_property
     def hot_buckets(self) -> DataFrame | None:
         """The band keys of so many distinct sets that they must be joined in tiles."""
-        return skew.hot_keys(self.postings(), "band_key", skew.TILE_ROWS)
+        return skew.hot_keys(self.shared_postings, "band_key", skew.TILE_ROWS)
 
     @cached_property
     def hot_sets(self) -> DataFrame | None:
@@ -76,9 +76,15 @@ class SetIndex:
 
     def postings(self) -> DataFrame:
         """``set_id, copies, band, band_key``: one row per distinct set and band."""
-        sets = self.sets("bands")
-        keyed = sets.selectExpr("set_id", "copies", "posexplode(bands) AS (band, band_key)")
-        return keyed.where("band_key IS NOT NULL")
+        return band_postings(self.sets("bands"), "copies")
+
+    @cached_property
+    def shared_postings(self) -> DataFrame:
+        """The ``postings``; in a large index, less nearly all that have a bucket to themselves."""
+        if self.size.is_small:
+            return self.postings()
+        shared = in_company(band_postings(self.rows)).groupBy("set_id", "band", "band_key")
+        return checkpoint(shared.agg(F.count("*").alias("copies")))
 
     def members(self) -> DataFrame:
         """``doc, set_id`` for every document."""
@@ -107,6 +113,23 @@ class SetIndex:
         return skew.lookup(rows, table, key, how, self.is_small)
 
 
+def band_postings(rows: DataFrame, *columns: str) -> DataFrame:
+    """``set_id``, the given columns and ``band, band_key``, for every key of some signed rows."""
+    keyed = rows.selectExpr("set_id", *columns, "posexplode(bands) AS (band, band_key)")
+    return keyed.where("band_key IS NOT NULL")
+
+
+def in_company(postings: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The postings whose key comes twice in them, or ``among`` a part of them, and a few more.
+
+    Most keys come once, and only a hash of each is shuffled to find that out.
+    """
+    counted = postings if among is None else among
+    draws = counted.groupBy(F.xxhash64("band_key").alias("draw")).count()
+    repeated = checkpoint(draws.where("count > 1").select("draw"))
+    return skew.sifted(postings, "xxhash64(band_key)", repeated)
+
+
 def as_documents(table: DataFrame, id_column: str, text_column: str = "text") -> DataFrame:
     """``doc, text`` for the rows of any table that have a text.
 
@@ -182,8 +205,10 @@ def score_links_across(links: DataFrame, left: SetIndex, right: SetIndex) -> Dat
         links = checkpoint(links)
     joined = links
     for side, index in (("1", left), ("2", right)):
-        contents = skew.suffixed(_contents(index), side)
-        joined = skew.lookup(joined, contents, "set_id" + side, "inner", index.is_small, links)
+        key, small = "set_id" + side, index.is_small
+        linked = index if small else SetIndex(skew.sifted(index.rows, "set_id", links.select(key)))
+        contents = skew.suffixed(_contents(linked), side)
+        joined = skew.lookup(joined, contents, key, "inner", small, links)
     return with_scores(joined).selectExpr(*links.columns, *SCORES)
 
 

@@ -28,6 +28,10 @@ MAX_FILTER_KEYS = 32
 # The most that a table may measure to be broadcast whole, unless the session sets its own limit.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The most cells of eight words that a sieve broadcasts, and the keys that a cell is meant for.
+SIEVE_CELLS = 750_000
+_KEYS_PER_CELL = 32
+
 _BYTES_PER_FIELD = 16
 
 
@@ -63,7 +67,7 @@ def _field_bytes(name: str, kind: str) -> str:
     return f"{_BYTES_PER_FIELD}L + coalesce({payload}, 0)"
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
         return BROADCAST_BYTES
     return spark._jconf.autoBroadcastJoinThreshold()
@@ -88,7 +92,7 @@ class Size(NamedTuple):
 
 def measure(table: DataFrame) -> Size:
     """Measure a stored or checkpointed table. One with far too many rows is only counted."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = broadcast_limit(table.sparkSession)
     if is_bulky(table) and (rows := table.count()) * _BYTES_PER_FIELD >= limit:
         return Size(rows, dict.fromkeys(table.columns, rows * _BYTES_PER_FIELD), limit)
     totals = (f"coalesce(sum({_field_bytes(*field)}), 0)" for field in table.dtypes)
@@ -246,14 +250,46 @@ def lookup(
     return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
 
 
+def sieve(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not in a stored table of one column, and all the others.
+
+    ``key`` is SQL of that column's type. A Bloom filter of bounded size tells the rows apart where
+    they are read. Beyond some tens of millions of keys it rules out fewer and fewer.
+    """
+    cells = min(keys.count() // _KEYS_PER_CELL + 1, SIEVE_CELLS)
+
+    def bit(draw: str, word: int) -> str:
+        return f"shiftleft(1L, CAST(shiftright({draw}, {16 + 6 * word}) & 63 AS int))"
+
+    cell, draw = F.pmod("draw", cells), f"xxhash64({key})"
+    bitmap = (
+        keys.select(F.xxhash64(*keys.columns).alias("draw"))
+        .withColumn("sieve_cell", cell)
+        .repartition("sieve_cell")
+        .groupBy("sieve_cell")
+        .agg(*(F.expr(f"bit_or({bit('draw', word)}) AS sieve_word{word}") for word in range(8)))
+        .hint("broadcast")
+    )
+    is_set = " AND ".join(f"(sieve_word{word} & {bit(draw, word)}) != 0" for word in range(8))
+    passes = F.expr(f"pmod({draw}, {cells}) = sieve_cell AND {is_set}")
+    return rows.join(bitmap, passes, "left_anti"), rows.join(bitmap, passes, "left_semi")
+
+
+def sifted(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows that a ``sieve`` cannot rule out: all with a listed key, and a few more."""
+    return sieve(rows, key, keys)[1]
+
+
 def having(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in a table of that one column, which should be cheap to read again.
 
-    ``rows`` are shuffled only if the keys measure too much to be broadcast.
+    If the keys measure too much to be broadcast, only the rows that pass their sieve are shuffled.
     """
     [key], size = keys.columns, measure(keys)
     if size.rows <= MAX_FILTER_KEYS and "<" not in keys.dtypes[0][1]:
         return rows.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    if not size.is_small and keys.dtypes[0] in rows.dtypes:
+        rows = sifted(rows, key, keys)
     keys = keys.hint("broadcast") if size.is_small else keys.distinct().hint("merge")
     return rows.join(keys, key, "left_semi").select(*rows.columns)
 

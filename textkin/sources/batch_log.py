@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from itertools import dropwhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin import storage
@@ -136,10 +136,19 @@ class BatchLog:
 
     def latest(self, key: str, batches: list[Batch] | None = None) -> DataFrame:
         """Like ``read``, but for each key only the row that was written last."""
+        batches = self.live() if batches is None else batches
+        return self.unreplaced(self.read(batches), key, batches)
+
+    def unreplaced(
+        self, rows: DataFrame, key: str, batches: list[Batch] | None = None
+    ) -> DataFrame:
+        """Some rows of the given batches, less those whose key a later one of them has too."""
+        return rows.join(*self._replacements(key, batches), "left_anti")
+
+    def _replacements(self, key: str, batches: list[Batch] | None) -> tuple[DataFrame, Column]:
         batches = self.live() if batches is None else batches
         later = self.read(batches[1:]).selectExpr(f"{key} AS written_key", "batch_no AS written_in")
-        replaced = (F.col(key) == F.col("written_key")) & (F.col("batch_no") < F.col("written_in"))
-        return self.read(batches).join(later, replaced, "left_anti")
+        return later, F.expr(f"{key} = written_key AND batch_no < written_in")
 
     def _archive(self, shelf: int) -> str:
         return f"{self.path}/_archived/{shelf}"
@@ -151,5 +160,5 @@ class BatchLog:
 
     def _write(self, batch: Batch, rows: DataFrame) -> None:
         numbered = rows.withColumn("batch_no", F.lit(batch.number).cast("long"))
-        storage.overwrite(numbered, f"{self.path}/{batch.folder}", "parquet")
+        storage.overwrite(numbered, f"{self.path}/{batch.folder}", "parquet", **storage.FOR_TEXTS)
         storage.make_folder(self.spark, f"{self._markers}/{batch.folder}")

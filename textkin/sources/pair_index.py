@@ -20,9 +20,11 @@ from textkin.operators.sets import (
     LINK,
     SetIndex,
     as_documents,
+    band_postings,
     document_pairs,
     expand_across,
     expand_links,
+    in_company,
 )
 from textkin.session import side_by_side
 from textkin.settings import MatchSettings
@@ -58,7 +60,9 @@ class PairIndex:
             f"bands array<{key_type}>",
         )
         self.links = BatchLog(
-            spark, f"{path}/links", "set_id1 binary, set_id2 binary, similarity double"
+            spark,
+            f"{path}/links",
+            "set_id1 binary, set_id2 binary, similarity double, band_bits long",
         )
         self._pin_settings(spark, f"{path}/settings.json")
 
@@ -90,12 +94,29 @@ class PairIndex:
     def _link(self, name: str) -> None:
         """Write the links from the sets of the latest signed batch to all current sets."""
         fresh = SetIndex(banding.matchable(self.signatures.batch(name), self.settings))
+        signed = banding.matchable(self.signatures.read(), self.settings)
         if len(self.signatures.names()) == 1:
-            links = matching.scored_links(fresh).where("set_id1 != set_id2")
+            index, mates = fresh, banding.bucket_mates(fresh)
+        elif fresh.is_small:
+            nearby = self.signatures.unreplaced(banding.within_reach(signed, fresh), "doc")
+            index = SetIndex.build(nearby.dropDuplicates(["set_id"]))
+            mates = banding.bucket_mates_across(fresh, index)
         else:
-            nearby = banding.within_reach(self._rows(), fresh).dropDuplicates(["set_id"])
-            links = matching.links_involving(fresh, SetIndex.build(nearby))
-        self.links.append(name, links.select(*LINK, "similarity"))
+            index, mates = SetIndex(signed), self._mates_of_large_batch(fresh.rows, signed)
+        links = matching.links_among(mates, index)
+        self.links.append(name, links.select(*LINK, "similarity", "band_bits"))
+
+    def _mates_of_large_batch(self, fresh: DataFrame, signed: DataFrame) -> DataFrame:
+        """The bucket mates of the latest batch. Only the postings of shared buckets are joined."""
+        postings = band_postings(signed, "doc", "batch_no")
+        touched = skew.sifted(postings, "band_key", band_postings(fresh).select("band_key"))
+        is_fresh = F.max("batch_no") == self.signatures.live()[-1].number
+        shared = storage.checkpoint(
+            self.signatures.unreplaced(storage.checkpoint(in_company(postings, touched)), "doc")
+            .groupBy("set_id", "band", "band_key")
+            .agg(is_fresh.alias("is_fresh"))
+        )
+        return skew.pairs_across(shared.where("is_fresh"), shared, "band_key")
 
     def _unfinished(self) -> str | None:
         """The batch that a stopped update had signed but not yet linked, if there is one."""
@@ -119,15 +140,29 @@ class PairIndex:
         members = SetIndex.build(signed.members())
         members.measure()
         copies, small = members.sets(), members.size.is_small
-        between = self.links.read().drop("batch_no").distinct()
-        within = copies.where("copies > 1").selectExpr(*_SELF_LINK, "copies", "copies")
+        # A link is written again whenever one of its sets comes again.
+        between = self.links.read().groupBy(*LINK).max("similarity", "band_bits")
+        between = between.toDF(*LINK, "similarity", "band_bits")
+        between = between if small else storage.checkpoint(between)
+        within = copies.where("copies > 1").selectExpr(*_SELF_LINK, "0L", "copies", "copies")
         links = skew.lookup_both(between, copies, "set_id", "inner", small).union(within)
         links = storage.checkpoint(links.withColumn("pairs", document_pairs()))
+        # Links that were stored without their bands, or have too many for the bits, do not tell.
+        if self.settings.bands > 64 or not links.where("band_bits IS NULL").isEmpty():
+            buckets = matching.bucket_count(signed)
+        else:
+            buckets = self._buckets_by_links(copies, links)
         return Results(
             expand_links(self._matches(links), members, "similarity"),
-            matching.run_counts(signed, links, self.settings.threshold),
+            matching.run_counts(members, links, self.settings.threshold, buckets),
         )
 
+    def _buckets_by_links(self, sets: DataFrame, links: DataFrame) -> DataFrame:
+        """Every set opens a bucket in each band, but for those that it shares with a lesser set."""
+        opened = sets.select(F.lit(self.settings.bands).alias("buckets"))
+        joined = links.groupBy("set_id2").agg(-F.bit_count(F.bit_or("band_bits"))).drop("set_id2")
+        return opened.union(joined).selectExpr("coalesce(sum(buckets), 0) AS buckets")
+
     def changes(self, name: str) -> DataFrame:
         """What the latest batch changed: ``doc1, doc2, change, old_similarity, new_similarity``.
 

@@ -15,6 +15,9 @@ _SCOPE_PROPERTY = "textkin.scratch.scope"
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 
+# Parquet options for tables that may hold whole texts, which the default codec barely shrinks.
+FOR_TEXTS = {"compression": "zstd"}
+
 # How the names start that Spark gives to data files, partition folders and its own markers.
 _OUTPUT = re.compile(r"\.?part-|\w+=|\.?_(SUCCESS|temporary|started|committed)|\.spark-staging")
 
