@@ -12,6 +12,7 @@ from tests.support.awkward_rows import START, drafts
 from textkin.jobs import folder_runs
 from textkin.operators import banding, blocks, matching, skew, tuning, word_sets
 from textkin.sources.pair_index import PairIndex
+from textkin.sources.store import DocumentStore
 
 TEXTS = 1_500
 
@@ -105,3 +106,13 @@ def test_links_stored_without_their_bands_give_the_same_counts(spark, tmp_path,
     bare = index.links.read().withColumn("band_bits", F.lit(None).cast("long"))
     monkeypatch.setattr(index.links, "read", lambda: bare)
     assert index.results().counts.collect() == counts
+
+
+def test_the_current_store_is_read_without_shuffling_its_texts(session, tmp_path):
+    texts = unrelated_texts(10_000)
+    corpus = named(session, texts).toDF("filename", "text")
+    store = DocumentStore(session, str(tmp_path)).seed(corpus)
+    store.replace("change", named(session, ["new"]).toDF("filename", "text"))
+    with shuffling_at_most(session, 80):
+        current = store.current()
+        assert sorted(row.text for row in current.collect()) == sorted(["new", *texts[1:]])

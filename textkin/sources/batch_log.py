@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin import storage
+from textkin.operators import skew
 
 # The markers that are kept at hand, and the batches per folder of the archive.
 RECENT_MARKERS = 256
@@ -139,6 +140,18 @@ class BatchLog:
         batches = self.live() if batches is None else batches
         return self.unreplaced(self.read(batches), key, batches)
 
+    def latest_in_place(self, key: str) -> DataFrame:
+        """``latest`` for wide rows: of a large table, little but the replaced rows is shuffled."""
+        batches, limit = self.live(), skew.broadcast_limit(self.spark)
+        if len(batches) < 2 or storage.size_of(self.spark, self.path) < limit:
+            return self.latest(key, batches)
+        rows, version = self.read(batches), f"struct({key}, batch_no)"
+        replaced = rows.select(key, "batch_no").join(*self._replacements(key, batches), "left_semi")
+        replaced = storage.checkpoint(replaced)
+        clear, doubtful = skew.sieve(rows, version, replaced.selectExpr(version))
+        kept = doubtful.join(replaced.hint("merge"), replaced.columns, "left_anti")
+        return clear.unionByName(kept)
+
     def unreplaced(
         self, rows: DataFrame, key: str, batches: list[Batch] | None = None
     ) -> DataFrame:

@@ -29,7 +29,7 @@ class DocumentStore:
 
     def current(self) -> DataFrame:
         """``filename, text, clock, version`` as they stand now, unaffected by later changes."""
-        rows = self.log.latest("filename")
+        rows = self.log.latest_in_place("filename")
         return rows.selectExpr("filename", "text", "clock", "versions[clock] AS version")
 
     def named(self, documents: DataFrame, *columns: str) -> DataFrame:
