@@ -13,6 +13,7 @@ from textkin.jobs import folder_runs
 from textkin.operators import banding, blocks, matching, skew, tuning, word_sets
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
+from textkin.streaming import batch_pairs
 
 TEXTS = 1_500
 
@@ -116,3 +117,15 @@ def test_the_current_store_is_read_without_shuffling_its_texts(session, tmp_path
     with shuffling_at_most(session, 80):
         current = store.current()
         assert sorted(row.text for row in current.collect()) == sorted(["new", *texts[1:]])
+
+
+def messages_of(session):
+    rows = [(n, START, f"doc{n % 1_000}", text) for n, text in enumerate(unrelated_texts())]
+    return session.createDataFrame(rows, ["msg_offset", "sent_at", "doc_id", "text"])
+
+
+def test_a_topics_batch_is_published_with_few_shuffles(session, tmp_path):
+    consumer = batch_pairs.LatestResults(session, str(tmp_path))
+    with shuffling_at_most(session, 2_000):
+        consumer.handle("batch", messages_of(session))
+    assert list(tmp_path.glob("pairs/*/*.zstd.parquet"))

@@ -46,7 +46,7 @@ class BatchMatcher(BatchConsumer):
             return
         found = word_sets.similar_parts(batch, "msg_offset", self.settings)
         found = found.withColumnsRenamed({"position1": "offset1", "position2": "offset2"})
-        found = storage.checkpoint(found.select(F.lit(date).alias("batch_date"), *_PAIR_COLUMNS))
+        found = storage.stored(found.select(F.lit(date).alias("batch_date"), *_PAIR_COLUMNS))
         if not found.isEmpty():
             self.keep(name, sort_pairs(found))
 

@@ -97,7 +97,7 @@ class BatchConsumer(Consumer):
         query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with storage.scratch_scope(self.spark):
             landing = storage.scratch_folder(self.spark, "batch")
-            batch.write.parquet(landing, mode="append")
+            batch.write.parquet(landing, mode="append", **storage.FOR_TEXTS)
             self.handle(f"{query}-{number}", self.spark.read.schema(batch.schema).parquet(landing))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

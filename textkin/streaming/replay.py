@@ -41,7 +41,8 @@ class _Recording:
         self.spark, self.schema = rows.sparkSession, rows.schema
         folder = storage.scratch_folder(self.spark, "replay")
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
+        numbered = rows.withColumn("delivery", delivery)
+        numbered.write.parquet(self._waiting, partitionBy="delivery", **storage.FOR_TEXTS)
         names = storage.child_names(self.spark, self._waiting)
         self.deliveries = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
 
