@@ -129,3 +129,10 @@ def test_a_topics_batch_is_published_with_few_shuffles(session, tmp_path):
     with shuffling_at_most(session, 2_000):
         consumer.handle("batch", messages_of(session))
     assert list(tmp_path.glob("pairs/*/*.zstd.parquet"))
+
+
+def test_a_batch_of_messages_is_matched_without_shuffling_its_band_keys(session, tmp_path):
+    consumer = batch_pairs.BatchMatcher(session, str(tmp_path))
+    with shuffling_at_most(session, 2_000):
+        consumer.handle("batch", messages_of(session))
+    assert {pair.doc1 < pair.doc2 for pair in consumer.result().collect()} == {True}
