@@ -136,3 +136,11 @@ def test_a_batch_of_messages_is_matched_without_shuffling_its_band_keys(session,
     with shuffling_at_most(session, 2_000):
         consumer.handle("batch", messages_of(session))
     assert {pair.doc1 < pair.doc2 for pair in consumer.result().collect()} == {True}
+
+
+def test_the_latest_lines_are_published_whole_with_few_shuffles(session, tmp_path):
+    consumer = batch_pairs.LatestResults(session, str(tmp_path))
+    with shuffling_at_most(session, 2_000):
+        consumer.handle("batch", messages_of(session))
+    lines = session.read.text(str(tmp_path / batch_pairs.LINES_FILE)).collect()
+    assert sorted(lines) == sorted(consumer.result().select("line").collect()) != []
