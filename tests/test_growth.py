@@ -144,3 +144,11 @@ def test_the_latest_lines_are_published_whole_with_few_shuffles(session, tmp_pat
         consumer.handle("batch", messages_of(session))
     lines = session.read.text(str(tmp_path / batch_pairs.LINES_FILE)).collect()
     assert sorted(lines) == sorted(consumer.result().select("line").collect()) != []
+
+
+def test_a_lookup_shuffles_no_band_keys_and_finds_equal_sets(session):
+    texts = unrelated_texts()
+    left = named(session, [texts[7], *unrelated_texts(seed=2)], "short")
+    with shuffling_at_most(session, 2_000):
+        pairs = word_sets.distance_join(left, named(session, texts))
+        assert pairs.collect() == [("short0.txt", "doc7.txt", 0.0)]
