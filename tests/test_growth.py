@@ -152,3 +152,12 @@ def test_a_lookup_shuffles_no_band_keys_and_finds_equal_sets(session):
     with shuffling_at_most(session, 2_000):
         pairs = word_sets.distance_join(left, named(session, texts))
         assert pairs.collect() == [("short0.txt", "doc7.txt", 0.0)]
+
+
+def test_a_change_feed_shuffles_only_the_partners_of_what_moved(session, tmp_path):
+    index, texts = PairIndex(session, str(tmp_path)), unrelated_texts(10_000)
+    index.update("first", named(session, texts))
+    index.update("second", named(session, [texts[7]]))
+    with shuffling_at_most(session, 30):
+        changes = index.changes("second")
+        assert changes.collect() == [("doc0.txt", "doc7.txt", "added", None, 1.0)]

@@ -169,9 +169,14 @@ class PairIndex:
         Only the pairs of documents that moved to another set are listed, as they were and as they
         are now.
         """
-        before = self._rows(before=name).select("doc", "set_id")
-        written = self.signatures.batch(name)
-        left = skew.having(before, written.select("doc"))
+        earlier, written = self.signatures.live(before=name), self.signatures.batch(name)
+        before = banding.matchable(self.signatures.read(earlier), self.settings)
+        before = before.select("doc", "set_id", "batch_no")
+
+        def in_force(rows: DataFrame) -> DataFrame:
+            return self.signatures.unreplaced(rows, "doc", earlier).drop("batch_no")
+
+        left = in_force(skew.having(before, written.select("doc")))
         entered = banding.matchable(written, self.settings).select("doc", "set_id")
         # A move of -1 is the version that a document had, and 1 the one that it has now.
         moves = storage.checkpoint(
@@ -181,16 +186,18 @@ class PairIndex:
             .agg(F.sum("move").alias("move"))
             .where("move != 0")
         )
-        stayed = before.join(moves.select("doc"), "doc", "left_anti").withColumn("move", F.lit(0))
+        links = self._matches(self.links.read()).selectExpr(
+            "stack(2, set_id1, set_id2, set_id2, set_id1) AS (set_id1, set_id2)", "similarity"
+        )
+        links = skew.sifted(links, "set_id1", moves.select("set_id"))
+        links = storage.checkpoint(links.union(moves.selectExpr(*_SELF_LINK).distinct()))
+        partners = in_force(skew.sifted(before, "set_id", links.select("set_id2")))
+        stayed = partners.join(moves.select("doc"), "doc", "left_anti").withColumn("move", F.lit(0))
         movers, everyone = (
             SetIndex(rows.select(F.struct("doc", "move").alias("doc"), "set_id"))
-            for rows in (moves, moves.union(stayed))
+            for rows in (moves, moves.union(storage.checkpoint(stayed)))
         )
         side_by_side(before.sparkSession, movers.measure, everyone.measure)
-        links = self._matches(self.links.read()).selectExpr(
-            "stack(2, set_id1, set_id2, set_id2, set_id1) AS (set_id1, set_id2)", "similarity"
-        )
-        links = links.union(moves.selectExpr(*_SELF_LINK).distinct())
 
         old, new = F.col("old_similarity"), F.col("new_similarity")
         change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("rescored")
