@@ -161,3 +161,9 @@ def test_a_change_feed_shuffles_only_the_partners_of_what_moved(session, tmp_pat
     with shuffling_at_most(session, 30):
         changes = index.changes("second")
         assert changes.collect() == [("doc0.txt", "doc7.txt", "added", None, 1.0)]
+
+
+def test_a_distance_self_join_shuffles_no_band_keys(session):
+    with shuffling_at_most(session, 1_100):
+        pairs = word_sets.distance_self_join(named(session, unrelated_texts()))
+        assert len(pairs.collect()) == TEXTS
