@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward_rows import START, drafts
-from textkin.jobs import folder_runs
+from textkin.jobs import evaluation, folder_runs
 from textkin.operators import banding, blocks, matching, skew, tuning, word_sets
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
@@ -167,3 +167,9 @@ def test_a_distance_self_join_shuffles_no_band_keys(session):
     with shuffling_at_most(session, 1_100):
         pairs = word_sets.distance_self_join(named(session, unrelated_texts()))
         assert len(pairs.collect()) == TEXTS
+
+
+def test_an_evaluation_shuffles_no_chance_meeting(session, tmp_path):
+    with shuffling_at_most(session, 5_000):
+        summary = evaluation.evaluate(named(session, unrelated_texts(60)), str(tmp_path))
+    assert summary.first().documents == TEXTS
