@@ -13,7 +13,7 @@ from textkin.jobs import evaluation, folder_runs
 from textkin.operators import banding, blocks, matching, skew, tuning, word_sets
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
-from textkin.streaming import batch_pairs
+from textkin.streaming import batch_pairs, corpus_pairs
 
 TEXTS = 1_500
 
@@ -173,3 +173,15 @@ def test_an_evaluation_shuffles_no_chance_meeting(session, tmp_path):
     with shuffling_at_most(session, 5_000):
         summary = evaluation.evaluate(named(session, unrelated_texts(60)), str(tmp_path))
     assert summary.first().documents == TEXTS
+
+
+def test_alerts_for_a_large_batch_shuffle_only_what_is_within_reach(session, tmp_path):
+    texts = unrelated_texts(10_000)
+    stored = banding.build_index(named(session, texts))
+    consumer = corpus_pairs.DuplicateAlerts(session, str(tmp_path), stored)
+    batch = named(session, [texts[7], *unrelated_texts(10_000, seed=2)], "new").selectExpr(
+        "struct(1L AS msg_offset, doc AS doc_id, doc AS filename) AS doc", "text"
+    )
+    with shuffling_at_most(session, 1_200):
+        consumer.handle("batch", batch)
+    assert consumer.result().collect() == [(1, "new0.txt", "doc7.txt", 1.0)]

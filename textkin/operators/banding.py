@@ -73,12 +73,13 @@ def bucket_mates_across(left: SetIndex, right: SetIndex) -> DataFrame:
 def within_reach(rows: DataFrame, probes: SetIndex) -> DataFrame:
     """Signed ``rows``, less those that can be ruled out as candidates of ``probes``.
 
-    The band keys of a small batch of probes are broadcast, so a large index is never shuffled:
-    its keys are scanned, and the sets that share one are fetched. A large batch keeps all rows.
+    The band keys of the probes are broadcast, those of a large batch as a sieve. So a large index
+    is never shuffled: its keys are scanned, and the sets that share one are fetched.
     """
-    if not probes.size.fits("bands"):
-        return rows
-    keys = probes.sized(probes.rows.selectExpr("explode(bands) AS band_key"), "bands")
+    keys = probes.rows.selectExpr("explode(bands) AS band_key")
     postings = rows.selectExpr("set_id", "explode(bands) AS band_key")
-    hits = postings.join(keys, "band_key", "left_semi").select("set_id").distinct()
-    return skew.having(rows, checkpoint(hits))
+    if not probes.size.fits("bands"):
+        hits = skew.sifted(postings, "band_key", keys).select("set_id").distinct()
+        return skew.sifted(rows, "set_id", checkpoint(hits))
+    hits = postings.join(keys.hint("broadcast"), "band_key", "left_semi")
+    return skew.having(rows, checkpoint(hits.select("set_id").distinct()))

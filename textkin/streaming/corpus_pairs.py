@@ -99,6 +99,8 @@ class DuplicateAlerts(BatchConsumer):
         signed = banding.sign(batch, self.settings)
         arrivals = SetIndex(storage.checkpoint(banding.matchable(signed, self.settings)))
         nearby = SetIndex(storage.checkpoint(banding.within_reach(self.stored.rows, arrivals)))
+        if not arrivals.is_small:
+            arrivals = SetIndex(storage.checkpoint(banding.within_reach(arrivals.rows, nearby)))
         matches = matching.matches_across(arrivals, nearby, self.settings.threshold)
         alerts = matches.where(F.col("doc1.filename") != F.col("doc2")).select(
             "doc1.msg_offset", "doc1.doc_id", F.col("doc2").alias("matched_file"), "similarity"
