@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward_rows import START, drafts
 from textkin.jobs import evaluation, folder_runs
-from textkin.operators import banding, blocks, matching, skew, tuning, word_sets
+from textkin.operators import (
+    banding,
+    blocks,
+    corpus_stats,
+    exact,
+    matching,
+    skew,
+    tuning,
+    word_sets,
+)
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
 from textkin.streaming import batch_pairs, corpus_pairs
@@ -185,3 +194,11 @@ def test_alerts_for_a_large_batch_shuffle_only_what_is_within_reach(session, tmp
     with shuffling_at_most(session, 1_200):
         consumer.handle("batch", batch)
     assert consumer.result().collect() == [(1, "new0.txt", "doc7.txt", 1.0)]
+
+
+def test_the_histogram_of_all_pairs_shuffles_no_chance_meeting(session, monkeypatch):
+    index = exact.unsigned_index(named(session, unrelated_texts(60)))
+    with shuffling_at_most(session, 3_500):
+        bins = sorted(corpus_stats.all_pairs_histogram(index).collect())
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 150_000)
+    assert sorted(corpus_stats.all_pairs_histogram(index).collect()) == bins
