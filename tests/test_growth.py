@@ -202,3 +202,10 @@ def test_the_histogram_of_all_pairs_shuffles_no_chance_meeting(session, monkeypa
         bins = sorted(corpus_stats.all_pairs_histogram(index).collect())
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 150_000)
     assert sorted(corpus_stats.all_pairs_histogram(index).collect()) == bins
+
+
+def test_a_banding_sweep_joins_only_the_shared_band_keys(session):
+    texts = unrelated_texts(10_000)
+    with shuffling_at_most(session, 4_500):
+        cuts = tuning.banding_sweep(named(session, [*texts, texts[0]]))
+        assert {(cut.matches, cut.pair_recall) for cut in cuts.collect()} == {(1, 1.0)}
