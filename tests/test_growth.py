@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward_rows import START, drafts
-from textkin.jobs import evaluation, folder_runs
+from textkin.jobs import evaluation, folder_runs, ingestion
 from textkin.operators import (
     banding,
     blocks,
@@ -209,3 +209,17 @@ def test_a_banding_sweep_joins_only_the_shared_band_keys(session):
     with shuffling_at_most(session, 4_500):
         cuts = tuning.banding_sweep(named(session, [*texts, texts[0]]))
         assert {(cut.matches, cut.pair_recall) for cut in cuts.collect()} == {(1, 1.0)}
+
+
+def test_a_large_import_refreshes_the_pairs_without_shuffling_the_index(session, tmp_path):
+    texts = unrelated_texts(10_000)
+    corpus = named(session, texts).toDF("filename", "text")
+    store = DocumentStore(session, str(tmp_path / "store")).seed(corpus)
+    index = PairIndex(session, str(tmp_path / "index"))
+    index.follow(store)
+    files = named(session, [texts[7], *unrelated_texts(10_000, seed=2)], "new").selectExpr(
+        "doc AS path", "timestamp_seconds(0) AS modified_at", "CAST(text AS binary) AS content"
+    )
+    with shuffling_at_most(session, 2_500):
+        changes = ingestion.refresh_pairs(files, store, index)
+        assert changes.collect() == [("doc7.txt", "new0.txt", "added", None, 1.0)]
