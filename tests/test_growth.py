@@ -1,14 +1,17 @@
 """What the searches shuffle: a few times their input, and never their chance meetings."""
 
 import random
+import tracemalloc
 from contextlib import contextmanager
 from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward_rows import START, drafts
+from textkin.functions import minhash
 from textkin.jobs import evaluation, folder_runs, ingestion
 from textkin.operators import (
     banding,
@@ -223,3 +226,16 @@ def test_a_large_import_refreshes_the_pairs_without_shuffling_the_index(session,
     with shuffling_at_most(session, 2_500):
         changes = ingestion.refresh_pairs(files, store, index)
         assert changes.collect() == [("doc7.txt", "new0.txt", "added", None, 1.0)]
+
+
+def test_signing_a_large_batch_holds_little_memory(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    sets = pa.array([[f"{row} {at}" for at in range(50)] for row in range(10_000)])
+    tracemalloc.start()
+    try:
+        signatures = minhash.md5_signature(sets, 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 35_000_000
+    assert signatures[-5:] == minhash.md5_signature(sets[-5:], 2)

@@ -15,9 +15,9 @@ from textkin.settings import require_banding, require_positive
 # What hash function number i puts in front of a shingle before taking its MD5.
 SEED_PREFIX = "seed_{}|"
 
-# Elements taken at a time. MD5 runs once per distinct shingle of a slice, so its slices are large;
-# the fast family sweeps a slice once per hash function, so its slices fit the processor's cache.
-_MD5_SLICE = 500_000
+# Elements taken at a time. MD5 runs once per distinct shingle of a slice, but holds some 200 bytes
+# for each; the fast family sweeps a slice once per hash function, so its slices fit the cache.
+_MD5_SLICE = 100_000
 _FAST_SLICE = 32_000
 
 
