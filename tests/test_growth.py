@@ -5,6 +5,7 @@ import tracemalloc
 from contextlib import contextmanager
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -239,3 +240,11 @@ def test_signing_a_large_batch_holds_little_memory(monkeypatch):
         tracemalloc.stop()
     assert peak < 35_000_000
     assert signatures[-5:] == minhash.md5_signature(sets[-5:], 2)
+
+
+def test_signing_returns_its_freed_memory_after_each_batch(monkeypatch):
+    pool = Mock(wraps=pa.default_memory_pool())
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    minhash.md5_signature(pa.array([["one shingle"]]))
+    pool.release_unused.assert_called_once()

@@ -66,6 +66,8 @@ def md5_signature(shingles: Column | str, num_hashes: int = 50) -> Column:
             codes = np.argsort(by_length)[encoded.indices.to_numpy()]
             for seed, digests in enumerate(prefixed_digests(prefixes, distinct)):
                 least[rows, seed] = least_digests(digests, codes, sizes)
+        # A worker outlives its task, and would otherwise keep its peak.
+        pa.default_memory_pool().release_unused()
         values = pa.Array.from_buffers(
             pa.binary(16), len(sets) * num_hashes, [None, pa.py_buffer(least.tobytes())]
         )
