@@ -1,8 +1,9 @@
 """What the searches shuffle: a few times their input, and never their chance meetings."""
 
 import random
+import threading
 import tracemalloc
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
@@ -248,3 +249,56 @@ def test_signing_returns_its_freed_memory_after_each_batch(monkeypatch):
     monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
     minhash.md5_signature(pa.array([["one shingle"]]))
     pool.release_unused.assert_called_once()
+
+
+@contextmanager
+def shuffling_in_all(session, bytes_per_text):
+    """Like ``shuffling_at_most``, but also counts the files that Spark cleans up on the way."""
+    disk = session._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots, sizes, ended = [Path(root) for root in disk.localDirsString()], {}, threading.Event()
+
+    def files():
+        return {file for root in roots for file in root.glob("*/*.data")}
+
+    def watch(before):
+        is_last = False
+        while not is_last:
+            is_last = ended.wait(0.02)
+            for file in files() - before:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+
+    watcher = threading.Thread(target=watch, args=[files()])
+    watcher.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        watcher.join()
+    assert sum(sizes.values()) / TEXTS <= bytes_per_text
+
+
+def in_files(rows, folder, count=2):
+    """The rows as a table of equal files, by default one for each core."""
+    rows.repartition(count).write.parquet(str(folder))
+    return rows.sparkSession.read.parquet(str(folder))
+
+
+def test_a_landed_batch_is_matched_with_one_shuffle_of_its_words(session, tmp_path):
+    sent = messages_of(session)
+    again = sent.where("msg_offset < 50").withColumn("msg_offset", F.col("msg_offset") + TEXTS)
+    consumer, plain = (batch_pairs.BatchMatcher(session, str(tmp_path / name)) for name in "ab")
+    plain.handle("batch", sent)
+    landed = in_files(sent.union(again), tmp_path / "landed")
+    with shuffling_in_all(session, 400):
+        consumer.handle("batch", landed)
+    assert sorted(consumer.result().collect()) == sorted(plain.result().collect()) != []
+
+
+def test_texts_stay_in_place_only_if_their_scan_is_even(session, tmp_path):
+    corpus = named(session, unrelated_texts())
+    even = in_files(corpus, tmp_path / "even")
+    assert skew.is_read_evenly(even.where("text IS NOT NULL"))
+    assert not skew.is_read_evenly(even.limit(TEXTS))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    assert not skew.is_read_evenly(in_files(corpus, tmp_path / "one_row_group", 1))

@@ -83,9 +83,10 @@ def _suits_blocks(index: SetIndex, settings: WordSetSettings) -> bool:
     return index.size.rows / 2 * BLOCK_PAIR_COST <= _join_work(index.size.rows, settings.rows)
 
 
-def _index(documents: DataFrame, tokens: Column) -> SetIndex:
+def _index(documents: DataFrame, tokens: Column, is_spread: bool = False) -> SetIndex:
     """The non-empty token sets. Their band keys would outweigh them, and are not stored."""
-    sets = set_rows(skew.spread(documents, "doc"), F.array_distinct(tokens)).drop("strings")
+    documents = documents if is_spread else skew.spread_texts(documents, "doc")
+    sets = set_rows(documents, F.array_distinct(tokens)).drop("strings")
     return SetIndex.build(sets.where("size > 0"))
 
 
@@ -127,27 +128,28 @@ def _band_candidates(
             yield lesser, rows, greater, partners
 
 
-def _listed_sets(index: SetIndex, owner: Column) -> DataFrame:
-    """``size, elements, owner, docs`` per set; one with very many documents takes several rows."""
+def _listed_sets(index: SetIndex, settings: WordSetSettings, owner: Column) -> DataFrame:
+    """Blocks of ``size, elements, owner, docs`` per set; a much copied set takes several rows."""
     rows = index.rows.withColumn("part", F.lit(0))
     if index.hot_sets is not None:
         part = F.expr(skew.own_block("blocks", "doc"))
         rows = rows.join(index.hot_sets, "set_id", "left").withColumn("part", part)
-    sets = rows.groupBy("set_id", "part", "size").agg(
+    dealt = blocks.deal(rows, ["set_id", "part"], bands_needed(settings, settings.rows))
+    sets = dealt.groupBy("block", "set_id", "part", "size").agg(
         F.first("elements").alias("elements"),
         owner.alias("owner"),
         F.collect_list("doc").alias("docs"),
     )
-    return checkpoint(sets.drop("set_id", "part"))
+    return sets.drop("set_id", "part")
 
 
 def _pairs_by_block(
     settings: WordSetSettings, sets: DataFrame, others: DataFrame | None = None
 ) -> DataFrame:
     """``doc1`` of the lesser owner, ``doc2`` and ``similarity``, listed without a shuffle."""
-    propose, bands = partial(_band_candidates, settings), bands_needed(settings, settings.rows)
+    propose = partial(_band_candidates, settings)
     return (
-        blocks.close_pairs(sets, propose, settings.above, "owner", others, bands)
+        blocks.close_pairs(sets, propose, settings.above, "owner", others)
         .where(_is_close(settings))
         .selectExpr("explode(docs1) AS doc1", "docs2", "similarity")
         .selectExpr("doc1", "explode(docs2) AS doc2", "similarity")
@@ -167,7 +169,7 @@ def _close_pairs(
         shared = index.rows.groupBy("set_id").agg(is_shared.alias("shared")).where("shared")
         copies = shared.select("set_id", "set_id", F.lit(1.0)).toDF(*LINK, "similarity")
         return (
-            _pairs_by_block(settings, _listed_sets(index, owner))
+            _pairs_by_block(settings, _listed_sets(index, settings, owner))
             .where("similarity < 1")
             .selectExpr("least(doc1, doc2) AS doc1", "greatest(doc1, doc2) AS doc2", "similarity")
             .union(expand_links(copies, index, "similarity"))
@@ -227,6 +229,10 @@ def similar_pairs(documents: DataFrame, settings: WordSetSettings = WordSetSetti
     return _close_pairs(_index(documents, content_words("text")), settings)
 
 
+def _firsts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("doc_id", "text").agg(F.min("position").alias("position"))
+
+
 def similar_parts(
     parts: DataFrame, position: str, settings: WordSetSettings = WordSetSettings()
 ) -> DataFrame:
@@ -237,10 +243,15 @@ def similar_parts(
     ``doc1 < doc2``. Any number of documents may hold many parts that are all alike: those are not
     even compared with each other.
     """
-    firsts = parts.groupBy("doc_id", "text").agg(F.min(position).alias("position"))
+    parts = parts.select("doc_id", "text", F.col(position).alias("position"))
+    if is_spread := skew.is_read_evenly(parts):
+        single, repeated = skew.split_repeats(parts, "doc_id", "text")
+        firsts = single.unionByName(_firsts(repeated))
+    else:
+        firsts = _firsts(parts)
     units = firsts.select(F.struct("doc_id", "position").alias("doc"), "text")
     return (
-        _close_pairs(_index(units, content_words("text")), settings, "doc.doc_id")
+        _close_pairs(_index(units, content_words("text"), is_spread), settings, "doc.doc_id")
         .where("doc1.doc_id != doc2.doc_id")
         .select("doc1.*", "doc2.*", "similarity")
         .toDF("doc1", "position1", "doc2", "position2", "similarity")
@@ -264,7 +275,7 @@ def distance_join(
     """``doc1`` of ``left``, ``doc2`` of ``right`` and their ``distance`` on white-space tokens."""
     first, second = (_index(side, whitespace_tokens(F.col("text"))) for side in (left, right))
     if _suits_blocks(first, settings) and _suits_blocks(second, settings):
-        sides = _listed_sets(first, F.lit(1)), _listed_sets(second, F.lit(2))
+        sides = _listed_sets(first, settings, F.lit(1)), _listed_sets(second, settings, F.lit(2))
         pairs = _pairs_by_block(settings, *sides)
         return pairs.selectExpr("doc1", "doc2", "1 - similarity AS distance")
     postings = (_postings(index.sets("elements"), settings) for index in (first, second))
