@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward_rows import START, drafts
+from textkin import storage
 from textkin.functions import minhash
 from textkin.jobs import evaluation, folder_runs, ingestion
 from textkin.operators import (
@@ -302,3 +303,27 @@ def test_texts_stay_in_place_only_if_their_scan_is_even(session, tmp_path):
     assert not skew.is_read_evenly(even.limit(TEXTS))
     session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     assert not skew.is_read_evenly(in_files(corpus, tmp_path / "one_row_group", 1))
+
+
+def test_many_pairs_are_published_in_order_by_bounded_tasks(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_pairs, "PAIRS_PER_TASK", 300, raising=False)
+    consumer = batch_pairs.LatestResults(session, str(tmp_path))
+    copies = messages_of(session).where("msg_offset < 60")
+    consumer.handle("batch", copies.withColumn("text", F.expr("'red fox ' || msg_offset % 3")))
+    files = sorted((tmp_path / batch_pairs.LINES_FILE).glob("part-*"))
+    parts = [file.read_text().splitlines() for file in files]
+    best_first = consumer.result().orderBy(F.desc("similarity"), "doc1", "doc2").collect()
+    assert [line for part in parts for line in part] == [pair.line for pair in best_first]
+    assert max(map(len, parts)) < 600 < len(best_first) == 60 * 59 // 2
+
+
+def test_publishing_leaves_no_working_copy_of_the_pairs(session, tmp_path):
+    shared = Path(storage.shared_folder(session).removeprefix("file:"))
+    pairs = session.createDataFrame(
+        [(START.date(), 1, 2, "a", "b", 0.5)],
+        ["batch_date", "offset1", "offset2", "doc1", "doc2", "similarity"],
+    )
+    before = set(shared.iterdir())
+    batch_pairs.LatestResults(session, str(tmp_path)).keep("batch", pairs)
+    assert set(shared.iterdir()) <= before
+    assert not pairs.storageLevel.useMemory

@@ -1,12 +1,14 @@
 """Loosely similar documents within each micro-batch of the stream."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkin import storage
 from textkin.functions.formats import utc_date
 from textkin.operators import messages, word_sets
-from textkin.operators.results import sort_pairs, with_lines
+from textkin.operators.results import score_order, with_lines
 from textkin.session import side_by_side
 from textkin.settings import WordSetSettings
 from textkin.sources.batch_log import BatchLog
@@ -17,6 +19,9 @@ STREAM_WORD_SETS = WordSetSettings(tables=3)
 
 LINES_FILE = "pairs.txt"
 
+# Pairs may far outnumber a batch's messages, so their sort is cut into tasks that fit in memory.
+PAIRS_PER_TASK = 250_000
+
 _SCORE_SEPARATOR = ": "
 _PAIR_COLUMNS = ["offset1", "offset2", "doc1", "doc2", "similarity"]
 _SCHEMA = "batch_date date, offset1 long, offset2 long, doc1 string, doc2 string, similarity double"
@@ -47,8 +52,9 @@ class BatchMatcher(BatchConsumer):
         found = word_sets.similar_parts(batch, "msg_offset", self.settings)
         found = found.withColumnsRenamed({"position1": "offset1", "position2": "offset2"})
         found = storage.stored(found.select(F.lit(date).alias("batch_date"), *_PAIR_COLUMNS))
-        if not found.isEmpty():
-            self.keep(name, sort_pairs(found))
+        if tasks := math.ceil(found.count() / PAIRS_PER_TASK):
+            order = score_order(descending=True)
+            self.keep(name, found.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
 
     def keep(self, name: str, pairs: DataFrame) -> None:
         """Write the sorted pairs of a batch that has any."""
@@ -66,14 +72,17 @@ class LatestResults(BatchMatcher):
     """
 
     def keep(self, name: str, pairs: DataFrame) -> None:
-        pairs = storage.checkpoint(pairs)
+        pairs = pairs.persist()
         lines = with_lines(pairs, _SCORE_SEPARATOR).select("line")
-        side_by_side(
-            self.spark,
-            lambda: self.pairs.append(name, pairs),
-            lambda: write_pairs(pairs, f"{self.folder}/{PAIRS_FILE}"),
-            lambda: storage.overwrite(lines, f"{self.folder}/{LINES_FILE}", "text"),
-        )
+        try:
+            self.pairs.append(name, pairs)
+            side_by_side(
+                self.spark,
+                lambda: write_pairs(pairs, f"{self.folder}/{PAIRS_FILE}"),
+                lambda: storage.overwrite(lines, f"{self.folder}/{LINES_FILE}", "text"),
+            )
+        finally:
+            pairs.unpersist()
 
     def result(self) -> DataFrame:
         """The published pairs, each with its ``line``."""
