@@ -26,6 +26,7 @@ from textkin.operators import (
     tuning,
     word_sets,
 )
+from textkin.settings import WordSetSettings
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
 from textkin.streaming import batch_pairs, corpus_pairs
@@ -327,3 +328,13 @@ def test_publishing_leaves_no_working_copy_of_the_pairs(session, tmp_path):
     batch_pairs.LatestResults(session, str(tmp_path)).keep("batch", pairs)
     assert set(shared.iterdir()) <= before
     assert not pairs.storageLevel.useMemory
+
+
+def test_a_lookup_shuffles_no_text_that_is_too_long_for_all_others(session, tmp_path):
+    texts = [*unrelated_texts(10_000), "a b c d e f g", "a b c d e f g h"]
+    corpus = in_files(named(session, texts), tmp_path / "corpus")
+    every_word = WordSetSettings(above=0.4, tables=40, rows=1)
+    with shuffling_in_all(session, 40):
+        pairs = word_sets.distance_join(named(session, ["a b c"], "short"), corpus, every_word)
+        assert pairs.collect() == [("short0.txt", f"doc{TEXTS}.txt", 1 - 3 / 7)]
+    assert word_sets.distance_join(named(session, ["a"], "short"), corpus).collect() == []

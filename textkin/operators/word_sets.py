@@ -269,11 +269,35 @@ def distance_self_join(
     return others.union(index.rows.select("doc", "doc", F.lit(0.0)))
 
 
+def _of_comparable_size(
+    first: SetIndex, second: SetIndex, settings: WordSetSettings
+) -> list[SetIndex]:
+    """Both indexes, less the sets that are too long or too short for every set of the other."""
+    sizes1, sizes2 = (
+        skew.suffixed(index.rows.select("size").distinct(), side)
+        for index, side in ((first, "1"), (second, "2"))
+    )
+    # Two sets are closest when one holds all of the other.
+    at_best = F.least("size1", "size2") / F.greatest("size1", "size2")
+
+    def reduced(index: SetIndex, own: DataFrame, others: DataFrame) -> SetIndex:
+        sizes = own.join(others.hint("broadcast"), at_best > settings.above, "left_semi")
+        sizes = checkpoint(sizes.toDF("size")).hint("broadcast")
+        return SetIndex(index.rows.join(sizes, "size", "left_semi").select(*index.rows.columns))
+
+    return side_by_side(
+        first.rows.sparkSession,
+        lambda: reduced(first, sizes1, sizes2),
+        lambda: reduced(second, sizes2, sizes1),
+    )
+
+
 def distance_join(
     left: DataFrame, right: DataFrame, settings: WordSetSettings = DISTANCE_JOIN
 ) -> DataFrame:
     """``doc1`` of ``left``, ``doc2`` of ``right`` and their ``distance`` on white-space tokens."""
     first, second = (_index(side, whitespace_tokens(F.col("text"))) for side in (left, right))
+    first, second = _of_comparable_size(first, second, settings)
     if _suits_blocks(first, settings) and _suits_blocks(second, settings):
         sides = _listed_sets(first, settings, F.lit(1)), _listed_sets(second, settings, F.lit(2))
         pairs = _pairs_by_block(settings, *sides)
