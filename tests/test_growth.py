@@ -338,3 +338,15 @@ def test_a_lookup_shuffles_no_text_that_is_too_long_for_all_others(session, tmp_
         pairs = word_sets.distance_join(named(session, ["a b c"], "short"), corpus, every_word)
         assert pairs.collect() == [("short0.txt", f"doc{TEXTS}.txt", 1 - 3 / 7)]
     assert word_sets.distance_join(named(session, ["a"], "short"), corpus).collect() == []
+
+
+def test_a_self_join_pairs_copies_without_shuffling_the_other_texts(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 4)
+    singles = [text.split()[0] + str(n) for n, text in enumerate(unrelated_texts())]
+    corpus = in_files(named(session, ["hot"] * 30 + ["warm"] * 3 + singles), tmp_path / "corpus")
+    with shuffling_in_all(session, 100):
+        pairs = word_sets.distance_self_join(corpus).collect()
+    names = [f"doc{number}.txt" for number in range(33 + TEXTS)]
+    groups = [names[:30], names[30:33], *([name] for name in names[33:])]
+    expected = [(one, other, 0.0) for group in groups for one, other in product(group, group)]
+    assert sorted(pairs) == sorted(expected)

@@ -104,7 +104,13 @@ def _is_close(settings: WordSetSettings) -> Column:
 def _band_candidates(
     settings: WordSetSettings, one: blocks.Block, other: blocks.Block
 ) -> Iterator[blocks.Candidates]:
-    """The sets of two blocks, sorted by owner, that share a band key but not their owner."""
+    """The sets of two blocks, sorted by owner, that share a band key but not their owner.
+
+    A set whose documents pair among themselves is also its own candidate.
+    """
+    if one is other:
+        shared = np.flatnonzero(one.table["shared"])
+        yield one, shared, one, shared
     banding = bands_needed(settings, settings.rows), settings.rows, settings.seed
     sides = [one] if one is other else [one, other]
     postings, buckets = [[] for _ in sides], 0
@@ -128,17 +134,15 @@ def _band_candidates(
             yield lesser, rows, greater, partners
 
 
-def _listed_sets(index: SetIndex, settings: WordSetSettings, owner: Column) -> DataFrame:
-    """Blocks of ``size, elements, owner, docs`` per set; a much copied set takes several rows."""
+def _listed_sets(index: SetIndex, settings: WordSetSettings, *facts: Column) -> DataFrame:
+    """Blocks of ``size, elements, docs`` and ``facts`` per set; a much copied one has many rows."""
     rows = index.rows.withColumn("part", F.lit(0))
     if index.hot_sets is not None:
         part = F.expr(skew.own_block("blocks", "doc"))
         rows = rows.join(index.hot_sets, "set_id", "left").withColumn("part", part)
     dealt = blocks.deal(rows, ["set_id", "part"], bands_needed(settings, settings.rows))
     sets = dealt.groupBy("block", "set_id", "part", "size").agg(
-        F.first("elements").alias("elements"),
-        owner.alias("owner"),
-        F.collect_list("doc").alias("docs"),
+        F.first("elements").alias("elements"), F.collect_list("doc").alias("docs"), *facts
     )
     return sets.drop("set_id", "part")
 
@@ -146,13 +150,13 @@ def _listed_sets(index: SetIndex, settings: WordSetSettings, owner: Column) -> D
 def _pairs_by_block(
     settings: WordSetSettings, sets: DataFrame, others: DataFrame | None = None
 ) -> DataFrame:
-    """``doc1`` of the lesser owner, ``doc2`` and ``similarity``, listed without a shuffle."""
+    """``doc1, doc2, similarity`` with ``owner1 <= owner2``, listed without a shuffle."""
     propose = partial(_band_candidates, settings)
     return (
         blocks.close_pairs(sets, propose, settings.above, "owner", others)
         .where(_is_close(settings))
-        .selectExpr("explode(docs1) AS doc1", "docs2", "similarity")
-        .selectExpr("doc1", "explode(docs2) AS doc2", "similarity")
+        .selectExpr("explode(docs1) AS doc1", "docs2", "similarity", "owner1", "owner2")
+        .selectExpr("doc1", "explode(docs2) AS doc2", "similarity", "owner1", "owner2")
     )
 
 
@@ -160,22 +164,22 @@ def _close_pairs(
     index: SetIndex, settings: WordSetSettings, document: str | None = None
 ) -> DataFrame:
     """The close pairs, less most of those between parts that agree in the ``document`` column."""
-    owner = F.xxhash64("set_id")
+    in_blocks = _suits_blocks(index, settings)
+    # The rows of a much copied set have an owner each, and so meet like any other equal sets.
+    owner = F.xxhash64("set_id", "part") if in_blocks else F.xxhash64("set_id")
     is_shared = F.count("*") > 1
     if document:
         is_shared = F.min(document) != F.max(document)
         owner = F.when(is_shared, owner).otherwise(F.xxhash64(F.min(document)))
-    if _suits_blocks(index, settings):
-        shared = index.rows.groupBy("set_id").agg(is_shared.alias("shared")).where("shared")
-        copies = shared.select("set_id", "set_id", F.lit(1.0)).toDF(*LINK, "similarity")
+    facts = owner.alias("owner"), is_shared.alias("shared")
+    if in_blocks:
         return (
-            _pairs_by_block(settings, _listed_sets(index, settings, owner))
-            .where("similarity < 1")
+            _pairs_by_block(settings, _listed_sets(index, settings, *facts))
+            .where("owner1 != owner2 OR doc1 < doc2")
             .selectExpr("least(doc1, doc2) AS doc1", "greatest(doc1, doc2) AS doc2", "similarity")
-            .union(expand_links(copies, index, "similarity"))
         )
-    facts = F.first("elements").alias("elements"), owner.alias("owner"), is_shared.alias("shared")
-    sets = checkpoint(index.rows.groupBy("set_id").agg(*facts))
+    elements = F.first("elements").alias("elements")
+    sets = checkpoint(index.rows.groupBy("set_id").agg(elements, *facts))
     postings = _postings(sets, settings, "owner")
     mates = index.measure_during(lambda: _mates(postings, has_owners=bool(document)))
     links = mates.where("owner1 != owner2").select(F.least(*LINK), F.greatest(*LINK)).toDF(*LINK)
@@ -299,7 +303,10 @@ def distance_join(
     first, second = (_index(side, whitespace_tokens(F.col("text"))) for side in (left, right))
     first, second = _of_comparable_size(first, second, settings)
     if _suits_blocks(first, settings) and _suits_blocks(second, settings):
-        sides = _listed_sets(first, settings, F.lit(1)), _listed_sets(second, settings, F.lit(2))
+        sides = (
+            _listed_sets(index, settings, F.lit(owner).alias("owner"))
+            for owner, index in enumerate((first, second))
+        )
         pairs = _pairs_by_block(settings, *sides)
         return pairs.selectExpr("doc1", "doc2", "1 - similarity AS distance")
     postings = (_postings(index.sets("elements"), settings) for index in (first, second))
