@@ -350,3 +350,14 @@ def test_a_self_join_pairs_copies_without_shuffling_the_other_texts(session, tmp
     groups = [names[:30], names[30:33], *([name] for name in names[33:])]
     expected = [(one, other, 0.0) for group in groups for one, other in product(group, group)]
     assert sorted(pairs) == sorted(expected)
+
+
+def test_banded_scoring_and_token_counts_shuffle_no_unrelated_text(session, tmp_path):
+    texts = unrelated_texts(10_000)
+    corpus = in_files(named(session, [*texts, texts[0], texts[1] + " end"]), tmp_path / "corpus")
+    with shuffling_in_all(session, 250):
+        links = matching.scored_links(matching.search_index(corpus))
+        assert sorted(links.select("similarity", "pairs").collect()) == [(29 / 30, 1), (1.0, 1)]
+    with shuffling_in_all(session, 20):
+        lengths = corpus_stats.token_count_histogram(corpus)
+        assert lengths.agg(F.sum("frequency")).first()[0] == TEXTS + 2
