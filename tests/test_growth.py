@@ -361,3 +361,13 @@ def test_banded_scoring_and_token_counts_shuffle_no_unrelated_text(session, tmp_
     with shuffling_in_all(session, 20):
         lengths = corpus_stats.token_count_histogram(corpus)
         assert lengths.agg(F.sum("frequency")).first()[0] == TEXTS + 2
+
+
+def test_ranking_shuffles_a_private_element_only_to_count_it(spark, session):
+    texts = unrelated_texts(10_000)
+    texts += [texts[0], texts[0] + " end", *drafts(1, 5, step=1)]
+    large, small = (exact.unsigned_index(named(one, texts)) for one in (session, spark))
+    with shuffling_in_all(session, 600):
+        ranked = exact.rank_elements(large).collect()
+    assert sorted(ranked) == sorted(exact.rank_elements(small).collect())
+    assert {row.copies for row in ranked} == {1, 2}
