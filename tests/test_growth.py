@@ -26,6 +26,7 @@ from textkin.operators import (
     tuning,
     word_sets,
 )
+from textkin.operators.sets import score_links_across
 from textkin.settings import WordSetSettings
 from textkin.sources.pair_index import PairIndex
 from textkin.sources.store import DocumentStore
@@ -371,3 +372,29 @@ def test_ranking_shuffles_a_private_element_only_to_count_it(spark, session):
         ranked = exact.rank_elements(large).collect()
     assert sorted(ranked) == sorted(exact.rank_elements(small).collect())
     assert {row.copies for row in ranked} == {1, 2}
+
+
+def test_an_import_shuffles_no_text_under_a_new_name(session, tmp_path):
+    schema, texts = "filename string, text string", unrelated_texts(10_000)
+    before = [("same", "one"), ("edited", "two"), ("emptied", "three")]
+    store = DocumentStore(session, str(tmp_path / "store"))
+    uploads = session.createDataFrame(before, schema).selectExpr("*", "array(7L) AS version")
+    store.upsert("first", uploads)
+    changes = [("same", "one"), ("edited", "four"), ("emptied", None), ("unreadable", None)]
+    files = session.createDataFrame(changes, schema).union(named(session, texts))
+    files = in_files(files, tmp_path / "files")
+    with shuffling_in_all(session, 80):
+        written = store.replace("import", files).select("filename", "text", "versions.time")
+    assert sorted(written.collect()) == sorted(
+        [("edited", "four", [7]), ("emptied", None, [7])]
+        + [(f"doc{number}.txt", text, None) for number, text in enumerate(texts)]
+    )
+
+
+def test_links_without_a_hot_set_are_scored_without_salts(session):
+    texts = unrelated_texts(10_000)
+    left = exact.unsigned_index(named(session, texts))
+    links = storage.checkpoint(left.rows.selectExpr("set_id AS set_id1", "set_id AS set_id2"))
+    with shuffling_in_all(session, 1_200):
+        scored = score_links_across(links, left, left)
+        assert scored.groupBy("similarity").count().collect() == [(1.0, TEXTS)]

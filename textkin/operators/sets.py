@@ -223,7 +223,11 @@ def score_links_across(links: DataFrame, left: SetIndex, right: SetIndex) -> Dat
         key, small = "set_id" + side, index.is_small
         linked = index if small else SetIndex(skew.sifted(index.rows, "set_id", links.select(key)))
         contents = skew.suffixed(_contents(linked), side)
-        joined = skew.lookup(joined, contents, key, "inner", small, links)
+        if small or skew.hot_keys(links, key, skew.LOOKUP_ROWS) is not None:
+            joined = skew.lookup(joined, contents, key, "inner", small, links)
+        else:
+            # Without salts, the sets are joined in the tasks that have gathered them.
+            joined = joined.join(contents.hint("merge"), key)
     return with_scores(joined).selectExpr(*links.columns, *SCORES)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from textkin.operators import skew
 from textkin.sources.batch_log import BatchLog
+from textkin.storage import checkpoint
 
 # A version is a list of numbers, compared from the left, on some clock: a log's offsets, say, or
 # the time of day. A row has the newest version seen on every clock, and the clock of its text.
@@ -60,12 +61,15 @@ class DocumentStore:
 
     def replace(self, name: str, documents: DataFrame) -> DataFrame:
         """Store uniquely named ``filename, text`` rows of any age; return those that differ."""
-        differing = (
-            documents.select("filename", "text")
-            .join(self.named(documents, "text", "versions"), "filename", "left")
-            .where(~F.col("text").eqNullSafe(F.col("stored.text")))
-        )
-        return self._append(name, differing.select("filename", "text", "stored.versions"))
+        documents = documents.select("filename", "text")
+        known = self.named(documents, "text", "versions")
+        if not skew.is_read_evenly(documents):
+            return self._append(name, _differing(documents, known))
+        # A text under a new name has nothing to be compared with, and is written where it is read.
+        known = checkpoint(known)
+        new, doubtful = skew.sieve(documents, "filename", known.select("filename"))
+        changed = _differing(doubtful, known.hint("merge"))
+        return self._append(name, changed.unionByName(new.where("text IS NOT NULL"), True))
 
     def tidy(self, beyond: int = 100) -> None:
         """If the store lies in more than ``beyond`` batches, fold the small, new ones into one."""
@@ -80,6 +84,14 @@ class DocumentStore:
         return self.log.append(name, _in_order(rows))
 
 
+def _differing(documents: DataFrame, known: DataFrame) -> DataFrame:
+    return (
+        documents.join(known, "filename", "left")
+        .where(~F.col("text").eqNullSafe(F.col("stored.text")))
+        .select("filename", "text", "stored.versions")
+    )
+
+
 def _in_order(rows: DataFrame) -> DataFrame:
     """Sort each file, so that Parquet's statistics lead a lookup straight to a name."""
     return rows.sortWithinPartitions("filename")
