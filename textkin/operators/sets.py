@@ -95,11 +95,11 @@ class SetIndex:
         return checkpoint(shared.agg(F.count("*").alias("copies")))
 
     def with_mates(self) -> "SetIndex":
-        """This signed index; if it is large, less nearly all sets that share no bucket."""
+        """The sets to score: of a large signed index, little but those that share a bucket."""
         if self.is_small:
             return self
         mated = skew.sifted(self.rows, "set_id", self.shared_postings.select("set_id"))
-        return SetIndex(mated, part_of=self)
+        return SetIndex(checkpoint(mated.drop("bands")), part_of=self)
 
     def members(self) -> DataFrame:
         """``doc, set_id`` for every document."""
