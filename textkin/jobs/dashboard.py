Reread less of the store and its index in store_dashboard_job

Symptom: store_dashboard_job read the whole index, store and result file several times in every daily refresh.
Evidence: Linking a batch scanned all stored signatures five times, the dashboard read the current store twice, pairs.csv was parsed seven times and the copies of each set were counted three times.
Fix: Read stored signatures once for their band keys and once for the elements to score, count documents from the written profiles, keep the parsed pairs for the dashboard's tables and count copies once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5067 -> 4714 s, shuffle 7.14 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 41.66 -> 21.11 GB, longest task 63 -> 57 s, peak JVM execution memory of a task 180 -> 118 MB; at 6 GB of input CPU 22028 -> 20010 s, shuffle 45.33 -> 41.70 GB, spill 0.00 -> 0.00 GB, read 247.93 -> 140.70 GB, longest task 254 -> 273 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 4943 -> 4834 s, shuffle 7.14 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 41.66 -> 21.11 GB, longest task 56 -> 61 s, peak JVM execution memory of a task 180 -> 118 MB.

@@ -1,6 +1,7 @@
 """The tables behind the results dashboard, and its export button."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from textkin.operators import results
 from textkin.operators.documents import profile
@@ -35,13 +36,18 @@ def refresh(
         edges = write("graph_edges", results.network_edges(shown))
         write("graph_degrees", results.network_degrees(edges))
 
-    scopes = {"all": None, "high": threshold}
+    def write_profiles_and_headline() -> DataFrame:
+        profiles = write("document_profiles", profile(corpus.select("filename", "text")))
+        # Every readable text has a profile, so counting those spares a second pass over the corpus.
+        documents = profiles.select(F.lit("").alias("text"))
+        scopes = {"all": None, "high": threshold}
+        return write("headline", results.headline_figures(pairs, documents, scopes))
+
     headline, *_ = side_by_side(
         pairs.sparkSession,
-        lambda: write("headline", results.headline_figures(pairs, corpus, scopes)),
+        write_profiles_and_headline,
         lambda: write("score_histogram", histogram(shown, "similarity", SCORE_BINS)),
         lambda: write("top_pairs", results.top_pairs(shown)),
-        lambda: write("document_profiles", profile(corpus.select("filename", "text"))),
         write_network,
     )
     return headline

@@ -74,6 +74,12 @@ class SetIndex:
         firsts = (F.expr(f"first({name}) AS {name}") for name in columns)
         return self.rows.groupBy("set_id").agg(F.expr("count(*) AS copies"), *firsts)
 
+    def count_copies(self) -> DataFrame:
+        """``sets``, computed once for a caller that reads them often. This settles ``hot_sets``."""
+        copies = checkpoint(self.sets())
+        self.hot_sets = skew.hot_among(copies.toDF("set_id", "count"), "set_id", skew.TILE_ROWS)
+        return copies
+
     def sets_in_place(self, *columns: str) -> DataFrame:
         """``sets`` for wide columns: of a large index, little but the copies is shuffled."""
         if self.is_small:

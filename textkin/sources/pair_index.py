@@ -96,27 +96,41 @@ class PairIndex:
         fresh = SetIndex(banding.matchable(self.signatures.batch(name), self.settings))
         signed = banding.matchable(self.signatures.read(), self.settings)
         if len(self.signatures.names()) == 1:
-            index, mates = fresh, banding.bucket_mates(fresh)
+            index, mates = fresh.with_mates(), banding.bucket_mates(fresh)
         elif fresh.is_small:
             nearby = self.signatures.unreplaced(banding.within_reach(signed, fresh), "doc")
             index = SetIndex.build(nearby.dropDuplicates(["set_id"]))
             mates = banding.bucket_mates_across(fresh, index)
         else:
-            index, mates = SetIndex(signed), self._mates_of_large_batch(fresh.rows, signed)
+            index, mates = self._mates_of_large_batch(name, fresh.rows, signed)
         links = matching.links_among(mates, index)
         self.links.append(name, links.select(*LINK, "similarity", "band_bits"))
 
-    def _mates_of_large_batch(self, fresh: DataFrame, signed: DataFrame) -> DataFrame:
-        """The bucket mates of the latest batch. Only the postings of shared buckets are joined."""
-        postings = band_postings(signed, "doc", "batch_no")
-        touched = skew.sifted(postings, "band_key", band_postings(fresh).select("band_key"))
+    def _mates_of_large_batch(
+        self, name: str, fresh: DataFrame, signed: DataFrame
+    ) -> tuple[SetIndex, DataFrame]:
+        """The sets to score for the latest batch, and its bucket mates.
+
+        The earlier batches are read once for their band keys and once for the elements to score.
+        Only the postings of shared buckets are joined.
+        """
+        earlier = self.signatures.read(self.signatures.live(before=name))
+        stored = band_postings(banding.matchable(earlier, self.settings), "doc", "batch_no")
+        arrived = band_postings(fresh, "doc", "batch_no")
+        touched = storage.checkpoint(skew.sifted(stored, "band_key", arrived.select("band_key")))
         is_fresh = F.max("batch_no") == self.signatures.live()[-1].number
+        # Copies have the same elements, so those of one document per set are fetched.
+        holder = "xxhash64(doc, set_id)"
+        accompanied = storage.checkpoint(in_company(touched.union(arrived)))
         shared = storage.checkpoint(
-            self.signatures.unreplaced(storage.checkpoint(in_company(postings, touched)), "doc")
+            self.signatures.unreplaced(accompanied, "doc")
             .groupBy("set_id", "band", "band_key")
-            .agg(is_fresh.alias("is_fresh"))
+            .agg(is_fresh.alias("is_fresh"), F.min(F.expr(holder)).alias("holder"))
         )
-        return skew.pairs_across(shared.where("is_fresh"), shared, "band_key")
+        mated = skew.sifted(signed, holder, shared.select("holder")).drop("bands", "batch_no")
+        postings = shared.drop("holder")
+        mates = skew.pairs_across(postings.where("is_fresh"), postings, "band_key")
+        return SetIndex.build(mated), mates
 
     def _unfinished(self) -> str | None:
         """The batch that a stopped update had signed but not yet linked, if there is one."""
@@ -138,8 +152,9 @@ class PairIndex:
         """The matches and the counts of the current documents, from one pass over the links."""
         signed = self.index()
         members = SetIndex.build(signed.members())
+        copies = members.count_copies()
         members.measure()
-        copies, small = members.sets(), members.size.is_small
+        small = members.size.is_small
         # A link is written again whenever one of its sets comes again.
         between = self.links.read().groupBy(*LINK).max("similarity", "band_bits")
         between = between.toDF(*LINK, "similarity", "band_bits")

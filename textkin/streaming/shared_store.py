@@ -108,7 +108,8 @@ class StoreDashboard(SharedStore):
             if (step := f"{name}-{date}") in self.figures.names():
                 continue
             super().save(step, dated.where(F.col("date") == date))
-            pairs = publish_matches(self.store, self.index, self.folder)
+            # Several of the dashboard's tables read the written pairs; their CSV is parsed once.
+            pairs = storage.materialize(publish_matches(self.store, self.index, self.folder))
             headline = dashboard.refresh(pairs, self.store.current(), f"{self.folder}/dashboard")
             figures = headline.where("scope = 'all'").drop("scope")
             self.figures.append(step, figures.withColumn("refresh_date", F.lit(date)))
