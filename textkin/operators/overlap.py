@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textkin.operators import matching
-from textkin.operators.sets import LINK, SetIndex, expand_across, pairs_among
+from textkin.operators import crowds, matching
+from textkin.operators.sets import SetIndex, expand_across, pairs_among
 from textkin.settings import MatchSettings
 
 
@@ -23,7 +23,7 @@ def source_overlap(documents: DataFrame, settings: MatchSettings = MatchSettings
         .select("set_id", F.struct("source", "set_id", "copies").alias("doc")),
         part_of=index,
     )
-    links = matching.matching_links(index, settings.threshold).select(*LINK, "similarity")
+    links = crowds.matching_links(index, settings.threshold)
     first, second = F.col("doc1"), F.col("doc2")
     pairs = F.when(first == second, pairs_among("doc1.copies")).otherwise(
         first["copies"] * second["copies"]

@@ -100,6 +100,13 @@ class SetIndex:
         shared = in_company(band_postings(self.rows)).groupBy("set_id", "band", "band_key")
         return checkpoint(shared.agg(F.count("*").alias("copies")))
 
+    def without_buckets(self, crowded: DataFrame) -> "SetIndex":
+        """This index with no links through the listed band keys, which include all hot ones."""
+        rest = SetIndex(self.rows, part_of=self)
+        rest.shared_postings = self.shared_postings.join(crowded, "band_key", "left_anti")
+        rest.hot_buckets, rest.hot_sets = None, self.hot_sets
+        return rest
+
     def with_mates(self) -> "SetIndex":
         """The sets to score: of a large signed index, little but those that share a bucket."""
         if self.is_small:
