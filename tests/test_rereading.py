@@ -1,4 +1,4 @@
-"""How often the jobs that follow a store read what is stored. All texts are made up for the test."""
+"""How often the jobs on a store read what is stored. All texts are made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.awkward_rows import START, drafts, prose
 from textkin.jobs import dashboard, store_run
+from textkin.settings import MatchSettings
 from textkin.sources.pair_index import PairIndex
 from textkin.streaming import shared_store
 
@@ -30,7 +31,9 @@ class Reads:
 
     def __init__(self, session, condition):
         seen = self._seen = session.sparkContext.accumulator(0)
-        self._note = F.udf(lambda met: seen.add(int(bool(met))) or True, "boolean")(condition)
+        note = F.udf(lambda met: seen.add(int(bool(met))) or True, "boolean")
+        # Otherwise Spark may drop the row ahead of the count.
+        self._note = note.asNondeterministic()(condition)
 
     def of(self, rows):
         return rows.where(self._note)
@@ -91,3 +94,22 @@ def test_a_refresh_parses_its_result_file_twice(session, tmp_path, monkeypatch):
     consumer.save("day", writes.withColumn("version", F.array(F.unix_micros(F.lit(START)))))
     assert [row[1:] for row in consumer.result().collect()] == [(2, 1, 0.95, 0.95, 2)]
     assert 1 <= reads.count <= 2
+
+
+def test_changes_find_the_replaced_versions_in_one_pass(session, tmp_path, monkeypatch):
+    index = PairIndex(session, str(tmp_path), MatchSettings(match_empty=False))
+    first = [("a", CHAIN[0]), ("emptied", CHAIN[1]), ("twice", prose(2)), ("twice", prose(2))]
+    batches = {
+        "first": [*first, (None, prose(3)), ("copy", prose(2))],
+        "second": [("emptied", ""), ("b", CHAIN[1]), *UNRELATED],
+        "third": [("emptied", CHAIN[1]), ("b", prose(4)), ("twice", prose(5)), (None, prose(6))],
+    }
+    for name, rows in batches.items():
+        index.update(name, documents(session, rows))
+    reads = Reads(session, F.col("doc") == "other0").through(monkeypatch, index.signatures, "read")
+    assert sorted(index.changes("third").collect()) == [
+        ("a", "b", "removed", 0.95, None),
+        ("a", "emptied", "added", None, 0.95),
+        ("copy", "twice", "removed", 1.0, None),
+    ]
+    assert 1 <= reads.count <= 3

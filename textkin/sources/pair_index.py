@@ -11,7 +11,7 @@ from dataclasses import asdict
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textkin import storage
@@ -26,7 +26,6 @@ from textkin.operators.sets import (
     expand_links,
     in_company,
 )
-from textkin.session import side_by_side
 from textkin.settings import MatchSettings
 from textkin.sources.batch_log import BatchLog
 from textkin.sources.store import DocumentStore
@@ -102,12 +101,12 @@ class PairIndex:
             index = SetIndex.build(nearby.dropDuplicates(["set_id"]))
             mates = banding.bucket_mates_across(fresh, index)
         else:
-            index, mates = self._mates_of_large_batch(name, fresh.rows, signed)
+            index, mates = self._mates_of_large_batch(name, fresh, signed)
         links = matching.links_among(mates, index)
         self.links.append(name, links.select(*LINK, "similarity", "band_bits"))
 
     def _mates_of_large_batch(
-        self, name: str, fresh: DataFrame, signed: DataFrame
+        self, name: str, fresh: SetIndex, signed: DataFrame
     ) -> tuple[SetIndex, DataFrame]:
         """The sets to score for the latest batch, and its bucket mates.
 
@@ -116,7 +115,7 @@ class PairIndex:
         """
         earlier = self.signatures.read(self.signatures.live(before=name))
         stored = band_postings(banding.matchable(earlier, self.settings), "doc", "batch_no")
-        arrived = band_postings(fresh, "doc", "batch_no")
+        arrived = band_postings(fresh.rows, "doc", "batch_no")
         touched = storage.checkpoint(skew.sifted(stored, "band_key", arrived.select("band_key")))
         is_fresh = F.max("batch_no") == self.signatures.live()[-1].number
         # Copies have the same elements, so those of one document per set are fetched.
@@ -130,7 +129,7 @@ class PairIndex:
         mated = skew.sifted(signed, holder, shared.select("holder")).drop("bands", "batch_no")
         postings = shared.drop("holder")
         mates = skew.pairs_across(postings.where("is_fresh"), postings, "band_key")
-        return SetIndex.build(mated), mates
+        return SetIndex(storage.checkpoint(mated), part_of=fresh), mates
 
     def _unfinished(self) -> str | None:
         """The batch that a stopped update had signed but not yet linked, if there is one."""
@@ -185,40 +184,26 @@ class PairIndex:
         are now.
         """
         earlier, written = self.signatures.live(before=name), self.signatures.batch(name)
-        before = banding.matchable(self.signatures.read(earlier), self.settings)
-        before = before.select("doc", "set_id", "batch_no")
-
-        def in_force(rows: DataFrame) -> DataFrame:
-            return self.signatures.unreplaced(rows, "doc", earlier).drop("batch_no")
-
-        left = in_force(skew.having(before, written.select("doc")))
-        entered = banding.matchable(written, self.settings).select("doc", "set_id")
-        # A move of -1 is the version that a document had, and 1 the one that it has now.
-        moves = storage.checkpoint(
-            left.withColumn("move", F.lit(-1))
-            .union(entered.withColumn("move", F.lit(1)))
-            .groupBy("doc", "set_id")
-            .agg(F.sum("move").alias("move"))
-            .where("move != 0")
-        )
+        before = self.signatures.read(earlier)
+        moves = storage.checkpoint(self._moves(before, written))
         links = self._matches(self.links.read()).selectExpr(
             "stack(2, set_id1, set_id2, set_id2, set_id1) AS (set_id1, set_id2)", "similarity"
         )
         links = skew.sifted(links, "set_id1", moves.select("set_id"))
         links = storage.checkpoint(links.union(moves.selectExpr(*_SELF_LINK).distinct()))
-        partners = in_force(skew.sifted(before, "set_id", links.select("set_id2")))
+        members = banding.matchable(before, self.settings).select("doc", "set_id", "batch_no")
+        partners = skew.sifted(members, "set_id", links.select("set_id2"))
+        partners = self.signatures.unreplaced(partners, "doc", earlier).drop("batch_no")
         stayed = partners.join(moves.select("doc"), "doc", "left_anti").withColumn("move", F.lit(0))
-        movers, everyone = (
-            SetIndex(rows.select(F.struct("doc", "move").alias("doc"), "set_id"))
-            for rows in (moves, moves.union(storage.checkpoint(stayed)))
-        )
-        side_by_side(before.sparkSession, movers.measure, everyone.measure)
+        involved = moves.union(stayed).select(F.struct("doc", "move").alias("doc"), "set_id")
+        everyone = SetIndex(storage.checkpoint(involved))
+        everyone.measure()
 
         old, new = F.col("old_similarity"), F.col("new_similarity")
         change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("rescored")
         return (
-            expand_across(links, movers, everyone, "similarity")
-            .where("doc1.doc != doc2.doc")
+            expand_across(links, everyone, everyone, "similarity")
+            .where("doc1.move != 0 AND doc1.doc != doc2.doc")
             .selectExpr(
                 "least(doc1.doc, doc2.doc) AS doc1",
                 "greatest(doc1.doc, doc2.doc) AS doc2",
@@ -231,6 +216,21 @@ class PairIndex:
             .select("doc1", "doc2", change.alias("change"), old, new)
         )
 
+    def _moves(self, before: DataFrame, written: DataFrame) -> DataFrame:
+        """``doc, set_id, move``: -1 for the set that a written document left, 1 for its new one."""
+        # All versions of a document are fetched, so they tell among themselves which was in force.
+        versions = skew.having(before.drop("elements", "bands"), written.select("doc"))
+        newest = F.max("batch_no").over(Window.partitionBy("doc"))
+        left = versions.withColumn("newest", newest).where("batch_no = newest")
+        left, entered = (banding.matchable(rows, self.settings) for rows in (left, written))
+        return (
+            left.selectExpr("doc", "set_id", "-1 AS move")
+            .union(entered.selectExpr("doc", "set_id", "1 AS move"))
+            .groupBy("doc", "set_id")
+            .agg(F.sum("move").alias("move"))
+            .where("move != 0")
+        )
+
     def tidy(self, beyond: int = 100) -> None:
         """If a table lies in more than ``beyond`` batches, fold the small, new ones into one.
 
